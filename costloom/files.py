@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -19,11 +20,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
-def first_file(spark: SparkSession, pattern: str) -> str | None:
-    """The first path that matches a glob pattern, if any does."""
+def matching(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The paths that match a glob pattern, in order."""
     file_system, hadoop_path = _locate(spark, pattern)
-    matches = file_system.globStatus(hadoop_path)
-    return matches[0].getPath().toString() if matches else None
+    return (match.getPath().toString() for match in file_system.globStatus(hadoop_path) or ())
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

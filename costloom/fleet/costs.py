@@ -14,7 +14,6 @@ from costloom.fleet.listings import read_instances, read_volumes
 from costloom.functions.cells import text_after, total
 from costloom.functions.lists import count_present
 from costloom.functions.usage import is_instance_hour
-from costloom.operators.classify import classify
 from costloom.operators.ledger import Ledger
 from costloom.sources.inputs import Inputs
 
@@ -62,7 +61,7 @@ def idle_resource_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 def instance_full_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each listed instance costs per month, amortised, together with its disks and its monitoring."""
     inputs = Inputs(spark, data_dir)
-    amortized = Ledger.for_allocation(classify(inputs.raw_bill()), by=["linked_account_id"]).amortize().digest
+    amortized = Ledger.for_allocation(inputs.raw_bill(), by=["linked_account_id"]).amortize().digest
     resources = (
         amortized.where(F.isnotnull("resource_id"))
         .groupBy(F.col("linked_account_id").alias("account_id"), "resource_id", "parent_id", "source_month")

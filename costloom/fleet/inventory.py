@@ -46,15 +46,13 @@ def instance_groups(instances: DataFrame) -> DataFrame:
     return instances.fillna("", shown).select(*INSTANCE_KEY, "state_name", *shown, F.inline("security_groups"))
 
 
-def distinct_groups(security_group_listing: DataFrame) -> DataFrame:
-    return security_group_listing.dropDuplicates(["group_id"])
-
-
 def holds_port(rule: Column, port: Column | int) -> Column:
     return (rule["from_port"] <= port) & (rule["to_port"] >= port)
 
 
-def port_classes(security_group_listing: DataFrame, secure_port: int = SECURE_PORT, any_rule: bool = False) -> DataFrame:
+def port_classes(
+    security_group_listing: DataFrame, secure_port: int = SECURE_PORT, any_rule: bool = False
+) -> DataFrame:
     """Each group's inbound rules reduced to a `port_class`.
 
     The first rule that lacks a port ("all") or holds port 80 ("80") decides. Failing that, the class is

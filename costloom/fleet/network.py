@@ -120,7 +120,8 @@ def security_group_reachability(spark: SparkSession, data_dir: str) -> DataFrame
     sizes = memberships.groupBy(*GROUP_KEY).agg(F.count("*").alias("instance_count"))
     groups = listing.select(*GROUP_KEY).distinct()
     report = groups.join(paths, list(GROUP_KEY), "left").join(sizes, list(GROUP_KEY), "left")
-    return report.fillna({"instance_count": 0}).select("group_id", "account_id", "hops", "entry_group_id", "instance_count")
+    instance_count = F.coalesce("instance_count", F.lit(0)).alias("instance_count")
+    return report.select("group_id", "account_id", "hops", "entry_group_id", instance_count)
 
 
 def fleet_stacks(spark: SparkSession, data_dir: str) -> DataFrame:

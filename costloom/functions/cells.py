@@ -1,6 +1,7 @@
 """Reading the text cells of an export. A cell that cannot be read becomes null and never fails a job."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -53,6 +54,12 @@ def text_after(text: Column, marker: str) -> Column:
     return F.when(position > 0, F.substr(text, position + len(marker)))
 
 
+def first_match(branches: Iterable[tuple[Column, Column | str]]) -> Column:
+    """The value of the first (condition, value) pair whose condition holds; null if none does."""
+    first, *others = branches
+    return reduce(lambda case, branch: case.when(*branch), others, F.when(*first))
+
+
 def translate(key: Column, table: Mapping, value_type: str = "string") -> Column:
     """Look `key` up in a small Python mapping; null where it is absent."""
     if not table:

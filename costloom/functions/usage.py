@@ -5,7 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from costloom.functions.cells import text_after, translate
+from costloom.functions.cells import first_match, text_after, translate
+
+# The cells that decide a line's class.
+WORDING = ("product_name", "usage_type", "item_description")
 
 # The provider's product names.
 COMPUTE = "Amazon Elastic Compute Cloud"
@@ -103,17 +106,22 @@ SHORT_NAMES = {
 
 def _first_keyword(text: Column, keywords: Mapping[tuple[str, ...], Sequence[Keyword]]) -> Column:
     """The label of the first of the product's keywords that `text` contains."""
-    product = F.col("product_name")
-    per_product = []
-    for products, listed in keywords.items():
+
+    def search(listed: Sequence[Keyword]) -> Column:
         pairs = [(keyword, keyword) if isinstance(keyword, str) else keyword for keyword in listed]
-        found = F.coalesce(*[F.when(text.contains(word), label) for word, label in pairs])
-        per_product.append(F.when(product.isin(*products), found))
-    return F.coalesce(*per_product)
+        return first_match((text.contains(word), label) for word, label in pairs)
+
+    product = F.col("product_name")
+    return first_match((product.isin(*products), search(listed)) for products, listed in keywords.items())
 
 
 def _is_described() -> Column:
-    return F.isnotnull("product_name") & F.isnotnull("usage_type") & F.isnotnull("item_description")
+    """Whether a line has all of its wording.
+
+    The higher-order function matters: it keeps the rules out of the stage's one generated method. With
+    them, that method outgrows the 8000 bytes that the JVM compiles, and the stage runs at half speed.
+    """
+    return F.forall(F.array(*WORDING), F.isnotnull)
 
 
 def charge_label(descriptions: Mapping[str, str] = SPECIAL_DESCRIPTIONS) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from costloom.files import materialize
 from costloom.functions.cells import total
+from costloom.layout import TOTAL
 from costloom.operators.lookup import Lookup
 from costloom.sources.inputs import Inputs
 from costloom.sources.stored import storage_root, store_table
@@ -40,7 +41,7 @@ def daily_usage(bill: DataFrame) -> DataFrame:
 def _signals() -> dict[str, Column]:
     quantity, cost = F.col("quantity").cast("double"), F.col("cost").cast("double")
     amounts = {"quantity": quantity, "cost": cost, "unit_price": F.try_divide(cost, quantity)}
-    return {name: F.asinh(amount / _SMALL_AMOUNT) for name, amount in amounts.items()}
+    return {name: F.signum(amount) * F.log1p(F.abs(amount) / _SMALL_AMOUNT) for name, amount in amounts.items()}
 
 
 def learn_norms(usage: DataFrame) -> DataFrame:
@@ -61,14 +62,21 @@ def learn_norms(usage: DataFrame) -> DataFrame:
 
 def score_days(usage: DataFrame, norms: DataFrame) -> DataFrame:
     """Each resource-day's `anomaly_score`, in standard deviations, with the `usage_type` and `reason` behind it."""
-    departures = {name: F.abs(value - F.col(f"{name}_centre")) / F.col(f"{name}_spread") for name, value in _signals().items()}
+    departures = {
+        name: F.abs(value - F.col(f"{name}_centre")) / F.col(f"{name}_spread") for name, value in _signals().items()
+    }
     # A kind of usage that is as rare as a departure of z standard deviations scores about z.
     departures["rare_usage"] = F.sqrt(F.abs(2 * F.log("share")))
-    findings = [F.struct(score.alias("anomaly_score"), F.lit(name).alias("reason"), "usage_type") for name, score in departures.items()]
-    usual_cost = (F.sinh("cost_centre") * _SMALL_AMOUNT).cast("decimal(30,10)")
-    days = Lookup(norms, _KIND).attach(usage, spread_by="resource_id").groupBy("product_name", "resource_id", "usage_day")
-    scored = days.agg(
-        total("cost").alias("day_cost"), total(usual_cost).alias("usual_cost"), F.max(F.greatest(*findings)).alias("worst")
+    findings = [
+        F.struct(score.alias("anomaly_score"), F.lit(name).alias("reason"), "usage_type")
+        for name, score in departures.items()
+    ]
+    usual_cost = (F.signum("cost_centre") * F.expm1(F.abs("cost_centre")) * _SMALL_AMOUNT).cast(TOTAL)
+    compared = Lookup(norms, _KIND).attach(usage, spread_by="resource_id")
+    scored = compared.groupBy("resource_id", "usage_day", "product_name").agg(
+        total("cost").alias("day_cost"),
+        total(usual_cost).alias("usual_cost"),
+        F.max(F.greatest(*findings)).alias("worst"),
     )
     return scored.select(*scored.drop("worst").columns, "worst.*")
 

@@ -47,9 +47,9 @@ def forecast_cases(daily: DataFrame, first_test_day: int, horizon: int, training
         accounts.withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(training_folds))))
         .withColumn("origin", first_test_day - horizon * F.col("fold"))
         .where(F.col("first_day") < origin)
-        .withColumns(
-            {"week": mean_cost(origin - 7), "level": mean_cost(origin - _LEVEL_DAYS), "quarter": mean_cost(quarter_start)}
-        )
+        .withColumn("week", mean_cost(origin - 7))
+        .withColumn("level", mean_cost(origin - _LEVEL_DAYS))
+        .withColumn("quarter", mean_cost(quarter_start))
     )
     same_weekdays = mean_cost(quarter_start + F.pmod(day - quarter_start, F.lit(7)), step=7)
     return folds.withColumn("day", F.explode(F.sequence(origin, origin + horizon - 1))).select(

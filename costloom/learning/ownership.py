@@ -88,7 +88,8 @@ def learn_rules(training: DataFrame) -> DataFrame:
     discounts = recurring.agg((1 / agreement - 1).alias("discount"))
     confidence = votes / (seen + F.coalesce("discount", F.lit(1.0)))
     # There is one row of `discounts` per kind of clue.
-    return rules.join(F.broadcast(discounts), "kind", "left").select(*_CLUE, "project", seen, confidence.alias("confidence"))
+    discounted = rules.join(F.broadcast(discounts), "kind", "left")
+    return discounted.select(*_CLUE, "project", seen, confidence.alias("confidence"))
 
 
 def predict_projects(resources: DataFrame, rules: DataFrame) -> DataFrame:
@@ -116,11 +117,14 @@ def learn_untagged_projects(spark: SparkSession, data_dir: str, root: str | None
     accuracy = predictions.where(split == "holdout").agg(
         F.count("*").alias("held_out"), F.avg(is_right.cast("int")).alias("accuracy")
     )
-    proposals = predictions.where(split == "untagged").select("last_line_id", "resource_id", "predicted_project")
+    untagged = predictions.where((split == "untagged") & F.isnotnull("predicted_project"))
+    proposals = untagged.select(
+        F.col("last_line_id").alias("entry_no"), "resource_id", F.col("predicted_project").alias("project")
+    )
     run_together(
         spark,
         lambda: store_table(accuracy, f"{folder}/accuracy"),
-        lambda: store_table(proposals.dropna().toDF("entry_no", "resource_id", "project"), f"{folder}/proposed_overrides"),
+        lambda: store_table(proposals, f"{folder}/proposed_overrides"),
     )
     actual = F.col("label").alias("actual_project")
     return predictions.select("resource_id", "split_name", actual, "predicted_project", "confidence")

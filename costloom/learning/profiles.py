@@ -31,7 +31,8 @@ def hourly_profiles(bill: DataFrame, fewest_lines: int = HOURS) -> DataFrame:
         F.array(*[F.count_if(F.col("hour") == hour) for hour in range(HOURS)]).alias("counts"),
     )
     profile = F.transform("counts", lambda lines_in_hour: lines_in_hour / F.col("line_count"))
-    return counts.where(F.col("line_count") >= fewest_lines).select("resource_id", "line_count", profile.alias("profile"))
+    frequent = counts.where(F.col("line_count") >= fewest_lines)
+    return frequent.select("resource_id", "line_count", profile.alias("profile"))
 
 
 def fit_centres(profiles: DataFrame, clusters: int, most_passes: int = 20, tolerance: float = 0.005) -> np.ndarray:
@@ -39,11 +40,10 @@ def fit_centres(profiles: DataFrame, clusters: int, most_passes: int = 20, toler
     centres = _seed_centres(profiles, clusters)
     for _ in range(most_passes):
         found = cluster_means(profiles, centres).collect()
-        moved = np.array([cluster.mean_profile for cluster in found])
-        gain = sum(cluster.size * ((mean - centres[cluster.cluster_no]) ** 2).sum() for cluster, mean in zip(found, moved))
-        if gain <= tolerance * sum(cluster.spread for cluster in found) + 1e-12:
+        gain = sum(row.size * ((row.mean_profile - centres[row.cluster_no]) ** 2).sum() for row in found)
+        if gain <= tolerance * sum(row.spread for row in found) + 1e-12:
             break
-        centres[[cluster.cluster_no for cluster in found]] = moved
+        centres[[row.cluster_no for row in found]] = [row.mean_profile for row in found]
     return centres
 
 
@@ -92,7 +92,11 @@ def _seed_centres(profiles: DataFrame, clusters: int) -> np.ndarray:
     return min(runs, key=lambda run: run[0])[1]
 
 
-def _k_means(points: np.ndarray, weights: np.ndarray, clusters: int, rng: np.random.Generator) -> tuple[float, np.ndarray]:
+def _k_means(
+    points: np.ndarray, weights: np.ndarray, clusters: int, rng: np.random.Generator
+) -> tuple[float, np.ndarray]:
+    """The summed squared distance and the centres of one run on distinct, weighted points."""
+
     def distances(centres: np.ndarray) -> np.ndarray:
         return ((points[:, None] - centres) ** 2).sum(axis=2)
 

@@ -20,17 +20,18 @@ POOL_KEY = (*BILL_KEY, *POOL_COLUMNS)
 _EXACT = "decimal(38,18)"
 
 
-def pool_rates(bill: DataFrame, *extra_sums: Column) -> DataFrame:
+def pool_rates(bill: DataFrame, is_usage: Column | None = None, extra_sums: Sequence[Column] = ()) -> DataFrame:
     """One row per pool: its usage and fees, and the `pool_rate` that one size-weighted unit costs.
 
-    Lines with a resource are usage and the rest are fees. A pool without usage has no rate.
+    Lines with a resource are usage and the rest are fees; rows that were summed across resources say
+    which they are in `is_usage`. A pool without usage has no rate.
     """
-    is_usage = F.isnotnull("resource_id")
+    is_usage = F.isnotnull("resource_id") if is_usage is None else is_usage
     pools = bill.groupBy(*POOL_KEY).agg(
         total(F.when(is_usage, F.col("unblended_cost"))).alias("usage_cost"),
         total(F.when(~is_usage, F.col("unblended_cost"))).alias("fee_cost"),
         total(F.when(is_usage, F.col("instance_usage")), UNITS_TOTAL).alias("usage_units"),
-        # As an aggregate, this test is not pushed into the scan, where it would classify every line twice.
+        # As a plain filter this would be pushed below the classification and repeat all of it.
         F.bool_and(F.isnotnull(F.concat(*POOL_COLUMNS))).alias("is_pool"),
         *extra_sums,
     )

@@ -113,7 +113,7 @@ def parent_projects(bill: DataFrame) -> DataFrame:
 def inherit_projects(bill: DataFrame, parents: Lookup) -> DataFrame:
     """Overwrite the project of monitoring lines with their instance's, and flag them as `inherited`."""
     inherited = {"tag_project": F.coalesce("parent_project", "tag_project"), "inherited": F.isnotnull("parent_project")}
-    return parents.attach(bill).withColumns(inherited).drop("parent_project")
+    return parents.attach(bill, only=F.isnotnull("parent_id")).withColumns(inherited).drop("parent_project")
 
 
 def assign_product(bill: DataFrame, product: str, project: str) -> DataFrame:

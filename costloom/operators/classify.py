@@ -1,13 +1,14 @@
 """Classifying bill lines. Everything here works row by row, without a shuffle."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from costloom.functions import usage
-from costloom.layout import UNITS
+from costloom.layout import BILL_KEY
 
 
 def label_charges(bill: DataFrame, descriptions: Mapping[str, str] = usage.SPECIAL_DESCRIPTIONS) -> DataFrame:
@@ -46,10 +47,18 @@ def classify(
     descriptions: Mapping[str, str] = usage.SPECIAL_DESCRIPTIONS,
     scales: Mapping[str, int] = usage.SIZE_SCALES,
 ) -> DataFrame:
-    """Add all that a line says about itself: the instance it monitors, label, platform, type and size.
+    """Add what a line's wording says about it: its label, platform, instance type and size.
 
     `instance_usage` is the quantity weighted by size, which makes hours of different sizes addable.
     """
-    labelled = label_charges(bill.withColumn("parent_id", usage.monitored_instance()), descriptions)
-    weighed = weigh_sizes(labelled.withColumns(_usage_classes()), scales)
-    return weighed.withColumn("instance_usage", (F.col("usage_quantity") * F.col("instance_scale")).cast(UNITS))
+    weighed = weigh_sizes(label_charges(bill, descriptions).withColumns(_usage_classes()), scales)
+    # A narrow factor keeps the product within 38 digits, so that it keeps all ten places.
+    units = F.col("usage_quantity") * F.col("instance_scale").cast("decimal(5,0)")
+    digits = bill.schema["usage_quantity"].dataType.precision + 5
+    return weighed.withColumn("instance_usage", units.cast(DecimalType(digits, 10)))
+
+
+def classified_sums(bill: DataFrame, by: Sequence[Column | str] = (), measures: Sequence[Column] = ()) -> DataFrame:
+    """Quantity and cost per bill, wording and `by`, classified. The rules run once per group and not per line."""
+    amounts = [F.sum(amount).alias(amount) for amount in ("usage_quantity", "unblended_cost")]
+    return classify(bill.groupBy(*BILL_KEY, *usage.WORDING, *by).agg(*amounts, *measures))

@@ -29,26 +29,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     that change from pass to pass, so even a long chain shrinks by a steady factor (Bögeholz, Brand and
     Todor, "In-database connected component analysis", 2020).
     """
-    merges: list[Lookup] = []
+    members = None
     for pass_no in count():
         low, high = F.least("source", "target"), F.greatest("source", "target")
         distinct = edges.where(low != high).select(low.alias("source"), high.alias("target")).distinct()
         edges, remaining = materialize_measured(distinct, F.count("*"))
         if not remaining:
             break
-        ranked = [F.struct(F.xxhash64(F.lit(pass_no), end).alias("rank"), F.col(end).alias("id")) for end in edges.columns]
+        ranked = [F.struct(F.xxhash64(F.lit(pass_no), end), F.col(end).alias("id")) for end in ("source", "target")]
         ends = edges.select(F.explode(F.array("source", "target")).alias("node"), F.least(*ranked).alias("best"))
         leaders = Lookup(ends.groupBy("node").agg(F.min("best")["id"].alias("leader")), ["node"])
-        merges.append(leaders)
         edges = _follow(_follow(edges, "source", leaders, "target"), "target", leaders, "source")
-
-    if not merges:
-        return edges.toDF("node", "component")
-    components = merges[-1].table
-    for leaders in reversed(merges[:-1]):
-        components = _follow(leaders.table.toDF("member", "root"), "root", Lookup(components, ["node"]), "member")
-        components = components.toDF("node", "leader")
-    return components.toDF("node", "component")
+        if members is None:
+            members = leaders.table.toDF("member", "component")
+        else:
+            members = _follow(members, "component", leaders, "member")
+            # Broadcast joins can wait and run together at the end; shuffles must not pile up.
+            members = members if leaders.is_small else materialize(members)
+    return (edges if members is None else members).toDF("node", "component")
 
 
 def _follow(rows: DataFrame, column: str, leaders: Lookup, spread_by: str) -> DataFrame:

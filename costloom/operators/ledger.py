@@ -11,16 +11,29 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costloom.files import materialize
 from costloom.functions.cells import count_and_cost
+from costloom.functions.usage import WORDING, monitored_instance
 from costloom.layout import BILL_KEY
 from costloom.operators import allocation, attribution
+from costloom.operators.classify import classify
 from costloom.operators.lookup import Lookup
 from costloom.operators.period import bill_periods, period_evidence
+from costloom.session import run_together
+
+
+class _Step(NamedTuple):
+    """A keyed table, and how it changes rows. By default its columns are simply added."""
+
+    table: DataFrame
+    keys: Sequence[str]
+    apply: Callable[[DataFrame, Lookup], DataFrame] = lambda rows, lookup: lookup.attach(rows)
 
 
 @dataclass(frozen=True)
@@ -32,23 +45,27 @@ class Ledger:
 
     @classmethod
     def of(cls, bill: DataFrame, by: Sequence[str] = (), measures: Sequence[Column] = ()) -> Ledger:
-        """Digest a bill for tag repair. The digest also keeps the columns `by` and the `measures`.
-
-        A digest row has the least `line_id` of the lines it stands for, so file order still holds.
-        """
-        groups = bill.groupBy(*attribution.RESOURCE_KEY, "tag_project", "is_rounding", *by)
-        return cls(bill, materialize(groups.agg(F.min("line_id").alias("line_id"), *count_and_cost(), *measures)))
+        """Digest a raw bill for tag repair. The digest also keeps the columns `by` and the `measures`."""
+        return cls(bill, materialize(_merge_lines(bill, by, measures)))
 
     @classmethod
-    def for_allocation(cls, classified: DataFrame, by: Sequence[str] = (), measures: Sequence[Column] = ()) -> Ledger:
-        """Digest a classified bill for all steps up to `allocate`."""
-        units = F.sum("instance_usage").alias("instance_usage")
-        return cls.of(classified, ["parent_id", *allocation.POOL_COLUMNS, *by], [units, *measures])
+    def for_allocation(
+        cls,
+        bill: DataFrame,
+        by: Sequence[str] = (),
+        measures: Sequence[Column] = (),
+        classifier: Callable[[DataFrame], DataFrame] = classify,
+    ) -> Ledger:
+        """Digest and classify a raw or traced bill, for tag repair and `allocate`."""
+        groups = _merge_lines(bill, [*WORDING, *by], [F.sum("usage_quantity").alias("usage_quantity"), *measures])
+        lines, digest = (classifier(rows.withColumn("parent_id", monitored_instance())) for rows in (bill, groups))
+        per_line_only = ("usage_type", "item_description", "usage_quantity", "instance_type", "instance_size")
+        return cls(lines, materialize(digest.drop(*per_line_only)))
 
     @classmethod
-    def for_calculation(cls, classified: DataFrame) -> Ledger:
-        """Digest a classified bill for all steps."""
-        return cls.for_allocation(classified, measures=period_evidence())
+    def for_calculation(cls, bill: DataFrame, classifier: Callable[[DataFrame], DataFrame] = classify) -> Ledger:
+        """Like `for_allocation`, and keep what the bill periods are worked out from."""
+        return cls.for_allocation(bill, measures=period_evidence(), classifier=classifier)
 
     def trace(self, overrides: DataFrame | None = None, anchor: DataFrame | None = None) -> Ledger:
         """Repair missing tags from the same month, then the overrides, then the following months.
@@ -66,47 +83,54 @@ class Ledger:
     def fill(self, fills: DataFrame) -> Ledger:
         """Apply any table of fills that the `attribution.fills_*` functions have built."""
         needed = fills.where(F.col("has_gaps") & F.isnotnull("fill_project")).drop("has_gaps")
-        return self._apply(attribution.fill_projects, needed, attribution.RESOURCE_KEY)
+        return self._apply(_Step(needed, attribution.RESOURCE_KEY, attribution.fill_projects))
 
     def inherit_monitoring(self) -> Ledger:
         """Give monitoring charges the project of the instance they watch."""
-        parents = attribution.parent_projects(self.digest)
-        return self._apply(attribution.inherit_projects, parents, attribution.PARENT_KEY)
+        return self._apply(self._inheritance())
 
     def amortize(self) -> Ledger:
         """Spread each pool's cost over its usage, as `adjusted_cost`."""
-        rates = allocation.pool_rates(self.digest).select(*allocation.POOL_KEY, "pool_rate")
-        return self._apply(allocation.amortize, rates, allocation.POOL_KEY)
+        return self._apply(self._amortization())
 
     def spread_untagged(self) -> Ledger:
         """Spread each bill's untagged cost over its tagged lines, as `total_cost`."""
-        return self._apply(allocation.spread_untagged, allocation.uplift_factors(self.digest), BILL_KEY)
+        return self._apply(_Step(allocation.uplift_factors(self.digest), BILL_KEY, allocation.spread_untagged))
 
-    def allocate(self) -> Ledger:
-        """Take traced bills to their fully allocated cost."""
-        return self.inherit_monitoring().amortize().spread_untagged()
+    def allocate(self, centres: DataFrame | None = None, with_periods: bool = False) -> Ledger:
+        """Take traced bills through the three steps above, to their fully allocated cost.
 
-    def with_cost_centres(self, centres: DataFrame) -> Ledger:
-        """Add group and division from a table keyed by project, or by month and project."""
-        keys = [column for column in centres.columns if column not in attribution.COST_CENTRE]
-        return self._apply(_add_columns, centres, keys)
-
-    def with_periods(self) -> Ledger:
-        """Add each bill's period and status."""
-        return self._apply(_add_columns, bill_periods(self.digest), BILL_KEY)
-
-    def calculate(self, centres: DataFrame) -> Ledger:
-        """Take traced bills through all remaining steps."""
-        return self.with_periods().allocate().with_cost_centres(centres)
+        `centres` adds group and division from a table keyed by project, or by month and project.
+        `with_periods` adds each bill's period and status, and needs a ledger made `for_calculation`.
+        """
+        steps = [self._inheritance(), self._amortization()]
+        if centres is not None:
+            steps.append(_Step(centres, centres.drop(*attribution.COST_CENTRE).columns))
+        if with_periods:
+            steps.append(_Step(bill_periods(self.digest), BILL_KEY))
+        return self._apply(*steps).spread_untagged()
 
     def _own_fills(self, overrides: DataFrame | None) -> DataFrame:
         fills = attribution.fills_within_month(self.digest)
         return fills if overrides is None else attribution.fills_from_overrides(fills, overrides)
 
-    def _apply(self, step: Callable[[DataFrame, Lookup], DataFrame], table: DataFrame, keys: Sequence[str]) -> Ledger:
-        lookup = Lookup(table, keys, census=self.digest)
-        return Ledger(step(self.lines, lookup), step(self.digest, lookup))
+    def _inheritance(self) -> _Step:
+        return _Step(attribution.parent_projects(self.digest), attribution.PARENT_KEY, attribution.inherit_projects)
+
+    def _amortization(self) -> _Step:
+        rates = allocation.pool_rates(self.digest).select(*allocation.POOL_KEY, "pool_rate")
+        return _Step(rates, allocation.POOL_KEY, allocation.amortize)
+
+    def _apply(self, *steps: _Step) -> Ledger:
+        """Compute the tables of these steps side by side, then apply them in order."""
+        builders = [partial(Lookup, step.table, step.keys, census=self.digest) for step in steps]
+        lines, digest = self.lines, self.digest
+        for step, lookup in zip(steps, run_together(digest.sparkSession, *builders)):
+            lines, digest = step.apply(lines, lookup), step.apply(digest, lookup)
+        return Ledger(lines, digest)
 
 
-def _add_columns(rows: DataFrame, lookup: Lookup) -> DataFrame:
-    return lookup.attach(rows)
+def _merge_lines(bill: DataFrame, by: Sequence[str], measures: Sequence[Column]) -> DataFrame:
+    """A merged row has the least `line_id` of the lines it stands for, so file order still holds."""
+    groups = bill.groupBy(*attribution.RESOURCE_KEY, "tag_project", "is_rounding", *by)
+    return groups.agg(F.min("line_id").alias("line_id"), *count_and_cost(), *measures)

@@ -22,8 +22,8 @@ _PIECES_IN_STREAMS = 16
 class Lookup:
     """A table with one row per key, or a few, computed once and measured.
 
-    If it fits the broadcast limit, rows get its columns without being shuffled. Otherwise only the
-    rows that can match are shuffled, and keys that hold a large share of them are salted.
+    If it fits the broadcast limit, rows get its columns without being shuffled. Otherwise they are
+    shuffled, and the keys that hold a large share of them are salted.
 
     `census` says how the rows are spread over the keys: it has the key columns and a `line_count`.
     Give it where such counts exist already; without it a large lookup counts the rows itself. `path` is
@@ -40,21 +40,24 @@ class Lookup:
     def attach(self, rows: DataFrame, only: Column | None = None, spread_by: str = "line_id") -> DataFrame:
         """Left-join the table's other columns onto `rows`.
 
-        Rows with a null key, and rows for which `only` is not true, get nulls. `spread_by` names a
-        column that varies among the rows of one key. The salt derives from it and not from chance, so
-        a retried task sends every row where it went before.
+        Rows for which `only` is not true get nulls and are never shuffled. `spread_by` names a column that
+        varies among the rows of one key. The salt derives from it and not from chance, so a retried task
+        sends every row where it went before.
         """
-        conditions = [] if only is None else [only.eqNullSafe(True)]
         if self.is_small:
-            return _left_join(rows, F.broadcast(self.table), self.keys, conditions)
-
-        can_match = reduce(operator.and_, [*map(F.isnotnull, self.keys), *conditions])
-        candidates = rows.where(can_match)
-        with_pieces, pieces = self._plan_pieces(candidates), F.col("_pieces")
-        salted = with_pieces(candidates).withColumn("_salt", F.pmod(F.xxhash64(spread_by), pieces))
+            return _left_join(rows, F.broadcast(self.table), self.keys, [] if only is None else [only])
+        if only is None:
+            return self._salted_join(rows, spread_by)
+        passing = rows.where(~only.eqNullSafe(True))
+        return self._salted_join(rows.where(only), spread_by).unionByName(passing, allowMissingColumns=True)
+
+    def _salted_join(self, rows: DataFrame, spread_by: str) -> DataFrame:
+        with_pieces, pieces, scatter = self._plan_pieces(rows), F.col("_pieces"), F.xxhash64(spread_by)
+        # A row with a null key matches nothing, so it may go anywhere.
+        has_key = reduce(operator.and_, map(F.isnotnull, self.keys))
+        salted = with_pieces(rows).withColumn("_salt", F.when(has_key, F.pmod(scatter, pieces)).otherwise(scatter))
         copied = with_pieces(self.table).withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-        matched = _left_join(salted.drop("_pieces"), copied.drop("_pieces"), [*self.keys, "_salt"]).drop("_salt")
-        return matched.unionByName(rows.where(~can_match), allowMissingColumns=True)
+        return _left_join(salted.drop("_pieces"), copied.drop("_pieces"), [*self.keys, "_salt"]).drop("_salt")
 
     def _plan_pieces(self, rows: DataFrame) -> Callable[[DataFrame], DataFrame]:
         """A function that adds to either side of the join the number of `_pieces` that its key is cut into."""

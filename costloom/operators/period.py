@@ -15,30 +15,27 @@ def invoice_status(any_estimated: Column) -> Column:
 
 
 def period_evidence() -> list[Column]:
-    """The aggregates of classified lines that `bill_periods` reads.
-
-    Support is billed ahead, so it says nothing about how far the bill has got. Tax lines span the
-    whole billing period.
-    """
-    start, is_tax = F.col("usage_start"), F.col("charge_label") == TAX
+    """The aggregates that `bill_periods` needs of each group of lines."""
     return [
-        F.max(F.when(~F.col("platform").eqNullSafe(SUPPORT), start)).alias("last_start"),
-        F.min(F.when(is_tax, start)).alias("tax_start"),
-        F.max(F.when(is_tax, F.col("usage_end"))).alias("tax_end"),
+        F.min("usage_start").alias("first_start"),
+        F.max("usage_start").alias("last_start"),
+        F.max("usage_end").alias("last_end"),
         F.bool_or(is_estimated()).alias("any_estimated"),
     ]
 
 
-def bill_periods(evidence: DataFrame) -> DataFrame:
-    """One row per bill, from groups of its lines aggregated with `period_evidence`.
+def bill_periods(groups: DataFrame) -> DataFrame:
+    """One row per bill, from classified groups of its lines that carry the `period_evidence`.
 
-    The period runs from `bill_start` to `bill_terminate`, which are the calendar month's bounds where
-    there is no tax line. It is billed up to `bill_stop`, and `bill_cycle` is the month last billed.
+    The period runs from `bill_start` to `bill_terminate`: as far as the tax lines span, or else the
+    calendar month. It is billed up to `bill_stop`, and `bill_cycle` is the month last billed. Support is
+    billed ahead, so it does not count towards these two.
     """
-    last_start, next_month = F.max("last_start"), shift_month("source_month", 1)
-    after_tax = F.timestamp_add("SECOND", F.lit(1), F.max("tax_end"))
-    periods = evidence.groupBy(*BILL_KEY).agg(
-        F.coalesce(F.min("tax_start"), month_start("source_month")).alias("bill_start"),
+    is_tax, next_month = F.col("charge_label") == TAX, shift_month("source_month", 1)
+    last_start = F.max(F.when(~F.col("platform").eqNullSafe(SUPPORT), F.col("last_start")))
+    after_tax = F.timestamp_add("SECOND", F.lit(1), F.max(F.when(is_tax, F.col("last_end"))))
+    periods = groups.groupBy(*BILL_KEY).agg(
+        F.coalesce(F.min(F.when(is_tax, F.col("first_start"))), month_start("source_month")).alias("bill_start"),
         F.timestamp_add("HOUR", F.lit(1), last_start).alias("bill_stop"),
         F.coalesce(after_tax, month_start(next_month)).alias("bill_terminate"),
         month_of(last_start).alias("bill_cycle"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from costloom.files import materialize
 from costloom.operators.graph import link_members
 
-SEPARATORS = " \t -"
+SEPARATORS = " \t\u00a0-"
 
 # Up to this length, names are keyed by their deletions, whose number grows with its square.
 _LONGEST_BY_DELETION = 40
@@ -64,8 +64,8 @@ def within_two_edits(names: DataFrame, known: DataFrame) -> DataFrame:
     )
     probing = names.select(name, F.explode(F.array_distinct(probes)).alias("key"))
     indexed = known.select(known_name, F.explode(F.array_distinct(index)).alias("key"))
-    candidates = probing.join(indexed, "key").select(name, known_name, F.levenshtein(name, known_name, 2).alias("distance"))
-    return candidates.where(F.col("distance") >= 0).distinct()
+    candidates = probing.join(indexed, "key").drop("key")
+    return candidates.withColumn("distance", F.levenshtein(name, known_name, 2)).where("distance >= 0").distinct()
 
 
 def _deletion_keys(text: Column) -> Column:

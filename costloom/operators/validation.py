@@ -23,6 +23,7 @@ def _any_unreadable(cells: Sequence[str], parse: Callable[[Column], Column]) ->
 def failing_lines(export: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The export lines that fail any check, unchanged, with the names of those checks in `problems`."""
     is_item = F.col("record_type") == LINE_ITEM
+    start, end = F.col("usage_start"), F.col("usage_end")
     checks = {
         "unknown_delivery": F.isnull("is_delivered"),
         "unknown_record_type": ~F.coalesce("record_type", F.lit("")).isin(*RECORD_TYPES),
@@ -31,9 +32,10 @@ def failing_lines(export: DataFrame, deliveries: DataFrame) -> DataFrame:
         "missing_cost": is_charge() & _is_blank("unblended_cost"),
         "missing_start": is_item & _is_blank("usage_start"),
         "missing_account": is_item & _is_blank("linked_account_id"),
-        "reversed_period": is_item & (parse_time(F.col("usage_end")) < parse_time(F.col("usage_start"))),
+        # Readable times sort as text, so comparing the text first spares parsing nearly all of them.
+        "reversed_period": is_item & (end < start) & (parse_time(end) < parse_time(start)),
     }
     delivered = Lookup(deliveries.select("delivery_id", F.lit(True).alias("is_delivered")), ["delivery_id"])
-    failed = F.concat_ws(",", *[F.when(fails, name) for name, fails in checks.items()])
-    checked = delivered.attach(export).withColumn("problems", failed).where(F.col("problems") != "")
-    return checked.select(*export.columns, F.split("problems", ",").alias("problems"))
+    failing = delivered.attach(export).where(reduce(operator.or_, checks.values()))
+    problems = F.array_compact(F.array(*[F.when(fails, name) for name, fails in checks.items()]))
+    return failing.select(*export.columns, problems.alias("problems"))

@@ -1,6 +1,6 @@
 """Jobs that store their work: ingest, the stages of the chargeback, and the published history."""
 
-from costloom.plans.chargeback import chargeback_backfill, monthly_chargeback_run
+from costloom.plans.chargeback import chargeback_backfill, chargeback_from_archives, monthly_chargeback_run
 from costloom.plans.exchange import load_bill_csv_files, merge_final_bills
 from costloom.plans.history import freshness_marker, rebuild_history, refresh_latest_history
 from costloom.plans.ingest import ingest_zipped_exports, legacy_uplift_extract, validate_export_lines
@@ -17,6 +17,7 @@ __all__ = [
     "bill_manifest",
     "calculate_bill",
     "chargeback_backfill",
+    "chargeback_from_archives",
     "freshness_marker",
     "ingest_zipped_exports",
     "legacy_uplift_extract",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from costloom.files import materialize
 from costloom.functions.cells import count_and_cost, total, translate
 from costloom.layout import BILL_KEY, ESTIMATED, FINAL
-from costloom.operators.classify import classify
+from costloom.operators.classify import classified_sums
 from costloom.operators.period import bill_periods, mark_best_versions, period_evidence
 from costloom.plans.stages import store_all_bills
 from costloom.plans.store import BillStore
@@ -175,7 +175,6 @@ def refresh_latest_history(
 def freshness_marker(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish the one-row marker that says up to which hour the current deliveries are billed."""
     store = BillStore(spark, root)
-    lines = classify(Inputs(spark, data_dir).raw_bill())
-    payers = materialize(lines.groupBy(*BILL_KEY, "payer_account_id").agg(*period_evidence()))
+    payers = materialize(classified_sums(Inputs(spark, data_dir).raw_bill(), ["payer_account_id"], period_evidence()))
     store.marker.replace(freshness(payers.join(bill_periods(payers), list(BILL_KEY))))
     return store.marker.read()

@@ -13,7 +13,6 @@ from costloom.functions.cells import allocated_costs, count_and_cost, total
 from costloom.layout import BILL_KEY, CALCULATED_CELLS, DERIVED_HEADERS, RAW_CELLS
 from costloom.months import add_months
 from costloom.operators import attribution
-from costloom.operators.classify import classify
 from costloom.operators.ledger import Ledger
 from costloom.operators.normalize import bills_of_all
 from costloom.plans.store import BillStore
@@ -41,33 +40,36 @@ def store_month_tags(traced: DataFrame, inputs: Inputs, store: BillStore, months
     store.month_tags.replace_partitions(tags.hint("rebalance", "source_month"), months)
 
 
-def store_calculated(inputs: Inputs, store: BillStore, months: Collection[str]) -> DataFrame:
-    """Calculate the stored traced bills of `months` with their stored tags."""
-    ledger = Ledger.for_calculation(classify(store.traced.read(months)))
-    lines = ledger.calculate(store.month_tags.read(months)).lines
-    return _file_bills(lines, _is_current(inputs, months), inputs, store)
+def calculate_stored(store: BillStore, months: Collection[str]) -> DataFrame:
+    """The calculated bills of `months`, from their stored traced bills and tags."""
+    traced = Ledger.for_calculation(store.traced.read(months))
+    return traced.allocate(store.month_tags.read(months), with_periods=True).lines
 
 
-def store_current_bills(inputs: Inputs, store: BillStore) -> DataFrame:
+def store_calculated(inputs: Inputs, store: BillStore, months: Collection[str]) -> None:
+    _file_bills(calculate_stored(store, months), _is_current(inputs, months), inputs, store)
+
+
+def store_current_bills(inputs: Inputs, store: BillStore) -> None:
     """Calculate each month's current delivery straight from the export, storing no stage in between."""
-    traced = Ledger.for_calculation(classify(inputs.raw_bill())).trace(inputs.overrides)
-    lines = traced.calculate(attribution.cost_centres(inputs.cost_centre_map)).lines
-    return _file_bills(lines, _is_current(inputs, inputs.months()), inputs, store)
+    traced = Ledger.for_calculation(inputs.raw_bill()).trace(inputs.overrides)
+    lines = traced.allocate(attribution.cost_centres(inputs.cost_centre_map), with_periods=True).lines
+    _file_bills(lines, _is_current(inputs, inputs.months()), inputs, store)
 
 
-def store_all_bills(inputs: Inputs, store: BillStore) -> DataFrame:
+def store_all_bills(inputs: Inputs, store: BillStore) -> None:
     """Calculate a bill for every delivery, superseded ones included."""
-    bills = classify(bills_of_all(inputs.export, inputs.deliveries, inputs.default_project))
+    bills = bills_of_all(inputs.export, inputs.deliveries, inputs.default_project)
     traced = Ledger.for_calculation(bills).trace_versions(inputs.overrides, _is_current(inputs, inputs.months()))
-    lines = traced.calculate(attribution.cost_centres(inputs.cost_centre_map)).lines
-    return _file_bills(lines, F.lit(True), inputs, store)
+    lines = traced.allocate(attribution.cost_centres(inputs.cost_centre_map), with_periods=True).lines
+    _file_bills(lines, F.lit(True), inputs, store)
 
 
 def _is_current(inputs: Inputs, months: Collection[str]) -> Column:
     return F.col("delivery_id").isin([delivery_id for delivery_id, month, _ in inputs.current if month in months])
 
 
-def _file_bills(lines: DataFrame, is_among_them: Column, inputs: Inputs, store: BillStore) -> DataFrame:
+def _file_bills(lines: DataFrame, is_among_them: Column, inputs: Inputs, store: BillStore) -> None:
     """Store calculated bills, then enter them in the catalog. A bill without an entry is never published.
 
     The entries are summed from the stored files. `bill_version` is a fingerprint of the outcome, which
@@ -84,7 +86,6 @@ def _file_bills(lines: DataFrame, is_among_them: Column, inputs: Inputs, store:
         F.lit(False).alias("is_retired"),
     )
     store.catalog.replace_partitions(entries.join(inputs.deliveries.select("delivery_id", "created_at"), "delivery_id"))
-    return stored
 
 
 def repaired_projects(traced: DataFrame) -> DataFrame:
@@ -136,7 +137,7 @@ def _from_first(inputs: Inputs, months: Collection[str]) -> list[str]:
 def calculate_bill(
     spark: SparkSession, data_dir: str, root: str | None = None, months: Collection[str] | None = None
 ) -> DataFrame:
-    """Store each month's calculated bill, as Parquet and as CSV, filed as final or estimated.
+    """Write each month's calculated bill as CSV, filed as final or estimated.
 
     Every charge gets its project, cost centre, usage class and bill period, its `adjusted_cost` with
     reservation fees spread out, and its `total_cost` with untagged cost spread out as well.
@@ -145,6 +146,6 @@ def calculate_bill(
     months = inputs.months(months)
     traced = store_traced(inputs.raw_bill(months), inputs.overrides, store, months)
     store_month_tags(traced.digest, inputs, store, months)
-    bills = store_calculated(inputs, store, months)
+    bills = calculate_stored(store, months)
     store.calculated_csv.replace_partitions(bills)
     return bills.select("line_id", "source_month", "status", *CALCULATED_CELLS)

@@ -38,6 +38,7 @@ from costloom.reports.tagging import (
     resource_project_history,
     tag_repair_coverage,
     top_untagged_resources,
+    untagged_uplift_rate,
 )
 
 __all__ = [
@@ -73,5 +74,6 @@ __all__ = [
     "top_untagged_resources",
     "union_cost_tags",
     "unmapped_project_suggestions",
+    "untagged_uplift_rate",
     "usage_epoch_seconds",
 ]

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from costloom.functions.times import epoch_seconds
 from costloom.functions.usage import SIZE_SCALES, SPECIAL_DESCRIPTIONS, monitored_instance
-from costloom.operators import allocation
-from costloom.operators.classify import classify, label_charges
+from costloom.operators.allocation import POOL_KEY, amortize, pool_rates
+from costloom.operators.classify import classified_sums, classify, label_charges
 from costloom.operators.ledger import Ledger
 from costloom.operators.lookup import Lookup
 from costloom.sources.inputs import Inputs
@@ -50,15 +50,16 @@ def normalize_usage(spark: SparkSession, data_dir: str, scales: Mapping[str, int
 
 def amortize_pool_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's cost once reservation fees are spread over the usage of their product, platform and series."""
-    lines = classify(Inputs(spark, data_dir).raw_bill())
-    rates = Lookup(allocation.pool_rates(lines).select(*allocation.POOL_KEY, "pool_rate"), allocation.POOL_KEY)
-    return allocation.amortize(lines, rates).select(*_LINE, "pool_rate", "adjusted_cost")
+    bill = Inputs(spark, data_dir).raw_bill()
+    pools = pool_rates(classified_sums(bill, [F.isnotnull("resource_id").alias("is_usage")]), F.col("is_usage"))
+    rates = Lookup(pools.select(*POOL_KEY, "pool_rate"), POOL_KEY)
+    return amortize(classify(bill), rates).select(*_LINE, "pool_rate", "adjusted_cost")
 
 
 def allocate_untagged_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's cost once its month's untagged cost is spread over the tagged lines."""
     inputs = Inputs(spark, data_dir)
-    lines = Ledger.for_allocation(classify(inputs.raw_bill())).trace(inputs.overrides).allocate().lines
+    lines = Ledger.for_allocation(inputs.raw_bill()).trace(inputs.overrides).allocate().lines
     return lines.select(*_LINE, F.col("tag_project").alias("project"), "adjusted_cost", "uplift", "total_cost")
 
 

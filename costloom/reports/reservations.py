@@ -12,15 +12,16 @@ from costloom.functions.times import hour_number
 from costloom.functions.usage import is_instance_hour
 from costloom.layout import UNITS_TOTAL
 from costloom.operators.allocation import POOL_COLUMNS, pool_rates
-from costloom.operators.classify import classify
+from costloom.operators.classify import classified_sums, classify
 from costloom.sources.inputs import Inputs
 
 
 def pool_effective_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pool's fees, prepaid share and effective unit rate. `stranded` flags fees that no usage absorbs."""
-    is_prepaid = F.isnotnull("resource_id") & (F.col("reserved_instance") == "Y")
+    by = [F.isnotnull("resource_id").alias("is_usage"), "reserved_instance"]
+    is_prepaid = F.col("is_usage") & (F.col("reserved_instance") == "Y")
     reserved_units = total(F.when(is_prepaid, F.col("instance_usage")), UNITS_TOTAL).alias("reserved_units")
-    pools = pool_rates(classify(Inputs(spark, data_dir).raw_bill()), reserved_units)
+    pools = pool_rates(classified_sums(Inputs(spark, data_dir).raw_bill(), by), F.col("is_usage"), [reserved_units])
     stranded = (F.col("usage_units") == 0) & (F.col("fee_cost") != 0)
     amounts = ("usage_cost", "fee_cost", "usage_units", "reserved_units", "pool_rate")
     return pools.select("source_month", *POOL_COLUMNS, *amounts, stranded.alias("stranded"))
@@ -43,9 +44,8 @@ def _capacity_steps(reservations: DataFrame, span: range) -> DataFrame:
     begins = F.greatest(first_hour_from("start_time"), F.lit(span.start))
     ends = F.least(first_hour_from("end_time"), F.lit(span.stop))
     count = F.col("instance_count").cast("long")
-    steps = F.array(*[F.struct(hour.alias("hour"), step.alias("step")) for hour, step in ((begins, count), (ends, -count))])
     in_span = paid.dropna(subset=["instance_type", "start_time", "end_time"]).where(begins < ends)
-    return in_span.select("instance_type", F.inline(steps))
+    return in_span.select("instance_type", F.explode(F.create_map(begins, count, ends, -count)).alias("hour", "step"))
 
 
 def reservation_hourly_utilization(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from costloom.functions.cells import allocated_costs, merged_count_and_cost, total, translate
 from costloom.functions.times import SECONDS_PER_DAY, month_number, month_text, seconds_between
-from costloom.layout import BILL_KEY, ESTIMATED
+from costloom.layout import ESTIMATED
 from costloom.operators.attribution import cost_centres
-from costloom.operators.classify import classify
+from costloom.operators.classify import classified_sums
 from costloom.operators.ledger import Ledger
 from costloom.operators.period import bill_periods, period_evidence
 from costloom.sources.inputs import Inputs
@@ -15,8 +15,8 @@ from costloom.sources.inputs import Inputs
 
 def bill_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each monthly bill's start and end, the time up to which it is billed, and the hours still to come."""
-    evidence = classify(Inputs(spark, data_dir).raw_bill()).groupBy(*BILL_KEY).agg(*period_evidence())
-    return bill_periods(evidence).drop("delivery_id", "status")
+    groups = classified_sums(Inputs(spark, data_dir).raw_bill(), measures=period_evidence())
+    return bill_periods(groups).drop("delivery_id", "status")
 
 
 def division_cost_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,8 +25,8 @@ def division_cost_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     `rollup_level` tells a subtotal from the unmapped and untagged lines, which also have nulls.
     """
     inputs = Inputs(spark, data_dir)
-    allocated = Ledger.for_allocation(classify(inputs.raw_bill())).trace(inputs.overrides).allocate()
-    costs = allocated.with_cost_centres(cost_centres(inputs.cost_centre_map)).digest
+    traced = Ledger.for_allocation(inputs.raw_bill()).trace(inputs.overrides)
+    costs = traced.allocate(cost_centres(inputs.cost_centre_map)).digest
     hierarchy = ["source_month", "cost_division", "project_group", "project"]
     level = translate(F.grouping_id(), {0b000: "project", 0b001: "group", 0b011: "division", 0b111: "month"})
     statement = (
@@ -43,7 +43,7 @@ def project_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
     A project has a row for every month from its first to the bill's last, with 0 where it had no lines.
     """
     inputs = Inputs(spark, data_dir)
-    ledger = Ledger.for_allocation(classify(inputs.raw_bill()))
+    ledger = Ledger.for_allocation(inputs.raw_bill())
     month = month_number("source_month").alias("month")
     bills = ledger.digest.groupBy(month).agg(total("unblended_cost", "double").alias("billed"))
     costs = (
@@ -74,7 +74,7 @@ def project_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def month_end_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each project's cost at the end of every month that is still an estimate, if spending goes on as so far."""
     inputs = Inputs(spark, data_dir)
-    ledger = Ledger.for_calculation(classify(inputs.raw_bill()))
+    ledger = Ledger.for_calculation(inputs.raw_bill())
     estimates = bill_periods(ledger.digest).where(F.col("status") == ESTIMATED)
     costs = (
         ledger.trace(inputs.overrides)

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from costloom.functions.cells import merged_count_and_cost, total
 from costloom.functions.usage import KEY_VALUE, monitored_instance
+from costloom.layout import BILL_KEY
+from costloom.operators.allocation import uplift_factors
 from costloom.operators.attribution import assign_product
-from costloom.operators.classify import classify
 from costloom.operators.ledger import Ledger
 from costloom.operators.runs import value_runs
 from costloom.session import run_together
@@ -26,6 +27,15 @@ def tag_repair_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return sources.withColumn("cost_share", F.try_divide(F.col("unblended_cost").cast("double"), whole.cast("double")))
 
 
+def untagged_uplift_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, the factor by which tagged cost must grow to carry the rest, before and after tag repair."""
+    inputs = Inputs(spark, data_dir)
+    ledger = Ledger.of(inputs.raw_bill())
+    before = uplift_factors(ledger.digest, "unblended_cost").withColumnRenamed("uplift", "delivered_rate")
+    after = uplift_factors(ledger.trace(inputs.overrides).digest, "unblended_cost")
+    return before.join(after.withColumnRenamed("uplift", "repaired_rate"), list(BILL_KEY)).drop("delivery_id")
+
+
 def top_untagged_resources(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
     """Each month's costliest resources that have no project after all repairs: the ones to tag first."""
     inputs = Inputs(spark, data_dir)
@@ -71,7 +81,7 @@ def force_product_project(
 def override_cost_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each project's allocated cost with and without the hand-kept overrides, from one scan of the bill."""
     inputs = Inputs(spark, data_dir)
-    amortized = Ledger.for_allocation(classify(inputs.raw_bill())).amortize()
+    amortized = Ledger.for_allocation(inputs.raw_bill()).amortize()
 
     def allocated(overrides: DataFrame | None) -> DataFrame:
         costs = amortized.trace(overrides).inherit_monitoring().spread_untagged().digest

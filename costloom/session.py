@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A task sees few months, so it can keep a file open for each and need not sort its lines.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # One job generates more classes than the default cache holds, and evicted code starts cold again.
+    "spark.sql.codegen.cache.maxEntries": "4096",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

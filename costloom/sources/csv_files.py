@@ -1,12 +1,16 @@
 """CSV in the provider's dialect: UTF-8, a header, doubled quotes, and line breaks inside cells."""
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from costloom import files
+from costloom.functions.times import MONTH_FORM
 from costloom.layout import BILL_HEADERS, bill_schema
 from costloom.sources.stored import StoredTable
 
@@ -69,3 +73,21 @@ def read_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
     # A multi-line file is read by one task from start to end, so the ids follow its order.
     rows = spark.read.options(**_DIALECT, multiLine=True).csv(path)
     return rows.withColumnsRenamed(_LOOKUP_COLUMNS).withColumn("entry_no", F.monotonically_increasing_id() + 1)
+
+
+def read_monthly_csv(spark: SparkSession, prefix: str) -> DataFrame:
+    """The bills that another tool keeps as `<prefix>yyyy-MM.csv`, typed, with `source_month` from the name.
+
+    Spark matches the columns of one CSV scan by position, so each month is scanned by itself and the
+    scans are stacked by name. A column that a month lacks is null there.
+    """
+    names = {header: name for name, header in BILL_HEADERS.items()}
+    months = [
+        spark.read.options(**_DIALECT, multiLine=True).csv(path).withColumn("source_month", F.lit(month[1]))
+        for path in files.matching(spark, f"{prefix}????-??.csv")
+        if (month := re.search(rf"({MONTH_FORM})\.csv\Z", path))
+    ]
+    if not months:
+        raise FileNotFoundError(f"No file is called {prefix}yyyy-MM.csv")
+    bills = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), months).withColumnsRenamed(names)
+    return bills.select(*[F.col(f"`{cell.name}`").cast(cell.dataType) for cell in bill_schema(bills.columns)])

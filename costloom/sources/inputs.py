@@ -16,15 +16,19 @@ DEFAULT_PROJECT_SETTING = "spark.costloom.defaultProject"
 class Inputs:
     """Reads `<data_dir>/<table>.parquet`, which may be one file or a folder of them.
 
-    The two hand-kept lookups may be given as `<table>.csv` instead.
+    The two hand-kept lookups may be given as `<table>.csv` instead. A table that lives elsewhere, such as
+    in a catalog, can be passed by its name as a DataFrame.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, **given: DataFrame):
         self.spark = spark
         self.data_dir = str(data_dir)
+        self.given = given
         self.default_project = spark.conf.get(DEFAULT_PROJECT_SETTING, DEFAULT_PROJECT)
 
     def table(self, name: str) -> DataFrame:
+        if name in self.given:
+            return self.given[name]
         return self.spark.read.schema(INPUT_TABLES[name]).parquet(f"{self.data_dir}/{name}.parquet")
 
     @cached_property

@@ -94,7 +94,7 @@ class StoredTable:
         return "/".join([self.path, *(f"{column}={value}" for column, value in zip(self.partition_by, values))])
 
     def _first_file(self, folder: str) -> str | None:
-        return files.first_file(self.spark, f"{folder}/part-*")
+        return next(files.matching(self.spark, f"{folder}/part-*"), None)
 
     def _save(self, rows: DataFrame, mode: str, **options: str) -> None:
         writer = self._writer(rows.select(*self.schema.names))

@@ -12,6 +12,8 @@ from costloom import files
 from costloom.sources.inputs import Inputs
 from costloom.sources.stored import StoredTable, storage_root
 
+_FEWEST_ROWS_PER_FILE = 10_000
+
 
 class StreamJob(ABC):
     """Keeps tables under `root` up to date from a stream: `job.writer(stream).trigger(...).start()`.
@@ -40,7 +42,9 @@ class StreamJob(ABC):
     def _checkpointed(self, rows: DataFrame) -> DataStreamWriter:
         return rows.writeStream.option("checkpointLocation", f"{self.root}/checkpoints/{type(self).__name__}")
 
-    def _each_batch(self, rows: DataFrame, apply: Callable[[DataFrame, int], None], mode: str = "append") -> DataStreamWriter:
+    def _each_batch(
+        self, rows: DataFrame, apply: Callable[[DataFrame, int], None], mode: str = "append"
+    ) -> DataStreamWriter:
         """Call `apply` with each batch, which is cached meanwhile so that it can be read more than once."""
 
         def apply_cached(batch: DataFrame, batch_id: int) -> None:
@@ -61,9 +65,13 @@ def replay(job: StreamJob, rows: DataFrame, order: Column, batches: int = 3) ->
     """
     spark = rows.sparkSession
     waiting, landed = f"{files.scratch_folder(spark)}/rows", files.scratch_folder(spark)
-    (cuts,) = rows.agg(F.percentile_approx(order, [n / batches for n in range(1, batches + 1)], 100)).first()
+    shares = [number / batches for number in range(1, batches + 1)]
+    size, cuts = rows.agg(F.count("*"), F.percentile_approx(order, shares, 100)).first()
     batch_no = sum([(order > cut).cast("int") for cut in (cuts or [])[:-1]], F.lit(0))
-    rows.withColumn("batch", batch_no).write.partitionBy("batch").parquet(waiting)
+    # A batch needs a file per core to be read by all of them.
+    rows_per_file = max(size // (batches * spark.sparkContext.defaultParallelism), _FEWEST_ROWS_PER_FILE)
+    writer = rows.withColumn("batch", batch_no).write.partitionBy("batch")
+    writer.option("maxRecordsPerFile", rows_per_file).parquet(waiting)
 
     stream = spark.readStream.schema(rows.schema).parquet(landed, recursiveFileLookup=True)
     for run in ([0], range(1, batches)):

@@ -138,7 +138,8 @@ class ChargeDeduplication(StreamJob):
 def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the zipped exports as a stream, and return the raw table's totals per month and payer."""
     inputs = Inputs(spark, data_dir)
-    return replay(ArchiveIngest(inputs), archives.archives_in_table(inputs.table("export_archives")), F.col("archive_id"))
+    zipped = archives.archives_in_table(inputs.table("export_archives"))
+    return replay(ArchiveIngest(inputs), zipped, F.col("archive_id"))
 
 
 def stream_delivery_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

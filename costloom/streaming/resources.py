@@ -73,12 +73,13 @@ class InstanceSessions(StreamJob):
 
     @cached_property
     def changes(self) -> StoredTable:
-        return self._table("instance_session_changes", f"{self._COLUMNS}, is_absorbed boolean, batch_id bigint", "batch_id")
+        columns = f"{self._COLUMNS}, is_absorbed boolean, batch_id bigint"
+        return self._table("instance_session_changes", columns, "batch_id")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         lines = self.inputs.raw_bill(export=stream).where(is_instance_hour())
-        hours = lines.select("resource_id", "usage_start", "unblended_cost").dropna(subset=["resource_id", "usage_start"])
-        return self._each_batch(hours, self.apply)
+        timed = lines.dropna(subset=["resource_id", "usage_start"])
+        return self._each_batch(timed.select("resource_id", "usage_start", "unblended_cost"), self.apply)
 
     def apply(self, lines: DataFrame, batch_id: int) -> None:
         if not self.changes.has_partition(batch_id):
@@ -108,11 +109,14 @@ class InstanceSessions(StreamJob):
             .withColumn("opens_at", F.when(~(first <= reached + gap).eqNullSafe(True), first))
             .withColumn("session_start", F.max("opens_at").over(in_time))
             .groupBy("resource_id", "session_start")
-            .agg(F.max(last).alias("last_start"), *merged_count_and_cost(), F.collect_list("stored_start").alias("stored"))
-        )
-        return sessions.withColumn("first_start", F.explode(F.array_union(F.array("session_start"), "stored"))).withColumns(
-            {"is_absorbed": first != F.col("session_start"), "start_month": month_of(first)}
+            .agg(
+                F.max(last).alias("last_start"),
+                *merged_count_and_cost(),
+                F.array_union(F.array("session_start"), F.collect_list("stored_start")).alias("starts"),
+            )
+            .withColumn("first_start", F.explode("starts"))
         )
+        return sessions.withColumns({"is_absorbed": first != F.col("session_start"), "start_month": month_of(first)})
 
 
 class MonitoringMatch(StreamJob):

@@ -33,7 +33,8 @@ class HourlyDivisionSpend(StreamJob):
         return self._each_batch(spend.agg(*count_and_cost()), self.apply, "update")
 
     def apply(self, changed: DataFrame, batch_id: int) -> None:
-        self.hours.merge(changed.withColumn("usage_month", month_of(F.col("hour_start"))), ["hour_start", "cost_division"])
+        by_month = changed.withColumn("usage_month", month_of(F.col("hour_start")))
+        self.hours.merge(by_month, ["hour_start", "cost_division"])
 
     def result(self) -> DataFrame:
         return self.hours.read().drop("usage_month")
@@ -100,4 +101,5 @@ def stream_hourly_division_spend(spark: SparkSession, data_dir: str) -> DataFram
 
 def stream_overspend_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the current bills, and return the accounts that outspent their previous month, and when."""
-    return replay_export(OverspendAlerts(Inputs(spark, data_dir)), ["linked_account_id", "usage_start", "unblended_cost"])
+    cells = ["linked_account_id", "usage_start", "unblended_cost"]
+    return replay_export(OverspendAlerts(Inputs(spark, data_dir)), cells)
