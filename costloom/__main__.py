@@ -1,13 +1,23 @@
-"""Run one job from the command line: `python -m costloom JOB DATA_DIR [name=value ...]`."""
+"""The command line: `python -m costloom JOB DATA_DIR [name=value ...]`, or `COMMAND ROOT [name=value ...]`."""
 
 import argparse
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from costloom.jobs import JOBS
+from costloom.plans import history
+from costloom.plans.store import BillStore
 from costloom.session import build_session
 
+# These work on the bills that earlier jobs have stored, and read no input table.
+STORE_COMMANDS = {
+    "refresh": history.refresh,
+    "rebuild": history.rebuild,
+    "reload_month": history.reload_month,
+    "delete_rows": history.delete_rows,
+}
+
 
 def _keyword_argument(text: str) -> tuple[str, object]:
     """`name=value`, where the value is JSON if it can be read as such and text otherwise."""
@@ -18,20 +28,29 @@ def _keyword_argument(text: str) -> tuple[str, object]:
         return name, value
 
 
+def _listing(functions: Mapping[str, Callable]) -> str:
+    return "\n".join(f"  {name}\n      {function.__doc__.splitlines()[0]}" for name, function in functions.items())
+
+
 def main(argv: Sequence[str] | None = None) -> None:
-    summaries = "\n".join(f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in JOBS.items())
     parser = argparse.ArgumentParser(
-        "costloom", epilog=f"jobs:\n{summaries}", formatter_class=argparse.RawDescriptionHelpFormatter
+        "costloom",
+        epilog=f"jobs:\n{_listing(JOBS)}\n\nstore commands:\n{_listing(STORE_COMMANDS)}",
+        formatter_class=argparse.RawDescriptionHelpFormatter,
     )
-    parser.add_argument("job", choices=JOBS, metavar="job")
-    parser.add_argument("data_dir", help="the folder of the input tables")
-    parser.add_argument("options", nargs="*", type=_keyword_argument, metavar="name=value", help="job arguments")
-    parser.add_argument("--output", help="write the result to this new Parquet folder instead of showing its start")
+    parser.add_argument("name", choices=[*JOBS, *STORE_COMMANDS], metavar="name", help="a job or a store command")
+    parser.add_argument("folder", help="the folder of the input tables, or for a store command the storage root")
+    parser.add_argument("options", nargs="*", type=_keyword_argument, metavar="name=value", help="its arguments")
+    parser.add_argument("--output", help="write a job's result to this new Parquet folder instead of showing it")
     arguments = parser.parse_args(argv)
 
     logging.basicConfig()
     logging.getLogger("costloom").setLevel(logging.INFO)
-    result = JOBS[arguments.job](build_session(), arguments.data_dir, **dict(arguments.options))
+    spark, options = build_session(), dict(arguments.options)
+    if arguments.name in STORE_COMMANDS:
+        STORE_COMMANDS[arguments.name](BillStore(spark, arguments.folder), **options)
+        return
+    result = JOBS[arguments.name](spark, arguments.folder, **options)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:

@@ -60,17 +60,18 @@ def shortest_hops(edges: DataFrame, origins: DataFrame) -> DataFrame:
 
     A breadth-first search, which expands only the nodes that the previous pass reached first.
     """
-    edges = materialize(edges)
-    start = origins.select("node", F.col("node").alias("origin"), F.lit(0).alias("hops"))
-    reached = frontier = materialize(start)
+    edges = materialize(edges.select(F.col("source").alias("node"), "target"))
+    frontier = Lookup(origins.select("node", F.col("node").alias("origin"), F.lit(0).alias("hops")), ["node"])
+    reached = frontier.table
     for hops in count(1):
-        arrivals = frontier.join(edges, F.col("node") == F.col("source"))
-        nearest = arrivals.groupBy(F.col("target").alias("node")).agg(F.min("origin").alias("origin"))
-        new = nearest.join(reached, "node", "left_anti").withColumn("hops", F.lit(hops))
-        frontier, size = materialize_measured(new, F.count("*"))
-        if not size:
+        arrivals = frontier.attach(edges, spread_by="target").where(F.isnotnull("origin"))
+        nearest = arrivals.groupBy(F.col("target").alias("node")).agg(
+            F.min("origin").alias("origin"), (F.min("hops") + 1).alias("hops")
+        )
+        frontier = Lookup(nearest.join(reached, "node", "left_anti"), ["node"])
+        if frontier.is_empty:
             break
-        reached = reached.unionByName(frontier)
+        reached = reached.unionByName(frontier.table)
         if hops % _HOPS_BETWEEN_MERGES == 0:
             reached = materialize(reached)
     return reached

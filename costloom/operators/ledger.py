@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +27,8 @@ from costloom.operators.lookup import Lookup
 from costloom.operators.period import bill_periods, period_evidence
 from costloom.session import run_together
 
+Change = Callable[[DataFrame], DataFrame]
+
 
 class _Step(NamedTuple):
     """A keyed table, and how it changes rows. By default its columns are simply added."""
@@ -35,13 +37,22 @@ class _Step(NamedTuple):
     keys: Sequence[str]
     apply: Callable[[DataFrame, Lookup], DataFrame] = lambda rows, lookup: lookup.attach(rows)
 
+    def using(self, lookup: Lookup) -> Change:
+        return lambda rows: self.apply(rows, lookup)
+
 
 @dataclass(frozen=True)
 class Ledger:
-    """The lines of some bills, together with their digest."""
+    """Some bills, their digest after the steps so far, and the changes that those steps make to a line."""
 
-    lines: DataFrame
+    bill: DataFrame
     digest: DataFrame
+    changes: tuple[Change, ...] = ()
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        """The lines after the steps so far."""
+        return reduce(DataFrame.transform, self.changes, self.bill)
 
     @classmethod
     def of(cls, bill: DataFrame, by: Sequence[str] = (), measures: Sequence[Column] = ()) -> Ledger:
@@ -50,20 +61,16 @@ class Ledger:
 
     @classmethod
     def for_allocation(
-        cls,
-        bill: DataFrame,
-        by: Sequence[str] = (),
-        measures: Sequence[Column] = (),
-        classifier: Callable[[DataFrame], DataFrame] = classify,
+        cls, bill: DataFrame, by: Sequence[str] = (), measures: Sequence[Column] = (), classifier: Change = classify
     ) -> Ledger:
         """Digest and classify a raw or traced bill, for tag repair and `allocate`."""
         groups = _merge_lines(bill, [*WORDING, *by], [F.sum("usage_quantity").alias("usage_quantity"), *measures])
-        lines, digest = (classifier(rows.withColumn("parent_id", monitored_instance())) for rows in (bill, groups))
         per_line_only = ("usage_type", "item_description", "usage_quantity", "instance_type", "instance_size")
-        return cls(lines, materialize(digest.drop(*per_line_only)))
+        digest = materialize(classifier(_with_parents(groups)).drop(*per_line_only))
+        return cls(bill, digest, (_with_parents, classifier))
 
     @classmethod
-    def for_calculation(cls, bill: DataFrame, classifier: Callable[[DataFrame], DataFrame] = classify) -> Ledger:
+    def for_calculation(cls, bill: DataFrame, classifier: Change = classify) -> Ledger:
         """Like `for_allocation`, and keep what the bill periods are worked out from."""
         return cls.for_allocation(bill, measures=period_evidence(), classifier=classifier)
 
@@ -124,10 +131,13 @@ class Ledger:
     def _apply(self, *steps: _Step) -> Ledger:
         """Compute the tables of these steps side by side, then apply them in order."""
         builders = [partial(Lookup, step.table, step.keys, census=self.digest) for step in steps]
-        lines, digest = self.lines, self.digest
-        for step, lookup in zip(steps, run_together(digest.sparkSession, *builders)):
-            lines, digest = step.apply(lines, lookup), step.apply(digest, lookup)
-        return Ledger(lines, digest)
+        lookups = run_together(self.digest.sparkSession, *builders)
+        changes = [step.using(lookup) for step, lookup in zip(steps, lookups)]
+        return Ledger(self.bill, reduce(DataFrame.transform, changes, self.digest), (*self.changes, *changes))
+
+
+def _with_parents(bill: DataFrame) -> DataFrame:
+    return bill.withColumn("parent_id", monitored_instance())
 
 
 def _merge_lines(bill: DataFrame, by: Sequence[str], measures: Sequence[Column]) -> DataFrame:

@@ -35,6 +35,7 @@ class Lookup:
         self.census = census
         self.table, size = materialize_measured(table, F.sum(_row_bytes(table)), path)
         limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        self.is_empty = size is None
         self.is_small = (size or 0) <= limit
 
     def attach(self, rows: DataFrame, only: Column | None = None, spread_by: str = "line_id") -> DataFrame:

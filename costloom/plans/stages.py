@@ -81,7 +81,7 @@ def _file_bills(lines: DataFrame, is_among_them: Column, inputs: Inputs, store:
     entries = stored.groupBy(*BILL_KEY, "status", "bill_cycle").agg(
         *count_and_cost(),
         *allocated_costs(),
-        total(F.abs("adjusted_cost"), "double").alias("gross_cost"),
+        total(F.greatest(F.abs("adjusted_cost"), F.abs("total_cost")), "double").alias("gross_cost"),
         F.bit_xor(outcome).alias("bill_version"),
         F.lit(False).alias("is_retired"),
     )
@@ -123,17 +123,12 @@ def month_cost_tags(
     """Store each month's projects with their group and division. Nulls show what the map lacks."""
     inputs, store = Inputs(spark, data_dir), BillStore(spark, root)
     months = inputs.months(months)
-    traced = Ledger.of(inputs.raw_bill(_from_first(inputs, months))).trace(inputs.overrides).digest
+    traced = Ledger.of(inputs.raw_bill(inputs.months_from(months))).trace(inputs.overrides).digest
     store_month_tags(traced.where(F.col("source_month").isin(months)), inputs, store, months)
     tags = store.month_tags.read(months)
     return tags.select("source_month", F.col("tag_project").alias("project"), *attribution.COST_CENTRE)
 
 
-def _from_first(inputs: Inputs, months: Collection[str]) -> list[str]:
-    """`months` and all later ones, which may lend them tags."""
-    return [month for month in inputs.months() if any(month >= chosen for chosen in months)]
-
-
 def calculate_bill(
     spark: SparkSession, data_dir: str, root: str | None = None, months: Collection[str] | None = None
 ) -> DataFrame:

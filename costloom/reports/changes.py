@@ -97,9 +97,10 @@ def find_spikes(daily: DataFrame, baseline_days: int = 21, deviations: int = 6)
     ).where(F.col("age") >= baseline_days)
     baseline = F.concat("billed", F.array_repeat(F.lit(0).cast(TOTAL), baseline_days - F.size("billed")))
     middle, spread = F.col("median_cost"), F.col("median_deviation")
+    gaps = F.zip_with(baseline, F.array_repeat(middle, baseline_days), lambda cost, centre: F.abs(cost - centre))
     return (
         judged.withColumn("median_cost", median(baseline))
-        .withColumn("median_deviation", median(F.transform(baseline, lambda cost: F.abs(cost - middle))))
+        .withColumn("median_deviation", median(gaps))
         .where((spread > 0) & (F.col("day_cost") > middle + spread * deviations))
         .drop("billed", "age")
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costloom.files import materialize, materialize_measured
+from costloom.files import materialize
 from costloom.functions.cells import count_and_cost, merged_count_and_cost, total
 from costloom.operators.attribution import COST_CENTRE, month_tags
 from costloom.operators.graph import connected_components
@@ -16,12 +16,14 @@ from costloom.sources.inputs import Inputs
 def union_cost_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest month's projects stacked on the whole map, with nothing merged, for comparing by eye."""
     inputs = Inputs(spark, data_dir)
-    traced = Ledger.of(inputs.raw_bill()).trace(inputs.overrides).digest
-    tags, newest = materialize_measured(month_tags(traced, inputs.cost_centre_map), F.max("source_month"))
-    month = tags.where(F.col("source_month") == F.lit(newest)).withColumnRenamed("tag_project", "project")
-    return month.select(F.lit("month").alias("origin"), "project", *COST_CENTRE).unionByName(
-        inputs.cost_centre_map.select(F.lit("master").alias("origin"), "project", *COST_CENTRE)
-    )
+    master = inputs.cost_centre_map.select(F.lit("master").alias("origin"), "project", *COST_CENTRE)
+    # Months are tried from the newest on. The later ones had no projects to lend, so each is traced alone.
+    for month in reversed(inputs.months()):
+        traced = Ledger.of(inputs.raw_bill([month])).trace(inputs.overrides).digest
+        if not traced.where(F.isnotnull("tag_project")).isEmpty():
+            tags = month_tags(traced, inputs.cost_centre_map).withColumnRenamed("tag_project", "project")
+            return tags.select(F.lit("month").alias("origin"), "project", *COST_CENTRE).unionByName(master)
+    return master
 
 
 def unmapped_project_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from costloom.functions.cells import allocated_costs, merged_count_and_cost, total, translate
+from costloom.functions.cells import allocated_costs, is_estimated, merged_count_and_cost, total, translate
 from costloom.functions.times import SECONDS_PER_DAY, month_number, month_text, seconds_between
 from costloom.layout import ESTIMATED
 from costloom.operators.attribution import cost_centres
@@ -74,7 +74,8 @@ def project_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def month_end_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each project's cost at the end of every month that is still an estimate, if spending goes on as so far."""
     inputs = Inputs(spark, data_dir)
-    ledger = Ledger.for_calculation(inputs.raw_bill())
+    open_months = inputs.raw_bill(export=inputs.export.where(is_estimated())).select("source_month").distinct()
+    ledger = Ledger.for_calculation(inputs.raw_bill(inputs.months_from([row[0] for row in open_months.collect()])))
     estimates = bill_periods(ledger.digest).where(F.col("status") == ESTIMATED)
     costs = (
         ledger.trace(inputs.overrides)

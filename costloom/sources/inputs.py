@@ -57,6 +57,10 @@ class Inputs:
         """The months that have a delivery, oldest first."""
         return [month for _, month, _ in self.current if among is None or month in among]
 
+    def months_from(self, months: Collection[str]) -> list[str]:
+        """The first of `months` and all later ones, which may lend them tags."""
+        return [month for month in self.months() if any(month >= chosen for chosen in months)]
+
     def raw_bill(self, months: Collection[str] | None = None, export: DataFrame | None = None) -> DataFrame:
         """The typed charges of each month's current delivery, from `export` or else the export table."""
         deliveries = [delivery for delivery in self.current if months is None or delivery.source_month in months]

@@ -20,7 +20,8 @@ class StreamJob(ABC):
 
     The checkpoint lies under the same root, so a job that is started again resumes. Spark repeats the
     last batch after a failure, and every job applies a repeated batch without effect. Bill lines can
-    come months late and all count, so no job uses a watermark.
+    come months late and all count, so no job uses a watermark. Jobs that read export lines take the
+    current deliveries and the lookups as they are when the job is made.
     """
 
     def __init__(self, inputs: Inputs, root: str | None = None):

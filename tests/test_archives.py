@@ -41,6 +41,7 @@ ODD_ARCHIVES = [
     zipped(("f-2023-02.csv", (HEADER + "LineItem,1,x\n" * 20_000).encode() + b"\xff")),
     zipped(("g-2023-02.csv", HEADER + "LineItem,1,checksum\n")).replace(b"checksum", b"mismatch"),
     zipped(("in/h-2023-02.csv", HEADER + "LineItem,1,x\n" * 9000 + "LineItem,n/a," + "y" * 200_000)),
+    b"",
 ]
 
 

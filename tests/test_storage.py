@@ -61,7 +61,7 @@ def test_merge_can_be_repeated(table):
 @pytest.mark.parametrize("quote_all", [True, False])
 def test_csv_keeps_every_value(spark, root, quote_all):
     texts = ["0012", ' a,"b" ', '"', '""', "\\", '\\"', "a\nb", "a\r\nb\r", "\t", "#x", "NULL", "果园🌲", None]
-    texts.append("x" * 50_000)
+    texts += ['\x00"\x00', "x" * 50_000]
     time, amount = datetime(2024, 3, 10, 2, 0, 0, 125), Decimal("-0.0000000001")
     rows = [(text, n, time, amount * n, 0.1 + 0.2, "2024-03") for n, text in enumerate(texts)]
     columns = ["item_description", "line_id", "usage_start", "unblended_cost", "total_cost"]
