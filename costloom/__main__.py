@@ -20,8 +20,10 @@ STORE_COMMANDS = {
 
 
 def _keyword_argument(text: str) -> tuple[str, object]:
-    """`name=value`, where the value is JSON if it can be read as such and text otherwise."""
+    """`name=value`, with the value read as JSON if possible and as text otherwise. Months are listed with commas."""
     name, value = text.split("=", 1)
+    if name == "months":
+        return name, value.split(",")
     try:
         return name, json.loads(value)
     except json.JSONDecodeError:

@@ -1,6 +1,6 @@
 """Audits of the fleet listings, on their own and beside the bill."""
 
-from costloom.fleet.capacity import reservation_coverage, size_flexible_coverage
+from costloom.fleet.capacity import reservation_coverage, reservation_expiry_outlook, size_flexible_coverage
 from costloom.fleet.costs import billed_inventory_mismatch, idle_resource_cost, instance_full_cost
 from costloom.fleet.listings import (
     flatten_addresses,
@@ -30,6 +30,7 @@ __all__ = [
     "instance_platforms",
     "load_inventory_json",
     "reservation_coverage",
+    "reservation_expiry_outlook",
     "security_group_exposure",
     "security_group_reachability",
     "size_flexible_coverage",

@@ -1,13 +1,14 @@
 """Running instances against active reservations, across all accounts."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from costloom.fleet.inventory import RUNNING
 from costloom.fleet.listings import flatten_reservations, instance_platforms
 from costloom.functions.cells import total
+from costloom.functions.times import month_of
 from costloom.functions.usage import COMPUTE, SHORT_NAMES, SIZE_SCALES
 from costloom.operators.classify import weigh_sizes
 from costloom.sources.csv_files import write_report
@@ -21,10 +22,10 @@ def running_counts(instances: DataFrame) -> DataFrame:
     return running.groupBy(*_KIND).agg(F.count("*").alias("running_count"))
 
 
-def reserved_counts(reservations: DataFrame) -> DataFrame:
+def reserved_counts(reservations: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     active = reservations.where(F.col("reservation_state") == "active")
     active = active.withColumnRenamed("product_description", "platform").dropna(subset=_KIND)
-    return active.groupBy(*_KIND).agg(total("instance_count", "long").alias("reserved_count"))
+    return active.groupBy(*_KIND, *by).agg(total("instance_count", "long").alias("reserved_count"))
 
 
 def coverage(instances: DataFrame, reservations: DataFrame) -> DataFrame:
@@ -50,3 +51,18 @@ def size_flexible_coverage(spark: SparkSession, data_dir: str, scales: Mapping[s
     )
     gap, zero = F.col("running_units") - F.col("reserved_units"), F.lit(0)
     return units.withColumns({"uncovered_units": F.greatest(gap, zero), "spare_units": F.greatest(-gap, zero)})
+
+
+def reservation_expiry_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The renewal calendar: how many reservations end in each month, and how many instances that leaves uncovered.
+
+    It assumes that today's instances keep running. Reservations without an end time never end.
+    """
+    reservations = flatten_reservations(spark, data_dir).withColumn("end_month", month_of(F.col("end_time")))
+    ending = reserved_counts(reservations, by=["end_month"]).withColumnRenamed("reserved_count", "ending_count")
+    later = Window.partitionBy(*_KIND).orderBy(F.desc_nulls_first("end_month"))
+    months = ending.withColumn("remaining_count", F.sum("ending_count").over(later) - F.col("ending_count"))
+    running = running_counts(instance_platforms(spark, data_dir))
+    outlook = months.where(F.isnotnull("end_month")).join(running, _KIND, "left").fillna({"running_count": 0})
+    uncovered = F.greatest(F.col("running_count") - F.col("remaining_count"), F.lit(0))
+    return outlook.withColumn("uncovered_count", uncovered)

@@ -1,7 +1,6 @@
 """Classifying bill lines. Everything here works row by row, without a shuffle."""
 
 from collections.abc import Mapping, Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +8,7 @@ from pyspark.sql.types import DecimalType
 
 from costloom.functions import usage
 from costloom.layout import BILL_KEY
+from costloom.session import built_once
 
 
 def label_charges(bill: DataFrame, descriptions: Mapping[str, str] = usage.SPECIAL_DESCRIPTIONS) -> DataFrame:
@@ -34,7 +34,7 @@ def weigh_sizes(rows: DataFrame, scales: Mapping[str, int] = usage.SIZE_SCALES)
     return split.withColumn("instance_scale", usage.instance_scale(F.col("instance_size"), scales))
 
 
-@cache
+@built_once
 def _usage_classes() -> dict[str, Column]:
     return {
         "instance_type": F.coalesce("charge_label", usage.instance_type()),

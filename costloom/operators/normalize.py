@@ -1,7 +1,6 @@
 """From export records, whose cells are all text, to typed bill lines."""
 
 from collections.abc import Sequence
-from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +10,7 @@ from costloom.functions.cells import blank_to_null, clean_project, is_charge, pa
 from costloom.functions.times import month_of
 from costloom.layout import AMOUNT_CELLS, EXPORT_CELLS, EXPORT_HEADERS, RAW_CELLS, ROUNDING, TIME_CELLS
 from costloom.operators.lookup import Lookup
+from costloom.session import built_once
 
 # The project of exports that were cut before project tags were switched on.
 DEFAULT_PROJECT = "legacy-default"
@@ -49,7 +49,7 @@ def align_columns(records: DataFrame) -> DataFrame:
     return records.withColumns({cell: F.lit(None).cast("string") for cell in sorted(absent)}) if absent else records
 
 
-@cache
+@built_once
 def _typed_cells(default_project: str) -> dict[str, Column]:
     cells = {cell: blank_to_null(cell) for cell in RAW_CELLS}
     cells |= {cell: parse_amount(F.col(cell)) for cell in AMOUNT_CELLS}

@@ -1,5 +1,7 @@
 """The time that a bill covers, whether it is final, and which version of a month counts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ def period_evidence() -> list[Column]:
     ]
 
 
-def bill_periods(groups: DataFrame) -> DataFrame:
+def bill_periods(groups: DataFrame, extra_sums: Sequence[Column] = ()) -> DataFrame:
     """One row per bill, from classified groups of its lines that carry the `period_evidence`.
 
     The period runs from `bill_start` to `bill_terminate`: as far as the tax lines span, or else the
@@ -40,11 +42,19 @@ def bill_periods(groups: DataFrame) -> DataFrame:
         F.coalesce(after_tax, month_start(next_month)).alias("bill_terminate"),
         month_of(last_start).alias("bill_cycle"),
         invoice_status(F.bool_or("any_estimated")).alias("status"),
+        *extra_sums,
     )
     unbilled = seconds_between(F.col("bill_stop"), F.col("bill_terminate"))
     return periods.withColumn("hours_remaining", F.floor(unbilled / 3600).cast("long"))
 
 
+def growth_to_month_end() -> Column:
+    """The factor by which a bill grows if the rest of its period is like the part billed so far."""
+    billed = seconds_between(F.col("bill_start"), F.col("bill_stop")).cast("double")
+    whole = seconds_between(F.col("bill_start"), F.col("bill_terminate")).cast("double")
+    return F.when((billed > 0) & (billed < whole), whole / billed).otherwise(1.0)
+
+
 def mark_best_versions(bills: DataFrame) -> DataFrame:
     """Given a row per bill, set `is_best` on each month's invoice, or else its newest estimate."""
     preference = Window.partitionBy("source_month").orderBy(

@@ -7,6 +7,7 @@ from costloom.reports.changes import (
     price_volume_variance,
     restatement_diff,
 )
+from costloom.reports.closing import estimate_accuracy, out_of_period_charges
 from costloom.reports.lines import (
     allocate_untagged_cost,
     amortize_pool_cost,
@@ -18,6 +19,7 @@ from costloom.reports.lines import (
     record_hash_key,
     usage_epoch_seconds,
 )
+from costloom.reports.lookups import cost_centre_conflicts, override_audit
 from costloom.reports.project_names import project_alias_clusters, union_cost_tags, unmapped_project_suggestions
 from costloom.reports.reservations import (
     pool_effective_rates,
@@ -51,15 +53,19 @@ __all__ = [
     "bill_period",
     "classify_instance_type",
     "classify_platform",
+    "cost_centre_conflicts",
     "cost_change_drivers",
     "daily_cost_spikes",
     "daily_prorated_cost",
     "division_cost_rollup",
+    "estimate_accuracy",
     "force_product_project",
     "inherit_monitoring_project",
     "label_special_charges",
     "month_end_projection",
     "normalize_usage",
+    "out_of_period_charges",
+    "override_audit",
     "override_cost_shift",
     "pool_effective_rates",
     "price_volume_variance",

@@ -9,7 +9,7 @@ from costloom.layout import ESTIMATED
 from costloom.operators.attribution import cost_centres
 from costloom.operators.classify import classified_sums
 from costloom.operators.ledger import Ledger
-from costloom.operators.period import bill_periods, period_evidence
+from costloom.operators.period import bill_periods, growth_to_month_end, period_evidence
 from costloom.sources.inputs import Inputs
 
 
@@ -84,10 +84,7 @@ def month_end_projection(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("source_month", F.col("tag_project").alias("project"))
         .agg(total("total_cost", "double").alias("cost_to_date"))
     )
-    billed = seconds_between(F.col("bill_start"), F.col("bill_stop")).cast("double")
-    whole = seconds_between(F.col("bill_start"), F.col("bill_terminate")).cast("double")
-    growth = F.when((billed > 0) & (billed < whole), whole / billed).otherwise(1.0)
-    projected = (F.col("cost_to_date") * growth).alias("projected_cost")
+    projected = (F.col("cost_to_date") * growth_to_month_end()).alias("projected_cost")
     # There is at most one row of `estimates` per calendar month.
     open_costs = costs.join(F.broadcast(estimates), "source_month")
     return open_costs.select("source_month", "project", "cost_to_date", projected, "hours_remaining")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from costloom.files import materialize_measured
 from costloom.functions.cells import count_and_cost, has_record_id, is_charge, parse_amount, total
 from costloom.functions.times import epoch_seconds
 from costloom.layout import EXPORT_CELLS, RAW_CELLS, bill_schema
@@ -108,21 +109,26 @@ class ChargeDeduplication(StreamJob):
 
     def apply(self, lines: DataFrame, batch_id: int) -> None:
         cells = F.to_json(F.array(F.col("delivery_id").cast("string"), *EXPORT_CELLS))
-        first_delivery, last_delivery = lines.agg(F.min("delivery_id"), F.max("delivery_id")).first()
         lines = lines.withColumns(
             {"fingerprint": F.when(has_record_id(), F.unhex(F.sha2(cells, 256))), "batch_id": F.lit(batch_id)}
         )
+        marks, deliveries = materialize_measured(
+            lines.select("fingerprint", "line_id", "delivery_id", "batch_id"),
+            F.array(F.min("delivery_id"), F.max("delivery_id")),
+            f"{self.root}/last_batch/fingerprints",
+        )
         is_earlier = F.col("batch_id") < batch_id
-        earlier = self.kept().where(is_earlier & F.col("delivery_id").between(first_delivery, last_delivery))
+        earlier = self.kept().where(is_earlier & F.col("delivery_id").between(*deliveries))
         copies = (
-            lines.unionByName(earlier.drop("verdict"))
+            marks.unionByName(earlier.select(marks.columns))
             .groupBy("fingerprint")
             .agg(
                 F.count("fingerprint").alias("line_count"),
                 F.coalesce(F.min(F.when(is_earlier, F.col("line_id"))), F.min("line_id")).alias("kept_line_id"),
             )
+            .where(F.col("line_count") > 1)
         )
-        repeats = Lookup(copies.where(F.col("line_count") > 1), ["fingerprint"], path=f"{self.root}/batch_repeats")
+        repeats = Lookup(copies, ["fingerprint"], path=f"{self.root}/last_batch/repeats")
         verdict = F.when(F.col("kept_line_id") != F.col("line_id"), "dropped").otherwise("kept")
         self.charges.replace_partitions(repeats.attach(lines).withColumn("verdict", verdict))
 
