@@ -25,15 +25,15 @@ def idle_items(inputs: Inputs) -> DataFrame:
     addresses = inputs.table("address_listing").where(F.isnull("instance_id"))
     balancers = inputs.table("balancer_listing").where(count_present("instances.instance_id") == 0)
 
-    def items(kind: str, rows: DataFrame, item_id: str, billed_as: str) -> DataFrame:
-        columns = rows.select(F.lit(kind), "account_id", item_id, billed_as, F.lit(rows is balancers))
+    def items(kind: str, rows: DataFrame, item_id: str, billed_as: str, is_balancer: bool = False) -> DataFrame:
+        columns = rows.select(F.lit(kind), "account_id", item_id, billed_as, F.lit(is_balancer))
         return columns.toDF("idle_kind", "account_id", "item_id", "billed_as", "is_balancer")
 
     kinds = [
         items("unattached_volume", volumes.where(~F.col("is_attached")), "volume_id", "volume_id"),
         items("stopped_volume", volumes.join(stopped, list(INSTANCE_KEY), "left_semi"), "volume_id", "volume_id"),
         items("idle_address", addresses, "public_ip", "allocation_id"),
-        items("empty_balancer", balancers, "balancer_name", "balancer_name"),
+        items("empty_balancer", balancers, "balancer_name", "balancer_name", is_balancer=True),
     ]
     return reduce(DataFrame.unionByName, kinds).distinct()
 

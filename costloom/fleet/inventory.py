@@ -1,7 +1,5 @@
 """Flattening the nested fleet listings. Pages of a listing overlap, so each function counts copies once."""
 
-from collections.abc import Collection
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ RUNNING = "running"
 
 # The audit has always watched 433 and not 443, so by default it misses HTTPS. Pass 443 to change that.
 SECURE_PORT = 433
-WEB_PORTS = (80, 8080, SECURE_PORT)
+PLAIN_WEB_PORTS = (80, 8080)
 
 
 def distinct_instances(instance_listing: DataFrame) -> DataFrame:
@@ -71,9 +69,9 @@ def port_classes(
     return security_group_listing.select("group_id", "account_id", port_class.alias("port_class")).distinct()
 
 
-def balancer_members(balancer_listing: DataFrame, web_ports: Collection[int] = WEB_PORTS) -> DataFrame:
+def balancer_members(balancer_listing: DataFrame, secure_port: int = SECURE_PORT) -> DataFrame:
     """One row per load balancer and member, with the `web_flag` "web" if it listens on a web port."""
-    is_web = F.arrays_overlap("listeners.listener.balancer_port", F.lit(list(web_ports)))
+    is_web = F.arrays_overlap("listeners.listener.balancer_port", F.lit([*PLAIN_WEB_PORTS, secure_port]))
     balancers = balancer_listing.select(
         "account_id",
         "balancer_name",

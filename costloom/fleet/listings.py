@@ -1,6 +1,5 @@
 """The fleet of all accounts as flat lists and as inventory tables."""
 
-from collections.abc import Collection
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,11 +49,9 @@ def security_group_exposure(
     return inventory.port_classes(Inputs(spark, data_dir).table("security_group_listing"), secure_port, any_rule)
 
 
-def flatten_load_balancers(
-    spark: SparkSession, data_dir: str, web_ports: Collection[int] = inventory.WEB_PORTS
-) -> DataFrame:
+def flatten_load_balancers(spark: SparkSession, data_dir: str, secure_port: int = inventory.SECURE_PORT) -> DataFrame:
     """One row per load balancer and member instance, flagging the balancers that serve the web."""
-    return inventory.balancer_members(Inputs(spark, data_dir).table("balancer_listing"), web_ports)
+    return inventory.balancer_members(Inputs(spark, data_dir).table("balancer_listing"), secure_port)
 
 
 def flatten_addresses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,7 +48,7 @@ def fleet_exposure_audit(
     inputs, folder = Inputs(spark, data_dir), f"{storage_root(spark, root)}/exposure"
     instances = inventory.instance_groups(read_instances(inputs))
     groups = inventory.port_classes(inputs.table("security_group_listing"), secure_port)
-    balancers = inventory.balancer_members(inputs.table("balancer_listing"), (80, 8080, secure_port))
+    balancers = inventory.balancer_members(inputs.table("balancer_listing"), secure_port)
     addresses = inventory.distinct_addresses(inputs.table("address_listing"))
 
     def write_csv(name: str, rows: DataFrame) -> None:

@@ -127,7 +127,8 @@ def lines_of(store: BillStore, bills: Sequence[Row]) -> DataFrame:
     delivery_id = F.col("delivery_id")
     status = translate(delivery_id, {bill.delivery_id: bill.status for bill in bills})
     version = translate(delivery_id, {bill.delivery_id: bill.bill_version for bill in bills}, "long")
-    return store.calculated.read().where(F.col("status") == status).withColumn("bill_version", version)
+    stored = store.calculated.read([bill.source_month for bill in bills])
+    return stored.where(F.col("status") == status).withColumn("bill_version", version)
 
 
 def _synchronize(table: StoredTable, store: BillStore, bills: Sequence[Row], months: Collection[str]) -> None:

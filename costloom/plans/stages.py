@@ -47,36 +47,34 @@ def calculate_stored(store: BillStore, months: Collection[str]) -> DataFrame:
 
 
 def store_calculated(inputs: Inputs, store: BillStore, months: Collection[str]) -> None:
-    _file_bills(calculate_stored(store, months), _is_current(inputs, months), inputs, store)
+    _file_bills(calculate_stored(store, months), months, inputs.is_current(), inputs, store)
 
 
 def store_current_bills(inputs: Inputs, store: BillStore) -> None:
     """Calculate each month's current delivery straight from the export, storing no stage in between."""
     traced = Ledger.for_calculation(inputs.raw_bill()).trace(inputs.overrides)
     lines = traced.allocate(attribution.cost_centres(inputs.cost_centre_map), with_periods=True).lines
-    _file_bills(lines, _is_current(inputs, inputs.months()), inputs, store)
+    _file_bills(lines, inputs.months(), inputs.is_current(), inputs, store)
 
 
 def store_all_bills(inputs: Inputs, store: BillStore) -> None:
     """Calculate a bill for every delivery, superseded ones included."""
     bills = bills_of_all(inputs.export, inputs.deliveries, inputs.default_project)
-    traced = Ledger.for_calculation(bills).trace_versions(inputs.overrides, _is_current(inputs, inputs.months()))
+    traced = Ledger.for_calculation(bills).trace_versions(inputs.overrides, inputs.is_current())
     lines = traced.allocate(attribution.cost_centres(inputs.cost_centre_map), with_periods=True).lines
-    _file_bills(lines, F.lit(True), inputs, store)
+    _file_bills(lines, inputs.months(), F.lit(True), inputs, store)
 
 
-def _is_current(inputs: Inputs, months: Collection[str]) -> Column:
-    return F.col("delivery_id").isin([delivery_id for delivery_id, month, _ in inputs.current if month in months])
-
-
-def _file_bills(lines: DataFrame, is_among_them: Column, inputs: Inputs, store: BillStore) -> None:
+def _file_bills(
+    lines: DataFrame, months: Collection[str], is_among_them: Column, inputs: Inputs, store: BillStore
+) -> None:
     """Store calculated bills, then enter them in the catalog. A bill without an entry is never published.
 
     The entries are summed from the stored files. `bill_version` is a fingerprint of the outcome, which
     tells the history whether a recalculated bill differs from the one that it holds.
     """
     store.calculated.replace_partitions(lines)
-    stored = store.calculated.read().where(is_among_them)
+    stored = store.calculated.read(months).where(is_among_them)
     outcome = F.xxhash64("delivery_id", "line_id", "unblended_cost", "tag_project", *DERIVED_HEADERS)
     entries = stored.groupBy(*BILL_KEY, "status", "bill_cycle").agg(
         *count_and_cost(),

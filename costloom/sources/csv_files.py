@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -44,11 +44,11 @@ class CsvTable(StoredTable):
     headers: Mapping[str, str] = field(default_factory=dict)
     quote_all: bool = True
 
-    def _scan(self) -> DataFrame:
+    def _scan(self, reader: DataFrameReader, folders: list[str]) -> DataFrame:
         in_files = StructType([StructField(self.headers.get(f.name, f.name), f.dataType) for f in self.schema])
         # A fixed line separator keeps the parser from rewriting carriage returns inside cells.
-        reader = self.spark.read.options(**_DIALECT, multiLine=True, lineSep="\n", enforceSchema=False, mode="FAILFAST")
-        rows = reader.csv(self.path, schema=in_files)
+        reader = reader.options(**_DIALECT, multiLine=True, lineSep="\n", enforceSchema=False, mode="FAILFAST")
+        rows = reader.csv(folders, schema=in_files)
         return rows.select(*in_files.names).toDF(*self.schema.names)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:

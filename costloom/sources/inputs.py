@@ -3,7 +3,8 @@
 from collections.abc import Collection
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from costloom import files
 from costloom.operators.normalize import DEFAULT_PROJECT, Delivery, bill_of, current_deliveries, describe_deliveries
@@ -53,6 +54,10 @@ class Inputs:
         """The current delivery of each month, oldest month first."""
         return current_deliveries(self.deliveries)
 
+    def is_current(self) -> Column:
+        """Whether a row belongs to a current delivery."""
+        return F.col("delivery_id").isin([delivery.delivery_id for delivery in self.current])
+
     def months(self, among: Collection[str] | None = None) -> list[str]:
         """The months that have a delivery, oldest first."""
         return [month for _, month, _ in self.current if among is None or month in among]

@@ -3,7 +3,7 @@
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -31,9 +31,14 @@ class StoredTable:
         return self._first_file(self._folder(*values)) is not None
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
-        """The rows, or those with these values of the first partition column. A missing table is empty."""
-        rows = self._scan().select(*self.schema.names) if self.exists() else self.rows_of([])
-        return rows if partitions is None else rows.where(self._is_in(partitions))
+        """The rows, or those with these values of the first partition column. What is missing is empty.
+
+        Other partitions are not even listed.
+        """
+        wanted = [self.path] if partitions is None else sorted(set(map(self._folder, partitions)))
+        folders = [folder for folder in wanted if files.exists(self.spark, folder)]
+        reader = self.spark.read.option("basePath", self.path)
+        return self._scan(reader, folders).select(*self.schema.names) if folders else self.rows_of([])
 
     def replace(self, rows: DataFrame) -> None:
         """Replace all content. `rows` must not read this table."""
@@ -63,16 +68,22 @@ class StoredTable:
             self.replace_partitions(self.read(touched).where(~matches), touched)
         return touched
 
-    def merge(self, changes: DataFrame, keys: Sequence[str], is_delete: Column | None = None) -> list:
+    def merge(
+        self, changes: DataFrame, keys: Sequence[str], is_delete: Column | None = None, rows_move: bool = False
+    ) -> list:
         """Insert, update or delete rows by key, and return the partitions that were rewritten.
 
-        A row's partition must follow from its key. Applying the same changes twice does no harm.
+        Set `rows_move` if an update can put a row into another partition; all stored keys are then read to
+        find the old one. Applying the same changes twice does no harm.
         """
-        touched = self.partitions_of(changes)
+        changed = changes.select(*keys).alias("changed")
+        same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"changed.{key}")) for key in keys]
+        concerned = changes.select(*self.schema.names)
+        if rows_move:
+            concerned = concerned.unionByName(self.read().alias("stored").join(changed, same_key, "left_semi"))
+        touched = self.partitions_of(concerned)
         if touched:
-            stored = self.read(touched).alias("stored")
-            same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"changed.{key}")) for key in keys]
-            kept = stored.join(changes.select(*keys).alias("changed"), same_key, "left_anti")
+            kept = self.read(touched).alias("stored").join(changed, same_key, "left_anti")
             written = changes if is_delete is None else changes.where(~is_delete)
             merged = kept.unionByName(written.select(*self.schema.names))
             self.replace_partitions(merged.hint("rebalance", *self.partition_by), touched)
@@ -87,9 +98,6 @@ class StoredTable:
         rows = F.array(*[F.struct(*map(F.lit, row)).cast(self.schema) for row in values]).cast(ArrayType(self.schema))
         return self.spark.range(1, numPartitions=1).select(F.inline(rows)).limit(len(values))
 
-    def _is_in(self, partitions: Collection) -> Column:
-        return F.col(self.partition_by[0]).isin(list(partitions))
-
     def _folder(self, *values: object) -> str:
         return "/".join([self.path, *(f"{column}={value}" for column, value in zip(self.partition_by, values))])
 
@@ -100,8 +108,8 @@ class StoredTable:
         writer = self._writer(rows.select(*self.schema.names))
         writer.save(self.path, mode=mode, partitionBy=list(self.partition_by), **options)
 
-    def _scan(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path)
+    def _scan(self, reader: DataFrameReader, folders: list[str]) -> DataFrame:
+        return reader.schema(self.schema).parquet(*folders)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format("parquet")

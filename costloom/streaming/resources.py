@@ -15,17 +15,18 @@ from costloom.streaming.feed import StreamJob, replay_export
 
 
 class ResourceRegister(StreamJob):
-    """Keeps a row per billed resource, with its latest project tag, from a stream of export lines."""
+    """Keeps a row per billed resource, with its latest project tag, from a stream of export lines.
 
-    # The register is stored in this many hash buckets. It must stay the same for a root.
-    buckets = 8
+    The register is stored by the month in which a resource was last seen, so a batch rewrites the
+    resources that are alive and not all that ever were.
+    """
 
     @cached_property
     def register(self) -> StoredTable:
         columns = """
             resource_id string, first_seen timestamp_ntz, last_seen timestamp_ntz, latest_project string,
-            line_count bigint, untagged_cost decimal(30,10), bucket int"""
-        return self._table("resource_register", columns, "bucket")
+            line_count bigint, untagged_cost decimal(30,10), last_month string"""
+        return self._table("resource_register", columns, "last_month")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         is_tagged = F.isnotnull("tag_project")
@@ -44,11 +45,11 @@ class ResourceRegister(StreamJob):
         return self._each_batch(resources, self.apply, "update")
 
     def apply(self, changed: DataFrame, batch_id: int) -> None:
-        bucket = F.pmod(F.hash("resource_id"), F.lit(self.buckets))
-        self.register.merge(changed.withColumn("bucket", bucket), ["resource_id"])
+        last_month = F.coalesce(month_of(F.col("last_seen")), F.lit("unknown"))
+        self.register.merge(changed.withColumn("last_month", last_month), ["resource_id"], rows_move=True)
 
     def result(self) -> DataFrame:
-        return self.register.read().drop("bucket")
+        return self.register.read().drop("last_month")
 
 
 class InstanceSessions(StreamJob):

@@ -6,6 +6,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from costloom.__main__ import main
 from costloom.plans import history
 from costloom.plans.exchange import export_final_bills
 from costloom.plans.stages import store_all_bills
@@ -96,6 +97,12 @@ def test_a_reload_leaves_other_months_alone(store):
     assert december < data_files(store.history.path)
 
 
+def test_the_command_line_maintains_a_store(store):
+    main(["refresh", store.root, "months=2023-10,2023-12"])
+    main(["delete_rows", store.root, "condition=invoice_id = '1'"])
+    assert held(store.history) == [6]
+
+
 def test_a_bill_that_is_listed_but_not_stored_does_not_empty_its_month(store):
     refresh_up_to(store, 2)
     store.catalog.append(store.catalog.read([4]).withColumn("delivery_id", F.lit(8)))

@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from costloom import reports
 from costloom.__main__ import main
 from costloom.jobs import JOBS
-from costloom.plans.schedule import select_month_scope
+from costloom.plans import normalize_bill, select_month_scope
 from tests.support import plan_of, rows_of, settings, write_tables
 
 
@@ -34,9 +34,10 @@ def test_top_lists_are_cut_before_the_shuffle(spark, awkward_dir):
     assert re.search("WindowGroupLimit.*Partial", plan_of(reports.top_untagged_resources(spark, awkward_dir)))
 
 
-def test_a_scope_reads_only_its_partitions(spark, awkward_dir):
-    plan = plan_of(select_month_scope(spark, awkward_dir, as_of="2024-01", scopes={"closed": {"scope": "last"}}))
-    assert re.search(r"PartitionFilters: \[[^\]]*2023-12", plan)
+def test_a_scope_reads_only_its_partitions(spark, awkward_dir, root):
+    normalize_bill(spark, awkward_dir, root)
+    totals = select_month_scope(spark, awkward_dir, root, as_of="2024-01", scopes={"closed": {"scope": "last"}})
+    assert {path.split("/")[-2] for path in totals.inputFiles()} == {"source_month=2023-12"}
 
 
 def test_the_command_line_runs_a_job_with_arguments(spark, awkward_dir, tmp_path):

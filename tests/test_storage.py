@@ -58,6 +58,11 @@ def test_merge_can_be_repeated(table):
     assert rows_of(table.read(), "key", "value") == [(None, 7), ("a", 1), ("b", 2), ("c", 3)]
 
 
+def test_merge_finds_a_row_that_moves_to_another_partition(table):
+    assert table.merge(table.rows_of([("a", 9, "2024-03")]), ["key"], rows_move=True) == ["2024-01", "2024-03"]
+    assert rows_of(table.read()) == [("a", 9, "2024-03"), *ROWS[1:]]
+
+
 @pytest.mark.parametrize("quote_all", [True, False])
 def test_csv_keeps_every_value(spark, root, quote_all):
     texts = ["0012", ' a,"b" ', '"', '""', "\\", '\\"', "a\nb", "a\r\nb\r", "\t", "#x", "NULL", "果园🌲", None]
