@@ -28,12 +28,17 @@ def _admits_everyone(rule: Column) -> Column:
     return F.array_contains(rule["cidrs"], "0.0.0.0/0")
 
 
-def exposure_report(instances: DataFrame, groups: Lookup, balancers: Lookup, addresses: Lookup) -> DataFrame:
+def exposure_report(instances: DataFrame, groups: DataFrame, balancers: DataFrame, addresses: DataFrame) -> DataFrame:
     """One row per instance, security group and load balancer, with the port class and the fixed address."""
-    rows = instances
-    for lookup in (groups, addresses):
-        rows = lookup.attach(rows, spread_by="instance_id")
-    rows = balancers.attach(rows, spread_by="group_id")
+    port_classes, allocations, memberships = run_together(
+        instances.sparkSession,
+        lambda: Lookup(groups, GROUP_KEY),
+        lambda: Lookup(addresses.drop("instance_id"), ["account_id", "public_ip"]),
+        lambda: Lookup(balancers.drop("web_flag"), INSTANCE_KEY),
+    )
+    rows = port_classes.attach(instances, spread_by="instance_id")
+    rows = allocations.attach(rows, spread_by="instance_id")
+    rows = memberships.attach(rows, spread_by="group_id")
     return rows.select(*instances.drop("group_id").columns, "port_class", "balancer_name", "allocation_id")
 
 
@@ -42,38 +47,23 @@ def fleet_exposure_audit(
 ) -> DataFrame:
     """Report each instance's security groups, port class, load balancers and fixed address, for all accounts.
 
-    Writes the report and the four flat lists as CSV per account, and reloads the report, address and
-    balancer tables.
+    The report and the four flat lists behind it each replace a table, and are written as CSV per account.
     """
     inputs, folder = Inputs(spark, data_dir), f"{storage_root(spark, root)}/exposure"
-    instances = inventory.instance_groups(read_instances(inputs))
-    groups = inventory.port_classes(inputs.table("security_group_listing"), secure_port)
-    balancers = inventory.balancer_members(inputs.table("balancer_listing"), secure_port)
-    addresses = inventory.distinct_addresses(inputs.table("address_listing"))
-
-    def write_csv(name: str, rows: DataFrame) -> None:
-        write_report(rows, f"{folder}/{name}_csv", per=["account_id"])
-
-    def audit() -> DataFrame:
-        flat, *lookups = run_together(
-            spark,
-            lambda: materialize(instances),
-            lambda: Lookup(groups, GROUP_KEY),
-            lambda: Lookup(balancers.drop("web_flag"), INSTANCE_KEY),
-            lambda: Lookup(addresses.drop("instance_id"), ["account_id", "public_ip"]),
-        )
-        stored = store_table(exposure_report(flat, *lookups), f"{folder}/report")
-        run_together(spark, lambda: write_csv("instances", flat), lambda: write_csv("report", stored))
+
+    def publish(name: str, rows: DataFrame) -> DataFrame:
+        stored = store_table(rows, f"{folder}/{name}")
+        write_report(stored, f"{folder}/{name}_csv", per=["account_id"])
         return stored
 
-    tables = {"balancers": balancers, "addresses": addresses}
-    report, *_ = run_together(
-        spark,
-        audit,
-        *[partial(write_csv, name, rows) for name, rows in {"groups": groups, **tables}.items()],
-        *[partial(store_table, rows, f"{folder}/{name}") for name, rows in tables.items()],
-    )
-    return report
+    flat_lists = {
+        "instances": inventory.instance_groups(read_instances(inputs)),
+        "groups": inventory.port_classes(inputs.table("security_group_listing"), secure_port),
+        "balancers": inventory.balancer_members(inputs.table("balancer_listing"), secure_port),
+        "addresses": inventory.distinct_addresses(inputs.table("address_listing")),
+    }
+    published = run_together(spark, *[partial(publish, name, rows) for name, rows in flat_lists.items()])
+    return publish("report", exposure_report(*published))
 
 
 def world_open_instances(spark: SparkSession, data_dir: str, ports: Collection[int] = WATCHED_PORTS) -> DataFrame:

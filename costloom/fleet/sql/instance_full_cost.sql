@@ -5,7 +5,10 @@ WITH lines AS (
     LEFT JOIN flatten_volumes AS volume ON volume.volume_id = resource_id AND volume.account_id = linked_account_id
 ),
 links AS (
-    SELECT *, unnest([resource_id, attached_to, parent_id]) AS instance_id, unnest(['own', 'volume', 'monitoring']) AS kind
+    SELECT
+        *,
+        unnest([resource_id, attached_to, parent_id]) AS instance_id,
+        unnest(['own', 'volume', 'monitoring']) AS kind
     FROM lines
 )
 SELECT

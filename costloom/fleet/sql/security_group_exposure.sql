@@ -2,7 +2,10 @@ WITH classes AS (
     SELECT
         group_id,
         arg_min(
-            CASE WHEN from_port IS NULL OR to_port IS NULL THEN 'all' WHEN 80 BETWEEN from_port AND to_port THEN '80' END,
+            CASE
+                WHEN from_port IS NULL OR to_port IS NULL THEN 'all'
+                WHEN 80 BETWEEN from_port AND to_port THEN '80'
+            END,
             position
         ) AS decided,
         arg_max(if(433 BETWEEN from_port AND to_port, '433', ''), position) AS of_last_rule

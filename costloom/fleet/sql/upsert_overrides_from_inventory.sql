@@ -8,6 +8,10 @@ SELECT
     resource_id,
     coalesce(offer, held.project) AS project,
     held.project AS previous_project,
-    CASE WHEN held.project IS NULL THEN 'inserted' WHEN offer <> held.project THEN 'updated' ELSE 'kept' END AS merge_action
+    CASE
+        WHEN held.project IS NULL THEN 'inserted'
+        WHEN offer <> held.project THEN 'updated'
+        ELSE 'kept'
+    END AS merge_action
 FROM first_overrides AS held
 FULL JOIN offers USING (resource_id)

@@ -1,4 +1,4 @@
-"""The cost calculation as a chain of steps that reads the bill only twice.
+"""The cost calculation as a chain of steps that share one summary of the bill.
 
 Every step needs totals of the step before it. Taking them from the lines would scan the bill once
 per step. But the rules read only a few columns and are linear in the amounts, so lines that agree

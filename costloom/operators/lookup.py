@@ -41,9 +41,9 @@ class Lookup:
     def attach(self, rows: DataFrame, only: Column | None = None, spread_by: str = "line_id") -> DataFrame:
         """Left-join the table's other columns onto `rows`.
 
-        Rows for which `only` is not true get nulls and are never shuffled. `spread_by` names a column that
-        varies among the rows of one key. The salt derives from it and not from chance, so a retried task
-        sends every row where it went before.
+        Rows for which `only` is not true get nulls. They are never shuffled; with a large lookup that costs
+        a second scan. `spread_by` names a column that varies among the rows of one key. The salt derives
+        from it and not from chance, so a retried task sends every row where it went before.
         """
         if self.is_small:
             return _left_join(rows, F.broadcast(self.table), self.keys, [] if only is None else [only])

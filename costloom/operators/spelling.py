@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from costloom.files import materialize
 from costloom.operators.graph import link_members
+from costloom.operators.lookup import Lookup
 
 SEPARATORS = " \t\u00a0-"
 
@@ -64,7 +65,7 @@ def within_two_edits(names: DataFrame, known: DataFrame) -> DataFrame:
     )
     probing = names.select(name, F.explode(F.array_distinct(probes)).alias("key"))
     indexed = known.select(known_name, F.explode(F.array_distinct(index)).alias("key"))
-    candidates = probing.join(indexed, "key").drop("key")
+    candidates = Lookup(indexed, ["key"]).attach(probing, spread_by="name").drop("key")
     return candidates.withColumn("distance", F.levenshtein(name, known_name, 2)).where("distance >= 0").distinct()
 
 

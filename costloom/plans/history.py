@@ -66,9 +66,7 @@ def refresh(store: BillStore, months: Collection[str] | None = None, deliveries:
     `months` limits the refresh to those months, and `deliveries` to the bills with those ids. A month
     without a bill is left as it is.
     """
-    catalog = store.catalog.read()
-    if months is not None:
-        catalog = catalog.where(F.col("source_month").isin(list(months)))
+    catalog = store.catalog.read(months)
     if deliveries is not None:
         catalog = catalog.join(deliveries, "delivery_id", "left_semi")
     bills = best_bills(catalog)
@@ -82,13 +80,13 @@ def refresh(store: BillStore, months: Collection[str] | None = None, deliveries:
     write_marker(store)
 
 
-def reload_month(store: BillStore, month: str) -> None:
-    """Load one month anew from its best bill, even if the history seems to hold that bill already."""
-    bills = best_bills(store.catalog.read().where(F.col("source_month") == month))
+def reload_month(store: BillStore, month: str, *more_months: str) -> None:
+    """Load a month anew from its best bill, even if the history seems to hold that bill already."""
+    bills = best_bills(store.catalog.read([month, *more_months]))
     if bills:
-        lines = lines_of(store, bills)
+        lines, billed_months = lines_of(store, bills), [bill.source_month for bill in bills]
         store.history.replace_partitions(lines)
-        store.estimate.replace_partitions(lines.where(F.col("status") == ESTIMATED), [month])
+        store.estimate.replace_partitions(lines.where(F.col("status") == ESTIMATED), billed_months)
         write_marker(store)
 
 

@@ -3,10 +3,12 @@ WITH checked AS (
         line_id,
         unnest([
             CASE WHEN delivery_id NOT IN (SELECT delivery_id FROM export_deliveries) THEN 'unknown_delivery' END,
-            CASE WHEN NOT is_charge AND coalesce(record_type, '') NOT IN ('AccountTotal', 'InvoiceTotal', 'StatementTotal')
+            CASE WHEN NOT is_charge
+                AND coalesce(record_type, '') NOT IN ('AccountTotal', 'InvoiceTotal', 'StatementTotal')
                 THEN 'unknown_record_type' END,
             CASE WHEN is_charge AND list_count(amounts) < len([
-                cell FOR cell IN [usage_quantity, blended_rate, blended_cost, unblended_rate, unblended_cost] IF cell <> ''
+                cell FOR cell IN [usage_quantity, blended_rate, blended_cost, unblended_rate, unblended_cost]
+                IF cell <> ''
             ]) THEN 'bad_amount' END,
             CASE WHEN is_charge AND list_count(times) < len([cell FOR cell IN [usage_start, usage_end] IF cell <> ''])
                 THEN 'bad_time' END,

@@ -29,8 +29,7 @@ def store_traced(raw: DataFrame, overrides: DataFrame | None, store: BillStore,
     Where the month after one of them is stored already, it lends its tags and stays as it is.
     """
     following = {add_months(month, 1) for month in months} - set(months)
-    anchor = store.traced.read(following) if store.traced.exists() else None
-    traced = Ledger.of(raw).trace(overrides, anchor)
+    traced = Ledger.of(raw).trace(overrides, anchor=store.traced.read(following))
     store.traced.replace_partitions(traced.lines, months)
     return traced
 
@@ -86,11 +85,6 @@ def _file_bills(
     store.catalog.replace_partitions(entries.join(inputs.deliveries.select("delivery_id", "created_at"), "delivery_id"))
 
 
-def repaired_projects(traced: DataFrame) -> DataFrame:
-    """Each traced line's project and where it came from."""
-    return traced.select("line_id", "source_month", "resource_id", F.col("tag_project").alias("project"), "fill_source")
-
-
 def normalize_bill(
     spark: SparkSession, data_dir: str, root: str | None = None, months: Collection[str] | None = None
 ) -> DataFrame:
@@ -112,7 +106,8 @@ def trace_projects(
     inputs, store = Inputs(spark, data_dir), BillStore(spark, root)
     months = inputs.months(months)
     store_traced(inputs.raw_bill(months), inputs.overrides, store, months)
-    return repaired_projects(store.traced.read(months))
+    project = F.col("tag_project").alias("project")
+    return store.traced.read(months).select("line_id", "source_month", "resource_id", project, "fill_source")
 
 
 def month_cost_tags(

@@ -11,6 +11,7 @@ from costloom.sources.csv_files import bill_csv
 from costloom.sources.stored import StoredTable, storage_root
 
 _BY_MONTH = ("source_month",)
+_BY_BILL = ("source_month", "status", "delivery_id")
 _RAW_COLUMNS = ("line_id", *BILL_KEY, "is_rounding", *RAW_CELLS)
 _CALCULATED_COLUMNS = ("line_id", *BILL_KEY, "status", *CALCULATED_CELLS)
 
@@ -41,8 +42,9 @@ class BillStore:
         self.raw = self._table("raw", _RAW_COLUMNS, _BY_MONTH)
         self.traced = self._table("traced", (*_RAW_COLUMNS, "fill_source"), _BY_MONTH)
         self.month_tags = bill_csv(spark, f"{self.root}/month_tags", ("tag_project", *COST_CENTRE), _BY_MONTH)
-        self.calculated = self._table("calculated", _CALCULATED_COLUMNS, ("source_month", "status", "delivery_id"))
-        self.catalog = StoredTable(spark, f"{self.root}/catalog", StructType.fromDDL(_CATALOG_COLUMNS), ["delivery_id"])
+        self.calculated = self._table("calculated", _CALCULATED_COLUMNS, _BY_BILL)
+        entry = StructType.fromDDL(_CATALOG_COLUMNS)
+        self.catalog = StoredTable(spark, f"{self.root}/catalog", entry, _BY_BILL)
         self.calculated_csv = bill_csv(spark, f"{self.root}/calculated_csv", CALCULATED_CELLS, ("status", *_BY_MONTH))
         self.history = self._table("history", (*_CALCULATED_COLUMNS, "bill_version"), _BY_MONTH)
         self.estimate = self._table("estimate", (*_CALCULATED_COLUMNS, "bill_version"), _BY_MONTH)

@@ -12,6 +12,10 @@ months AS (
 )
 SELECT
     line_id, source_month, project, adjusted_cost, uplift,
-    CASE WHEN uplift IS NULL THEN adjusted_cost WHEN project IS NULL THEN 0 ELSE adjusted_cost * uplift END AS total_cost
+    CASE
+        WHEN uplift IS NULL THEN adjusted_cost
+        WHEN project IS NULL THEN 0
+        ELSE adjusted_cost * uplift
+    END AS total_cost
 FROM lines
 JOIN months USING (source_month)

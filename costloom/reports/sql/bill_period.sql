@@ -11,6 +11,10 @@ WITH months AS (
     GROUP BY source_month
 )
 SELECT
-    source_month, bill_start, latest + INTERVAL 1 HOUR AS bill_stop, bill_terminate, strftime(latest, '%Y-%m') AS bill_cycle,
+    source_month,
+    bill_start,
+    latest + INTERVAL 1 HOUR AS bill_stop,
+    bill_terminate,
+    strftime(latest, '%Y-%m') AS bill_cycle,
     floor((epoch_us(bill_terminate) - epoch_us(latest)) / 3600e6)::BIGINT - 1 AS hours_remaining
 FROM months

@@ -49,7 +49,8 @@ typed AS (
             WHEN p = 'Amazon ElastiCache' THEN if(d LIKE '%Redis%' AND d NOT LIKE '%Memcached%', 'Redis', 'ElastiCache')
             WHEN is_storage THEN if(d LIKE '%Glacier%', 'Glacier', 'S3')
             WHEN is_database THEN coalesce(
-                ([engine FOR engine IN ['MySQL', 'SQL Server', 'PostgreSQL', 'Oracle'] IF contains(d, engine)])[1], 'RDS'
+                ([engine FOR engine IN ['MySQL', 'SQL Server', 'PostgreSQL', 'Oracle'] IF contains(d, engine)])[1],
+                'RDS'
             )
             WHEN NOT is_compute THEN p
             WHEN regexp_matches(d, '[lL]inux') THEN 'Linux'

@@ -15,7 +15,8 @@ SELECT
     slicing,
     row_number() OVER (
         PARTITION BY source_month, slicing
-        ORDER BY abs(cost - previous_cost) DESC, linked_account_id NULLS FIRST, product_name NULLS FIRST, project NULLS FIRST
+        ORDER BY
+            abs(cost - previous_cost) DESC, linked_account_id NULLS FIRST, product_name NULLS FIRST, project NULLS FIRST
     ) AS change_rank,
     linked_account_id, product_name, project, cost, previous_cost
 FROM slices

@@ -5,6 +5,8 @@ parents AS (
     GROUP BY source_month, resource_id
 )
 SELECT
-    line_id, source_month, parent_id, coalesce(parent_project, project) AS project, parent_project IS NOT NULL AS inherited
+    line_id, source_month, parent_id,
+    coalesce(parent_project, project) AS project,
+    parent_project IS NOT NULL AS inherited
 FROM lines
 LEFT JOIN parents USING (source_month, parent_id)

@@ -1,7 +1,8 @@
 WITH costs AS (
     SELECT source_month, project, coalesce(sum(total_cost), 0) AS cost_to_date
     FROM allocate_untagged_cost
-    WHERE project IS NOT NULL AND source_month IN (SELECT source_month FROM normalize_bill WHERE invoice_id = 'Estimated')
+    WHERE project IS NOT NULL
+        AND source_month IN (SELECT source_month FROM normalize_bill WHERE invoice_id = 'Estimated')
     GROUP BY ALL
 )
 SELECT

@@ -3,7 +3,9 @@ WITH costs AS (
     FROM allocate_untagged_cost
     GROUP BY ALL
 ),
-bills AS (SELECT (source_month || '-01')::TIMESTAMP AS month, sum(unblended_cost) AS billed FROM normalize_bill GROUP BY ALL),
+bills AS (
+    SELECT (source_month || '-01')::TIMESTAMP AS month, sum(unblended_cost) AS billed FROM normalize_bill GROUP BY ALL
+),
 grid AS (
     SELECT project, unnest(generate_series(min(month), (SELECT max(month) FROM bills), INTERVAL 1 MONTH)) AS month
     FROM costs

@@ -5,7 +5,9 @@ WITH tags AS (
     GROUP BY ALL
 ),
 changes AS (
-    SELECT * FROM tags QUALIFY project IS DISTINCT FROM lag(project) OVER (PARTITION BY resource_id ORDER BY usage_start)
+    SELECT *
+    FROM tags
+    QUALIFY project IS DISTINCT FROM lag(project) OVER (PARTITION BY resource_id ORDER BY usage_start)
 )
 SELECT
     resource_id, row_number() OVER life AS version_no, project, usage_start AS valid_from,

@@ -22,7 +22,11 @@ earlier AS (SELECT * FROM pairs JOIN records ON held_by = previous_delivery_id),
 later AS (SELECT * FROM pairs JOIN records ON held_by = delivery_id)
 SELECT
     delivery_id, record_id, previous_delivery_id, source_month,
-    CASE WHEN earlier.lines IS NULL THEN 'added' WHEN later.lines IS NULL THEN 'removed' ELSE 'changed' END AS change_kind,
+    CASE
+        WHEN earlier.lines IS NULL THEN 'added'
+        WHEN later.lines IS NULL THEN 'removed'
+        ELSE 'changed'
+    END AS change_kind,
     earlier.cost AS old_cost,
     later.cost AS new_cost
 FROM earlier

@@ -7,5 +7,7 @@ WITH sources AS (
     FROM traced_charges
     GROUP BY ALL
 )
-SELECT *, unblended_cost / nullif(sum(unblended_cost) OVER (PARTITION BY source_month, linked_account_id), 0) AS cost_share
+SELECT
+    *,
+    unblended_cost / nullif(sum(unblended_cost) OVER (PARTITION BY source_month, linked_account_id), 0) AS cost_share
 FROM sources

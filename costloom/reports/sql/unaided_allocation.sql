@@ -24,7 +24,8 @@ SELECT
     source_month,
     project,
     adjusted_cost * coalesce(
-        sum(adjusted_cost) OVER bill / nullif(round(sum(adjusted_cost) FILTER (project IS NOT NULL) OVER bill, 10), 0), 1
+        sum(adjusted_cost) OVER bill / nullif(round(sum(adjusted_cost) FILTER (project IS NOT NULL) OVER bill, 10), 0),
+        1
     ) AS total_cost
 FROM owned
 WINDOW bill AS (PARTITION BY source_month)

@@ -7,7 +7,11 @@ WITH unmapped AS (
 ),
 entries AS (SELECT * FROM cost_centre_map JOIN folded_names USING (project))
 SELECT
-    u.project, unblended_cost, e.project AS suggested_project, levenshtein(u.folded, e.folded) AS edit_distance, cost_division
+    u.project,
+    unblended_cost,
+    e.project AS suggested_project,
+    levenshtein(u.folded, e.folded) AS edit_distance,
+    cost_division
 FROM unmapped AS u
 LEFT JOIN entries AS e ON levenshtein(u.folded, e.folded) <= 2
 QUALIFY row_number() OVER (PARTITION BY u.project ORDER BY edit_distance, entry_no) = 1

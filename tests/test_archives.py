@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from costloom import plans, streaming
 from costloom.layout import AMOUNT_CELLS, EXPORT_HEADERS, RAW_CELLS, TIME_CELLS
+from costloom.plans import history
+from costloom.plans.store import BillStore
 from costloom.sources import archives
 from tests.support import assert_same_rows, rows_of, write_tables
 
@@ -158,3 +160,15 @@ def test_chargeback_from_archives_allocates_every_charge(spark, sample_dir):
     sums = charged.groupBy("source_month").agg(F.sum("line_count"), F.sum("unblended_cost"), on_projects)
     expected = [(month, len(costs), sum(costs), float(sum(costs))) for month, costs in months.items()]
     assert_same_rows(sums.collect(), expected)
+
+
+def test_a_restated_archive_replaces_its_month_in_the_history(spark, odd_dir, tmp_path, root):
+    header = "RecordType,InvoiceID,PayerAccountId,UnBlendedCost,user:Project\n"
+    for invoice, payer in [("Estimated", "0001"), ("7", "0001"), ("7", "0002")]:
+        (tmp_path / "bill.zip").write_bytes(zipped(("bill-2023-01.csv", f"{header}LineItem,{invoice},{payer},3,x\n")))
+        charged = plans.chargeback_from_archives(spark, odd_dir, root, zip_folder=str(tmp_path))
+        assert rows_of(charged, "payer_account_id", "total_cost") == [(payer, 3.0)]
+    store = BillStore(spark, root)
+    history.refresh(store)
+    assert rows_of(store.catalog.read(), "status", "is_retired") == [("estimated", True), ("final", False)]
+    assert store.estimate.read().isEmpty()

@@ -105,14 +105,15 @@ def test_the_command_line_maintains_a_store(store):
 
 def test_a_bill_that_is_listed_but_not_stored_does_not_empty_its_month(store):
     refresh_up_to(store, 2)
-    store.catalog.append(store.catalog.read([4]).withColumn("delivery_id", F.lit(8)))
+    store.catalog.append(store.catalog.read().where("delivery_id = 4").withColumn("delivery_id", F.lit(8)))
     with pytest.raises(FileNotFoundError):
         history.reload_month(store, "2023-11")
     assert held(store.history) == [1, 2]
 
 
 def test_nothing_is_published_if_a_bill_loses_cost(store):
-    store.catalog.replace_partitions(store.catalog.read([4]).withColumn("total_cost", F.lit(2.99)))
+    invoice = store.catalog.read().where("delivery_id = 4")
+    store.catalog.replace_partitions(invoice.withColumn("total_cost", F.lit(2.99)))
     with pytest.raises(history.CostNotConserved):
         history.refresh(store)
     assert not store.history.exists() and not store.marker.exists()
