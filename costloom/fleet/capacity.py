@@ -9,7 +9,7 @@ from costloom.fleet.inventory import RUNNING
 from costloom.fleet.listings import flatten_reservations, instance_platforms
 from costloom.functions.cells import total
 from costloom.functions.times import month_of
-from costloom.functions.usage import COMPUTE, SHORT_NAMES, SIZE_SCALES
+from costloom.functions.usage import COMPUTE, SHORT_NAMES
 from costloom.operators.classify import weigh_sizes
 from costloom.sources.csv_files import write_report
 from costloom.sources.stored import storage_root, store_table
@@ -42,7 +42,7 @@ def reservation_coverage(spark: SparkSession, data_dir: str, root: str | None =
     return report
 
 
-def size_flexible_coverage(spark: SparkSession, data_dir: str, scales: Mapping[str, int] = SIZE_SCALES) -> DataFrame:
+def size_flexible_coverage(spark: SparkSession, data_dir: str, scales: Mapping[str, int] | None = None) -> DataFrame:
     """Coverage per series in size-weighted units, so that spare reservations of one size offset another."""
     counts = weigh_sizes(coverage(instance_platforms(spark, data_dir), flatten_reservations(spark, data_dir)), scales)
     units = counts.groupBy("platform", "instance_series").agg(

@@ -124,7 +124,7 @@ def _is_described() -> Column:
     return F.forall(F.array(*WORDING), F.isnotnull)
 
 
-def charge_label(descriptions: Mapping[str, str] = SPECIAL_DESCRIPTIONS) -> Column:
+def charge_label(descriptions: Mapping[str, str]) -> Column:
     """VAT, Support or Round for the lines that have exactly that label's description."""
     return translate(F.col("item_description"), {text: label for label, text in descriptions.items()})
 
@@ -161,7 +161,7 @@ def instance_series(type_name: Column) -> Column:
     return F.when(type_name.contains("."), before_dot).otherwise(type_name)
 
 
-def instance_scale(size: Column, scales: Mapping[str, int] = SIZE_SCALES) -> Column:
+def instance_scale(size: Column, scales: Mapping[str, int]) -> Column:
     return F.coalesce(translate(size, scales, "int"), F.lit(1))
 
 

@@ -1,4 +1,4 @@
-"""Classifying bill lines. Everything here works row by row, without a shuffle."""
+"""Classifying bill lines. Descriptions and size weights that are not passed come from the session's settings."""
 
 from collections.abc import Mapping, Sequence
 
@@ -6,16 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from costloom import settings
 from costloom.functions import usage
 from costloom.layout import BILL_KEY
 from costloom.session import built_once
 
 
-def label_charges(bill: DataFrame, descriptions: Mapping[str, str] = usage.SPECIAL_DESCRIPTIONS) -> DataFrame:
+def label_charges(bill: DataFrame, descriptions: Mapping[str, str] | None = None) -> DataFrame:
     """Add `charge_label` to tax, support and rounding lines, and make it their usage type.
 
     Tax also becomes a product of its own, so that it is not pooled with the product it was charged on.
     """
+    descriptions = settings.special_descriptions(bill.sparkSession) if descriptions is None else descriptions
     label = F.col("charge_label")
     return bill.withColumn("charge_label", usage.charge_label(descriptions)).withColumns(
         {
@@ -25,8 +27,9 @@ def label_charges(bill: DataFrame, descriptions: Mapping[str, str] = usage.SPECI
     )
 
 
-def weigh_sizes(rows: DataFrame, scales: Mapping[str, int] = usage.SIZE_SCALES) -> DataFrame:
+def weigh_sizes(rows: DataFrame, scales: Mapping[str, int] | None = None) -> DataFrame:
     """Add the `instance_series`, `instance_size` and `instance_scale` of each row's `instance_type`."""
+    scales = settings.size_scales(rows.sparkSession) if scales is None else scales
     type_name = F.col("instance_type")
     split = rows.withColumns(
         {"instance_series": usage.instance_series(type_name), "instance_size": usage.instance_size(type_name)}
@@ -43,9 +46,7 @@ def _usage_classes() -> dict[str, Column]:
 
 
 def classify(
-    bill: DataFrame,
-    descriptions: Mapping[str, str] = usage.SPECIAL_DESCRIPTIONS,
-    scales: Mapping[str, int] = usage.SIZE_SCALES,
+    bill: DataFrame, descriptions: Mapping[str, str] | None = None, scales: Mapping[str, int] | None = None
 ) -> DataFrame:
     """Add what a line's wording says about it: its label, platform, instance type and size.
 

@@ -60,19 +60,17 @@ class Ledger:
         return cls(bill, materialize(_merge_lines(bill, by, measures)))
 
     @classmethod
-    def for_allocation(
-        cls, bill: DataFrame, by: Sequence[str] = (), measures: Sequence[Column] = (), classifier: Change = classify
-    ) -> Ledger:
+    def for_allocation(cls, bill: DataFrame, by: Sequence[str] = (), measures: Sequence[Column] = ()) -> Ledger:
         """Digest and classify a raw or traced bill, for tag repair and `allocate`."""
         groups = _merge_lines(bill, [*WORDING, *by], [F.sum("usage_quantity").alias("usage_quantity"), *measures])
         per_line_only = ("usage_type", "item_description", "usage_quantity", "instance_type", "instance_size")
-        digest = materialize(classifier(_with_parents(groups)).drop(*per_line_only))
-        return cls(bill, digest, (_with_parents, classifier))
+        digest = materialize(classify(_with_parents(groups)).drop(*per_line_only))
+        return cls(bill, digest, (_with_parents, classify))
 
     @classmethod
-    def for_calculation(cls, bill: DataFrame, classifier: Change = classify) -> Ledger:
+    def for_calculation(cls, bill: DataFrame) -> Ledger:
         """Like `for_allocation`, and keep what the bill periods are worked out from."""
-        return cls.for_allocation(bill, measures=period_evidence(), classifier=classifier)
+        return cls.for_allocation(bill, measures=period_evidence())
 
     def trace(self, overrides: DataFrame | None = None, anchor: DataFrame | None = None) -> Ledger:
         """Repair missing tags from the same month, then the overrides, then the following months.

@@ -8,9 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costloom.files import materialize, materialize_measured
-
-BROADCAST_LIMIT_SETTING = "spark.costloom.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+from costloom.settings import broadcast_limit, shuffle_partitions
 
 # A hot key is cut into pieces that each hold at most this share of an average shuffle partition.
 _PIECE_SHARE = 0.25
@@ -34,9 +32,8 @@ class Lookup:
         self.keys = list(keys)
         self.census = census
         self.table, size = materialize_measured(table, F.sum(_row_bytes(table)), path)
-        limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
         self.is_empty = size is None
-        self.is_small = (size or 0) <= limit
+        self.is_small = (size or 0) <= broadcast_limit(table.sparkSession)
 
     def attach(self, rows: DataFrame, only: Column | None = None, spread_by: str = "line_id") -> DataFrame:
         """Left-join the table's other columns onto `rows`.
@@ -81,9 +78,8 @@ def _hot_keys(census: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Each holds more than a quarter of a partition, so there are at most four per shuffle partition.
     """
-    partitions = int(census.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = census.dropna(subset=keys).groupBy(F.xxhash64(*keys).alias("_hash")).agg(F.sum("line_count").alias("n"))
-    piece_rows = counts.agg(F.sum("n") * _PIECE_SHARE / partitions).scalar()
+    piece_rows = counts.agg(F.sum("n") * _PIECE_SHARE / shuffle_partitions(census.sparkSession)).scalar()
     pieces = counts.select("_hash", F.ceil(F.col("n") / piece_rows).alias("_pieces"))
     return materialize(pieces.where(F.col("_pieces") > 1))
 

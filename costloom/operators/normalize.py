@@ -11,9 +11,7 @@ from costloom.functions.times import month_of
 from costloom.layout import AMOUNT_CELLS, EXPORT_CELLS, EXPORT_HEADERS, RAW_CELLS, ROUNDING, TIME_CELLS
 from costloom.operators.lookup import Lookup
 from costloom.session import built_once
-
-# The project of exports that were cut before project tags were switched on.
-DEFAULT_PROJECT = "legacy-default"
+from costloom.settings import default_project
 
 
 class Delivery(NamedTuple):
@@ -49,29 +47,34 @@ def align_columns(records: DataFrame) -> DataFrame:
     return records.withColumns({cell: F.lit(None).cast("string") for cell in sorted(absent)}) if absent else records
 
 
+def project_or_default(project: Column, default: str) -> Column:
+    """`project` on records whose file had a project column, and `default` on all others."""
+    return F.when(F.col("has_project_column"), project).otherwise(default)
+
+
 @built_once
-def _typed_cells(default_project: str) -> dict[str, Column]:
-    cells = {cell: blank_to_null(cell) for cell in RAW_CELLS}
-    cells |= {cell: parse_amount(F.col(cell)) for cell in AMOUNT_CELLS}
-    cells |= {cell: parse_time(F.col(cell)) for cell in TIME_CELLS}
-    own_project = F.when(F.col("has_project_column"), clean_project(F.col("tag_project")))
-    return cells | {
-        "tag_project": own_project.otherwise(default_project),
+def _typed_cells(default: str) -> dict[str, Column]:
+    return {
+        **{cell: blank_to_null(cell) for cell in RAW_CELLS},
+        **{cell: parse_amount(F.col(cell)) for cell in AMOUNT_CELLS},
+        **{cell: parse_time(F.col(cell)) for cell in TIME_CELLS},
+        "tag_project": project_or_default(clean_project(F.col("tag_project")), default),
         "is_rounding": F.col("record_type") == ROUNDING,
     }
 
 
-def normalize(records: DataFrame, default_project: str = DEFAULT_PROJECT) -> DataFrame:
+def normalize(records: DataFrame) -> DataFrame:
     """Keep the charges, type their amounts and times, and clean their project tags.
 
-    Records whose `has_project_column` is false all get `default_project`. An empty cell in a column
+    Records whose `has_project_column` is false all get the default project. An empty cell in a column
     that exists stays null, for tag repair to fill. Works on streams too.
     """
+    default = default_project(records.sparkSession)
     charges = align_columns(records).where(is_charge())
-    return charges.withColumns(_typed_cells(default_project)).drop("record_type", "has_project_column")
+    return charges.withColumns(_typed_cells(default)).drop("record_type", "has_project_column")
 
 
-def bill_of(export: DataFrame, deliveries: Sequence[Delivery], default_project: str = DEFAULT_PROJECT) -> DataFrame:
+def bill_of(export: DataFrame, deliveries: Sequence[Delivery]) -> DataFrame:
     """The raw bill of the given deliveries. Needs no join or shuffle, and works on streams too."""
     delivery_id = F.col("delivery_id")
     months = {delivery.delivery_id: delivery.source_month for delivery in deliveries}
@@ -79,10 +82,10 @@ def bill_of(export: DataFrame, deliveries: Sequence[Delivery], default_project:
     records = export.where(delivery_id.isin(list(months))).withColumns(
         {"source_month": translate(delivery_id, months), "has_project_column": delivery_id.isin(with_tags)}
     )
-    return normalize(records, default_project)
+    return normalize(records)
 
 
-def bills_of_all(export: DataFrame, deliveries: DataFrame, default_project: str = DEFAULT_PROJECT) -> DataFrame:
+def bills_of_all(export: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The raw bills of all deliveries, superseded ones included. Sum them only per delivery."""
     known = Lookup(deliveries.select(*Delivery._fields), ["delivery_id"])
-    return normalize(known.attach(export).where(F.isnotnull("source_month")), default_project)
+    return normalize(known.attach(export).where(F.isnotnull("source_month")))

@@ -8,22 +8,23 @@ from costloom.functions.cells import drop_null_words, parse_amount
 from costloom.layout import EXPORT_CELLS, LINE_ITEM, RAW_CELLS
 from costloom.operators.allocation import uplift_factors
 from costloom.operators.lookup import Lookup
-from costloom.operators.normalize import normalize
+from costloom.operators.normalize import normalize, project_or_default
 from costloom.operators.validation import failing_lines
 from costloom.session import run_together
+from costloom.settings import default_project
 from costloom.sources import archives
 from costloom.sources.csv_files import bill_csv
 from costloom.sources.inputs import Inputs
 from costloom.sources.stored import storage_root, store_table
 
 
-def ingest_zip_folder(spark: SparkSession, zip_folder: str, root: str, default_project: str) -> DataFrame:
+def ingest_zip_folder(spark: SparkSession, zip_folder: str, root: str) -> DataFrame:
     """Turn the zipped exports under a folder into monthly raw bills in CSV, and return their lines.
 
     What cannot be read goes to `archive_quarantine` with the reason. Each archive is unpacked once.
     """
     records = materialize(archives.archive_records(archives.read_zip_folder(spark, zip_folder)))
-    lines = normalize(archives.sound_records(records), default_project)
+    lines = normalize(archives.sound_records(records))
     monthly_files = bill_csv(spark, f"{root}/archive_raw_csv", RAW_CELLS, ["source_month"])
     run_together(
         spark,
@@ -44,15 +45,15 @@ def ingest_zipped_exports(
     if zip_folder is None:
         zip_folder = scratch_folder(spark)
         archives.write_zip_folder(archives.archives_in_table(inputs.table("export_archives")), zip_folder)
-    return ingest_zip_folder(spark, zip_folder, storage_root(spark, root), inputs.default_project)
+    return ingest_zip_folder(spark, zip_folder, storage_root(spark, root))
 
 
-def with_null_rates(items: DataFrame, default_project: str) -> DataFrame:
+def with_null_rates(items: DataFrame) -> DataFrame:
     """Add to line items the `null_rate` of their file: the factor that would spread its untagged cost.
 
     Tags are taken as they stand, neither trimmed nor repaired.
     """
-    project = F.when(F.col("has_project_column"), drop_null_words(F.col("tag_project"))).otherwise(default_project)
+    project = project_or_default(drop_null_words(F.col("tag_project")), default_project(items.sparkSession))
     items = items.withColumns({"tag_project": project, "cost": parse_amount(F.col("unblended_cost"))})
     member = ("archive_id", "member_name")
     rates = Lookup(uplift_factors(items, "cost", per=member).withColumnRenamed("uplift", "null_rate"), member)
@@ -69,7 +70,7 @@ def legacy_uplift_extract(spark: SparkSession, data_dir: str, root: str | None =
     records = archives.archive_records(archives.archives_in_table(inputs.table("export_archives")))
     items = archives.sound_records(records).where(F.col("record_type") == LINE_ITEM)
     items, newest_month = materialize_measured(items, F.max("source_month"))
-    extract = with_null_rates(items, inputs.default_project)
+    extract = with_null_rates(items)
     extract = extract.withColumn("is_current", F.col("source_month") == F.lit(newest_month))
     current = extract.where("is_current")
 

@@ -58,7 +58,7 @@ def store_current_bills(inputs: Inputs, store: BillStore) -> None:
 
 def store_all_bills(inputs: Inputs, store: BillStore) -> None:
     """Calculate a bill for every delivery, superseded ones included."""
-    bills = bills_of_all(inputs.export, inputs.deliveries, inputs.default_project)
+    bills = bills_of_all(inputs.export, inputs.deliveries)
     traced = Ledger.for_calculation(bills).trace_versions(inputs.overrides, inputs.is_current())
     lines = traced.allocate(attribution.cost_centres(inputs.cost_centre_map), with_periods=True).lines
     _file_bills(lines, inputs.months(), F.lit(True), inputs, store)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costloom.functions.times import epoch_seconds
-from costloom.functions.usage import SIZE_SCALES, SPECIAL_DESCRIPTIONS, monitored_instance
+from costloom.functions.usage import monitored_instance
 from costloom.operators.allocation import POOL_KEY, amortize, pool_rates
 from costloom.operators.classify import classified_sums, classify, label_charges
 from costloom.operators.ledger import Ledger
@@ -25,7 +25,7 @@ def inherit_monitoring_project(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_special_charges(
-    spark: SparkSession, data_dir: str, descriptions: Mapping[str, str] = SPECIAL_DESCRIPTIONS
+    spark: SparkSession, data_dir: str, descriptions: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Which lines are tax, support or rounding. Pass `descriptions` for a bill in another language."""
     lines = label_charges(Inputs(spark, data_dir).raw_bill(), descriptions)
@@ -42,7 +42,7 @@ def classify_platform(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify(Inputs(spark, data_dir).raw_bill()).select(*_LINE, "platform")
 
 
-def normalize_usage(spark: SparkSession, data_dir: str, scales: Mapping[str, int] = SIZE_SCALES) -> DataFrame:
+def normalize_usage(spark: SparkSession, data_dir: str, scales: Mapping[str, int] | None = None) -> DataFrame:
     """Each line's instance series and size, and its usage weighted by that size."""
     lines = classify(Inputs(spark, data_dir).raw_bill(), scales=scales)
     return lines.select(*_LINE, "instance_series", "instance_size", "instance_scale", "instance_usage")

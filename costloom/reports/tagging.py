@@ -11,6 +11,7 @@ from costloom.operators.attribution import assign_product
 from costloom.operators.ledger import Ledger
 from costloom.operators.runs import value_runs
 from costloom.session import run_together
+from costloom.settings import default_project
 from costloom.sources.inputs import Inputs
 
 
@@ -69,11 +70,11 @@ def resource_project_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def force_product_project(
     spark: SparkSession, data_dir: str, product: str = KEY_VALUE, project: str | None = None
 ) -> DataFrame:
-    """What moves between projects if all charges of a product go to one project, by default the default one."""
+    """What moves between projects if all charges of a product go to `project`, or else to the default project."""
     inputs = Inputs(spark, data_dir)
     traced = Ledger.of(inputs.raw_bill(), by=["product_name"]).trace(inputs.overrides).digest
     before = traced.withColumn("old_project", F.col("tag_project"))
-    moved = assign_product(before, product, inputs.default_project if project is None else project)
+    moved = assign_product(before, product, default_project(spark) if project is None else project)
     moves = moved.groupBy("source_month", "old_project", F.col("tag_project").alias("new_project"))
     return moves.agg(*merged_count_and_cost())
 

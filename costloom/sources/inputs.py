@@ -7,12 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costloom import files
-from costloom.operators.normalize import DEFAULT_PROJECT, Delivery, bill_of, current_deliveries, describe_deliveries
+from costloom.operators.normalize import Delivery, bill_of, current_deliveries, describe_deliveries
 from costloom.sources.csv_files import read_lookup_csv
 from costloom.sources.schemas import INPUT_TABLES
 
-DEFAULT_PROJECT_SETTING = "spark.costloom.defaultProject"
-
 
 class Inputs:
     """Reads `<data_dir>/<table>.parquet`, which may be one file or a folder of them.
@@ -25,7 +23,6 @@ class Inputs:
         self.spark = spark
         self.data_dir = str(data_dir)
         self.given = given
-        self.default_project = spark.conf.get(DEFAULT_PROJECT_SETTING, DEFAULT_PROJECT)
 
     def table(self, name: str) -> DataFrame:
         if name in self.given:
@@ -69,7 +66,7 @@ class Inputs:
     def raw_bill(self, months: Collection[str] | None = None, export: DataFrame | None = None) -> DataFrame:
         """The typed charges of each month's current delivery, from `export` or else the export table."""
         deliveries = [delivery for delivery in self.current if months is None or delivery.source_month in months]
-        return bill_of(self.export if export is None else export, deliveries, self.default_project)
+        return bill_of(self.export if export is None else export, deliveries)
 
     def newest_billed_month(self) -> str | None:
         """The last month whose current delivery has a charge. Reads only until it meets one."""

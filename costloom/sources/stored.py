@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from costloom import files
 
@@ -69,12 +69,18 @@ class StoredTable:
         return touched
 
     def merge(
-        self, changes: DataFrame, keys: Sequence[str], is_delete: Column | None = None, rows_move: bool = False
+        self,
+        changes: DataFrame,
+        keys: Sequence[str],
+        batch_id: int | None = None,
+        is_delete: Column | None = None,
+        rows_move: bool = False,
     ) -> list:
         """Insert, update or delete rows by key, and return the partitions that were rewritten.
 
         Set `rows_move` if an update can put a row into another partition; all stored keys are then read to
-        find the old one. Applying the same changes twice does no harm.
+        find the old one. Applying the same changes twice does no harm, and with the `batch_id` of a stream
+        it also restores a partition that was lost because the first attempt died while swapping it.
         """
         changed = changes.select(*keys).alias("changed")
         same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"changed.{key}")) for key in keys]
@@ -85,8 +91,8 @@ class StoredTable:
         if touched:
             kept = self.read(touched).alias("stored").join(changed, same_key, "left_anti")
             written = changes if is_delete is None else changes.where(~is_delete)
-            merged = kept.unionByName(written.select(*self.schema.names))
-            self.replace_partitions(merged.hint("rebalance", *self.partition_by), touched)
+            merged = kept.unionByName(written.select(*self.schema.names)).hint("rebalance", *self.partition_by)
+            self.replace_partitions(merged if batch_id is None else self._written_ahead(merged, batch_id), touched)
         return touched
 
     def partitions_of(self, rows: DataFrame) -> list:
@@ -98,6 +104,14 @@ class StoredTable:
         rows = F.array(*[F.struct(*map(F.lit, row)).cast(self.schema) for row in values]).cast(ArrayType(self.schema))
         return self.spark.range(1, numPartitions=1).select(F.inline(rows)).limit(len(values))
 
+    def _written_ahead(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """`rows` as the first complete attempt at this batch computed them."""
+        schema = StructType([*self.schema, StructField("batch_id", LongType())])
+        ahead = StoredTable(self.spark, f"{self.path}_last_batch", schema, ["batch_id"])
+        if not (ahead.has_partition(batch_id) and files.exists(self.spark, f"{ahead.path}/_SUCCESS")):
+            ahead.replace(rows.withColumn("batch_id", F.lit(batch_id)))
+        return ahead.read()
+
     def _folder(self, *values: object) -> str:
         return "/".join([self.path, *(f"{column}={value}" for column, value in zip(self.partition_by, values))])
 

@@ -42,7 +42,7 @@ class ArchiveIngest(StreamJob):
 
     def apply(self, records: DataFrame, batch_id: int) -> None:
         records = records.withColumn("batch_id", F.lit(batch_id))
-        self.raw.replace_partitions(normalize(archives.sound_records(records), self.inputs.default_project))
+        self.raw.replace_partitions(normalize(archives.sound_records(records)))
         self.quarantine.replace_partitions(archives.damaged_records(records).withColumn("batch_id", F.lit(batch_id)))
 
     def result(self) -> DataFrame:
@@ -79,7 +79,7 @@ class DeliveryUpsert(StreamJob):
         applied = self.applied.read()
         newer = sorted(set(current_deliveries(applied.unionByName(notices))) - set(current_deliveries(applied)))
         if newer:
-            lines = bill_of(self.inputs.table("billing_export"), newer, self.inputs.default_project)
+            lines = bill_of(self.inputs.table("billing_export"), newer)
             self.raw.replace_partitions(lines, [delivery.source_month for delivery in newer])
             self.applied.replace_partitions(notices.where(F.col("delivery_id").isin([d.delivery_id for d in newer])))
 

@@ -46,7 +46,7 @@ class ResourceRegister(StreamJob):
 
     def apply(self, changed: DataFrame, batch_id: int) -> None:
         last_month = F.coalesce(month_of(F.col("last_seen")), F.lit("unknown"))
-        self.register.merge(changed.withColumn("last_month", last_month), ["resource_id"], rows_move=True)
+        self.register.merge(changed.withColumn("last_month", last_month), ["resource_id"], batch_id, rows_move=True)
 
     def result(self) -> DataFrame:
         return self.register.read().drop("last_month")
@@ -85,7 +85,8 @@ class InstanceSessions(StreamJob):
     def apply(self, lines: DataFrame, batch_id: int) -> None:
         if not self.changes.has_partition(batch_id):
             self.changes.replace_partitions(self._changes_from(lines).withColumn("batch_id", F.lit(batch_id)))
-        self.sessions.merge(self.changes.read([batch_id]), ["resource_id", "first_start"], F.col("is_absorbed"))
+        changes = self.changes.read([batch_id])
+        self.sessions.merge(changes, ["resource_id", "first_start"], batch_id, is_delete=F.col("is_absorbed"))
 
     def result(self) -> DataFrame:
         return self.sessions.read().drop("start_month")

@@ -34,7 +34,7 @@ class HourlyDivisionSpend(StreamJob):
 
     def apply(self, changed: DataFrame, batch_id: int) -> None:
         by_month = changed.withColumn("usage_month", month_of(F.col("hour_start")))
-        self.hours.merge(by_month, ["hour_start", "cost_division"])
+        self.hours.merge(by_month, ["hour_start", "cost_division"], batch_id)
 
     def result(self) -> DataFrame:
         return self.hours.read().drop("usage_month")
@@ -85,7 +85,7 @@ class OverspendAlerts(StreamJob):
         return self._each_batch(spend.agg(total("unblended_cost").alias("cost")), self.apply, "update")
 
     def apply(self, changed: DataFrame, batch_id: int) -> None:
-        touched = self.hours.merge(changed, ["linked_account_id", "source_month", "hour_start"])
+        touched = self.hours.merge(changed, ["linked_account_id", "source_month", "hour_start"], batch_id)
         affected = {*touched, *(add_months(month, 1) for month in touched)}
         alerts = overspending(self.hours.read({*affected, *(add_months(month, -1) for month in touched)}))
         self.alerts.replace_partitions(alerts.where(F.col("source_month").isin(list(affected))), affected)

@@ -2,8 +2,8 @@ import os
 
 import pytest
 
-from costloom.operators.lookup import BROADCAST_LIMIT_SETTING
 from costloom.session import build_session
+from costloom.settings import BROADCAST_LIMIT_SETTING
 from tests.awkward_tables import awkward_tables
 from tests.support import settings, write_tables
 

@@ -14,8 +14,9 @@ from costloom.layout import BILL_HEADERS, CALCULATED_CELLS
 from costloom.operators.ledger import Ledger
 from costloom.plans import chargeback
 from costloom.plans.store import BillStore
+from costloom.settings import DEFAULT_PROJECT_SETTING, DESCRIPTIONS_SETTING, SIZE_SCALES_SETTING
 from costloom.sources.inputs import Inputs
-from tests.support import assert_same_rows, data_files, delivery, line, rows_of, write_tables
+from tests.support import assert_same_rows, data_files, delivery, line, rows_of, settings, write_tables
 
 MONTHS = ["2023-11", "2023-12", "2024-01"]
 
@@ -75,6 +76,28 @@ def test_one_month_from_export_to_calculated_bill(spark, tmp_path, root):
     assert [len(record) for record in csv.reader(text)] == [37] * 11
 
 
+def test_session_settings_reach_the_calculation(spark, tmp_path):
+    export = [
+        line(usage_type="BoxUsage:m4.12xlarge", unblended_cost="0"),
+        line(unblended_cost="200"),
+        line(item_description="Sales tax", resource_id=None),
+    ]
+    without_tags = delivery(1, "2024-01", header_names=[])
+    data_dir = write_tables(tmp_path, billing_export=export, export_deliveries=[without_tags])
+    own_rules = {
+        DEFAULT_PROJECT_SETTING: "shared",
+        DESCRIPTIONS_SETTING: '{"VAT": "Sales tax"}',
+        SIZE_SCALES_SETTING: '{"12xlarge": 192}',
+    }
+    with settings(spark, own_rules):
+        lines = Ledger.for_allocation(Inputs(spark, data_dir).raw_bill()).amortize().lines
+    assert rows_of(lines, "line_id", "tag_project", "platform", "adjusted_cost") == [
+        (1, "shared", "Linux", 192.0),
+        (2, "shared", "Linux", 8.0),
+        (3, "shared", "VAT", 1.0),
+    ]
+
+
 # Per resource and month, its lines' projects in file order, before and after repair. A dot is an untagged line.
 REPAIRS = {
     "first tag wins": ([".ba.", "", ""], ["bbab", "", ""]),

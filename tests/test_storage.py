@@ -1,6 +1,7 @@
 """Stored tables, CSV files and scratch space."""
 
 import csv
+import shutil
 from datetime import datetime
 from decimal import Decimal
 
@@ -63,6 +64,15 @@ def test_merge_finds_a_row_that_moves_to_another_partition(table):
     assert rows_of(table.read()) == [("a", 9, "2024-03"), *ROWS[1:]]
 
 
+def test_a_repeated_batch_restores_a_partition_lost_in_the_swap(table):
+    changes = table.rows_of([("b", 2, "2024-02")])
+    table.merge(changes, ["key"], batch_id=5)
+    shutil.rmtree(f"{table.path}/month=2024-02")
+    table.merge(changes, ["key"], batch_id=5)
+    table.merge(table.rows_of([("a", 0, "2024-01")]), ["key"], batch_id=6)
+    assert rows_of(table.read(), "key", "value") == [("a", 0), ("b", 2), ("c", 3), ("d", 4)]
+
+
 @pytest.mark.parametrize("quote_all", [True, False])
 def test_csv_keeps_every_value(spark, root, quote_all):
     texts = ["0012", ' a,"b" ', '"', '""', "\\", '\\"', "a\nb", "a\r\nb\r", "\t", "#x", "NULL", "果园🌲", None]
