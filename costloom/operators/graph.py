@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from costloom.files import materialize, materialize_measured
 from costloom.operators.lookup import Lookup
 
-_HOPS_BETWEEN_MERGES = 8
+_PASSES_BETWEEN_SKIPS = 12
+_DOUBLINGS_PER_SKIP = 6
 
 
 def link_members(members: DataFrame, group: Sequence[str], node: str) -> DataFrame:
@@ -58,20 +59,48 @@ def _follow(rows: DataFrame, column: str, leaders: Lookup, spread_by: str) -> Da
 def shortest_hops(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """For each `node` that can be reached from `origins`: the least `hops`, and the least `origin` that close.
 
-    A breadth-first search, which expands only the nodes that the previous pass reached first.
+    A breadth-first search, which expands only the nodes whose path the previous pass improved. In a graph
+    that proves deep, edges are made to skip along chains, so that a chain does not cost a pass per link.
     """
-    edges = materialize(edges.select(F.col("source").alias("node"), "target"))
-    frontier = Lookup(origins.select("node", F.col("node").alias("origin"), F.lit(0).alias("hops")), ["node"])
-    reached = frontier.table
-    for hops in count(1):
-        arrivals = frontier.attach(edges, spread_by="target").where(F.isnotnull("origin"))
-        nearest = arrivals.groupBy(F.col("target").alias("node")).agg(
-            F.min("origin").alias("origin"), (F.min("hops") + 1).alias("hops")
-        )
-        frontier = Lookup(nearest.join(reached, "node", "left_anti"), ["node"])
+    edges = edges.where(F.col("source") != F.col("target"))
+    edges = materialize(edges.select(F.col("source").alias("node"), "target", F.lit(1).alias("length")))
+    at_origin = F.struct(F.lit(0).alias("hops"), F.col("node").alias("origin"))
+    one_further = F.col("path").withField("hops", F.col("path.hops") + F.col("length"))
+    frontier = Lookup(origins.select("node", at_origin.alias("path")), ["node"])
+    origins = reached = frontier.table
+    for pass_no in count(1):
+        arrivals = frontier.attach(edges, spread_by="target").where(F.isnotnull("path"))
+        nearest = _best_paths(arrivals.select(F.col("target").alias("node"), one_further.alias("path")))
+        is_known = [F.col("known_node") == F.col("node"), F.col("known_path") <= F.col("path")]
+        frontier = Lookup(nearest.join(reached.toDF("known_node", "known_path"), is_known, "left_anti"), ["node"])
         if frontier.is_empty:
             break
         reached = reached.unionByName(frontier.table)
-        if hops % _HOPS_BETWEEN_MERGES == 0:
-            reached = materialize(reached)
-    return reached
+        if pass_no % _PASSES_BETWEEN_SKIPS == 0:
+            # The changed edges may start at any reached node, so all of those are expanded again.
+            edges, frontier = _skip_chains(edges, origins), Lookup(_best_paths(reached), ["node"])
+            reached = frontier.table
+    return _best_paths(reached).select("node", "path.*")
+
+
+def _best_paths(paths: DataFrame) -> DataFrame:
+    return paths.groupBy("node").agg(F.min("path").alias("path"))
+
+
+def _skip_chains(edges: DataFrame, origins: DataFrame) -> DataFrame:
+    """Let each edge out of a node with a single way in start where that way starts. No distance changes.
+
+    Paths also begin at the origins, so their edges stay.
+    """
+    for _ in range(_DOUBLINGS_PER_SKIP):
+        ways_in = edges.groupBy("target").agg(F.count("*").alias("ways"), F.min("node"), F.min("length"))
+        single = ways_in.where(F.col("ways") == 1).drop("ways").toDF("node", "before", "lead_in")
+        only_ways = Lookup(single.join(origins, "node", "left_anti"), ["node"])
+        longer = only_ways.attach(edges, spread_by="target").select(
+            F.coalesce("before", "node").alias("node"),
+            "target",
+            F.try_add("length", F.coalesce("lead_in", F.lit(0))).alias("length"),
+        )
+        # Only edges that circle a loop without an entrance can outgrow an integer, and nothing reaches those.
+        edges = materialize(longer.where(F.isnotnull("length")))
+    return edges

@@ -49,11 +49,14 @@ def store_calculated(inputs: Inputs, store: BillStore, months: Collection[str])
     _file_bills(calculate_stored(store, months), months, inputs.is_current(), inputs, store)
 
 
-def store_current_bills(inputs: Inputs, store: BillStore) -> None:
-    """Calculate each month's current delivery straight from the export, storing no stage in between."""
+def calculate_current(inputs: Inputs) -> DataFrame:
+    """The calculated bill of each month's current delivery, straight from the export with no stage in between."""
     traced = Ledger.for_calculation(inputs.raw_bill()).trace(inputs.overrides)
-    lines = traced.allocate(attribution.cost_centres(inputs.cost_centre_map), with_periods=True).lines
-    _file_bills(lines, inputs.months(), inputs.is_current(), inputs, store)
+    return traced.allocate(attribution.cost_centres(inputs.cost_centre_map), with_periods=True).lines
+
+
+def store_current_bills(inputs: Inputs, store: BillStore) -> None:
+    _file_bills(calculate_current(inputs), inputs.months(), inputs.is_current(), inputs, store)
 
 
 def store_all_bills(inputs: Inputs, store: BillStore) -> None:

@@ -68,7 +68,11 @@ def test_components_of_a_long_chain_a_star_and_a_random_graph(spark):
 def test_shortest_hops(spark):
     rng = random.Random(1)
     edges = [(rng.randrange(60), rng.randrange(60)) for _ in range(85)]
-    edges += [(0, 100), (130, 7), (200, 201), (201, 200), (201, 3)] + [(n, n + 1) for n in range(100, 130)]
+    long_chain = [(0, 100), *((n, n + 1) for n in range(100, 400)), (400, 7)]
+    # This way into the chain is shorter in hops but slower in passes, since its links run both ways.
+    detour = [(130, 500), (500, 501), (501, 500), (501, 502), (502, 501), (502, 503), (503, 502), (503, 160)]
+    unreachable_loop = [(600, 601), (601, 602), (602, 600), (602, 3)]
+    edges += long_chain + detour + unreachable_loop
     expected = frontier = {node: (0, node) for node in (0, 1, 2, 999)}
     while frontier:
         arrivals = sorted(((frontier[a][0] + 1, frontier[a][1]), b) for a, b in edges if a in frontier)
