@@ -64,10 +64,11 @@ def forecast_cases(daily: DataFrame, first_test_day: int, horizon: int, training
     )
 
 
-def fit_weights(cases: DataFrame, ridge: float = 1.0) -> dict[str, float]:
+def fit_weights(cases: DataFrame, ridge: float = 2.0) -> dict[str, float]:
     """The weight of each correction. Spark sums the normal equations, which leaves twelve numbers to solve.
 
-    `ridge` is relative to each correction's own variance: at 1, uncorrelated weights are halved.
+    `ridge` is relative to each correction's own variance: at 2, uncorrelated weights shrink to a third. A few
+    bursts of the largest accounts dominate the sums, so unshrunk weights would mostly fit those.
     """
     terms = [*map(F.col, CORRECTIONS), F.col("actual_cost") - F.col("level")]
     sums = cases.agg(*[total(F.col(name) * term, "double") for name in CORRECTIONS for term in terms]).first()
