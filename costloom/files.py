@@ -63,8 +63,9 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, measure: Column, path: str | None = None) -> tuple[DataFrame, Any]:
-    """Like `materialize`, and also take one aggregate of the rows in the same pass."""
-    observation = Observation()
-    table = materialize(rows.observe(observation, measure.alias("measure")), path)
-    return table, observation.get["measure"]
+def materialize_measured(rows: DataFrame, *measures: Column, path: str | None = None) -> tuple[Any, ...]:
+    """The table that `materialize` gives, followed by some aggregates of the rows, taken in the same pass."""
+    observation, named = Observation(), {f"measure_{number}": measure for number, measure in enumerate(measures)}
+    table = materialize(rows.observe(observation, *[measure.alias(name) for name, measure in named.items()]), path)
+    values = observation.get
+    return table, *[values[name] for name in named]

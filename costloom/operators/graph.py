@@ -6,12 +6,13 @@ Each pass is written to a scratch table, so plans stay short and a lost executor
 from collections.abc import Sequence
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costloom.files import materialize, materialize_measured
 from costloom.operators.lookup import Lookup
 
+_PASSES_IN_ORDER = 2
 _PASSES_BETWEEN_SKIPS = 12
 _DOUBLINGS_PER_SKIP = 6
 
@@ -28,7 +29,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In each pass, every node merges into the lowest-ranked of itself and its neighbours. Ranks are hashes
     that change from pass to pass, so even a long chain shrinks by a steady factor (Bögeholz, Brand and
-    Todor, "In-database connected component analysis", 2020).
+    Todor, "In-database connected component analysis", 2020). The first passes rank by the node itself, which
+    collapses at once the stars around their least member that groups are usually given as.
     """
     members = None
     for pass_no in count():
@@ -37,7 +39,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges, remaining = materialize_measured(distinct, F.count("*"))
         if not remaining:
             break
-        ranked = [F.struct(F.xxhash64(F.lit(pass_no), end), F.col(end).alias("id")) for end in ("source", "target")]
+        ranked = [F.struct(_rank(end, pass_no), F.col(end).alias("id")) for end in ("source", "target")]
         ends = edges.select(F.explode(F.array("source", "target")).alias("node"), F.least(*ranked).alias("best"))
         leaders = Lookup(ends.groupBy("node").agg(F.min("best")["id"].alias("leader")), ["node"])
         edges = _follow(_follow(edges, "source", leaders, "target"), "target", leaders, "source")
@@ -50,6 +52,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return (edges if members is None else members).toDF("node", "component")
 
 
+def _rank(node: str, pass_no: int) -> Column:
+    return F.lit(0) if pass_no < _PASSES_IN_ORDER else F.xxhash64(F.lit(pass_no), node)
+
+
 def _follow(rows: DataFrame, column: str, leaders: Lookup, spread_by: str) -> DataFrame:
     """Replace the nodes in `column` by their leaders, where they have one."""
     led = leaders.attach(rows.withColumn("node", F.col(column)), spread_by=spread_by)

@@ -31,8 +31,8 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str], census: DataFrame | None = None, path: str | None = None):
         self.keys = list(keys)
         self.census = census
-        self.table, size = materialize_measured(table, F.sum(_row_bytes(table)), path)
-        self.is_empty = size is None
+        self.table, self.n_rows, size = materialize_measured(table, F.count("*"), F.sum(_row_bytes(table)), path=path)
+        self.is_empty = not self.n_rows
         self.is_small = (size or 0) <= broadcast_limit(table.sparkSession)
 
     def attach(self, rows: DataFrame, only: Column | None = None, spread_by: str = "line_id") -> DataFrame:

@@ -115,7 +115,7 @@ class ChargeDeduplication(StreamJob):
         marks, deliveries = materialize_measured(
             lines.select("fingerprint", "line_id", "delivery_id", "batch_id"),
             F.array(F.min("delivery_id"), F.max("delivery_id")),
-            f"{self.root}/last_batch/fingerprints",
+            path=f"{self.root}/last_batch/fingerprints",
         )
         is_earlier = F.col("batch_id") < batch_id
         earlier = self.kept().where(is_earlier & F.col("delivery_id").between(*deliveries))
