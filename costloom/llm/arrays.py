@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_POWERS_OF_TWO = [1 << bit for bit in reversed(range(31))]
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with the value computed once. Inside a lambda, Spark would compute or copy it per element."""
@@ -13,10 +15,10 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def count_below(ascending: Column, bound: Column) -> Column:
     """How many elements of a sorted array are less than `bound`, by binary search."""
-    size = F.size(ascending)
+    n_steps = F.log2(F.size(ascending) + 0.5).cast("int") + 1
 
-    def try_step(count: Column, bit: Column) -> Column:
-        further = count + F.call_function("shiftleft", F.lit(1), bit)
-        return F.when(F.try_element_at(ascending, further) < bound, further).otherwise(count)
+    def try_step(count: Column, step: Column) -> Column:
+        further = count.bitwiseOR(step)
+        return F.call_function("if", F.try_element_at(ascending, further) < bound, further, count)
 
-    return F.aggregate(F.sequence(F.log2(size + 0.5).cast("int"), F.lit(0)), F.lit(0), try_step)
+    return F.aggregate(F.slice(F.lit(_POWERS_OF_TWO), -n_steps, n_steps), F.lit(0), try_step)

@@ -31,16 +31,21 @@ def with_signature(
     signatures. All rows and all other columns are kept, and nothing is shuffled.
     """
     data = F.coalesce(text, F.lit("")).cast("binary")
-    working = f"elements_{uuid.uuid4().hex}"
-    elements = F.col(working)
+    elements, rehashed = (f"{part}_{uuid.uuid4().hex}" for part in ("elements", "rehashed"))
 
-    def with_sorted(frame: DataFrame, array: Column) -> DataFrame:
+    def in_order(array: Column | str) -> Column:
         # As a generator of its own, the sort is compiled, and the optimizer cannot inline it into a lambda.
-        return frame.withColumn(working, array).withColumn(working, F.explode(F.array(F.sort_array(elements))))
+        return F.explode(F.array(F.sort_array(array)))
 
-    by_kmer = with_sorted(rows, let(data, lambda bound: _kmers(bound, k)))
-    by_rank = with_sorted(by_kmer, _ranked_by_occurrence(elements))
-    return by_rank.withColumn(name, let(data, lambda bound: _slots(elements, bound, k, tuple_size, slots))).drop(working)
+    # A first occurrence keeps its k-mer's hash, so only the repeats are hashed again, with their numbers.
+    return (
+        rows.withColumn(elements, let(data, lambda bound: _kmers(bound, k)))
+        .withColumn(elements, in_order(elements))
+        .withColumn(rehashed, let(let(F.col(elements), _repeats), _hashed_with_occurrence))
+        .withColumn(elements, in_order(F.concat(elements, F.sort_array(rehashed))))
+        .withColumn(name, let(data, lambda bound: _slots(F.col(elements), bound, k, tuple_size, slots)))
+        .drop(elements, rehashed)
+    )
 
 
 def likeness(signature: Column | str, other: Column | str) -> Column:
@@ -64,23 +69,54 @@ def _kmers(data: Column, k: int) -> Column:
     return F.transform(positions, lambda at: _element(F.xxhash64(F.substring(data, at, k)), at.cast("long")))
 
 
-def _ranked_by_occurrence(by_kmer: Column) -> Column:
-    """Hash each k-mer anew with its occurrence number. Equal k-mers lie side by side, in the order of the text."""
+def _repeats(by_kmer: Column) -> Column:
+    """All but the first occurrence of each k-mer. Equal k-mers lie side by side, in the order of the text."""
+    from_second = F.slice(by_kmer, 2, F.size(by_kmer))
+    return F.filter(from_second, lambda later, before: F.get(by_kmer, before) >= later.bitwiseAND(_HASH))
 
-    def rank(element: Column, index: Column) -> Column:
-        kmer = element.bitwiseAND(_HASH)
-        occurrence = index - count_below(by_kmer, kmer)
-        repeat = _element(F.xxhash64(kmer, occurrence), element.bitwiseAND(F.lit(_POSITION).cast("long")))
-        return F.when(F.get(by_kmer, index - 1) >= kmer, repeat).otherwise(element)
 
-    return F.transform(by_kmer, rank)
+def _hashed_with_occurrence(repeats: Column) -> Column:
+    def is_bound(at: Column) -> Column:
+        return F.coalesce(F.get(repeats, at - 1) < F.get(repeats, at).bitwiseAND(_HASH), F.lit(True))
+
+    def rehash(repeat: Column, occurrence: Column) -> Column:
+        return _element(F.xxhash64(repeat.bitwiseAND(_HASH), occurrence), repeat.bitwiseAND(_POSITION))
+
+    def rehash_run(start: Column, stop: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), stop - start), lambda n: rehash(F.element_at(repeats, start + n), n))
+
+    def rehash_runs(bounds: Column) -> Column:
+        return F.transform(F.slice(bounds, 2, F.size(bounds)), lambda stop, run: rehash_run(bounds[run], stop))
+
+    rehashed = F.flatten(let(F.filter(F.sequence(F.lit(0), F.size(repeats)), is_bound), rehash_runs))
+    # No element is null. Once the type says so, they are sorted as primitives.
+    return F.array_compact(rehashed)
 
 
 def _slots(by_rank: Column, data: Column, k: int, tuple_size: int, slots: int) -> Column:
-    def hash_tuple(first: Column) -> Column:
-        smallest = [by_rank[(first + step) % F.size(by_rank)] for step in range(tuple_size)]
-        positions = F.array(*[F.pmod(element, F.lit(_POSITION + 1)).cast("int") for element in smallest])
+    offsets = F.array(*[F.lit((slot << 64) // slots - (1 << 63)).cast("long") for slot in range(slots)])
+
+    def hash_tuple(positions: Column) -> Column:
         return F.hash(F.transform(F.sort_array(positions), lambda at: F.substring(data, at, k)))
 
-    offsets = F.array(*[F.lit((slot << 64) // slots - (1 << 63)).cast("long") for slot in range(slots)])
-    return F.transform(F.transform(offsets, lambda offset: count_below(by_rank, offset)), hash_tuple)
+    def select(ranked: Column) -> Column:
+        return F.transform(offsets, lambda offset: hash_tuple(_positions(ranked, count_below(ranked, offset), tuple_size)))
+
+    return let(by_rank, select)
+
+
+def _positions(ranked: Column, start: Column, count: int, earlier: tuple[Column, ...] = ()) -> Column:
+    """The text positions of `count` elements from index `start` on, going round the circle.
+
+    A repeat also still lies behind its first occurrence, under the same hash. There it is passed over.
+    """
+
+    def take(at: Column) -> Column:
+        positions = (*earlier, ranked[at].bitwiseAND(_POSITION).cast("int"))
+        if len(positions) == count:
+            return F.array(*positions)
+        last_of_hash = ranked[at].bitwiseOR(_POSITION)
+        following = F.when(F.get(ranked, at + 1) <= last_of_hash, count_below(ranked, last_of_hash)).otherwise(at + 1)
+        return _positions(ranked, following, count, positions)
+
+    return let(start % F.size(ranked), take)
