@@ -13,12 +13,17 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def count_below(ascending: Column, bound: Column) -> Column:
-    """How many elements of a sorted array are less than `bound`, by binary search."""
-    n_steps = F.log2(F.size(ascending) + 0.5).cast("int") + 1
+def search_steps(array: Column) -> Column:
+    """The step sizes of a binary search in the array."""
+    n_steps = F.log2(F.size(array) + 0.5).cast("int") + 1
+    return F.slice(F.lit(_POWERS_OF_TWO), -n_steps, n_steps)
+
+
+def count_below(ascending: Column, bound: Column, steps: Column | None = None) -> Column:
+    """How many elements of a sorted array are less than `bound`. Many searches can share their `steps`."""
 
     def try_step(count: Column, step: Column) -> Column:
         further = count.bitwiseOR(step)
         return F.call_function("if", F.try_element_at(ascending, further) < bound, further, count)
 
-    return F.aggregate(F.slice(F.lit(_POWERS_OF_TWO), -n_steps, n_steps), F.lit(0), try_step)
+    return F.aggregate(search_steps(ascending) if steps is None else steps, F.lit(0), try_step)

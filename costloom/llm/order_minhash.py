@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costloom.llm.arrays import count_below, let
+from costloom.llm.arrays import count_below, let, search_steps
 
 # An element is one long: a hash in the high bits, and the k-mer's position in the low ones.
 _POSITION = (1 << 31) - 1
@@ -31,20 +31,20 @@ def with_signature(
     signatures. All rows and all other columns are kept, and nothing is shuffled.
     """
     data = F.coalesce(text, F.lit("")).cast("binary")
-    elements, rehashed = (f"{part}_{uuid.uuid4().hex}" for part in ("elements", "rehashed"))
-
-    def in_order(array: Column | str) -> Column:
-        # As a generator of its own, the sort is compiled, and the optimizer cannot inline it into a lambda.
-        return F.explode(F.array(F.sort_array(array)))
+    elements, rehashed, steps = (f"{part}_{uuid.uuid4().hex}" for part in ("elements", "rehashed", "steps"))
+    last_start = F.greatest(F.length(data) - k + 1, F.lit(1))
 
     # A first occurrence keeps its k-mer's hash, so only the repeats are hashed again, with their numbers.
     return (
-        rows.withColumn(elements, let(data, lambda bound: _kmers(bound, k)))
-        .withColumn(elements, in_order(elements))
+        rows.withColumn(elements, _compiled(F.sequence(F.lit(1), last_start)))
+        .withColumn(elements, let(data, lambda bound: _kmers(bound, F.col(elements), k)))
+        .withColumn(elements, _compiled(F.sort_array(elements)))
         .withColumn(rehashed, let(let(F.col(elements), _repeats), _hashed_with_occurrence))
-        .withColumn(elements, in_order(F.concat(elements, F.sort_array(rehashed))))
-        .withColumn(name, let(data, lambda bound: _slots(F.col(elements), bound, k, tuple_size, slots)))
-        .drop(elements, rehashed)
+        .withColumn(elements, _compiled(F.sort_array(F.concat(elements, F.sort_array(rehashed)))))
+        .withColumn(steps, _compiled(search_steps(F.col(elements))))
+        .withColumn(elements, let(F.col(elements), lambda ranked: _select(ranked, F.col(steps), tuple_size, slots)))
+        .withColumn(name, let(data, lambda bound: _hash_tuples(bound, F.col(elements), k)))
+        .drop(elements, rehashed, steps)
     )
 
 
@@ -60,13 +60,13 @@ def as_hex(signature: Column | str) -> Column:
     return F.lower(F.array_join(digits, ""))
 
 
-def _element(hash_value: Column, position: Column) -> Column:
-    return hash_value.bitwiseAND(_HASH).bitwiseOR(position)
+def _compiled(array: Column) -> Column:
+    """As a generator of its own, an expression is compiled, and the optimizer cannot inline it into a lambda."""
+    return F.explode(F.array(array))
 
 
-def _kmers(data: Column, k: int) -> Column:
-    positions = F.sequence(F.lit(1), F.greatest(F.length(data) - k + 1, F.lit(1)))
-    return F.transform(positions, lambda at: _element(F.xxhash64(F.substring(data, at, k)), at.cast("long")))
+def _kmers(data: Column, positions: Column, k: int) -> Column:
+    return F.transform(positions, lambda at: F.xxhash64(F.substring(data, at, k)).bitwiseAND(_HASH).bitwiseOR(at))
 
 
 def _repeats(by_kmer: Column) -> Column:
@@ -76,47 +76,48 @@ def _repeats(by_kmer: Column) -> Column:
 
 
 def _hashed_with_occurrence(repeats: Column) -> Column:
+    """Simple tabulation: the hash of a repeat is the exclusive-or of those of its k-mer and of its number."""
+
     def is_bound(at: Column) -> Column:
         return F.coalesce(F.get(repeats, at - 1) < F.get(repeats, at).bitwiseAND(_HASH), F.lit(True))
 
-    def rehash(repeat: Column, occurrence: Column) -> Column:
-        return _element(F.xxhash64(repeat.bitwiseAND(_HASH), occurrence), repeat.bitwiseAND(_POSITION))
+    def rehash(at: Column, number: Column) -> Column:
+        return F.get(repeats, at).bitwiseXOR(F.xxhash64(number).bitwiseAND(_HASH))
 
     def rehash_run(start: Column, stop: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), stop - start), lambda n: rehash(F.element_at(repeats, start + n), n))
+        # No element is null. Once the type says so, they are sorted as primitives.
+        return F.transform(F.sequence(start, stop - 1), lambda at, number: F.coalesce(rehash(at, number), F.lit(0)))
 
     def rehash_runs(bounds: Column) -> Column:
         return F.transform(F.slice(bounds, 2, F.size(bounds)), lambda stop, run: rehash_run(bounds[run], stop))
 
-    rehashed = F.flatten(let(F.filter(F.sequence(F.lit(0), F.size(repeats)), is_bound), rehash_runs))
-    # No element is null. Once the type says so, they are sorted as primitives.
-    return F.array_compact(rehashed)
-
+    return F.flatten(let(F.filter(F.sequence(F.lit(0), F.size(repeats)), is_bound), rehash_runs))
 
-def _slots(by_rank: Column, data: Column, k: int, tuple_size: int, slots: int) -> Column:
-    offsets = F.array(*[F.lit((slot << 64) // slots - (1 << 63)).cast("long") for slot in range(slots)])
 
-    def hash_tuple(positions: Column) -> Column:
-        return F.hash(F.transform(F.sort_array(positions), lambda at: F.substring(data, at, k)))
+def _select(ranked: Column, steps: Column, tuple_size: int, slots: int) -> Column:
+    """For each slot, the text positions of the first elements from its offset on, going round the circle.
 
-    def select(ranked: Column) -> Column:
-        return F.transform(offsets, lambda offset: hash_tuple(_positions(ranked, count_below(ranked, offset), tuple_size)))
+    A repeat also still lies behind its first occurrence, under the same hash. There it is passed over.
+    """
 
-    return let(by_rank, select)
+    def following(at: Column) -> Column:
+        last_of_hash = F.get(ranked, at).bitwiseOR(_POSITION)
+        is_repeated = F.get(ranked, at + 1) <= last_of_hash
+        return F.call_function("if", is_repeated, count_below(ranked, last_of_hash, steps), at + 1) % F.size(ranked)
 
+    def extend(*picks: Column) -> Column:
+        """`picks` hold the index of every slot's smallest element, of its second smallest, and so on."""
+        if len(picks) < tuple_size:
+            return let(F.transform(picks[-1], following), lambda more: extend(*picks, more))
+        return F.transform(picks[0], lambda _, slot: F.array(*[ranked[at[slot]].bitwiseAND(_POSITION) for at in picks]))
 
-def _positions(ranked: Column, start: Column, count: int, earlier: tuple[Column, ...] = ()) -> Column:
-    """The text positions of `count` elements from index `start` on, going round the circle.
+    offsets = F.array(*[F.lit((slot << 64) // slots - (1 << 63)).cast("long") for slot in range(slots)])
+    smallest = F.transform(offsets, lambda offset: count_below(ranked, offset, steps) % F.size(ranked))
+    return let(smallest, lambda first: extend(first))
 
-    A repeat also still lies behind its first occurrence, under the same hash. There it is passed over.
-    """
 
-    def take(at: Column) -> Column:
-        positions = (*earlier, ranked[at].bitwiseAND(_POSITION).cast("int"))
-        if len(positions) == count:
-            return F.array(*positions)
-        last_of_hash = ranked[at].bitwiseOR(_POSITION)
-        following = F.when(F.get(ranked, at + 1) <= last_of_hash, count_below(ranked, last_of_hash)).otherwise(at + 1)
-        return _positions(ranked, following, count, positions)
+def _hash_tuples(data: Column, selected: Column, k: int) -> Column:
+    def hash_tuple(positions: Column) -> Column:
+        return F.hash(F.transform(F.sort_array(positions), lambda at: F.substring(data, at.cast("int"), k)))
 
-    return let(start % F.size(ranked), take)
+    return F.transform(selected, hash_tuple)

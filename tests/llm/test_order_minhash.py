@@ -17,8 +17,7 @@ def plain_tuples(text: str | None, k: int, tuple_size: int, slots: int) -> list[
     for at in range(max(len(data) - k + 1, 1)):
         value = kmer_hash = xxhash.xxh64_intdigest(data[at : at + k], 42) >> 31 << 31
         if occurrence := seen[kmer_hash]:
-            seed = xxhash.xxh64_intdigest(struct.pack("<Q", kmer_hash), 42)
-            value = xxhash.xxh64_intdigest(struct.pack("<i", occurrence), seed) >> 31 << 31
+            value ^= xxhash.xxh64_intdigest(struct.pack("<i", occurrence - 1), 42) >> 31 << 31
         seen[kmer_hash] += 1
         elements.append((value, at))
     tuples = []
