@@ -81,12 +81,26 @@ def score_days(usage: DataFrame, norms: DataFrame) -> DataFrame:
     return scored.select(*scored.drop("worst").columns, "worst.*")
 
 
+def rank_days(days: DataFrame) -> DataFrame:
+    """Add each day's `review_rank` within its product, worst first.
+
+    A product's days are ranked in narrow bands of the score, each offset by the size of the bands above it.
+    Scores that agree to two places are ordered by a hash, which spreads even a common score over many tasks.
+    """
+    band = F.struct(-F.round("anomaly_score", 2), F.pmod(F.hash("resource_id", "usage_day"), F.lit(64)))
+    banded, key = materialize(days.withColumn("band", band)), ["product_name", "band"]
+    above = F.sum("count").over(Window.partitionBy("product_name").orderBy("band")) - F.col("count")
+    offsets = Lookup(banded.groupBy(key).count().select(*key, above.alias("above")), key)
+    in_band = F.row_number().over(Window.partitionBy(key).orderBy("resource_id", "usage_day"))
+    ranked = offsets.attach(banded, spread_by="resource_id").withColumn("review_rank", F.col("above") + in_band)
+    return ranked.drop("band", "above")
+
+
 def learn_unusual_resource_days(
-    spark: SparkSession, data_dir: str, root: str | None = None, least_score: float = 3.0, top: int = 100
+    spark: SparkSession, data_dir: str, root: str | None = None, least_score: float = 3.0
 ) -> DataFrame:
-    """Each product's review list: its `top` resource-days by how far they depart from its norms, which are stored."""
+    """Each product's review list: all resource-days that depart from its norms, ranked. The norms are stored."""
     usage = materialize(daily_usage(Inputs(spark, data_dir).raw_bill()))
     norms = store_table(learn_norms(usage), f"{storage_root(spark, root)}/usage_norms")
-    worst_first = Window.partitionBy("product_name").orderBy(F.desc("anomaly_score"), "resource_id", "usage_day")
     unusual = score_days(usage, norms).where(F.col("anomaly_score") >= least_score)
-    return unusual.withColumn("review_rank", F.row_number().over(worst_first)).where(F.col("review_rank") <= top)
+    return rank_days(unusual.withColumn("anomaly_score", F.round("anomaly_score", 2)))

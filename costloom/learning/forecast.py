@@ -19,20 +19,25 @@ CORRECTIONS = ("last_week", "last_quarter", "weekday")
 
 _LEVEL_DAYS = 28
 _QUARTER_DAYS = 84
+_RIDGES = 2.0 ** np.arange(-3, 5)
 
 
-def forecast_cases(daily: DataFrame, first_test_day: int, horizon: int, training_folds: int) -> DataFrame:
+def forecast_cases(daily: DataFrame, first_test_day: int, horizon: int) -> DataFrame:
     """A row per account, `fold` and forecast day, with its `actual_cost`, `level` and corrections.
 
     `daily` has `linked_account_id`, a `day` number and `cost`. Fold 0 begins on the first test day, and each
-    further fold one horizon earlier. A fold's level and corrections use only the days before it.
+    further fold one horizon earlier. A fold's level and corrections use only the days before it. The folds
+    reach back over the whole bill; an account is left out only of those that would see none of its lines.
     """
     day, origin = F.col("day"), F.col("origin")
-    is_needed = day >= first_test_day - horizon * training_folds - _QUARTER_DAYS
-    accounts = daily.groupBy("linked_account_id").agg(
-        F.min(day).alias("first_day"),
-        F.map_from_entries(F.collect_list(F.when(is_needed, F.struct(day, "cost")))).alias("costs"),
-    )
+    # A day is seen from the fold that forecasts it up to the last fold whose quarter holds it.
+    oldest, newest = (F.ceil((first_test_day - day - lag) / horizon).cast("int") for lag in (0, _QUARTER_DAYS))
+    seen = daily.withColumn("fold", F.explode(F.sequence(newest, oldest))).where(F.col("fold") >= 0)
+    first_days = daily.groupBy("linked_account_id").agg(F.min(day).alias("first_day"))
+    tested = first_days.select("linked_account_id", F.lit(0).alias("fold"))
+    windows = seen.unionByName(tested, allowMissingColumns=True).groupBy("linked_account_id", "fold")
+    costs = F.map_from_entries(F.collect_list(F.when(day.isNotNull(), F.struct(day, "cost"))))
+    accounts = windows.agg(costs.alias("costs")).join(first_days, "linked_account_id")
 
     def cost_on(number: Column) -> Column:
         return F.coalesce(F.try_element_at("costs", number), F.lit(0).cast(TOTAL))
@@ -44,8 +49,7 @@ def forecast_cases(daily: DataFrame, first_test_day: int, horizon: int, training
     # A young account is judged by the days that it has existed.
     quarter_start = F.least(F.greatest(origin - _QUARTER_DAYS, F.col("first_day")), origin - _LEVEL_DAYS)
     folds = (
-        accounts.withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(training_folds))))
-        .withColumn("origin", first_test_day - horizon * F.col("fold"))
+        accounts.withColumn("origin", first_test_day - horizon * F.col("fold"))
         .where(F.col("first_day") < origin)
         .withColumn("week", mean_cost(origin - 7))
         .withColumn("level", mean_cost(origin - _LEVEL_DAYS))
@@ -64,24 +68,36 @@ def forecast_cases(daily: DataFrame, first_test_day: int, horizon: int, training
     )
 
 
-def fit_weights(cases: DataFrame, ridge: float = 2.0) -> dict[str, float]:
-    """The weight of each correction. Spark sums the normal equations, which leaves twelve numbers to solve.
+def fit_weights(cases: DataFrame) -> dict[str, float]:
+    """The weight of each correction. Spark sums the normal equations, which leaves twelve numbers per fold.
 
-    `ridge` is relative to each correction's own variance: at 2, uncorrelated weights shrink to a third. A few
-    bursts of the largest accounts dominate the sums, so unshrunk weights would mostly fit those.
+    The ridge is relative to each correction's own variance, and is chosen by leaving out one fold at a time.
+    A few bursts of the largest accounts dominate the errors, so the strongest ridge is taken that is within one
+    standard error of the best.
     """
     terms = [*map(F.col, CORRECTIONS), F.col("actual_cost") - F.col("level")]
-    sums = cases.agg(*[total(F.col(name) * term, "double") for name in CORRECTIONS for term in terms]).first()
-    equations = np.reshape(sums, (len(CORRECTIONS), len(terms)))
-    gram, moments = equations[:, :-1], equations[:, -1]
-    weights, *_ = np.linalg.lstsq(gram + ridge * np.diag(np.diag(gram)), moments)
+    sums = cases.groupBy("fold").agg(*[total(F.col(name) * term, "double") for name in CORRECTIONS for term in terms])
+    folds = np.reshape([row[1:] for row in sorted(sums.collect())], (-1, len(CORRECTIONS), len(terms)))
+    whole = folds.sum(axis=0)
+
+    def solve(equations: np.ndarray, ridge: float) -> np.ndarray:
+        gram, moments = equations[:, :-1], equations[:, -1]
+        return np.linalg.lstsq(gram + ridge * np.diag(np.diag(gram)), moments)[0]
+
+    def added_error(fold: np.ndarray, ridge: float) -> float:
+        weights = solve(whole - fold, ridge)
+        return weights @ fold[:, :-1] @ weights - 2 * weights @ fold[:, -1]
+
+    ridge = _RIDGES[-1]
+    if len(folds) > 1:
+        errors = np.array([[added_error(fold, each) for fold in folds] for each in _RIDGES])
+        best = errors[errors.mean(axis=1).argmin()]
+        ridge = _RIDGES[errors.mean(axis=1) <= best.mean() + best.std(ddof=1) / len(folds) ** 0.5].max()
     # Floating-point sums vary in their last digits from run to run; four places do not.
-    return dict(zip(CORRECTIONS, weights.round(4).tolist()))
+    return dict(zip(CORRECTIONS, solve(whole, ridge).round(4).tolist()))
 
 
-def forecast_daily_cost(
-    spark: SparkSession, data_dir: str, root: str | None = None, horizon: int = 14, training_folds: int = 13
-) -> DataFrame:
+def forecast_daily_cost(spark: SparkSession, data_dir: str, root: str | None = None, horizon: int = 14) -> DataFrame:
     """Forecast each account's usage cost on the last `horizon` complete days, from the days before them only.
 
     Stores the weights with the squared error of the forecast, and of the plain four-week mean.
@@ -94,7 +110,7 @@ def forecast_daily_cost(
         .agg(total("unblended_cost").alias("cost"))
     )
     daily, incomplete_day = materialize_measured(daily.dropna(), F.coalesce(F.max("day"), F.lit(0)))
-    cases = materialize(forecast_cases(daily, incomplete_day - horizon, horizon, training_folds))
+    cases = materialize(forecast_cases(daily, incomplete_day - horizon, horizon))
     weights = fit_weights(cases.where(F.col("fold") > 0))
 
     corrected = sum((weight * F.col(name) for name, weight in weights.items()), F.col("level"))

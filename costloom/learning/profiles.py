@@ -3,23 +3,24 @@
 A flat profile is worth reserving, and one with office hours is worth switching off at night. This is
 k-means with two additions that a recurring report needs: the result does not depend on how the data is
 partitioned, and many starts are tried, because a single one often ends far from the best clustering.
+All starts run together, over all profiles, and only their centres leave the executors.
 """
 
 import json
+from collections.abc import Iterable
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costloom.files import materialize
+from costloom.files import materialize, materialize_measured
 from costloom.functions.usage import is_instance_hour
+from costloom.settings import shuffle_partitions
 from costloom.sources.inputs import Inputs
 from costloom.sources.stored import storage_root, store_table
 
 HOURS = 24
 
-# The starts are tried on this many profiles. The chosen one is then refined on all of them.
-_SEED_PROFILES = 512
 _STARTS = 32
 
 
@@ -35,88 +36,75 @@ def hourly_profiles(bill: DataFrame, fewest_lines: int = HOURS) -> DataFrame:
     return frequent.select("resource_id", "line_count", profile.alias("profile"))
 
 
-def fit_centres(profiles: DataFrame, clusters: int, most_passes: int = 20, tolerance: float = 0.005) -> np.ndarray:
-    """Cluster centres, refined until a pass would remove less than `tolerance` of the squared distances."""
-    centres = _seed_centres(profiles, clusters)
-    for _ in range(most_passes):
-        found = cluster_means(profiles, centres).collect()
-        gain = sum(row.size * ((row.mean_profile - centres[row.cluster_no]) ** 2).sum() for row in found)
-        if gain <= tolerance * sum(row.spread for row in found) + 1e-12:
-            break
-        centres[[row.cluster_no for row in found]] = [row.mean_profile for row in found]
-    return centres
+def fit_centres(profiles: DataFrame, clusters: int, tolerance: float = 0.005) -> np.ndarray:
+    """The centres of the best start. Each is refined until a pass removes less than `tolerance` of its spread."""
+    distinct = profiles.groupBy("profile").agg(F.count("*").alias("weight"))
+    tasks = shuffle_partitions(profiles.sparkSession)
+    distinct, count = materialize_measured(distinct.repartition(tasks), F.count("*"))
+    if not count:
+        return np.empty((0, HOURS))
+    centres = _seed_centres(distinct, min(clusters, count))
+    spreads, moving = np.zeros(_STARTS), list(range(_STARTS))
+    while moving:
+        gains, spreads[moving] = np.zeros(_STARTS), 0
+        for row in sorted(cluster_means(_for_starts(distinct, moving), centres).collect()):
+            gains[row.start] += row.size * ((row.mean_profile - centres[row.start, row.cluster_no]) ** 2).sum()
+            spreads[row.start] += row.spread
+            centres[row.start, row.cluster_no] = row.mean_profile
+        moving = np.flatnonzero(gains > tolerance * spreads + 1e-12).tolist()
+    return centres[spreads.argmin()]
 
 
 def assign_clusters(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
-    """Add the `cluster_no` of the nearest centre, and the squared distance `to_centre`."""
-    all_centres = F.from_json(F.lit(json.dumps(centres.tolist())), "array<array<double>>")
-    measured = profiles.withColumn("distances", F.transform(all_centres, _squared_distance))
+    """Add the `cluster_no` of the nearest of the centres of the row's `start`, and the squared distance `to_centre`."""
+    all_centres = F.from_json(F.lit(json.dumps(centres.tolist())), "array<array<array<double>>>")
+    measured = profiles.withColumn("distances", F.transform(all_centres[F.col("start")], _squared_distance))
     nearest = F.array_min("distances")
     cluster_no = (F.array_position("distances", nearest) - 1).cast("int")
     return measured.withColumns({"cluster_no": cluster_no, "to_centre": nearest}).drop("distances")
 
 
 def cluster_means(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
-    """One row per centre that is nearest to some profile, with their `size`, `mean_profile` and `spread`."""
+    """Per start and centre that is nearest to some weighted profile: their `size`, `mean_profile` and `spread`."""
 
-    def exact_sum(value: Column) -> Column:
-        return F.sum(value.cast("decimal(18,15)")).cast("double")
+    def exact_sum(value: str) -> str:
+        return f"double(sum(cast({value} * weight AS decimal(27,15))))"
 
-    means = [exact_sum(F.col("profile")[hour]) / F.count("*") for hour in range(HOURS)]
-    clusters = assign_clusters(profiles, centres).groupBy("cluster_no")
+    means = ", ".join(f"{exact_sum(f'profile[{hour}]')} / sum(weight)" for hour in range(HOURS))
+    clusters = assign_clusters(profiles, centres).groupBy("start", "cluster_no")
     return clusters.agg(
-        F.count("*").alias("size"), F.array(*means).alias("mean_profile"), exact_sum(F.col("to_centre")).alias("spread")
+        F.sum("weight").alias("size"),
+        F.expr(f"array({means})").alias("mean_profile"),
+        F.expr(exact_sum("to_centre")).alias("spread"),
     )
 
 
+def _for_starts(profiles: DataFrame, starts: Iterable[int]) -> DataFrame:
+    return profiles.withColumn("start", F.explode(F.lit(list(starts))))
+
+
 def _squared_distance(centre: Column) -> Column:
     squares = F.zip_with("profile", centre, lambda share, mean: (share - mean) * (share - mean))
     return F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
 
 
-def _seed_centres(profiles: DataFrame, clusters: int) -> np.ndarray:
-    """The best of many k-means++ runs on a priority sample of the distinct profiles.
-
-    Priority sampling (Duffield, Lund and Thorup, 2007) always includes a profile that many instances share.
-    """
-    uniform = (F.pmod(F.xxhash64("profile"), F.lit(2**32)) + 1) / 2**32
-    distinct = profiles.groupBy("profile").agg(F.count("*").alias("weight"))
-    prioritized = distinct.withColumn("priority", F.col("weight") / uniform).orderBy(F.desc("priority"), "profile")
-    sample = prioritized.limit(_SEED_PROFILES + 1).collect()
-    if not sample:
-        return np.empty((0, HOURS))
-    threshold = sample.pop().priority if len(sample) > _SEED_PROFILES else 0.0
-    points = np.array([row.profile for row in sample])
-    weights = np.maximum([row.weight for row in sample], threshold)
-    runs = [_k_means(points, weights, min(clusters, len(points)), np.random.default_rng(n)) for n in range(_STARTS)]
-    return min(runs, key=lambda run: run[0])[1]
-
-
-def _k_means(
-    points: np.ndarray, weights: np.ndarray, clusters: int, rng: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """The summed squared distance and the centres of one run on distinct, weighted points."""
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
-
-    centres, odds = np.empty((0, points.shape[1])), weights
-    for _ in range(clusters):
-        centres = np.vstack([centres, rng.choice(points, p=odds / odds.sum())])
-        odds = weights * distances(centres).min(axis=1)
-    previous, nearest = None, distances(centres).argmin(axis=1)
-    while not np.array_equal(previous, nearest):
-        for cluster in np.unique(nearest):
-            centres[cluster] = np.average(points[nearest == cluster], axis=0, weights=weights[nearest == cluster])
-        previous, nearest = nearest, distances(centres).argmin(axis=1)
-    return weights @ distances(centres).min(axis=1), centres
+def _seed_centres(distinct: DataFrame, clusters: int) -> np.ndarray:
+    """k-means++ for all starts, in one pass per centre. The draw is a race of hashed exponential waiting times."""
+    candidates, centres = _for_starts(distinct, range(_STARTS)), np.empty((_STARTS, 0, HOURS))
+    for number in range(clusters):
+        uniform = (F.pmod(F.xxhash64("profile", "start", F.lit(number)), F.lit(2**52)) + 0.5) / 2**52
+        speed = F.col("weight") * F.coalesce("to_centre", F.lit(1.0)) / -F.log(uniform)
+        winners = assign_clusters(candidates, centres).groupBy("start").agg(F.max(F.struct(speed, "profile")))
+        centres = np.concatenate([centres, [[winner.profile] for _, winner in sorted(winners.collect())]], axis=1)
+    return centres
 
 
 def cluster_usage_profiles(spark: SparkSession, data_dir: str, root: str | None = None, clusters: int = 4) -> DataFrame:
     """Each instance's cluster by hours of use, and its distance from the cluster's mean. Stores the means and sizes."""
     profiles = materialize(hourly_profiles(Inputs(spark, data_dir).raw_bill()))
-    centres = fit_centres(profiles, clusters)
-    means = store_table(cluster_means(profiles, centres), f"{storage_root(spark, root)}/usage_clusters")
+    centres = fit_centres(profiles, clusters)[None]
+    profiles = profiles.withColumns({"start": F.lit(0), "weight": F.lit(1)})
+    means = store_table(cluster_means(profiles, centres).drop("start"), f"{storage_root(spark, root)}/usage_clusters")
     # There is one row of `means` per cluster.
     members = assign_clusters(profiles, centres).join(F.broadcast(means), "cluster_no")
     distance = _squared_distance(F.col("mean_profile")).alias("squared_distance")

@@ -10,7 +10,10 @@ import numpy as np
 import pytest
 
 from costloom import learning
+from costloom.learning.anomalies import rank_days
+from costloom.learning.forecast import forecast_cases
 from costloom.learning.ownership import describe_resources
+from costloom.learning.profiles import fit_centres
 from costloom.sources.inputs import Inputs
 from tests.support import delivery, line, rows_of, settings, write_tables
 
@@ -112,6 +115,28 @@ def test_clusters_are_as_tight_as_the_best_possible(spark, tmp_path):
     assert sum(reported) <= 1.05 * min(distances((0, *rest)).sum() for rest in itertools.product(range(4), repeat=7))
 
 
+def test_planted_clusters_are_found_among_thousands_of_profiles(spark):
+    rng, sizes = np.random.default_rng(0), [2500, 400, 90, 10]
+    planted = rng.dirichlet(np.full(24, 0.2), size=4)
+    points = np.repeat(planted, sizes, axis=0) + rng.normal(scale=0.002, size=(sum(sizes), 24))
+    centres = fit_centres(spark.createDataFrame(zip(points.tolist()), "profile array<double>"), 4)
+    assert np.abs(centres[:, None] - planted).max(axis=2).min(axis=0).max() < 0.005
+
+
+def test_the_forecast_trains_on_all_of_a_two_year_bill(spark):
+    daily = spark.range(730).selectExpr("'a' AS linked_account_id", "int(id) AS day", "decimal(1) AS cost")
+    training = forecast_cases(daily, first_test_day=715, horizon=14).where("fold > 0")
+    assert rows_of(training.selectExpr("unix_date(usage_day)")) == [(day,) for day in range(1, 715)]
+
+
+def test_every_unusual_day_is_ranked_within_its_product(spark):
+    scores = "3 + id % 7 / 2 AS anomaly_score"
+    days = spark.range(3000).selectExpr("string(id % 2) AS product_name", "id AS resource_id", "0 AS usage_day", scores)
+    ranked = rows_of(rank_days(days), "product_name", "review_rank", "anomaly_score")
+    assert [row[:2] for row in ranked] == list(itertools.product("01", range(1, 1501)))
+    assert ranked == sorted(ranked, key=lambda row: (row[0], -row[2]))
+
+
 def test_equal_profiles_share_a_cluster(spark, tmp_path, root):
     shapes = {"i-1": [1] * 24, "i-2": [1] * 48, "i-3": range(24)}
     export = [line(resource_id=name, usage_start=on_day(0, hour)) for name, hours in shapes.items() for hour in hours]
