@@ -74,8 +74,9 @@ def shortest_hops(edges: DataFrame, origins: DataFrame) -> DataFrame:
     one_further = F.col("path").withField("hops", F.col("path.hops") + F.col("length"))
     frontier = Lookup(origins.select("node", at_origin.alias("path")), ["node"])
     origins = reached = frontier.table
+    shortcuts, spans = edges.limit(0), _first_spans(edges)
     for pass_no in count(1):
-        arrivals = frontier.attach(edges, spread_by="target").where(F.isnotnull("path"))
+        arrivals = frontier.attach(edges.union(shortcuts), spread_by="target").where(F.isnotnull("path"))
         nearest = _best_paths(arrivals.select(F.col("target").alias("node"), one_further.alias("path")))
         is_known = [F.col("known_node") == F.col("node"), F.col("known_path") <= F.col("path")]
         frontier = Lookup(nearest.join(reached.toDF("known_node", "known_path"), is_known, "left_anti"), ["node"])
@@ -86,6 +87,10 @@ def shortest_hops(edges: DataFrame, origins: DataFrame) -> DataFrame:
             # The changed edges may start at any reached node, so all of those are expanded again.
             edges, frontier = _skip_chains(edges, origins), Lookup(_best_paths(reached), ["node"])
             reached = frontier.table
+            for _ in range(_DOUBLINGS_PER_SKIP):
+                spans = _doubled(spans)
+                shortcuts = shortcuts.union(spans.select(edges.columns))
+            shortcuts = materialize(shortcuts)
     return _best_paths(reached).select("node", "path.*")
 
 
@@ -93,6 +98,23 @@ def _best_paths(paths: DataFrame) -> DataFrame:
     return paths.groupBy("node").agg(F.min("path").alias("path"))
 
 
+def _first_spans(edges: DataFrame) -> DataFrame:
+    """The edges out of nodes with at most two, as walks that know their `second` and their `last_but_one` node."""
+    ends = F.array(F.min("target"), F.max("target"))
+    narrow = edges.groupBy("node").agg(F.count("*").alias("ways"), ends.alias("ends"))
+    spans = narrow.where(F.col("ways") <= 2).select("node", F.explode(F.array_distinct("ends")).alias("target"))
+    return spans.withColumns({"length": F.lit(1), "last_but_one": F.col("node"), "second": F.col("target")})
+
+
+def _doubled(spans: DataFrame) -> DataFrame:
+    """Extend each walk by one that does not turn back. As extra edges, such walks cross chains that run both ways."""
+    onward = Lookup(spans.select(F.col("node").alias("target"), F.struct("*").alias("next")), ["target"])
+    ahead = onward.attach(spans, spread_by="node").where(F.col("next.second") != F.col("last_but_one"))
+    longer = ahead.groupBy("node", "second", "length").agg(F.min("next").alias("next"))
+    length = F.try_add("length", "next.length").alias("length")
+    return materialize(longer.select("node", "next.target", length, "next.last_but_one", "second").dropna())
+
+
 def _skip_chains(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """Let each edge out of a node with a single way in start where that way starts. No distance changes.
 

@@ -9,6 +9,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
+from costloom.operators import graph
 from costloom.operators.graph import connected_components, shortest_hops
 from costloom.operators.lookup import Lookup
 from costloom.operators.runs import value_runs
@@ -83,6 +84,16 @@ def test_shortest_hops(spark):
     assert rows_of(found, "node", "hops", "origin") == sorted((node, *path) for node, path in expected.items())
 
 
+def test_a_long_two_way_chain_takes_tens_of_passes(spark, monkeypatch):
+    passes, best_paths = [], graph._best_paths
+    monkeypatch.setattr(graph, "_best_paths", lambda paths: passes.append(1) or best_paths(paths))
+    links = [edge for n in range(999) for edge in ((n, n + 1), (n + 1, n))]
+    edges = spark.createDataFrame(links, "source int, target int")
+    found = shortest_hops(edges, spark.createDataFrame([(0,)], "node int"))
+    assert rows_of(found, "node", "hops") == [(n, n) for n in range(1000)]
+    assert len(passes) < 50
+
+
 def edit_distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, start=1):
