@@ -6,16 +6,17 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 
 from costloom.jobs import JOBS
-from costloom.plans import history
+from costloom.plans import history, payers
 from costloom.plans.store import BillStore
 from costloom.session import build_session
 
-# These work on the bills that earlier jobs have stored, and read no input table.
+# These work on what lies under a storage root, and return no table.
 STORE_COMMANDS = {
     "refresh": history.refresh,
     "rebuild": history.rebuild,
     "reload_month": history.reload_month,
     "delete_rows": history.delete_rows,
+    "run_open_months": payers.run_open_months,
 }
 
 

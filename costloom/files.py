@@ -3,9 +3,11 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -26,6 +28,22 @@ def matching(spark: SparkSession, pattern: str) -> Iterator[str]:
     return (match.getPath().toString() for match in file_system.globStatus(hadoop_path) or ())
 
 
+def head(spark: SparkSession, path: str, size: int) -> bytes:
+    """The first `size` bytes of a file."""
+    file_system, hadoop_path = _locate(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return bytes(stream.readNBytes(size))
+
+
+def listing(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """The `object_key`, which starts at `folder`, and the `size_bytes` of its files. None of them is opened."""
+    if not exists(spark, f"{root}/{folder}"):
+        return spark.createDataFrame([], "object_key string, size_bytes bigint")
+    found = spark.read.load(f"{root}/{folder}", format="binaryFile")
+    key = F.concat(F.lit(f"{folder}/"), F.substring_index("path", "/", -1))
+    return found.select(key.alias("object_key"), F.col("length").alias("size_bytes"))
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     file_system, source_path = _locate(spark, source)
     if not file_system.rename(source_path, _locate(spark, target)[1]):

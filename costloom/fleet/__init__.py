@@ -1,5 +1,6 @@
 """Audits of the fleet listings, on their own and beside the bill."""
 
+from costloom.fleet.audit import audit_responses
 from costloom.fleet.capacity import reservation_coverage, reservation_expiry_outlook, size_flexible_coverage
 from costloom.fleet.costs import billed_inventory_mismatch, idle_resource_cost, instance_full_cost
 from costloom.fleet.listings import (
@@ -17,6 +18,7 @@ from costloom.fleet.network import fleet_exposure_audit, fleet_stacks, security_
 from costloom.fleet.tags import upsert_overrides_from_inventory, volume_tag_drift
 
 __all__ = [
+    "audit_responses",
     "billed_inventory_mismatch",
     "flatten_addresses",
     "flatten_instances",

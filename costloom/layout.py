@@ -91,7 +91,7 @@ ESTIMATED = "estimated"
 
 _TYPES = {
     **dict.fromkeys(AMOUNT_CELLS, AMOUNT),
-    **dict.fromkeys((*TIME_CELLS, "bill_start", "bill_stop", "bill_terminate"), T.TimestampNTZType()),
+    **dict.fromkeys((*TIME_CELLS, "bill_start", "bill_stop", "bill_terminate", "created_at"), T.TimestampNTZType()),
     **dict.fromkeys(("adjusted_cost", "total_cost", "null_rate"), T.DoubleType()),
     **dict.fromkeys(("line_id", "delivery_id", "archive_id", "record_no"), T.LongType()),
     "bill_version": T.LongType(),

@@ -5,6 +5,8 @@ the other applies that table to lines. Only the reduced table is ever sorted or
 resource with billions of lines costs no more there than one with a single line.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,16 +57,17 @@ def fills_from_overrides(fills: DataFrame, overrides: DataFrame) -> DataFrame:
     return _fall_back(listed, F.col("project"), "override").drop("project")
 
 
-def fills_from_later_months(fills: DataFrame, anchor: DataFrame | None = None) -> DataFrame:
+def fills_from_later_months(fills: DataFrame, anchor: DataFrame | None = None, per: Sequence[str] = ()) -> DataFrame:
     """Pass fills backwards through the consecutive months in which a resource was billed.
 
-    `fills` must hold one bill per month. `anchor` is traced lines of other months, which lend their
-    projects but are not repaired. A window holds one row per month, so no resource can overload a task.
+    `fills` must hold one bill per month and value of the `per` columns. `anchor` is traced lines of other months,
+    which lend their projects but are not repaired. A window holds one row per month, so no resource can overload
+    a task.
     """
     if anchor is not None:
         lenders = fills_within_month(anchor.where(F.isnotnull("tag_project")))
         fills = fills.unionByName(lenders.withColumn("has_gaps", F.lit(False)))
-    newest_first = Window.partitionBy("resource_id").orderBy(F.desc("source_month"))
+    newest_first = Window.partitionBy("resource_id", *per).orderBy(F.desc("source_month"))
     so_far = newest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # Month number plus rank stays the same for as long as no month is skipped.
     runs = fills.withColumn("run", month_number("source_month") + F.row_number().over(newest_first))

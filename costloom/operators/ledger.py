@@ -72,12 +72,15 @@ class Ledger:
         """Like `for_allocation`, and keep what the bill periods are worked out from."""
         return cls.for_allocation(bill, measures=period_evidence())
 
-    def trace(self, overrides: DataFrame | None = None, anchor: DataFrame | None = None) -> Ledger:
+    def trace(
+        self, overrides: DataFrame | None = None, anchor: DataFrame | None = None, per: Sequence[str] = ()
+    ) -> Ledger:
         """Repair missing tags from the same month, then the overrides, then the following months.
 
-        `anchor` is already traced lines of the months that follow those of this ledger.
+        `anchor` is already traced lines of the months that follow those of this ledger. Bills that differ in
+        the `per` columns lend each other nothing.
         """
-        return self.fill(attribution.fills_from_later_months(self._own_fills(overrides), anchor))
+        return self.fill(attribution.fills_from_later_months(self._own_fills(overrides), anchor, per))
 
     def trace_versions(self, overrides: DataFrame, is_current: Column) -> Ledger:
         """Like `trace`, for several versions of each month. Only current deliveries lend tags."""
@@ -90,6 +93,10 @@ class Ledger:
         needed = fills.where(F.col("has_gaps") & F.isnotnull("fill_project")).drop("has_gaps")
         return self._apply(_Step(needed, attribution.RESOURCE_KEY, attribution.fill_projects))
 
+    def unclassified(self) -> Ledger:
+        """The same ledger, whose lines keep the wording that classifying would relabel."""
+        return Ledger(self.bill, self.digest, tuple(change for change in self.changes if change is not classify))
+
     def inherit_monitoring(self) -> Ledger:
         """Give monitoring charges the project of the instance they watch."""
         return self._apply(self._inheritance())

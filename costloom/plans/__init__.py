@@ -1,9 +1,10 @@
 """Jobs that store their work: ingest, the stages of the chargeback, and the published history."""
 
-from costloom.plans.chargeback import chargeback_backfill, chargeback_from_archives, monthly_chargeback_run
-from costloom.plans.exchange import load_bill_csv_files, merge_final_bills
+from costloom.plans.chargeback import chargeback_backfill, chargeback_by_stages, monthly_chargeback_run, restate_history
+from costloom.plans.exchange import import_bills, load_bill_csv_files, merge_final_bills
 from costloom.plans.history import freshness_marker, rebuild_history, refresh_latest_history
 from costloom.plans.ingest import ingest_zipped_exports, legacy_uplift_extract, validate_export_lines
+from costloom.plans.payers import chargeback_from_archives
 from costloom.plans.schedule import (
     bill_manifest,
     pending_months,
@@ -17,8 +18,10 @@ __all__ = [
     "bill_manifest",
     "calculate_bill",
     "chargeback_backfill",
+    "chargeback_by_stages",
     "chargeback_from_archives",
     "freshness_marker",
+    "import_bills",
     "ingest_zipped_exports",
     "legacy_uplift_extract",
     "load_bill_csv_files",
@@ -30,6 +33,7 @@ __all__ = [
     "rebuild_history",
     "refresh_latest_history",
     "resolve_month_version",
+    "restate_history",
     "select_month_scope",
     "superseded_estimates",
     "trace_projects",

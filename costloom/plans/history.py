@@ -6,8 +6,8 @@ months that differ. It keeps no other state, so a run that stopped anywhere is f
 
 import logging
 import math
-from collections.abc import Collection, Sequence
-from functools import reduce
+from collections.abc import Callable, Collection, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from costloom.functions.cells import count_and_cost, total, translate
 from costloom.layout import BILL_KEY, ESTIMATED, FINAL
 from costloom.operators.classify import classified_sums
 from costloom.operators.period import bill_periods, mark_best_versions, period_evidence
-from costloom.plans.stages import store_all_bills
+from costloom.plans.stages import bill_summary, store_all_bills
 from costloom.plans.store import BillStore
 from costloom.session import run_together
 from costloom.sources.inputs import Inputs
@@ -37,12 +37,16 @@ def best_bills(catalog: DataFrame) -> list[Row]:
         name = f"The bill of {bill.source_month} from delivery {bill.delivery_id}"
         if bill.bill_cycle != bill.source_month:
             log.warning("%s has the bill cycle %s", name, bill.bill_cycle)
-        for allocated in (bill.adjusted_cost, bill.total_cost):
-            if not math.isclose(allocated, bill.unblended_cost, abs_tol=1e-6 + 1e-7 * bill.gross_cost):
-                raise CostNotConserved(f"{name} allocates {allocated} of {bill.unblended_cost}")
+        check_conserved(bill, name)
     return bills
 
 
+def check_conserved(summary: Row, name: str) -> None:
+    for allocated in (summary.adjusted_cost, summary.total_cost):
+        if not math.isclose(allocated, summary.unblended_cost, abs_tol=1e-6 + 1e-7 * summary.gross_cost):
+            raise CostNotConserved(f"{name} allocates {allocated} of {summary.unblended_cost}")
+
+
 def rebuild(store: BillStore) -> None:
     """Replace all content of the history and estimate tables with the best stored bills.
 
@@ -57,27 +61,42 @@ def rebuild(store: BillStore) -> None:
         lambda: store.estimate.replace(lines.where(F.col("status") == ESTIMATED)),
         lambda: store.cycle_mismatches.replace(mismatches),
     )
-    write_marker(store)
+    write_marker(store, store.month_ends.partitions())
 
 
 def refresh(store: BillStore, months: Collection[str] | None = None, deliveries: DataFrame | None = None) -> None:
     """Bring the tables up to date, rewriting only the months whose best bill they do not hold whole.
 
     `months` limits the refresh to those months, and `deliveries` to the bills with those ids. A month
-    without a bill is left as it is.
+    without a bill is left as it is, and so is an invoiced month for which there is only an estimate.
     """
     catalog = store.catalog.read(months)
     if deliveries is not None:
         catalog = catalog.join(deliveries, "delivery_id", "left_semi")
     bills = best_bills(catalog)
-    billed_months = [bill.source_month for bill in bills]
-    run_together(
-        store.spark,
-        lambda: _synchronize(store.history, store, bills, billed_months),
-        lambda: _synchronize(store.estimate, store, [b for b in bills if b.status == ESTIMATED], billed_months),
-        lambda: _retire_estimates(store, catalog, [b.source_month for b in bills if b.status == FINAL]),
-    )
-    write_marker(store)
+    _publish(store, bills, partial(lines_of, store))
+    _retire_estimates(store, catalog, [bill.source_month for bill in bills if bill.status == FINAL])
+    write_marker(store, [bill.source_month for bill in bills])
+
+
+def publish_months(store: BillStore, lines: DataFrame, check: bool = True) -> None:
+    """Publish stored calculated lines that have no catalog entry. Each of their months is replaced whole.
+
+    The rules are those of `refresh`. A month may hold the bills of several payers, of either status.
+    """
+    status = F.when(F.bool_or(F.col("status") == FINAL), FINAL).otherwise(ESTIMATED).alias("status")
+    estimated_lines = F.count_if(F.col("status") == ESTIMATED).alias("estimated_lines")
+    months = lines.groupBy("source_month").agg(status, estimated_lines, *bill_summary()).collect()
+    if check:
+        for month in months:
+            check_conserved(month, f"The bill of {month.source_month}")
+
+    def with_versions(chosen: Sequence[Row]) -> DataFrame:
+        versions, month = {each.source_month: each.bill_version for each in chosen}, F.col("source_month")
+        return lines.where(month.isin(list(versions))).withColumn("bill_version", translate(month, versions, "long"))
+
+    _publish(store, months, with_versions)
+    write_marker(store, [month.source_month for month in months])
 
 
 def reload_month(store: BillStore, month: str, *more_months: str) -> None:
@@ -87,12 +106,15 @@ def reload_month(store: BillStore, month: str, *more_months: str) -> None:
         lines, billed_months = lines_of(store, bills), [bill.source_month for bill in bills]
         store.history.replace_partitions(lines)
         store.estimate.replace_partitions(lines.where(F.col("status") == ESTIMATED), billed_months)
-        write_marker(store)
+        write_marker(store, billed_months)
 
 
 def delete_rows(store: BillStore, condition: Column | str) -> list[str]:
     """Delete the history rows for which `condition` is true, and return the months that were rewritten."""
-    return store.history.delete_where(condition)
+    months = store.history.delete_where(condition)
+    if months:
+        write_marker(store, months)
+    return months
 
 
 def freshness(history: DataFrame) -> DataFrame:
@@ -101,17 +123,27 @@ def freshness(history: DataFrame) -> DataFrame:
     return billed.orderBy(F.desc("bill_stop"), F.asc_nulls_last("payer_account_id")).limit(1)
 
 
-def write_marker(store: BillStore) -> None:
-    """Publish the freshness marker. It comes last, so that readers who wait for it find complete tables."""
-    store.marker.replace(freshness(store.history.read()))
+def write_marker(store: BillStore, changed_months: Collection[str]) -> None:
+    """Publish the freshness marker. It comes last, so that readers who wait for it find complete tables.
+
+    Of the history, only the changed months are read. For the others, `month_ends` has the answer.
+    """
+    months = {*changed_months, *set(store.history.partitions()).difference(store.month_ends.partitions())}
+    stops = store.history.read(months).groupBy("source_month", "bill_stop")
+    store.month_ends.replace_partitions(stops.agg(F.min("payer_account_id").alias("payer_account_id")), months)
+    store.marker.replace(freshness(store.month_ends.read()))
+
+
+def published_lines(store: BillStore) -> DataFrame:
+    """The lines of the history and estimate tables, each with its `table_name`."""
+    history = store.history.read().withColumn("table_name", F.lit("history"))
+    return history.unionByName(store.estimate.read().withColumn("table_name", F.lit("estimate")))
 
 
 def published_totals(store: BillStore) -> DataFrame:
     """What the history and estimate tables hold, per month and account."""
-    history = store.history.read().withColumn("table_name", F.lit("history"))
-    estimate = store.estimate.read().withColumn("table_name", F.lit("estimate"))
     return (
-        history.unionByName(estimate)
+        published_lines(store)
         .groupBy("table_name", "source_month", "linked_account_id", "delivery_id", "status")
         .agg(*count_and_cost(), total("adjusted_cost", "double").alias("adjusted_cost"))
     )
@@ -129,13 +161,33 @@ def lines_of(store: BillStore, bills: Sequence[Row]) -> DataFrame:
     return stored.where(F.col("status") == status).withColumn("bill_version", version)
 
 
-def _synchronize(table: StoredTable, store: BillStore, bills: Sequence[Row], months: Collection[str]) -> None:
-    """Make `table` hold exactly `bills` within `months`."""
-    held = {tuple(row) for row in table.read(months).groupBy("source_month", "bill_version").count().collect()}
-    wanted = {(bill.source_month, bill.bill_version, bill.line_count) for bill in bills}
-    changed = {month for month, _, _ in held ^ wanted}
-    if changed:
-        table.replace_partitions(lines_of(store, [bill for bill in bills if bill.source_month in changed]), changed)
+def _publish(store: BillStore, bills: Sequence[Row], lines: Callable[[Sequence[Row]], DataFrame]) -> None:
+    """Make the tables hold these bills, one per month, except where an estimate would displace an invoice."""
+
+    def contents(table: StoredTable) -> list[Row]:
+        versions = table.read([bill.source_month for bill in bills]).groupBy("source_month", "bill_version")
+        return versions.agg(F.count("*"), F.bool_or(F.col("status") == FINAL).alias("is_final")).collect()
+
+    readers = partial(contents, store.history), partial(contents, store.estimate)
+    in_history, in_estimate = run_together(store.spark, *readers)
+    invoiced = {row.source_month for row in in_history if row.is_final}
+    allowed = {bill.source_month: bill for bill in bills if bill.status == FINAL or bill.source_month not in invoiced}
+
+    def synchronize(table: StoredTable, held: list[Row], size: Callable[[Row], int], belongs: Column) -> None:
+        wanted = {(month, bill.bill_version, size(bill)) for month, bill in allowed.items() if size(bill)}
+        changed = {month for month, _, _ in {row[:3] for row in held} ^ wanted} & set(allowed)
+        if changed:
+            table.replace_partitions(lines([allowed[month] for month in changed]).where(belongs), changed)
+
+    run_together(
+        store.spark,
+        lambda: synchronize(store.history, in_history, lambda bill: bill.line_count, F.lit(True)),
+        lambda: synchronize(store.estimate, in_estimate, _estimated_lines, F.col("status") == ESTIMATED),
+    )
+
+
+def _estimated_lines(bill: Row) -> int:
+    return bill.asDict().get("estimated_lines", bill.line_count if bill.status == ESTIMATED else 0)
 
 
 def _retire_estimates(store: BillStore, catalog: DataFrame, invoiced_months: list[str]) -> None:
@@ -153,22 +205,12 @@ def rebuild_history(spark: SparkSession, data_dir: str, root: str | None = None)
     return published_totals(store)
 
 
-def refresh_latest_history(
-    spark: SparkSession, data_dir: str, root: str | None = None, shares: Sequence[float] = (0.5, 0.75, 1.0)
-) -> DataFrame:
-    """Refresh the history as the deliveries arrived, once after each of these shares of them.
-
-    Returns what the tables held after each refresh, which shows when estimates gave way to invoices.
-    """
-    inputs, store = Inputs(spark, data_dir), BillStore(spark, root)
-    store_all_bills(inputs, store)
-    arrivals = inputs.deliveries.orderBy("arrived_at", "delivery_id")
-    delivery_count = inputs.deliveries.count()
-    snapshots = []
-    for number, share in enumerate(shares, start=1):
-        refresh(store, deliveries=arrivals.limit(math.ceil(delivery_count * share)))
-        snapshots.append(materialize(published_totals(store).select(F.lit(number).alias("refresh_no"), "*")))
-    return reduce(DataFrame.unionByName, snapshots)
+def refresh_latest_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Calculate every delivery's bill, replace the months whose best bill changed, and return what the tables hold."""
+    store = BillStore(spark, root)
+    store_all_bills(Inputs(spark, data_dir), store)
+    refresh(store)
+    return published_totals(store)
 
 
 def freshness_marker(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

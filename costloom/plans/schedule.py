@@ -14,17 +14,6 @@ from costloom.plans.stages import store_raw
 from costloom.plans.store import BillStore
 from costloom.sources.inputs import Inputs
 
-# One scope of each kind, by name, as arguments of `months_in_scope`.
-EXAMPLE_SCOPES = {
-    "all": {"scope": "all", "start": "2023-10"},
-    "latest": {"scope": "latest"},
-    "last": {"scope": "last"},
-    "month": {"scope": "month", "start": "2023-12"},
-    "range": {"scope": "range", "start": "2023-11", "end": "2024-02"},
-    "lookback": {"scope": "lookback", "lookback": 3},
-    "reversed": {"scope": "range", "start": "2024-02", "end": "2023-11"},
-}
-
 
 def bill_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which stage and status the file store holds for each month. No file is opened."""
@@ -33,7 +22,8 @@ def bill_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pending_months(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """The months that a run must recompute as of one month, or as of every month that the store spans."""
-    return open_months(bill_manifest(spark, data_dir), as_of)
+    manifest = bill_manifest(spark, data_dir)
+    return open_months(manifest, None if manifest.isEmpty() else as_of)
 
 
 def superseded_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,12 +49,14 @@ def select_month_scope(
     data_dir: str,
     root: str | None = None,
     as_of: str | None = None,
-    scopes: Mapping[str, Mapping] = EXAMPLE_SCOPES,
+    scopes: Mapping[str, Mapping] | None = None,
 ) -> DataFrame:
     """The lines and cost per month that a run would process under each scope.
 
-    The selected months are stored once, and each scope reads only its own partitions.
+    `scopes` gives the arguments of `months_in_scope` by name, and defaults to the latest month. The selected
+    months are stored once, and each scope reads only its own partitions.
     """
+    scopes = scopes or {"latest": {"scope": "latest"}}
     inputs, store = Inputs(spark, data_dir), BillStore(spark, root)
     as_of = as_of or max(inputs.months(), default=EARLIEST_MONTH)
     selections = {name: inputs.months(months_in_scope(as_of=as_of, **scope)) for name, scope in scopes.items()}

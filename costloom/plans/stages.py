@@ -1,37 +1,55 @@
 """The stages from export to calculated bill.
 
-The `store_*` steps each write one stage for some months and leave all other months alone. The jobs
-below them run a stage on its own, together with whatever it needs, and return what they stored.
+The `store_*` steps each write one stage for some months and leave all other months alone. The jobs below
+them run a stage on its own. Each reads the stage before it from the store if that holds the current deliveries
+of its months, and else works it out from the export. Tags from beyond the chosen months always come from the
+stored traced bill of the month after them, and from nowhere else.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costloom.functions.cells import allocated_costs, count_and_cost, total
-from costloom.layout import BILL_KEY, CALCULATED_CELLS, DERIVED_HEADERS, RAW_CELLS
+from costloom.layout import BILL_KEY, CALCULATED_CELLS, ESTIMATED, RAW_CELLS
 from costloom.months import add_months
 from costloom.operators import attribution
 from costloom.operators.ledger import Ledger
 from costloom.operators.normalize import bills_of_all
 from costloom.plans.store import BillStore
+from costloom.session import run_together
 from costloom.sources.inputs import Inputs
+from costloom.sources.stored import StoredTable
 
 
 def store_raw(inputs: Inputs, store: BillStore, months: Collection[str]) -> None:
-    store.raw.replace_partitions(inputs.raw_bill(months), months)
+    lines, deliveries = inputs.raw_bill(months), inputs.deliveries.where(inputs.is_current())
+    run_together(
+        store.spark,
+        lambda: store.raw.replace_partitions(lines, months),
+        lambda: store.deliveries.replace_partitions(deliveries.where(F.col("source_month").isin(list(months)))),
+    )
+
+
+def overrides_of(inputs: Inputs, store: BillStore) -> DataFrame:
+    """The hand-kept overrides, behind those that the store has merged from the fleet's tags."""
+    if not store.overrides.exists():
+        return inputs.overrides
+    merged = store.overrides.read().select(F.lit(-(2**63)).alias("entry_no"), "resource_id", "project")
+    return merged.unionByName(inputs.overrides.select(merged.columns))
+
 
+def _anchor(store: BillStore, months: Collection[str]) -> DataFrame:
+    return store.traced.read({add_months(month, 1) for month in months} - set(months))
 
-def store_traced(raw: DataFrame, overrides: DataFrame | None, store: BillStore, months: Collection[str]) -> Ledger:
+
+def store_traced(raw: DataFrame, overrides: DataFrame | None, store: BillStore, months: Collection[str]) -> None:
     """Repair the tags of `raw`, which holds `months`.
 
     Where the month after one of them is stored already, it lends its tags and stays as it is.
     """
-    following = {add_months(month, 1) for month in months} - set(months)
-    traced = Ledger.of(raw).trace(overrides, anchor=store.traced.read(following))
-    store.traced.replace_partitions(traced.lines, months)
-    return traced
+    store.traced.replace_partitions(Ledger.of(raw).trace(overrides, _anchor(store, months)).lines, months)
 
 
 def store_month_tags(traced: DataFrame, inputs: Inputs, store: BillStore, months: Collection[str]) -> None:
@@ -45,8 +63,10 @@ def calculate_stored(store: BillStore, months: Collection[str]) -> DataFrame:
     return traced.allocate(store.month_tags.read(months), with_periods=True).lines
 
 
-def store_calculated(inputs: Inputs, store: BillStore, months: Collection[str]) -> None:
-    _file_bills(calculate_stored(store, months), months, inputs.is_current(), inputs, store)
+def store_calculated(store: BillStore, months: Collection[str]) -> None:
+    deliveries = store.deliveries.read(months)
+    is_among_them = F.col("delivery_id").isin([row.delivery_id for row in deliveries.collect()])
+    _file_bills(calculate_stored(store, months), months, is_among_them, deliveries, store)
 
 
 def calculate_current(inputs: Inputs) -> DataFrame:
@@ -55,37 +75,93 @@ def calculate_current(inputs: Inputs) -> DataFrame:
     return traced.allocate(attribution.cost_centres(inputs.cost_centre_map), with_periods=True).lines
 
 
-def store_current_bills(inputs: Inputs, store: BillStore) -> None:
-    _file_bills(calculate_current(inputs), inputs.months(), inputs.is_current(), inputs, store)
+def holds_current(table: StoredTable, inputs: Inputs, months: Collection[str]) -> bool:
+    """Whether the stage is stored for all of `months`, and each from its current delivery."""
+    if not (months and all(map(table.has_partition, months))):
+        return False
+    held = table.read(months).where(inputs.is_current())
+    return table.partitions_of(held) == sorted(months)
+
+
+def _raw_bill(inputs: Inputs, store: BillStore, months: Collection[str]) -> DataFrame:
+    return store.raw.read(months) if holds_current(store.raw, inputs, months) else inputs.raw_bill(months)
+
+
+def _traced(inputs: Inputs, store: BillStore, months: Collection[str], digest: Callable[[DataFrame], Ledger]) -> Ledger:
+    if holds_current(store.traced, inputs, months):
+        return digest(store.traced.read(months))
+    return digest(_raw_bill(inputs, store, months)).trace(overrides_of(inputs, store), _anchor(store, months))
+
+
+def store_current_bills(inputs: Inputs, store: BillStore, months: Collection[str], as_csv: bool = False) -> DataFrame:
+    """Calculate and file the bills of the months' current deliveries, and return their stored lines."""
+    has_tags = all(map(store.month_tags.has_partition, months)) and holds_current(store.traced, inputs, months)
+    centres = store.month_tags.read(months) if has_tags else attribution.cost_centres(inputs.cost_centre_map)
+    lines = _traced(inputs, store, months, Ledger.for_calculation).allocate(centres, with_periods=True).lines
+    return _file_bills(lines, months, inputs.is_current(), inputs.deliveries, store, as_csv)
+
+
+def store_bills_with_lenders(inputs: Inputs, store: BillStore, months: Collection[str]) -> None:
+    """File the bills of `months` as a run over all months would. Of later months, only the tags are read."""
+    overrides = overrides_of(inputs, store)
+    own_fills = attribution.fills_within_month(inputs.raw_bill(inputs.months_from(months)))
+    fills = attribution.fills_from_later_months(attribution.fills_from_overrides(own_fills, overrides))
+    traced = Ledger.for_calculation(inputs.raw_bill(months)).fill(fills)
+    lines = traced.allocate(attribution.cost_centres(inputs.cost_centre_map), with_periods=True).lines
+    _file_bills(lines, months, inputs.is_current(), inputs.deliveries, store)
 
 
 def store_all_bills(inputs: Inputs, store: BillStore) -> None:
     """Calculate a bill for every delivery, superseded ones included."""
     bills = bills_of_all(inputs.export, inputs.deliveries)
-    traced = Ledger.for_calculation(bills).trace_versions(inputs.overrides, inputs.is_current())
+    traced = Ledger.for_calculation(bills).trace_versions(overrides_of(inputs, store), inputs.is_current())
     lines = traced.allocate(attribution.cost_centres(inputs.cost_centre_map), with_periods=True).lines
-    _file_bills(lines, inputs.months(), F.lit(True), inputs, store)
+    _file_bills(lines, inputs.months(), F.lit(True), inputs.deliveries, store)
+
+
+def bill_summary() -> list[Column]:
+    """What publishing checks of a group of calculated lines.
+
+    `bill_version` is a fingerprint of all their cells, which tells the history whether a recalculated bill
+    differs from the one that it holds. It is a sum, in which repeated lines do not cancel.
+    """
+    cells = ("delivery_id", "line_id", "status", *CALCULATED_CELLS)
+    # The hash skips nulls, so it must be told where they are.
+    line_hash = F.expr(f"xxhash64({', '.join(f'isnull({cell}), {cell}' for cell in cells)})")
+    return [
+        *count_and_cost(),
+        *allocated_costs(),
+        total(F.greatest(F.abs("adjusted_cost"), F.abs("total_cost")), "double").alias("gross_cost"),
+        F.xxhash64(F.sum(F.shiftright(line_hash, 8).cast("decimal(18,0)"))).alias("bill_version"),
+    ]
 
 
 def _file_bills(
-    lines: DataFrame, months: Collection[str], is_among_them: Column, inputs: Inputs, store: BillStore
-) -> None:
+    lines: DataFrame,
+    months: Collection[str],
+    is_among_them: Column,
+    deliveries: DataFrame,
+    store: BillStore,
+    as_csv: bool = False,
+) -> DataFrame:
     """Store calculated bills, then enter them in the catalog. A bill without an entry is never published.
 
-    The entries are summed from the stored files. `bill_version` is a fingerprint of the outcome, which
-    tells the history whether a recalculated bill differs from the one that it holds.
+    The entries and the CSV files are made from the stored lines, which are returned. A retired bill stays retired.
     """
     store.calculated.replace_partitions(lines)
     stored = store.calculated.read(months).where(is_among_them)
-    outcome = F.xxhash64("delivery_id", "line_id", "unblended_cost", "tag_project", *DERIVED_HEADERS)
-    entries = stored.groupBy(*BILL_KEY, "status", "bill_cycle").agg(
-        *count_and_cost(),
-        *allocated_costs(),
-        total(F.greatest(F.abs("adjusted_cost"), F.abs("total_cost")), "double").alias("gross_cost"),
-        F.bit_xor(outcome).alias("bill_version"),
-        F.lit(False).alias("is_retired"),
+    retired = [row[0] for row in store.catalog.read(months).where("is_retired").select("delivery_id").collect()]
+    entries = (
+        stored.groupBy(*BILL_KEY, "status", "bill_cycle")
+        .agg(*bill_summary())
+        .withColumn("is_retired", (F.col("status") == ESTIMATED) & F.col("delivery_id").isin(retired))
+        .join(deliveries.select("delivery_id", "created_at"), "delivery_id")
     )
-    store.catalog.replace_partitions(entries.join(inputs.deliveries.select("delivery_id", "created_at"), "delivery_id"))
+    writes = [lambda: store.catalog.replace_partitions(entries)]
+    if as_csv:
+        writes.append(lambda: store.calculated_csv.replace_partitions(stored))
+    run_together(store.spark, *writes)
+    return stored
 
 
 def normalize_bill(
@@ -108,7 +184,7 @@ def trace_projects(
     """
     inputs, store = Inputs(spark, data_dir), BillStore(spark, root)
     months = inputs.months(months)
-    store_traced(inputs.raw_bill(months), inputs.overrides, store, months)
+    store_traced(_raw_bill(inputs, store, months), overrides_of(inputs, store), store, months)
     project = F.col("tag_project").alias("project")
     return store.traced.read(months).select("line_id", "source_month", "resource_id", project, "fill_source")
 
@@ -119,8 +195,7 @@ def month_cost_tags(
     """Store each month's projects with their group and division. Nulls show what the map lacks."""
     inputs, store = Inputs(spark, data_dir), BillStore(spark, root)
     months = inputs.months(months)
-    traced = Ledger.of(inputs.raw_bill(inputs.months_from(months))).trace(inputs.overrides).digest
-    store_month_tags(traced.where(F.col("source_month").isin(months)), inputs, store, months)
+    store_month_tags(_traced(inputs, store, months, Ledger.of).digest, inputs, store, months)
     tags = store.month_tags.read(months)
     return tags.select("source_month", F.col("tag_project").alias("project"), *attribution.COST_CENTRE)
 
@@ -128,15 +203,11 @@ def month_cost_tags(
 def calculate_bill(
     spark: SparkSession, data_dir: str, root: str | None = None, months: Collection[str] | None = None
 ) -> DataFrame:
-    """Write each month's calculated bill as CSV, filed as final or estimated.
+    """File each month's calculated bill as final or estimated, ready to publish, and write it as CSV too.
 
     Every charge gets its project, cost centre, usage class and bill period, its `adjusted_cost` with
     reservation fees spread out, and its `total_cost` with untagged cost spread out as well.
     """
     inputs, store = Inputs(spark, data_dir), BillStore(spark, root)
-    months = inputs.months(months)
-    traced = store_traced(inputs.raw_bill(months), inputs.overrides, store, months)
-    store_month_tags(traced.digest, inputs, store, months)
-    bills = calculate_stored(store, months)
-    store.calculated_csv.replace_partitions(bills)
+    bills = store_current_bills(inputs, store, inputs.months(months), as_csv=True)
     return bills.select("line_id", "source_month", "status", *CALCULATED_CELLS)

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 from costloom.layout import BILL_KEY, CALCULATED_CELLS, RAW_CELLS, bill_schema
 from costloom.operators.attribution import COST_CENTRE
 from costloom.sources.csv_files import bill_csv
+from costloom.sources.schemas import INPUT_TABLES
 from costloom.sources.stored import StoredTable, storage_root
 
 _BY_MONTH = ("source_month",)
@@ -24,21 +25,28 @@ _CATALOG_COLUMNS = """
 class BillStore:
     """The stages of the chargeback, in the order in which a run writes them.
 
+    overrides         the hand-kept overrides merged with the fleet's tags, if that job has run
+    deliveries        when the delivery of each raw bill was cut
     raw               each month's typed charges
     traced            the same with missing project tags repaired
     month_tags        each month's projects with their cost centre, as CSV
     calculated        the calculated bill of every delivery, filed as final or estimated
     catalog           one row per calculated bill, written once the bill is complete
     calculated_csv    the newest final and estimated bill of each month, as CSV
+    payer_bills       the calculated bills of payers who are billed on their own, filed as final or estimated
     history           the best bill of each month
     estimate          those bills of the history that are still estimates
     cycle_mismatches  the bills whose last usage lies outside their month, as of the last rebuild
+    month_ends        up to which hour each month of the history is billed
     marker            one row that says up to which hour the history is billed
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = storage_root(spark, root)
+        overrides = StructType.fromDDL(f"{INPUT_TABLES['resource_overrides']}, bucket int")
+        self.overrides = StoredTable(spark, f"{self.root}/overrides", overrides, ["bucket"])
+        self.deliveries = self._table("deliveries", (*BILL_KEY, "created_at"), _BY_MONTH)
         self.raw = self._table("raw", _RAW_COLUMNS, _BY_MONTH)
         self.traced = self._table("traced", (*_RAW_COLUMNS, "fill_source"), _BY_MONTH)
         self.month_tags = bill_csv(spark, f"{self.root}/month_tags", ("tag_project", *COST_CENTRE), _BY_MONTH)
@@ -46,9 +54,11 @@ class BillStore:
         entry = StructType.fromDDL(_CATALOG_COLUMNS)
         self.catalog = StoredTable(spark, f"{self.root}/catalog", entry, _BY_BILL)
         self.calculated_csv = bill_csv(spark, f"{self.root}/calculated_csv", CALCULATED_CELLS, ("status", *_BY_MONTH))
+        self.payer_bills = self._table("payer_bills", _CALCULATED_COLUMNS, (*_BY_MONTH, "status"))
         self.history = self._table("history", (*_CALCULATED_COLUMNS, "bill_version"), _BY_MONTH)
         self.estimate = self._table("estimate", (*_CALCULATED_COLUMNS, "bill_version"), _BY_MONTH)
         self.cycle_mismatches = self._table("cycle_mismatches", (*BILL_KEY, "status", "bill_cycle"), ())
+        self.month_ends = self._table("month_ends", ("payer_account_id", "bill_stop", *_BY_MONTH), _BY_MONTH)
         self.marker = self._table("marker", ("payer_account_id", "bill_stop"), ())
 
     def _table(self, name: str, columns: Sequence[str], partition_by: Sequence[str]) -> StoredTable:

@@ -1,5 +1,6 @@
 """CSV in the provider's dialect: UTF-8, a header, doubled quotes, and line breaks inside cells."""
 
+import csv
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -7,7 +8,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from costloom import files
 from costloom.functions.times import MONTH_FORM
@@ -76,19 +77,33 @@ def read_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
     return rows.withColumnsRenamed(_LOOKUP_COLUMNS).withColumn("entry_no", F.monotonically_increasing_id() + 1)
 
 
+def read_bill_file(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """One bill that another tool wrote, typed, with its columns matched by header name.
+
+    Given `columns`, it has just those, and null in the ones that the file lacks. A malformed value is an error.
+    """
+    first_line = files.head(spark, path, 1 << 16).partition(b"\n")[0].decode("utf-8-sig")
+    names = {header: name for name, header in BILL_HEADERS.items()}
+    present = [names.get(header, header) for header in next(csv.reader([first_line]))]
+    line_end = "\r\n" if first_line.endswith("\r") else "\n"
+    reader = spark.read.options(**_DIALECT, multiLine=True, lineSep=line_end, mode="FAILFAST")
+    cells = reader.csv(path, schema=StructType([StructField(name, StringType()) for name in present]))
+    text = {name: f"nullif(`{name}`, '')" for name in present}
+    types = {cell.name: cell.dataType.simpleString() for cell in bill_schema(columns or present)}
+    return cells.selectExpr(*[f"cast({text.get(name, 'null')} AS {types[name]}) AS `{name}`" for name in types])
+
+
 def read_monthly_csv(spark: SparkSession, prefix: str) -> DataFrame:
     """The bills that another tool keeps as `<prefix>yyyy-MM.csv`, typed, with `source_month` from the name.
 
     Spark matches the columns of one CSV scan by position, so each month is scanned by itself and the
     scans are stacked by name. A column that a month lacks is null there.
     """
-    names = {header: name for name, header in BILL_HEADERS.items()}
     months = [
-        spark.read.options(**_DIALECT, multiLine=True).csv(path).withColumn("source_month", F.lit(month[1]))
+        read_bill_file(spark, path).withColumn("source_month", F.lit(month[1]))
         for path in files.matching(spark, f"{prefix}????-??.csv")
         if (month := re.search(rf"({MONTH_FORM})\.csv\Z", path))
     ]
     if not months:
         raise FileNotFoundError(f"No file is called {prefix}yyyy-MM.csv")
-    bills = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), months).withColumnsRenamed(names)
-    return bills.select(*[F.col(f"`{cell.name}`").cast(cell.dataType) for cell in bill_schema(bills.columns)])
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), months)

@@ -30,6 +30,10 @@ class StoredTable:
     def has_partition(self, *values: object) -> bool:
         return self._first_file(self._folder(*values)) is not None
 
+    def partitions(self) -> list[str]:
+        """The stored values of the first partition column, as text, from the names of the folders."""
+        return [folder.rpartition("=")[2] for folder in files.matching(self.spark, self._folder("*"))]
+
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The rows, or those with these values of the first partition column. What is missing is empty.
 
@@ -50,10 +54,11 @@ class StoredTable:
     def replace_partitions(self, rows: DataFrame, partitions: Collection = ()) -> None:
         """Replace the partitions that `rows` fall into, and leave the others alone.
 
-        Those named in `partitions` are replaced even if no row falls into them. Naming them needs a
-        table with a single partition column.
+        Those named in `partitions` are replaced even if no row falls into them. Where the table has several
+        partition columns, each is named by a tuple of all its values.
         """
-        before = {folder: self._first_file(folder) for folder in map(self._folder, partitions)}
+        folders = [self._folder(*name) if isinstance(name, tuple) else self._folder(name) for name in partitions]
+        before = {folder: self._first_file(folder) for folder in folders}
         self._save(rows, "overwrite", partitionOverwriteMode="dynamic")
         for folder, old_file in before.items():
             # Every write has file names of its own, so a file that is still there was not replaced.
@@ -62,32 +67,24 @@ class StoredTable:
 
     def delete_where(self, condition: Column | str) -> list:
         """Delete the rows for which `condition` is true, and return the partitions that had any."""
-        matches = (F.expr(condition) if isinstance(condition, str) else condition).eqNullSafe(True)
+        matches = F.expr(condition) if isinstance(condition, str) else condition
+        # Only the plain condition can be pushed into the scan.
         touched = self.partitions_of(self.read().where(matches))
         if touched:
-            self.replace_partitions(self.read(touched).where(~matches), touched)
+            self.replace_partitions(self.read(touched).where(~matches.eqNullSafe(True)), touched)
         return touched
 
     def merge(
-        self,
-        changes: DataFrame,
-        keys: Sequence[str],
-        batch_id: int | None = None,
-        is_delete: Column | None = None,
-        rows_move: bool = False,
+        self, changes: DataFrame, keys: Sequence[str], batch_id: int | None = None, is_delete: Column | None = None
     ) -> list:
-        """Insert, update or delete rows by key, and return the partitions that were rewritten.
+        """Insert, update or delete rows by a key that fixes their partition, and return the rewritten partitions.
 
-        Set `rows_move` if an update can put a row into another partition; all stored keys are then read to
-        find the old one. Applying the same changes twice does no harm, and with the `batch_id` of a stream
-        it also restores a partition that was lost because the first attempt died while swapping it.
+        Applying the same changes twice does no harm, and with the `batch_id` of a stream it also restores a
+        partition that was lost because the first attempt died while swapping it.
         """
         changed = changes.select(*keys).alias("changed")
         same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"changed.{key}")) for key in keys]
-        concerned = changes.select(*self.schema.names)
-        if rows_move:
-            concerned = concerned.unionByName(self.read().alias("stored").join(changed, same_key, "left_semi"))
-        touched = self.partitions_of(concerned)
+        touched = self.partitions_of(changes)
         if touched:
             kept = self.read(touched).alias("stored").join(changed, same_key, "left_anti")
             written = changes if is_delete is None else changes.where(~is_delete)

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import random
 import re
 import warnings
 import zipfile
@@ -15,18 +16,18 @@ from pyspark.sql import functions as F
 
 from costloom import plans, streaming
 from costloom.layout import AMOUNT_CELLS, EXPORT_HEADERS, RAW_CELLS, TIME_CELLS
-from costloom.plans import history
+from costloom.plans import payers
 from costloom.plans.store import BillStore
 from costloom.sources import archives
-from tests.support import assert_same_rows, rows_of, write_tables
+from tests.support import assert_same_rows, data_files, rows_of, write_tables
 
 NULL_WORDS = ("", "nan", "NaN", "NA", "N/A", "NULL")
 HEADER = "RecordType,UnBlendedCost,user:Project\n"
 
 
-def zipped(*members):
+def zipped(*members, compression=zipfile.ZIP_STORED):
     content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive, warnings.catch_warnings():
+    with zipfile.ZipFile(content, "w", compression) as archive, warnings.catch_warnings():
         warnings.simplefilter("ignore")
         for name, text in members:
             archive.writestr(name, text)
@@ -111,11 +112,27 @@ def test_damage_is_quarantined_and_a_rerun_adds_nothing(spark, odd_dir, root):
     assert (written.count(), len(written.columns)) == (lines.count(), len(RAW_CELLS) + 1)
 
 
-def test_large_archives_are_streamed_from_their_path(spark, tmp_path):
-    (tmp_path / "bill 100%.csv.zip").write_bytes(ODD_ARCHIVES[0])
+def test_archives_streamed_from_their_path_give_the_same_rows_and_damage(spark, tmp_path):
+    bzip2 = zipped(("i-2023-01.csv", HEADER * 50), compression=zipfile.ZIP_BZIP2).replace(b"BZh9", b"XXXX")
+    for number, content in enumerate([*ODD_ARCHIVES, bzip2, b"PK"]):
+        (tmp_path / f"bill {number}%.csv.zip").write_bytes(content)
     inline, by_path = (archives.read_zip_folder(spark, str(tmp_path), limit) for limit in (10**6, 0))
     assert by_path.first().content is None
-    assert rows_of(archives.archive_records(by_path)) == rows_of(archives.archive_records(inline)) != []
+    records = rows_of(archives.archive_records(by_path))
+    assert records == rows_of(archives.archive_records(inline))
+    assert ("i-2023-01.csv", None, "unreadable_member") in [record[1:4] for record in records]
+
+
+def test_a_member_is_cut_only_between_records_and_parsed_by_several_tasks(spark):
+    rng = random.Random(0)
+    text = "RecordType,RecordId\n" + "".join(rng.choices(["a", "é", ",", '"', '""', "\n", "\r\n", "\r"], k=20_000))
+    content = zipped(("a-2023-01.csv", text))
+    archive = spark.createDataFrame([(1, "", content)], "archive_id long, path string, content binary")
+    records = archives.archive_records(archive, block_chars=37).withColumn("task", F.spark_partition_id())
+    parsed = rows_of(records, "record_no", "record_type", "record_id", "task")
+    _, *expected = enumerate(csv.reader(io.StringIO(text, newline="")))
+    assert [row[:3] for row in parsed] == [(n, *(cells if len(cells) == 2 else [None] * 2)) for n, cells in expected]
+    assert len({row[3] for row in parsed}) > 1
 
 
 def test_legacy_extract(spark, data_dir, root):
@@ -151,24 +168,45 @@ def test_streamed_archives_add_up_to_the_same_charges(spark, data_dir):
     assert_same_rows(streaming.stream_archive_ingest(spark, data_dir).collect(), expected)
 
 
-def test_chargeback_from_archives_allocates_every_charge(spark, sample_dir):
-    months = defaultdict(list)
+def test_each_payer_is_allocated_exactly_its_own_charges(spark, sample_dir, root, caplog):
+    bills = defaultdict(list)
     for (*_, month), cells in plain_charges(sample_dir):
-        months[month].append(plain_value(cells, "unblended_cost") or 0)
-    charged = plans.chargeback_from_archives(spark, sample_dir)
-    on_projects = F.sum(F.when(F.isnotnull("project"), F.col("total_cost")))
-    sums = charged.groupBy("source_month").agg(F.sum("line_count"), F.sum("unblended_cost"), on_projects)
-    expected = [(month, len(costs), sum(costs), float(sum(costs))) for month, costs in months.items()]
-    assert_same_rows(sums.collect(), expected)
-
-
-def test_a_restated_archive_replaces_its_month_in_the_history(spark, odd_dir, tmp_path, root):
-    header = "RecordType,InvoiceID,PayerAccountId,UnBlendedCost,user:Project\n"
-    for invoice, payer in [("Estimated", "0001"), ("7", "0001"), ("7", "0002")]:
-        (tmp_path / "bill.zip").write_bytes(zipped(("bill-2023-01.csv", f"{header}LineItem,{invoice},{payer},3,x\n")))
-        charged = plans.chargeback_from_archives(spark, odd_dir, root, zip_folder=str(tmp_path))
-        assert rows_of(charged, "payer_account_id", "total_cost") == [(payer, 3.0)]
-    store = BillStore(spark, root)
-    history.refresh(store)
-    assert rows_of(store.catalog.read(), "status", "is_retired") == [("estimated", True), ("final", False)]
-    assert store.estimate.read().isEmpty()
+        bills[month, plain_value(cells, "payer_account_id")].append(plain_value(cells, "unblended_cost") or 0)
+    charged = plans.chargeback_from_archives(spark, sample_dir, root).groupBy("source_month", "payer_account_id")
+    expected = [(*bill, len(costs), sum(costs), float(sum(costs))) for bill, costs in bills.items()]
+    assert_same_rows(charged.sum("line_count", "unblended_cost", "total_cost").collect(), expected)
+    damaged = payers.quarantine(BillStore(spark, root)).read().count()
+    assert damaged and f"lack {damaged} unreadable" in caplog.text
+
+
+def payer_export(month, *lines):
+    header = "RecordType,InvoiceID,PayerAccountId,ResourceId,UnBlendedCost,user:Project\n"
+    return zipped((f"bill-{month}.csv", header + "".join(f"LineItem,{line}\n" for line in lines)))
+
+
+def test_a_restated_archive_replaces_its_month_unless_it_reopens_an_invoice(spark, odd_dir, tmp_path, root):
+    (tmp_path / "other.zip").write_bytes(payer_export("2023-02", "8,0001,,5,x"))
+    for invoice, payer, published in [("Estimated", "01", "01"), ("7", "02", "02"), ("Estimated", "03", "02")]:
+        (tmp_path / "bill.zip").write_bytes(payer_export("2023-01", f"{invoice},{payer},,3,x"))
+        charged = plans.chargeback_from_archives(spark, odd_dir, root, str(tmp_path), months=["2023-01"])
+        assert rows_of(charged, "payer_account_id", "total_cost") == [(published, 3.0)]
+    assert BillStore(spark, root).estimate.read().isEmpty()
+    assert not [path for path in data_files(root) if "2023-02" in str(path)]
+
+
+def test_the_unattended_run_keeps_payers_apart_and_recognises_its_own_finals(spark, odd_dir, tmp_path):
+    store, exports = BillStore(spark, str(tmp_path)), tmp_path / "exports"
+    exports.mkdir()
+    (exports / "1-a-2023-01.csv.zip").write_bytes(b"damaged on purpose, and never to be opened")
+    (exports / "2-a-2023-02.csv.zip").write_bytes(payer_export("2023-02", "7,A,i-1,4,", "7,A,,1,"))
+    (exports / "3-b-2023-02.csv.zip").write_bytes(payer_export("2023-02", "Estimated,B,i-1,2,", "Estimated,B,i-2,8,y"))
+    (exports / "4-a-2023-03.csv.zip").write_bytes(payer_export("2023-03", "8,A,i-1,3,x"))
+    assert payers.run_open_months(store, odd_dir, "2023-03") == ["2023-02", "2023-03"]
+    tagged = store.history.read(["2023-02"]).dropna(subset="tag_project")
+    columns = "payer_account_id", "tag_project", "status", "total_cost"
+    assert rows_of(tagged, *columns) == [("A", "x", "final", 5.0), ("B", "y", "estimated", 10.0)]
+    assert rows_of(store.estimate.read(), "payer_account_id") == [("B",), ("B",)]
+
+    published = data_files(store.history.path)
+    assert payers.run_open_months(store, odd_dir, "2023-04") == ["2023-03"]
+    assert data_files(store.history.path) == published and payers.quarantine(store).read().isEmpty()

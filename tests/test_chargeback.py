@@ -12,7 +12,7 @@ from costloom import plans
 from costloom.functions.usage import SPECIAL_DESCRIPTIONS
 from costloom.layout import BILL_HEADERS, CALCULATED_CELLS
 from costloom.operators.ledger import Ledger
-from costloom.plans import chargeback
+from costloom.plans import chargeback, history
 from costloom.plans.store import BillStore
 from costloom.settings import DEFAULT_PROJECT_SETTING, DESCRIPTIONS_SETTING, SIZE_SCALES_SETTING
 from costloom.sources.inputs import Inputs
@@ -163,13 +163,47 @@ def test_the_monthly_run_touches_only_open_months_and_can_be_repeated(spark, rep
     assert data_files(f"{root}/history") == published
 
 
+def test_the_stage_jobs_hand_over_to_each_other_and_corrections_reach_the_history(spark, repair_dir, root):
+    store, cost_centres = BillStore(spark, root), Path(repair_dir, "cost_centre_map.csv")
+    cost_centres.write_text("user:Project,ProjectGroup,CostDivision\nb,Ops,\n")
+    plans.normalize_bill(spark, repair_dir, root)
+    # Made-up damage, which would fail any later stage that went back to the export.
+    Path(repair_dir, "billing_export.parquet").write_text("unreadable")
+    for job in (plans.trace_projects, plans.month_cost_tags, plans.calculate_bill):
+        job(spark, repair_dir, root)
+    history.refresh(store)
+    assert rows_of(store.history.read(), "line_id", "tag_project") == REPAIRED
+
+    cost_centres.write_text("user:Project,ProjectGroup,CostDivision\nb,,Ops\n")
+    store.overrides.replace(store.overrides.rows_of([(1, "overridden", "y", 0)]))
+    journal = plans.restate_history(spark, repair_dir, root).where("old_project IN ('b', 'z')")
+    columns = "source_month", "old_project", "new_project", "old_division", "new_division", "line_count"
+    assert rows_of(journal, *columns) == [
+        ("2023-11", "b", "b", None, "Ops", 4),
+        ("2023-11", "z", "y", None, None, 1),
+        ("2023-12", "b", "b", None, "Ops", 1),
+        ("2024-01", "z", "y", None, None, 1),
+    ]
+
+    store.calculated.replace_partitions(store.calculated.read(MONTHS[:1]).limit(4))
+    with pytest.raises(history.CostNotConserved, match="2023-11"):
+        chargeback.publish_checked(store, store.raw.read(), MONTHS)
+
+
+def test_a_stage_reports_the_months_whose_input_is_not_stored(spark, repair_dir, root):
+    inputs, store = Inputs(spark, repair_dir), BillStore(spark, root)
+    chargeback.run_stage("raw", inputs, store, MONTHS[:1])
+    assert chargeback.run_stage("traced", inputs, store, MONTHS) == MONTHS[1:]
+    assert store.traced.partitions() == MONTHS[:1]
+
+
 def test_a_backfill_carries_on_after_a_crash(spark, repair_dir, root, monkeypatch):
     run_stage, done = chargeback.run_stage, []
 
     def crash_once_before_recording(stage, inputs, store, months):
         run_stage(stage, inputs, store, months)
         done.append((stage, sorted(months)))
-        if len(done) == 4:
+        if len(done) == 2:
             raise InterruptedError
 
     monkeypatch.setattr(chargeback, "run_stage", crash_once_before_recording)
@@ -180,8 +214,13 @@ def test_a_backfill_carries_on_after_a_crash(spark, repair_dir, root, monkeypatc
 
     plans.chargeback_backfill(spark, repair_dir, root)
     assert rows_of(store.history.read(), "line_id", "tag_project") == REPAIRED
-    assert done[:4] == [("raw", MONTHS[2:]), ("traced", MONTHS[2:]), ("raw", MONTHS[:2]), ("traced", MONTHS[:2])]
-    assert done[4:] == [("traced", MONTHS[:2]), ("month_tags", MONTHS), ("calculated", MONTHS)]
+    assert done == [(stage, MONTHS) for stage in ("raw", "traced", "traced", "month_tags", "calculated")]
+
+    december = store.traced.read(MONTHS[1:2])
+    store.traced.replace_partitions(december.limit(4))
+    plans.chargeback_backfill(spark, repair_dir, root)
+    assert done[5:] == [(stage, MONTHS[1:2]) for stage in ("traced", "month_tags", "calculated")]
+    assert rows_of(store.history.read(), "line_id", "tag_project") == REPAIRED
 
     assert list(chargeback.Backfill(Inputs(spark, repair_dir), store).steps(MONTHS)) == []
     Path(repair_dir, "resource_overrides.csv").write_text("ResourceId,Project\noverridden,y\n")

@@ -1,5 +1,7 @@
 """Fleet rules on cases worked out by hand, and what the fleet jobs store."""
 
+import csv
+import json
 from pathlib import Path
 
 import pytest
@@ -26,6 +28,90 @@ def test_port_classes(spark, tmp_path, options, expected):
     assert [port_class for _, _, port_class in rows_of(found)] == expected
 
 
+def instance(instance_id, state="running", instance_type="m4.large", **fields):
+    return {"InstanceId": instance_id, "InstanceType": instance_type, "State": {"Name": state, "Code": 16}, **fields}
+
+
+def volume(volume_id, instance_id, *projects):
+    tags = [{"Key": "Project", "Value": project} for project in projects]
+    return {"VolumeId": volume_id, "Attachments": [{"InstanceId": instance_id}] * bool(instance_id), "Tags": tags}
+
+
+def reservation(number, state, count, instance_type="m4.large"):
+    described = {"ProductDescription": "Linux/UNIX", "InstanceType": instance_type, "End": "2025-01-01T00:00:00+00:00"}
+    return {"ReservedInstancesId": f"r-{number}", "State": state, "InstanceCount": count, **described}
+
+
+# Made-up responses of one account.
+WEB_SERVER = instance(
+    "i-1",
+    Tags=[{"Key": "Project", "Value": "old"}, {"Key": "Project", "Value": "a"}],
+    SecurityGroups=[{"GroupName": "web", "GroupId": "sg-1"}, {"GroupName": "ssh", "GroupId": "sg-2"}],
+    NetworkInterfaces=[{}, {"Association": {"PublicIp": "192.0.2.1"}}],
+)
+OTHER_SERVERS = [instance("i-3", "stopped"), instance("i-4", Platform="windows")]
+RESPONSES = [
+    {"Reservations": [{"ReservationId": "l-1", "Instances": [WEB_SERVER, instance("i-2")]}], "NextToken": "more"},
+    {"Reservations": [{"ReservationId": "l-2", "Instances": OTHER_SERVERS}]},
+    {"SecurityGroups": [{"GroupId": "sg-1", "IpPermissions": [{"FromPort": 0, "ToPort": 99}]}, {"GroupId": "sg-2"}]},
+    {"Addresses": [{"PublicIp": "192.0.2.1", "AllocationId": "e-1", "InstanceId": "i-1"}, {"PublicIp": "192.0.2.2"}]},
+    {"LoadBalancerDescriptions": [{"LoadBalancerName": name, "Instances": [{"InstanceId": "i-1"}]} for name in "xyy"]},
+    {"ReservedInstances": [reservation(1, "active", 1), reservation(2, "retired", 5)]},
+    {"ReservedInstances": [reservation(3, "active", 4, "t2")]},
+    {"Volumes": [volume("v-1", "i-1"), volume("v-2", "i-1", "b"), volume("v-3", "i-1", "a")]},
+    {"Volumes": [volume("v-4", "i-2", "b"), volume("v-5", None, "c")]},
+]
+
+
+def csv_rows(folder, *columns):
+    records = [row for path in data_files(folder) for row in csv.DictReader(path.read_text("utf-8").splitlines())]
+    return sorted(tuple(record[column] for column in columns) for record in records)
+
+
+def test_the_audit_of_hand_written_responses(spark, tmp_path, root):
+    (account := tmp_path / "responses" / "account_id=0012").mkdir(parents=True)
+    for number, response in enumerate(RESPONSES):
+        (account / f"{number}.json").write_text(json.dumps(response, indent=2))
+    assert rows_of(fleet.audit_responses(spark, str(account.parent), root)) == [
+        ("0012", "i-1", "m4.large", "running", "Linux/UNIX", 4, 2, 2, True, 2, 2, 1),
+        ("0012", "i-2", "m4.large", "running", "Linux/UNIX", 0, 0, 0, False, 0, 2, 1),
+        ("0012", "i-3", "m4.large", "stopped", "Linux/UNIX", 0, 0, 0, False, 0, 2, 1),
+        ("0012", "i-4", "m4.large", "running", "Windows", 0, 0, 0, False, 0, 1, None),
+    ]
+    coverage = "platform", "instance_type", "running_count", "reserved_count"
+    assert csv_rows(f"{root}/reservation_coverage_csv", *coverage) == [
+        ("Linux/UNIX", "m4.large", "2", "1"),
+        ("Linux/UNIX", "t2", "", "4"),
+        ("Windows", "m4.large", "1", ""),
+    ]
+    assert csv_rows(f"{root}/exposure/report_csv", "project", "group_name", "port_class", "balancer_name") == [
+        ("a", group, port_class, balancer) for group, port_class in (("ssh", ""), ("web", "80")) for balancer in "xy"
+    ]
+    assert csv_rows(f"{root}/exposure/addresses_csv", "instance_id") == [("Null",), ("i-1",)]
+    assert csv_rows(f"{root}/unattached_volumes_csv", "volume_id", "project") == [("v-5", "c")]
+    to_set = spark.read.parquet(f"{root}/volume_tags_to_set")
+    assert rows_of(to_set, "volume_id", "current_project", "new_project") == [("v-1", None, "a"), ("v-2", "b", "a")]
+    outlook = fleet.reservation_expiry_outlook(spark, f"{root}/inventory")
+    assert rows_of(outlook, "instance_type", "end_month", "uncovered_count") == [
+        ("m4.large", "2025-01", 2),
+        ("t2", "2025-01", 0),
+    ]
+
+
+def test_only_balancers_with_members_are_listed_and_only_web_ports_are_flagged(spark, tmp_path):
+    def balancer(name, port, members):
+        listeners, instances = [{"listener": {"balancer_port": port}}], [{"instance_id": each} for each in members]
+        return {"balancer_name": name, "account_id": "1", "listeners": listeners, "instances": instances}
+
+    listing = [balancer("x", 8080, "ab"), balancer("x", 8080, "ab"), balancer("y", 443, "a"), balancer("z", 80, "")]
+    found = fleet.flatten_load_balancers(spark, write_tables(tmp_path, balancer_listing=listing))
+    assert rows_of(found, "balancer_name", "instance_id", "web_flag") == [
+        ("x", "a", "web"),
+        ("x", "b", "web"),
+        ("y", "a", ""),
+    ]
+
+
 def test_json_documents_keep_the_listings_whole(spark, awkward_dir, root):
     fleet.load_inventory_json(spark, awkward_dir, root)
     source, loaded = Inputs(spark, awkward_dir), Inputs(spark, f"{root}/inventory")

@@ -2,13 +2,14 @@
 
 import shutil
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from costloom.__main__ import main
 from costloom.plans import history
-from costloom.plans.exchange import export_final_bills
+from costloom.plans.exchange import export_final_bills, import_bills
 from costloom.plans.stages import store_all_bills
 from costloom.plans.store import BillStore
 from costloom.sources.inputs import Inputs
@@ -72,6 +73,49 @@ def test_estimates_give_way_to_invoices(store):
     assert october < published == data_files(store.history.path) | data_files(store.estimate.path)
 
 
+def test_no_later_refresh_lets_an_estimate_displace_an_invoice(store, calculated_root):
+    history.refresh(store, deliveries=store.spark.createDataFrame([(4,)], "delivery_id long"))
+    refresh_up_to(store, 3)
+    assert (held(store.history), held(store.estimate)) == ([1, 4, 4, 4], [])
+    history.refresh(store)
+    store_all_bills(Inputs(store.spark, calculated_root.parent / "data"), store)
+    assert rows_of(store.catalog.read().where("is_retired"), "delivery_id") == [(2,), (3,), (5,), (7,)]
+
+
+def test_upkeep_of_one_month_reads_no_other_and_keeps_the_marker_right(store):
+    history.refresh(store)
+    # Made-up damage, which would fail any job that read October.
+    Path(store.history.path, "source_month=2023-10", "part-x.parquet").write_text("unreadable")
+    history.reload_month(store, "2023-11")
+    history.refresh(store, ["2023-11"])
+    assert rows_of(store.marker.read()) == [("0001", datetime(2023, 12, 20, 6))]
+    history.delete_rows(store, "source_month = '2023-12'")
+    assert rows_of(store.marker.read()) == [("0001", datetime(2023, 11, 20, 6))]
+
+
+def test_outside_bills_are_published_by_name_and_header(store, tmp_path):
+    refresh_up_to(store, 1)
+    outside = {
+        "calc-2024-01.csv": '\ufeff"TotalCost","LinkedAccountId","Extra"\r\n"1.5","0012","x"\r\n"1.5","0012","x"\r\n',
+        "estimated-2024-01.csv": "TotalCost\n9\n",
+        "estimated-2024-02.csv": 'user:Project,TotalCost,LinkedAccountId\n"a\n""b""",2,""\n',
+        "calc-2024-02.csv.bak": "TotalCost\n9\n",
+    }
+    (tmp_path / "calc").mkdir()
+    for name, text in outside.items():
+        (tmp_path / "calc" / name).write_bytes(text.encode())
+    totals = import_bills(store.spark, str(tmp_path), store.root)
+    assert rows_of(totals, "table_name", "source_month", "linked_account_id", "project", "status", "total_cost") == [
+        ("estimate", "2024-02", None, 'a\n"b"', "estimated", 2.0),
+        ("history", "2023-10", "0012", "alpha", "final", 1.0),
+        ("history", "2024-01", "0012", None, "final", 3.0),
+        ("history", "2024-02", None, 'a\n"b"', "estimated", 2.0),
+    ]
+    published = data_files(store.history.path) | data_files(store.estimate.path)
+    import_bills(store.spark, str(tmp_path), store.root)
+    assert data_files(store.history.path) | data_files(store.estimate.path) == published
+
+
 def test_a_refresh_restores_what_is_missing(store):
     refresh_up_to(store, 5)
     assert history.delete_rows(store, "invoice_id = 'Estimated' OR bill_cycle = '2023-10'") == ["2023-10", "2023-12"]

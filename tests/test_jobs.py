@@ -11,11 +11,14 @@ from tests.support import plan_of, rows_of, settings, write_tables
 
 
 def test_every_job_runs_on_empty_tables(spark, tmp_path):
-    data_dir = write_tables(tmp_path)
+    data_dir = write_tables(tmp_path / "tables")
+    (tmp_path / "responses").mkdir()
+    folders = dict.fromkeys(JOBS, data_dir) | {"audit_responses": str(tmp_path / "responses")}
     with ThreadPoolExecutor(6) as pool:
-        runs = {name: pool.submit(lambda job: job(spark, data_dir).collect(), job) for name, job in JOBS.items()}
+        runs = {name: pool.submit(lambda job: JOBS[job](spark, folders[job]).collect(), name) for name in JOBS}
     outcomes = {name: run.exception() or run.result() for name, run in runs.items()}
     assert {name: outcome for name, outcome in outcomes.items() if outcome} == {}
+    assert JOBS["pending_months"](spark, data_dir, as_of="2024-01").collect() == []
 
 
 def test_the_export_scan_skips_superseded_deliveries_and_unused_cells(spark, sample_dir):

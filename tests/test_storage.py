@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from costloom.files import SHARED_FOLDER_SETTING, materialize
 from costloom.sources.csv_files import bill_csv, read_lookup_csv, read_monthly_csv
 from costloom.sources.stored import StoredTable
-from tests.support import data_files, rows_of, settings
+from tests.support import data_files, plan_of, rows_of, settings
 
 ROWS = [("a", 1, "2024-01"), ("b", None, "2024-02"), ("c", 3, "2024-02"), ("d", 4, "2024-03")]
 
@@ -59,9 +59,11 @@ def test_merge_can_be_repeated(table):
     assert rows_of(table.read(), "key", "value") == [(None, 7), ("a", 1), ("b", 2), ("c", 3)]
 
 
-def test_merge_finds_a_row_that_moves_to_another_partition(table):
-    assert table.merge(table.rows_of([("a", 9, "2024-03")]), ["key"], rows_move=True) == ["2024-01", "2024-03"]
-    assert rows_of(table.read()) == [("a", 9, "2024-03"), *ROWS[1:]]
+def test_the_delete_condition_reaches_the_scan(table, monkeypatch):
+    plans = []
+    monkeypatch.setattr(StoredTable, "partitions_of", lambda _, rows: plans.append(plan_of(rows)))
+    table.delete_where("value > 2")
+    assert "PushedFilters: [IsNotNull(value), GreaterThan(value,2)]" in plans[0]
 
 
 def test_a_repeated_batch_restores_a_partition_lost_in_the_swap(table):
