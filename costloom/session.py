@@ -18,6 +18,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     # One job generates more classes than the default cache holds, and evicted code starts cold again.
     "spark.sql.codegen.cache.maxEntries": "4096",
+    # Streams keep their state for good, so it belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -88,6 +88,5 @@ def replay(job: StreamJob, rows: DataFrame, order: Column, batches: int = 3) ->
 
 
 def replay_export(job: StreamJob, cells: Sequence[str]) -> DataFrame:
-    """Replay the current deliveries in file order, with only the `cells` that the job reads."""
-    current = job.inputs.export.where(job.inputs.is_current())
-    return replay(job, current.select("line_id", "delivery_id", "record_type", *cells), F.col("line_id"))
+    """Replay the whole export in file order, with only the `cells` that the job reads."""
+    return replay(job, job.inputs.export.select("line_id", "delivery_id", "record_type", *cells), F.col("line_id"))

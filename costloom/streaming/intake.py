@@ -81,7 +81,9 @@ class DeliveryUpsert(StreamJob):
         if newer:
             lines = bill_of(self.inputs.table("billing_export"), newer)
             self.raw.replace_partitions(lines, [delivery.source_month for delivery in newer])
-            self.applied.replace_partitions(notices.where(F.col("delivery_id").isin([d.delivery_id for d in newer])))
+            taken = notices.where(F.col("delivery_id").isin([delivery.delivery_id for delivery in newer]))
+            BillStore(self.inputs.spark, self.root).deliveries.replace_partitions(taken)
+            self.applied.replace_partitions(taken)
 
     def result(self) -> DataFrame:
         groups = self.raw.read().groupBy("source_month", "linked_account_id", "product_name", "delivery_id")
@@ -92,8 +94,8 @@ class ChargeDeduplication(StreamJob):
     """Sorts a stream of export lines into kept charges and repeats, however far apart the copies come.
 
     Repeats never expire, so streaming state would grow by every line ever seen. The kept table serves as
-    the memory instead: a batch reads the fingerprints of its own deliveries from it. Only fingerprints are
-    shuffled, and they are counted before that, so any number of copies of one line is harmless.
+    the memory instead: a batch reads the fingerprints of its own deliveries from it, and keeps those that it
+    has too. Only these are shuffled, and they are counted before that, so any number of copies is harmless.
     """
 
     @cached_property
@@ -119,6 +121,9 @@ class ChargeDeduplication(StreamJob):
         )
         is_earlier = F.col("batch_id") < batch_id
         earlier = self.kept().where(is_earlier & F.col("delivery_id").between(*deliveries))
+        in_batch = marks.select("fingerprint", F.lit(True).alias("in_batch")).dropna().distinct()
+        in_batch = Lookup(in_batch, ["fingerprint"], path=f"{self.root}/last_batch/distinct")
+        earlier = in_batch.attach(earlier.select(marks.columns)).where("in_batch")
         copies = (
             marks.unionByName(earlier.select(marks.columns))
             .groupBy("fingerprint")

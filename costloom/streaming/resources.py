@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from costloom.functions.cells import count_and_cost, merged_count_and_cost, total
 from costloom.functions.times import hour_number, month_of
 from costloom.functions.usage import is_box_usage, is_instance_hour, monitored_instance
+from costloom.operators.lookup import Lookup
 from costloom.sources.inputs import Inputs
 from costloom.sources.stored import StoredTable
 from costloom.streaming.feed import StreamJob, replay_export
@@ -17,16 +18,18 @@ from costloom.streaming.feed import StreamJob, replay_export
 class ResourceRegister(StreamJob):
     """Keeps a row per billed resource, with its latest project tag, from a stream of export lines.
 
-    The register is stored by the month in which a resource was last seen, so a batch rewrites the
-    resources that are alive and not all that ever were.
+    A batch stores only the rows that it changed, and reading takes each resource's latest. Now and then a batch
+    stores the whole register instead. The batches before such a one are never read again, and may be expired.
     """
 
+    batches_per_snapshot = 50
+
     @cached_property
     def register(self) -> StoredTable:
         columns = """
             resource_id string, first_seen timestamp_ntz, last_seen timestamp_ntz, latest_project string,
-            line_count bigint, untagged_cost decimal(30,10), last_month string"""
-        return self._table("resource_register", columns, "last_month")
+            line_count bigint, untagged_cost decimal(30,10), batch_id bigint"""
+        return self._table("resource_register", columns, "batch_id")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         is_tagged = F.isnotnull("tag_project")
@@ -45,11 +48,21 @@ class ResourceRegister(StreamJob):
         return self._each_batch(resources, self.apply, "update")
 
     def apply(self, changed: DataFrame, batch_id: int) -> None:
-        last_month = F.coalesce(month_of(F.col("last_seen")), F.lit("unknown"))
-        self.register.merge(changed.withColumn("last_month", last_month), ["resource_id"], batch_id, rows_move=True)
+        rows = changed.withColumn("batch_id", F.lit(batch_id))
+        if batch_id % self.batches_per_snapshot == 0:
+            earlier = self.register.read(range(batch_id - self.batches_per_snapshot, batch_id))
+            rows = self._latest(earlier.unionByName(rows)).withColumn("batch_id", F.lit(batch_id))
+        self.register.replace_partitions(rows)
 
     def result(self) -> DataFrame:
-        return self.register.read().drop("last_month")
+        last = max(map(int, self.register.partitions()), default=0)
+        return self._latest(self.register.read(range(last - last % self.batches_per_snapshot, last + 1)))
+
+    @staticmethod
+    def _latest(versions: DataFrame) -> DataFrame:
+        row = F.struct(*versions.drop("resource_id", "batch_id").columns)
+        latest = versions.groupBy("resource_id").agg(F.max_by(row, "batch_id").alias("row"))
+        return latest.select("resource_id", "row.*")
 
 
 class InstanceSessions(StreamJob):
@@ -102,7 +115,10 @@ class InstanceSessions(StreamJob):
             (F.min("usage_start") - gap).alias("earliest"), (F.max("usage_start") + gap).alias("latest")
         )
         in_reach = [F.col("resource_id") == F.col("instance"), last >= F.col("earliest"), first <= F.col("latest")]
-        touched = self.result().join(reach, in_reach, "left_semi").withColumn("stored_start", first)
+        earliest, latest = reach.agg(F.min("earliest").cast("string"), F.max("latest").cast("string")).first()
+        earliest, latest = (F.lit(time).cast("timestamp_ntz") for time in (earliest, latest))
+        nearby = self.result().where((last >= earliest) & (first <= latest))
+        touched = nearby.join(reach, in_reach, "left_semi").withColumn("stored_start", first)
 
         in_time = Window.partitionBy("resource_id").orderBy(first)
         reached = F.max(last).over(in_time.rowsBetween(Window.unboundedPreceding, -1))
@@ -124,42 +140,61 @@ class InstanceSessions(StreamJob):
 class MonitoringMatch(StreamJob):
     """Pairs monitoring charges with the instance hours they watch, whichever of the two comes first.
 
-    The streams are joined on instance and time slot, so a line is compared only with the few lines
-    around it and a busy instance is spread over all tasks.
+    Late lines never expire, so both sides are kept in a table by week and not in streaming state. A batch reads
+    only the weeks around its own lines, and is joined on instance and time slot.
     """
 
     # A monitoring line matches the instance lines that start up to this many hours before it.
     lookback_hours = 2
 
+    @cached_property
+    def sides(self) -> StoredTable:
+        """Instance lines under their time slot, and monitoring lines under both slots that they can match in."""
+        columns = """
+            is_monitoring boolean, line_id bigint, parent_id string, usage_start timestamp_ntz, tag_project string,
+            slot bigint, week bigint, batch_id bigint"""
+        return self._table("monitoring_sides", columns, "week", "batch_id")
+
     @cached_property
     def matches(self) -> StoredTable:
         """Every pair, and every monitoring line once more without a partner."""
         columns = "monitoring_line_id bigint, instance_line_id bigint, parent_id string, instance_project string"
-        return self._table("monitoring_matches", columns)
+        return self._table("monitoring_matches", f"{columns}, batch_id bigint", "batch_id")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        lines, start = self.inputs.raw_bill(export=stream), F.col("usage_start")
-        slot = F.floor(hour_number(start) / self.lookback_hours)
-        monitoring = lines.select(
-            F.col("line_id").alias("monitoring_line_id"), monitored_instance().alias("parent_id"), start
-        ).where(F.isnotnull("parent_id"))
-        instances = lines.where(is_box_usage()).select(
-            F.col("line_id").alias("instance_line_id"),
-            F.col("resource_id").alias("parent_id"),
-            F.col("tag_project").alias("instance_project"),
-            start.alias("instance_start"),
-            slot.alias("slot"),
-        )
-        pairs = (
-            monitoring.withColumn("slot", F.explode(F.array(slot - 1, slot)))
-            .join(instances, ["parent_id", "slot"])
-            .where(F.col("instance_start").between(F.timestamp_add("HOUR", F.lit(-self.lookback_hours), start), start))
+        watched, running = monitored_instance(), F.when(is_box_usage(), F.col("resource_id"))
+        side = F.explode(F.create_map(F.lit(True), watched, F.lit(False), running)).alias("is_monitoring", "parent_id")
+        lines = self.inputs.raw_bill(export=stream).select(side, "line_id", "usage_start", "tag_project")
+        return self._each_batch(lines.where(F.isnotnull("parent_id")), self.apply)
+
+    def apply(self, lines: DataFrame, batch_id: int) -> None:
+        is_monitoring, batch = F.col("is_monitoring"), F.col("batch_id")
+        lines = lines.withColumn("batch_id", F.lit(batch_id))
+        slot = F.floor(hour_number(F.col("usage_start")) / self.lookback_hours)
+        new = lines.withColumn("slot", F.explode(F.sequence(slot - is_monitoring.cast("long"), slot)))
+        new = new.withColumn("week", F.floor(F.col("slot") * self.lookback_hours / (7 * 24)))
+        self.sides.replace_partitions(new.hint("rebalance", "week"))
+
+        # A pair is found by its later line, and by the monitoring line if both came in this batch.
+        arrival = F.struct("is_monitoring", "line_id", "usage_start", "tag_project")
+        arrivals = new.select("parent_id", "slot", (~is_monitoring).alias("is_monitoring"), arrival.alias("new"))
+        arrivals = Lookup(arrivals, ["parent_id", "slot", "is_monitoring"], path=f"{self.root}/last_batch/arrivals")
+        stored = self.sides.read(self.sides.partitions_of(new)).where((batch < batch_id) | ~is_monitoring)
+        met = arrivals.attach(stored).select(
+            "parent_id",
+            F.when(is_monitoring, arrival).otherwise(F.col("new")).alias("monitoring"),
+            F.when(is_monitoring, F.col("new")).otherwise(arrival).alias("instance"),
         )
-        rows = pairs.unionByName(monitoring, allowMissingColumns=True).select(*self.matches.schema.names)
-        return self._checkpointed(rows).format("parquet").option("path", self.matches.path)
+        start = F.col("monitoring.usage_start")
+        earliest = F.timestamp_add("HOUR", F.lit(-self.lookback_hours), start)
+        matched = met.where(F.col("instance.usage_start").between(earliest, start))
+        pairs = matched.select("monitoring.line_id", "instance.line_id", "parent_id", "instance.tag_project")
+        alone = lines.where(is_monitoring).select("line_id", F.lit(None), "parent_id", F.lit(None))
+        rows = pairs.union(alone).toDF(*self.matches.schema.names[:-1])
+        self.matches.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)))
 
     def result(self) -> DataFrame:
-        stored, is_pair = self.matches.read(), F.isnotnull("instance_line_id")
+        stored, is_pair = self.matches.read().drop("batch_id"), F.isnotnull("instance_line_id")
         pairs = stored.where(is_pair)
         return pairs.unionByName(stored.where(~is_pair).join(pairs, "monitoring_line_id", "left_anti"))
 

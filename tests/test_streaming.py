@@ -7,7 +7,7 @@ from costloom.definitions import load_definitions
 from costloom.sources.inputs import Inputs
 from costloom.streaming.feed import replay
 from costloom.streaming.intake import ChargeDeduplication, DeliveryUpsert
-from costloom.streaming.resources import InstanceSessions, ResourceRegister
+from costloom.streaming.resources import InstanceSessions, MonitoringMatch, ResourceRegister
 from costloom.streaming.spend import OverspendAlerts
 from tests.support import assert_same_rows, delivery, duckdb_over, line, rows_of, write_tables
 
@@ -53,6 +53,45 @@ def results_per_line(spark, folder, job_type, export):
     return results
 
 
+def test_monitoring_pairs_are_found_once_whichever_line_comes_first(spark, tmp_path):
+    def watching(instance, start):
+        return line(resource_id=f"arn:x:instance/{instance}", usage_type="CW:MetricMonitorUsage", usage_start=start)
+
+    # The stored weeks change at the start of 4 January.
+    export = [
+        line(usage_start="2024-01-03 23:00:00"),
+        line(usage_start="2024-01-03 22:59:59"),
+        watching("i-b", "2024-01-04 01:00:00"),
+        watching("i-a", "2024-01-04 01:00:00"),
+        line(usage_start="2024-01-04 00:00:00", tag_project="beta"),
+        watching("i-a", None),
+        line(usage_start="2024-01-04 01:00:00", tag_project=None),
+        line(usage_start="2024-01-04 01:00:01"),
+        watching("i-a", "2024-01-03 22:59:59"),
+    ]
+    inputs = Inputs(spark, write_tables(tmp_path, billing_export=export, export_deliveries=[delivery(1, "2024-01")]))
+    job = MonitoringMatch(inputs)
+    observed(job, times_applied=2)
+    assert rows_of(replay(job, inputs.export, F.col("line_id"))) == [
+        (3, None, "i-b", None),
+        (4, 1, "i-a", "alpha"),
+        (4, 5, "i-a", "beta"),
+        (4, 7, "i-a", None),
+        (6, None, "i-a", None),
+        (9, 2, "i-a", "alpha"),
+    ]
+
+
+def test_a_batch_stores_only_its_own_resources_between_snapshots(spark, tmp_path):
+    export = [line(resource_id=name) for name in "abca"]
+    inputs = Inputs(spark, write_tables(tmp_path, billing_export=export, export_deliveries=[delivery(1, "2024-01")]))
+    job = ResourceRegister(inputs)
+    job.batches_per_snapshot = 2
+    register = replay(job, inputs.export, F.col("line_id"), batches=4)
+    assert rows_of(register, "resource_id", "line_count") == [("a", 2), ("b", 1), ("c", 1)]
+    assert rows_of(job.register.read().groupBy("batch_id").count()) == [(0, 1), (1, 1), (2, 3), (3, 1)]
+
+
 def test_a_late_line_joins_two_sessions_across_a_month_end(spark, tmp_path):
     starts = ["2024-01-31 22:30:00", "2024-02-01 01:30:00", "2024-02-01 00:00:00"]
     results = results_per_line(spark, tmp_path, InstanceSessions, [line(usage_start=start) for start in starts])
