@@ -112,7 +112,10 @@ def prorate_by_day(bill: DataFrame, *by: str) -> DataFrame:
         F.sum(per_second * SECONDS_PER_DAY).alias("daily_share"),
         F.sum(per_second * on_last_day).alias("last_share"),
     )
-    days = spans.withColumn("offset", F.explode_outer(F.sequence(F.lit(0), F.datediff(last_day, first_day))))
+    # A span is expanded a year at a time, so that a far-off end date makes no huge array.
+    last_offset, year = F.datediff(last_day, first_day), F.col("year_offset")
+    years = spans.withColumn("year_offset", F.explode_outer(F.sequence(F.lit(0), last_offset, F.lit(365))))
+    days = years.withColumn("offset", F.explode_outer(F.sequence(year, F.least(year + 364, last_offset))))
     day = F.date_add(first_day, "offset")
     share = F.when(day == first_day, F.col("first_share")).when(day == last_day, F.col("last_share"))
     share = F.when(spans_days, share.otherwise(F.col("daily_share"))).otherwise(F.col("whole_cost"))
