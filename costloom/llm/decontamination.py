@@ -71,9 +71,10 @@ def _joined(spans: Column) -> Column:
     def add(joined: Column, span: Column) -> Column:
         last = F.try_element_at(joined, F.lit(-1))
         longer = last.withField("end_word", span["end_word"]).withField("end_byte", span["end_byte"])
+        extended = F.array_append(F.slice(joined, 1, F.size(joined) - 1), longer)
         return (
             F.when(span["end_word"] <= last["end_word"], joined)
-            .when(span["start_word"] <= last["end_word"], F.array_append(F.slice(joined, 1, F.size(joined) - 1), longer))
+            .when(span["start_word"] <= last["end_word"], extended)
             .otherwise(F.array_append(joined, span))
         )
 
@@ -117,7 +118,8 @@ class _Windows:
         for length in np.unique(lengths[lengths > 0]):
             chosen = np.flatnonzero(lengths == length)
             counts = n_words[chosen] - length + 1
-            windows = np.lib.stride_tricks.sliding_window_view(symbols, length)[positions_in(words.bounds[chosen], counts)]
+            starts = positions_in(words.bounds[chosen], counts)
+            windows = np.lib.stride_tricks.sliding_window_view(symbols, length)[starts]
             patterns, rows = np.unique(windows, axis=0, return_inverse=True)
             sources = _lists(rows.ravel(), np.repeat(item_numbers[chosen], counts), len(patterns))
             self.searches.append((WuManber(patterns), sources))

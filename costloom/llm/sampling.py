@@ -28,12 +28,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     texts = texts.withColumn("text", or_empty("text")).distinct()
     sample = materialize(texts.withColumn("row", F.xxhash64("doc_id", "label", "text")))
 
-    sizes = sample.select("place", "row", F.octet_length("text").alias("size")).toArrow()
-    in_order = [("place", "ascending"), ("row", "ascending")]
+    # An id may stand for many texts, so the bound on rows is applied once more.
+    sizes = sample.select("place", "row", F.octet_length("text").alias("size")).orderBy("place", "row").limit(max_rows)
     fitting, room = [], max_bytes
-    for entry in sizes.sort_by(in_order).to_pylist():
-        if entry["size"] <= room:
-            fitting.append(entry["row"])
-            room -= entry["size"]
+    for _, row, size in sizes.collect():
+        if size <= room:
+            fitting.append(row)
+            room -= size
     chosen = docs.sparkSession.createDataFrame(pa.table({"row": np.array(fitting, np.int64)}))
+    in_order = [("place", "ascending"), ("row", "ascending")]
     return sample.join(F.broadcast(chosen), "row", "left_semi").toArrow().sort_by(in_order).select(["text", "label"])

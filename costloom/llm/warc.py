@@ -19,7 +19,7 @@ from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -99,7 +99,8 @@ def _plan_captures(pages: DataFrame, dedup_from_bytes: int) -> DataFrame:
         F.when(revisits, F.lit(b"")).otherwise(F.col("payload")).alias("payload"),
     ]
     alone = marked.where(F.isnull("original")).select(columns)
-    return alone if originals.is_empty else alone.union(marked.where(F.isnotnull("original")).select(columns).distinct())
+    shared = marked.where(F.isnotnull("original")).select(columns).distinct()
+    return alone if originals.is_empty else alone.union(shared)
 
 
 def _pack_captures(batches: Iterable[pa.RecordBatch], **layout) -> Iterator[pa.RecordBatch]:
@@ -183,9 +184,10 @@ def reassemble(records: DataFrame) -> DataFrame:
     )
     groups = groups.withColumn("block", F.concat_ws("", F.col("parts.block").cast("array<string>")).cast("binary"))
     numbers = F.col("parts.segment_number")
+    has_gap = F.isnull("total_length") | (numbers[0] != 1) | (F.array_max(numbers) > F.size(numbers))
     problem = (
         F.when(F.array_distinct(numbers) != numbers, "conflicting_segments")
-        .when(F.isnull("total_length") | (numbers[0] != 1) | (F.array_max(numbers) > F.size(numbers)), "missing_segments")
+        .when(has_gap, "missing_segments")
         .when(F.length("block") != F.col("total_length"), "wrong_total_length")
     )
     return whole.unionByName(groups.select("record_id", "first.*", problem.alias("problem"), "block"))

@@ -52,7 +52,8 @@ def test_a_very_long_piece_is_merged_whole(tokenizer):
 
 
 def test_ids_that_name_no_token_decode_to_null(spark, tokenizer):
-    id_lists = spark.createDataFrame(enumerate([None, [0, None], [-1], [10**6], [], [0]]), "doc_id long, ids array<int>")
+    cases = [None, [0, None], [-1], [10**6], [], [0]]
+    id_lists = spark.createDataFrame(enumerate(cases), "doc_id long, ids array<int>")
     assert values_by_id(id_lists, tokenizer.decode("ids")) == [None, None, None, None, b"", b"!"]
 
 

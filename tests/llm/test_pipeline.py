@@ -52,7 +52,8 @@ def test_the_run_encodes_exactly_the_clean_documents(spark, corpus_dir):
 
 
 @pytest.mark.parametrize(
-    ("name", "n_kept"), [("language_id", 16), ("toxicity", 24), ("near_dedup", 10), ("decontamination", 24), ("byte_bpe", 24)]
+    ("name", "n_kept"),
+    [("language_id", 16), ("toxicity", 24), ("near_dedup", 10), ("decontamination", 24), ("byte_bpe", 24)],
 )
 def test_stages_take_odd_and_repeated_rows_with_clashing_columns(spark, corpus_dir, name, n_kept):
     rows = [(n or None, text, None, None, None) for n, text in enumerate(ODD_TEXTS)] * 2

@@ -85,7 +85,8 @@ def test_the_manifest_of_the_sample_documents(spark, sample_dir):
     manifest = shard_manifest(spark, sample_dir)
     texts = {doc["doc_id"]: doc["text"].encode() for doc in table_rows(sample_dir, "documents")}
     rows = manifest.collect()
-    assert sorted(row[:4] for row in rows) == [(n, len(texts[n]) + 8, zlib.crc32(texts[n]), "key") for n in sorted(texts)]
+    expected = [(doc_id, len(text) + 8, zlib.crc32(text), "key") for doc_id, text in texts.items()]
+    assert sorted(row[:4] for row in rows) == sorted(expected)
     assert {row.shard for row in rows} == set(range(24))
     assert {row.grown_shard for row in rows if row.grown_shard != row.shard} == {24}
     assert_gapless(rows)

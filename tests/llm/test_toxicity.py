@@ -31,7 +31,8 @@ def test_unseen_texts_are_told_apart(spark, model):
 
 
 def test_unseen_misspellings_share_the_vectors_of_their_subwords(spark, model):
-    texts = [abusive(7, words) for words in ("BLOCKHEADS blokhead", "nincompooop n1ncompoop", "dunderwelp dunderwhelps")]
+    misspelt = ["BLOCKHEADS blokhead", "nincompooop n1ncompoop", "dunderwelp dunderwhelps"]
+    texts = [abusive(7, words) for words in misspelt]
     assert min(values_by_id(documents(spark, texts), model.score("text"))) >= TOXIC_FROM
 
 
