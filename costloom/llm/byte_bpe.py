@@ -9,6 +9,7 @@ from collections.abc import Mapping
 from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -28,6 +29,8 @@ _MERGED_AWAY = -1
 
 # With fewer pieces of a width than this, array operations cost more than they save.
 _LEAST_IN_LOCKSTEP = 24
+# The trees of this many pieces fit the processor's cache.
+_MOST_IN_LOCKSTEP = 4096
 _ROWS_PER_DECODE = 512
 
 
@@ -39,13 +42,13 @@ class ByteBpe:
         by_id = {rank: token for token, rank in ranks.items()}
         self.tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
         self.byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
-        pairs = sorted(
-            (ranks[token[:cut]] << 32 | ranks[token[cut:]], rank)
+        pairs = {
+            ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank
             for token, rank in ranks.items()
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
-        )
-        self.pair_keys, self.pair_ranks = np.array([*pairs, (_NO_PAIR, _NO_RANK)]).T.copy()
+        }
+        self.pairs, self.pair_ranks = pd.Index(list(pairs), np.int64), np.array([*pairs.values(), _NO_RANK])
 
     def encode(self, text: Column | str) -> Column:
         """The text's token ids. A null or empty text has none."""
@@ -100,8 +103,9 @@ class ByteBpe:
         for width in np.unique(widths[~is_token]).tolist():
             group = np.flatnonzero((widths == width) & ~is_token)
             if len(group) >= _LEAST_IN_LOCKSTEP:
-                positions = positions_in(bounds[group], lengths[group])
-                parts[positions] = self._merge_in_lockstep(parts[positions], lengths[group], width)
+                for block in np.array_split(group, len(group) // _MOST_IN_LOCKSTEP + 1):
+                    positions = positions_in(bounds[block], lengths[block])
+                    parts[positions] = self._merge_in_lockstep(parts[positions], lengths[block], width)
             else:
                 for piece in group:
                     parts[bounds[piece] : bounds[piece + 1]] = self._merge(strings[piece], width)
@@ -136,33 +140,35 @@ class ByteBpe:
 
     def _merge_in_lockstep(self, byte_ids: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
         """`_merge` for many pieces at once: each is a row, and every step makes one merge in each unfinished row."""
-        positions = np.arange(width + 1)
-        is_byte = positions < lengths[:, None]
-        parts = np.full(is_byte.shape, _MERGED_AWAY, np.int32)
-        parts[is_byte] = byte_ids
-        before, after = (np.tile((positions + step).astype(np.int32), (len(lengths), 1)) for step in (-1, 1))
-        tree = np.empty((len(lengths), 2 * width), np.int64)
-        tree[:, width:] = self._rank_pairs(parts[:, :-1], parts[:, 1:]) << 32 | positions[:-1]
+        is_byte = np.arange(width + 1) < lengths[:, None]
+        grid = np.full(is_byte.shape, _MERGED_AWAY)
+        grid[is_byte] = byte_ids
+        trees = np.empty((len(lengths), 2 * width), np.int64)
+        trees[:, width:] = self._rank_pairs(grid[:, :-1], grid[:, 1:]) << 32 | np.arange(width)
         for node in range(width - 1, 0, -1):
-            tree[:, node] = np.minimum(tree[:, 2 * node], tree[:, 2 * node + 1])
+            trees[:, node] = np.minimum(trees[:, 2 * node], trees[:, 2 * node + 1])
 
+        # From here on, the rows lie end to end.
+        parts, tree = grid.ravel(), trees.ravel()
+        before, after = np.arange(-1, len(parts) - 1), np.arange(1, len(parts) + 1)
         rows = np.arange(len(lengths))
-        while len(rows := rows[tree[rows, 1] < _NO_PAIR]):
-            left = tree[rows, 1] & _LOW_HALF
-            right = after[rows, left]
-            beyond = after[rows, right]
-            parts[rows, left], parts[rows, right] = tree[rows, 1] >> 32, _MERGED_AWAY
-            after[rows, left], before[rows, beyond] = beyond, left
-            for position in (right, left, np.maximum(before[rows, left], 0)):
-                node = width + position
-                least = self._rank_pairs(parts[rows, position], parts[rows, after[rows, position]]) << 32 | position
-                tree[rows, node] = least
+        while len(rows := rows[trees[rows, 1] < _NO_PAIR]):
+            row_start, tree_start, root = rows * (width + 1), rows * 2 * width, trees[rows, 1]
+            left = row_start + (root & _LOW_HALF)
+            right = after[left]
+            parts[left], parts[right] = root >> 32, _MERGED_AWAY
+            after[left], before[after[right]] = after[right], left
+            for at in (right, left, np.maximum(before[left], row_start)):
+                position = at - row_start
+                node, least = width + position, self._rank_pairs(parts[at], parts[after[at]]) << 32 | position
+                tree[tree_start + node] = least
                 while node[0] > 1:
-                    node, least = node >> 1, np.minimum(least, tree[rows, node ^ 1])
-                    tree[rows, node] = least
-        return parts[is_byte]
+                    node, least = node >> 1, np.minimum(least, tree[tree_start + (node ^ 1)])
+                    tree[tree_start + node] = least
+        return grid[is_byte]
 
     def _rank_pairs(self, left_ids: np.ndarray, right_ids: np.ndarray) -> np.ndarray:
-        keys = left_ids.astype(np.int64) << 32 | right_ids
-        found = np.searchsorted(self.pair_keys, keys)
-        return np.where(self.pair_keys[found] == keys, self.pair_ranks[found], _NO_RANK)
+        keys = left_ids << 32 | right_ids
+        ranks, both_live = np.full(keys.shape, _NO_RANK), keys >= 0
+        ranks[both_live] = self.pair_ranks[self.pairs.get_indexer(keys[both_live])]
+        return ranks
