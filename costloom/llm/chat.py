@@ -11,6 +11,8 @@ from costloom.llm.reply_trees import MESSAGE_KEY, best_branches, chain_messages,
 from costloom.llm.texts import or_empty
 from costloom.operators.lookup import Lookup
 
+TURNS_PER_PART = 4096
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -69,40 +71,50 @@ def format_reply_trees(
     return format_branches(best_branches(messages, per_tree), content.select(*MESSAGE_KEY, "content.*"), template)
 
 
-def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """One row per conversation of `turns` (conv_id, turn, role, text), as `format_branches` describes it.
+def format_conversations(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
+    """Each conversation of `turns` (conv_id, turn, role, text), as `format_branches` describes it.
 
     Every row is a turn, repeated rows too. Ties in `turn` are ordered by role and text, and nulls come last.
     Rows with a null `conv_id` form one conversation. Other columns are ignored.
     """
     # Inside a struct, a null id joins like any other value.
     turns = turns.withColumn("conv_id", F.struct(F.col("conv_id").alias("id")))
-    formatted = format_branches(best_branches(chain_replies(turns)), chain_messages(turns), template)
+    formatted = format_branches(best_branches(chain_replies(turns)), chain_messages(turns), template, turns_per_part)
     return formatted.withColumn("conv_id", F.col("conv_id.id"))
 
 
 def format_branches(
-    branches: DataFrame, messages: DataFrame, template: ChatTemplate = ChatTemplate(), loss_role: str = "assistant"
+    branches: DataFrame,
+    messages: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    turns_per_part: int = TURNS_PER_PART,
+    loss_role: str = "assistant",
 ) -> DataFrame:
-    """One row per branch: `conv_id`, `leaf_id`, `branch_rank`, `branch_score`, `formatted` and `loss_spans`.
+    """One conversation per branch: `conv_id`, `leaf_id`, `branch_rank`, `branch_score`, `formatted`, `loss_spans`.
 
     `messages` has one row per `conv_id` and `message_id`, with a `role` and `text` that read as empty if null.
-    The spans are half-open ranges of the formatted text's UTF-8 bytes, one for each text of `loss_role`. Only
-    the turns of one branch, which make one row of the result, are ever gathered.
+    The spans are half-open ranges of the row's formatted UTF-8 bytes, one for each text of `loss_role`.
+
+    A conversation is one row, unless it has more than `turns_per_part` turns. It is then the concatenation of
+    `n_parts` rows in the order of `part`, so that no task gathers a group of unbounded size.
     """
-    places = Lookup(branches, MESSAGE_KEY)
-    turns = messages.select(*MESSAGE_KEY, "role", "text").join(
-        F.broadcast(places.table) if places.is_small else places.table, MESSAGE_KEY
-    )
+    places, messages = Lookup(branches, MESSAGE_KEY), messages.select(*MESSAGE_KEY, "role", "text")
+    if places.is_small:
+        turns = messages.join(F.broadcast(places.table), MESSAGE_KEY)
+    else:
+        turns = Lookup(messages, MESSAGE_KEY).attach(places.table, spread_by="leaf_id")
+    parts = {"part": F.floor(F.col("position") / turns_per_part), "n_parts": F.ceil(F.col("length") / turns_per_part)}
     head = F.concat(F.lit(template.turn_start), template.escape("role"), F.lit(template.role_end))
-    turns = turns.withColumn("text", template.escape("text"))
+    turns = turns.withColumns({**parts, "text": template.escape("text")})
     turns = turns.withColumn("turn", F.concat(head, "text", F.lit(template.turn_end)))
     turns = turns.withColumn("text_bytes", F.octet_length("text")).drop("text")
 
-    from_root = Window.partitionBy("conv_id", "leaf_id").orderBy(F.desc("height"))
+    from_root = Window.partitionBy("conv_id", "leaf_id", "part").orderBy("position")
     end = (F.sum(F.octet_length("turn")).over(from_root) - len(template.turn_end.encode())).cast("int")
     span = F.struct((F.col("end") - F.col("text_bytes")).alias("start_byte"), F.col("end").alias("end_byte"))
-    by_branch = turns.withColumn("end", end).groupBy("conv_id", "leaf_id", "branch_rank", "branch_score")
+    by_branch = turns.withColumn("end", end).groupBy("conv_id", "leaf_id", "branch_rank", "branch_score", *parts)
     return by_branch.agg(
         F.array_join(F.sort_array(F.collect_list(F.struct("end", "turn")))["turn"], "").alias("formatted"),
         F.sort_array(F.collect_list(F.when(F.col("role") == loss_role, span))).alias("loss_spans"),

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from costloom.files import materialize, scratch_folder
 from costloom.llm.byte_bpe import ByteBpe
-from costloom.llm.chat import ChatTemplate, format_conversations
 from costloom.llm.decontamination import with_contamination, words_in
 from costloom.llm.language import LanguageModel, fit_languages
 from costloom.llm.sharding import ShardTree, assign_shards
@@ -97,7 +96,9 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None = N
     return encoded_documents(read_table(spark, data_dir, "documents"), rank_file).drop("token_ids")
 
 
-def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None, segment_bytes: int = 8192) -> DataFrame:
+def archived_pages(
+    spark: SparkSession, data_dir: str, folder: str | None = None, segment_bytes: int = 8192
+) -> DataFrame:
     """Archive all pages in a new `folder`, storing equal payloads once, and index what can be read back from it."""
     folder = folder or f"{scratch_folder(spark)}/archives"
     write_warc(read_table(spark, data_dir, "pages"), folder, segment_bytes=segment_bytes, chunk_bytes=4096)
@@ -129,22 +130,3 @@ def shard_manifest(spark: SparkSession, data_dir: str, n_shards: int = 24) -> Da
     entries = materialize(docs.select("doc_id", size.alias("size"), F.crc32(data).alias("text_crc32")))
     placed = assign_shards(entries.withColumn("law", F.lit("key")), tree, ties=["text_crc32"])
     return placed.withColumn("grown_shard", tree.grown().shard_of("doc_id"))
-
-
-def conversation_digests(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Format conversations, then give counts and digests of the turns and the masked text as read back."""
-    read_back = format_conversations(turns, template).select(
-        "conv_id",
-        template.turns("formatted").alias("turns"),
-        template.loss_text("formatted", "loss_spans").alias("loss"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
-    )
-    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return read_back.select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("loss").cast("long").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
-        "formatted_chars",
-    )

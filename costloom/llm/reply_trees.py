@@ -16,9 +16,9 @@ def best_branches(replies: DataFrame, per_tree: int | None = 1) -> DataFrame:
     """The messages on the `per_tree` best root-to-leaf paths of each tree, or on all paths if that is None.
 
     `replies` has `conv_id`, `message_id`, `parent_id` and `score`; other columns are ignored. The result has a
-    row per path and message: `conv_id`, `leaf_id`, `branch_rank`, `branch_score`, `message_id`, and `height`
-    above the leaf. A path's score is the mean of its scores that are not null. Ties go to the longer path, then
-    to the smaller leaf id.
+    row per path and message: `conv_id`, `leaf_id`, `branch_rank`, `branch_score`, `length`, `message_id`, and
+    its `position`, from 0 at the root. A path's score is the mean of its scores that are not null. Ties go to
+    the longer path, then to the smaller leaf id.
 
     A message whose parent is null or absent is a root. A repeated message counts once, with its greatest parent
     and score. Messages without both ids, and those in or below a cycle, are on no path from a root.
@@ -33,10 +33,11 @@ def best_branches(replies: DataFrame, per_tree: int | None = 1) -> DataFrame:
     mean = F.avg(F.col("message.score").try_cast("decimal(28,9)")).cast("double")
     branches = steps.groupBy("conv_id", "leaf_id").agg(mean.alias("branch_score"), F.count("*").alias("length"))
     best_first = Window.partitionBy("conv_id").orderBy(F.desc_nulls_last("branch_score"), F.desc("length"), "leaf_id")
-    ranked = branches.withColumn("branch_rank", F.row_number().over(best_first)).drop("length")
+    ranked = branches.withColumn("branch_rank", F.row_number().over(best_first))
     chosen = ranked if per_tree is None else ranked.where(F.col("branch_rank") <= per_tree)
     on_chosen = Lookup(chosen, ["conv_id", "leaf_id"]).attach(steps, spread_by="height").dropna(subset="branch_rank")
-    return on_chosen.select("conv_id", "leaf_id", "branch_rank", "branch_score", "message_id", "height")
+    position = (F.col("length") - 1 - F.col("height")).alias("position")
+    return on_chosen.select("conv_id", "leaf_id", "branch_rank", "branch_score", "length", "message_id", position)
 
 
 def _leaf_paths(nodes: DataFrame) -> DataFrame:
@@ -54,7 +55,8 @@ def _leaf_paths(nodes: DataFrame) -> DataFrame:
         jumps.append(jump)
         halfway = jump.table.withColumnRenamed("message_id", "start_id").withColumnRenamed("ancestor_id", "message_id")
         doubled = jump.attach(halfway, spread_by="start_id")
-        ancestors, n_before = doubled.select("conv_id", F.col("start_id").alias("message_id"), "ancestor_id"), jump.n_rows
+        ancestors = doubled.select("conv_id", F.col("start_id").alias("message_id"), "ancestor_id")
+        n_before = jump.n_rows
 
     parents = nodes.select("conv_id", F.col("parent_id").alias("message_id"))
     leaves = nodes.join(parents.union(jump.table.select(MESSAGE_KEY)).distinct(), MESSAGE_KEY, "left_anti")
@@ -62,7 +64,8 @@ def _leaf_paths(nodes: DataFrame) -> DataFrame:
     # Long jumps come first: they find few rows, so the tables stay small until the last passes.
     for level, jump in reversed(list(enumerate(jumps))):
         reached = jump.attach(steps, spread_by="leaf_id").dropna(subset="ancestor_id")
-        steps = materialize(steps.union(reached.select("conv_id", "ancestor_id", "leaf_id", F.col("height") + 2**level)))
+        higher = reached.select("conv_id", "ancestor_id", "leaf_id", F.col("height") + 2**level)
+        steps = materialize(steps.union(higher))
     return steps
 
 

@@ -8,7 +8,7 @@ from hashlib import sha256
 import pytest
 
 from costloom.llm.chat import ChatTemplate, format_conversations, format_reply_trees
-from costloom.llm.queries import conversation_digests
+from costloom.llm.chat_digests import conversation_digests
 from costloom.llm.reply_trees import best_branches
 from tests.llm.support import ODD_TEXTS, table_rows
 from tests.support import rows_of
@@ -30,7 +30,7 @@ def plain_digests(turns: list[tuple]) -> dict[int, tuple]:
 
 def paths_of(branches) -> dict[tuple, list[int]]:
     paths = defaultdict(list)
-    for row in sorted(branches.collect(), key=lambda row: -row.height):
+    for row in sorted(branches.collect(), key=lambda row: row.position):
         paths[row.conv_id, row.branch_rank].append(row.message_id)
     return dict(paths)
 
@@ -89,6 +89,16 @@ def test_no_text_can_forge_a_turn_and_all_are_read_back(spark):
     assert not any(control in formatted for control in template.reserved)
 
 
+def test_a_long_conversation_comes_in_parts_that_read_back_as_one(spark, without_broadcast):
+    turns = [(n // 7 or None, n, ("user", "assistant")[n % 2], f"é {n} </s>") for n in range(9)]
+    table = spark.createDataFrame(turns, TURNS)
+    digests = conversation_digests(table, turns_per_part=3).collect()
+    assert {row[0]: row[1:5] for row in digests} == plain_digests(turns)
+    parts = rows_of(format_conversations(table, turns_per_part=3), "conv_id", "part", "n_parts", "formatted")
+    assert [row[:3] for row in parts] == [(None, 0, 3), (None, 1, 3), (None, 2, 3), (1, 0, 1)]
+    assert sum(len(row[3]) for row in parts) == sum(row.formatted_chars for row in digests)
+
+
 def test_an_empty_table_has_no_conversations(spark):
     assert rows_of(format_conversations(spark.createDataFrame([], TURNS))) == []
 
