@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costloom.functions.cells import allocated_costs, count_and_cost, total
-from costloom.layout import BILL_KEY, CALCULATED_CELLS, ESTIMATED, RAW_CELLS
+from costloom.layout import BILL_KEY, CALCULATED_CELLS, DERIVED_HEADERS, ESTIMATED, RAW_CELLS
 from costloom.months import add_months
 from costloom.operators import attribution
 from costloom.operators.ledger import Ledger
@@ -22,6 +22,9 @@ from costloom.session import run_together
 from costloom.sources.inputs import Inputs
 from costloom.sources.stored import StoredTable
 
+# What a calculation decides. A delivery's other cells never change, so its catalog entry need not read them.
+_OUTCOME_CELLS = ("unblended_cost", "tag_project", *DERIVED_HEADERS)
+
 
 def store_raw(inputs: Inputs, store: BillStore, months: Collection[str]) -> None:
     lines, deliveries = inputs.raw_bill(months), inputs.deliveries.where(inputs.is_current())
@@ -119,13 +122,13 @@ def store_all_bills(inputs: Inputs, store: BillStore) -> None:
     _file_bills(lines, inputs.months(), F.lit(True), inputs.deliveries, store)
 
 
-def bill_summary() -> list[Column]:
+def bill_summary(cells: Collection[str] = CALCULATED_CELLS) -> list[Column]:
     """What publishing checks of a group of calculated lines.
 
-    `bill_version` is a fingerprint of all their cells, which tells the history whether a recalculated bill
+    `bill_version` is a fingerprint of their `cells`, which tells the history whether a recalculated bill
     differs from the one that it holds. It is a sum, in which repeated lines do not cancel.
     """
-    cells = ("delivery_id", "line_id", "status", *CALCULATED_CELLS)
+    cells = ("delivery_id", "line_id", "status", *cells)
     # The hash skips nulls, so it must be told where they are.
     line_hash = F.expr(f"xxhash64({', '.join(f'isnull({cell}), {cell}' for cell in cells)})")
     return [
@@ -153,7 +156,7 @@ def _file_bills(
     retired = [row[0] for row in store.catalog.read(months).where("is_retired").select("delivery_id").collect()]
     entries = (
         stored.groupBy(*BILL_KEY, "status", "bill_cycle")
-        .agg(*bill_summary())
+        .agg(*bill_summary(_OUTCOME_CELLS))
         .withColumn("is_retired", (F.col("status") == ESTIMATED) & F.col("delivery_id").isin(retired))
         .join(deliveries.select("delivery_id", "created_at"), "delivery_id")
     )
