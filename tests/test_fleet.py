@@ -91,6 +91,10 @@ def test_the_audit_of_hand_written_responses(spark, tmp_path, root):
     assert csv_rows(f"{root}/unattached_volumes_csv", "volume_id", "project") == [("v-5", "c")]
     to_set = spark.read.parquet(f"{root}/volume_tags_to_set")
     assert rows_of(to_set, "volume_id", "current_project", "new_project") == [("v-1", None, "a"), ("v-2", "b", "a")]
+    volumes = rows_of(fleet.flatten_volumes(spark, f"{root}/inventory"), "volume_id", "project", "instance_id")
+    assert volumes[::2] == [("v-1", None, "i-1"), ("v-3", "a", "i-1"), ("v-5", "c", None)]
+    reservations = rows_of(fleet.flatten_reservations(spark, f"{root}/inventory"), "reservation_id", "instance_count")
+    assert reservations == [("r-1", 1), ("r-2", 5), ("r-3", 4)]
     outlook = fleet.reservation_expiry_outlook(spark, f"{root}/inventory")
     assert rows_of(outlook, "instance_type", "end_month", "uncovered_count") == [
         ("m4.large", "2025-01", 2),
