@@ -81,7 +81,8 @@ def format_conversations(
     """
     # Inside a struct, a null id joins like any other value.
     turns = turns.withColumn("conv_id", F.struct(F.col("conv_id").alias("id")))
-    formatted = format_branches(best_branches(chain_replies(turns)), chain_messages(turns), template, turns_per_part)
+    branches = best_branches(chain_replies(turns, turns_per_part))
+    formatted = format_branches(branches, chain_messages(turns, turns_per_part), template, turns_per_part)
     return formatted.withColumn("conv_id", F.col("conv_id.id"))
 
 

@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from costloom.files import materialize
+from costloom.llm.numbering import ROWS_PER_RUN, one_per_number, with_row_number
 from costloom.operators.lookup import Lookup
 
 MESSAGE_KEY = ["conv_id", "message_id"]
 
+_TURN_ORDER = ("turn", "role", "text")
+
 
 def best_branches(replies: DataFrame, per_tree: int | None = 1) -> DataFrame:
     """The messages on the `per_tree` best root-to-leaf paths of each tree, or on all paths if that is None.
@@ -32,14 +35,21 @@ def best_branches(replies: DataFrame, per_tree: int | None = 1) -> DataFrame:
     # Decimals add up exactly, so the order of the rows cannot tip a tie.
     mean = F.avg(F.col("message.score").try_cast("decimal(28,9)")).cast("double")
     branches = steps.groupBy("conv_id", "leaf_id").agg(mean.alias("branch_score"), F.count("*").alias("length"))
-    best_first = Window.partitionBy("conv_id").orderBy(F.desc_nulls_last("branch_score"), F.desc("length"), "leaf_id")
-    ranked = branches.withColumn("branch_rank", F.row_number().over(best_first))
-    chosen = ranked if per_tree is None else ranked.where(F.col("branch_rank") <= per_tree)
-    on_chosen = Lookup(chosen, ["conv_id", "leaf_id"]).attach(steps, spread_by="height").dropna(subset="branch_rank")
+    chosen = Lookup(_best_ranked(branches, per_tree), ["conv_id", "leaf_id"])
+    on_chosen = chosen.attach(steps, spread_by="height").dropna(subset="branch_rank")
     position = (F.col("length") - 1 - F.col("height")).alias("position")
     return on_chosen.select("conv_id", "leaf_id", "branch_rank", "branch_score", "length", "message_id", position)
 
 
+def _best_ranked(branches: DataFrame, per_tree: int | None) -> DataFrame:
+    best_first = [F.desc_nulls_last("branch_score"), F.desc("length"), F.asc("leaf_id")]
+    if per_tree is None:
+        return with_row_number(branches, "branch_rank", "conv_id", best_first)
+    # Spark applies a limit on the rank before the shuffle too, so a tree's task sees few of its branches.
+    ranked = branches.withColumn("branch_rank", F.row_number().over(Window.partitionBy("conv_id").orderBy(*best_first)))
+    return ranked.where(F.col("branch_rank") <= per_tree).withColumn("branch_rank", F.col("branch_rank").cast("long"))
+
+
 def _leaf_paths(nodes: DataFrame) -> DataFrame:
     """Each leaf with itself and all its ancestors, by pointer doubling.
 
@@ -69,14 +79,14 @@ def _leaf_paths(nodes: DataFrame) -> DataFrame:
     return steps
 
 
-def chain_replies(turns: DataFrame) -> DataFrame:
+def chain_replies(turns: DataFrame, turns_per_run: int = ROWS_PER_RUN) -> DataFrame:
     """The rows of plain conversations as trees of one branch, in which message n replies to message n - 1."""
-    number = F.row_number().over(Window.partitionBy("conv_id").orderBy(F.lit(0)))
-    numbered = turns.select("conv_id", number.alias("message_id"))
+    lengths = turns.groupBy("conv_id").count()
+    numbered = one_per_number(lengths, "message_id", F.lit(1), F.col("count"), turns_per_run).drop("count")
     return numbered.withColumns({"parent_id": F.nullifzero(F.col("message_id") - 1), "score": F.lit(0.0)})
 
 
-def chain_messages(turns: DataFrame) -> DataFrame:
+def chain_messages(turns: DataFrame, turns_per_run: int = ROWS_PER_RUN) -> DataFrame:
     """The `role` and `text` of the messages of `chain_replies`: all rows, by `turn`, role and text, nulls last."""
-    in_order = Window.partitionBy("conv_id").orderBy(*map(F.asc_nulls_last, ("turn", "role", "text")))
-    return turns.select("conv_id", F.row_number().over(in_order).alias("message_id"), "role", "text")
+    said, in_order = turns.select("conv_id", *_TURN_ORDER), list(map(F.asc_nulls_last, _TURN_ORDER))
+    return with_row_number(said, "message_id", "conv_id", in_order, turns_per_run).select(*MESSAGE_KEY, "role", "text")
