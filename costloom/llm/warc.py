@@ -14,8 +14,10 @@ import hashlib
 import string
 import uuid
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 from functools import partial
+from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -31,6 +33,8 @@ from costloom.operators.lookup import Lookup
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
 _SAME_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BATCH_BYTES = 4 << 20
+_LOTS_PER_ARCHIVE = 64
+_RENAMES_AT_ONCE = 16
 
 # The headers that become columns. Page-ID is this library's own.
 _HEADERS = {
@@ -56,7 +60,7 @@ def write_warc(
     dedup_from_bytes: int = 0,
     segment_bytes: int = 1 << 20,
     chunk_bytes: int = 1 << 14,
-    archive_bytes: int = 256 << 20,
+    archive_bytes: int = 64 << 20,
     captured_at: datetime | None = None,
 ) -> None:
     """Archive `pages` (page_id, url, html) in a new folder of `.warc.gz` files, packed record by record.
@@ -64,16 +68,22 @@ def write_warc(
     Among equal payloads of at least `dedup_from_bytes`, the page with the largest id, then url, is the response
     and the others revisit it. A null html is empty, a null url is `about:blank`, and a null id is left out of the
     headers. Repeated rows are one capture, and other columns are ignored. Blocks are cut into segments of
-    `segment_bytes`, and no archive holds more than `archive_bytes` of them.
+    `segment_bytes`. A task fills each archive to about `archive_bytes`, and exceeds that only with records that
+    pack to more than a 64th of it.
     """
     date = (captured_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    pack = partial(_pack_captures, date=date, segment_bytes=segment_bytes, chunk_bytes=chunk_bytes)
-    members = _plan_captures(pages, dedup_from_bytes).mapInArrow(pack, "member binary")
-    writer = members.select(F.col("member").cast("string")).write
-    writer.option("maxRecordsPerFile", max(archive_bytes // segment_bytes, 1)).text(folder, "none", lineSep="\0")
-    for written in list(files.matching(pages.sparkSession, f"{folder}/part-*.txt")):
+    layout = {"date": date, "segment_bytes": segment_bytes, "chunk_bytes": chunk_bytes}
+    pack = partial(_pack_captures, lot_bytes=archive_bytes // _LOTS_PER_ARCHIVE, **layout)
+    lots = _plan_captures(pages, dedup_from_bytes).mapInArrow(pack, "lot binary")
+    writer = lots.select(F.col("lot").cast("string")).write
+    writer.option("maxRecordsPerFile", _LOTS_PER_ARCHIVE).text(folder, "none", lineSep="\0")
+
+    def rename(written: str) -> None:
         files.move(pages.sparkSession, written, written.removesuffix(".txt") + ".warc.gz")
 
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(rename, files.matching(pages.sparkSession, f"{folder}/part-*.txt")))
+
 
 def _plan_captures(pages: DataFrame, dedup_from_bytes: int) -> DataFrame:
     """Each `page` with its `sha1`, and either its `payload` or the `original` page that it revisits."""
@@ -103,16 +113,36 @@ def _plan_captures(pages: DataFrame, dedup_from_bytes: int) -> DataFrame:
     return alone if originals.is_empty else alone.union(shared)
 
 
-def _pack_captures(batches: Iterable[pa.RecordBatch], **layout) -> Iterator[pa.RecordBatch]:
-    """A gzip member per record, without its last byte. The text writer adds that, a zero, as its line separator."""
+def _pack_captures(batches: Iterable[pa.RecordBatch], lot_bytes: int, **layout) -> Iterator[pa.RecordBatch]:
+    """Gzip members in lots of about equal size, since the text writer can count rows but not bytes.
+
+    A lot lacks its last byte. The writer adds that, a zero, as its line separator.
+    """
+    for lot in _in_lots(_members(batches, **layout), lot_bytes):
+        yield pa.record_batch({"lot": pa.array([lot[:-1]], pa.binary())})
+
+
+def _in_lots(members: Iterable[bytes], lot_bytes: int) -> Iterator[bytearray]:
+    lot = bytearray()
+    for member in members:
+        if lot and len(lot) + len(member) > lot_bytes:
+            yield lot
+            lot = bytearray()
+        lot += member
+    if lot:
+        yield lot
+
+
+def _members(batches: Iterable[pa.RecordBatch], **layout) -> Iterator[bytes]:
+    """Each record packed on its own, and ending in a zero byte."""
     for batch in batches:
         start = 0
         for part in slices(batch["payload"]):
             captures, start = batch.slice(start, len(part)).to_pylist(), start + len(part)
-            members = [gzip.compress(record, 4, mtime=0) for each in captures for record in _records(each, **layout)]
-            # A member ends with its unpacked size. From 16 MiB on, an empty member must follow to end in zero.
-            ending_in_zero = [member + gzip.compress(b"", mtime=0) if member[-1] else member for member in members]
-            yield pa.record_batch({"member": pa.array([member[:-1] for member in ending_in_zero], pa.binary())})
+            for record in chain.from_iterable(_records(capture, **layout) for capture in captures):
+                member = gzip.compress(record, 4, mtime=0)
+                # A member ends with its unpacked size. From 16 MiB on, an empty member must follow to end in zero.
+                yield member + gzip.compress(b"", mtime=0) if member[-1] else member
 
 
 def _records(capture: dict, date: str, segment_bytes: int, chunk_bytes: int) -> Iterator[bytes]:
