@@ -6,10 +6,12 @@ a linear softmax turns it into a probability. Vectors and softmax are trained to
 of tricks for efficient text classification", 2017; Bojanowski et al., "Enriching word vectors with subword
 information", 2017).
 
-A text is as toxic as its worst passage. The passages overlap and cover it whole, so that abuse cannot hide
-in the mean over a long text.
+A text is as toxic as its worst passages. The passages overlap and cover it whole, so that abuse cannot hide
+in the mean over a long text. They come in three widths, and the worst of each width counts: the narrow ones
+catch a single outburst, and the wide ones add up milder words that are scattered over the text.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,7 +27,7 @@ TOXIC_FROM = 0.7
 _NGRAM_LENGTHS = range(3, 7)
 _BUCKET_BITS = 20
 _DIMENSIONS = 8
-_HALF_PASSAGE = 16
+_HALF_PASSAGES = (16, 64, 256)
 
 _STEPS = 100
 _LEARNING_RATE = 2.0
@@ -36,25 +38,38 @@ _PRIOR_TEXTS = 30
 _LEAST_LOG_ODDS = 0.5
 
 
-class _Bags:
-    """Texts as passages, passages as words, and distinct words as subword buckets.
+class _Passages:
+    """Texts as passages of two consecutive halves.
 
-    A passage is two consecutive halves. One that the text does not fill is padded with zero vectors, so a word
-    weighs the same in texts of any length.
+    A passage that the text does not fill is padded with zero vectors, so a word weighs the same in texts of any
+    length. Wider passages have steadier means, and count for more by the root of their width.
     """
 
+    def __init__(self, word_bounds: np.ndarray, half: int):
+        self.word_share = (half / _HALF_PASSAGES[0]) ** 0.5 / (2 * half)
+        self.bounds = bounds_of(np.maximum(-(-np.diff(word_bounds) // half), 2) - 1)
+        self.texts = text = owners_of(self.bounds)
+        self.starts = word_bounds[text] + (np.arange(len(text)) - self.bounds[text]) * half
+        self.stops = np.minimum(self.starts + 2 * half, word_bounds[text + 1])
+
+    def worst(self, running: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """From the running sum of a number per word: each text's greatest weighted mean, and its passage."""
+        sums = running[self.stops] - running[self.starts]
+        greatest = np.maximum.reduceat(sums, self.bounds[:-1])
+        reaching = np.flatnonzero(sums == greatest[self.texts])
+        return greatest * self.word_share, reaching[np.searchsorted(reaching, self.bounds[:-1])]
+
+
+class _Bags:
+    """Texts as passages, passages as words, and distinct words as subword buckets."""
+
     def __init__(self, texts: pa.Array):
         words = split_words(pc.utf8_lower(texts))
         encoded = words.values.dictionary_encode()
         self.word_ids, self.n_distinct = encoded.indices.to_numpy(), len(encoded.dictionary)
         self.subword_owners, self.buckets = _subwords(encoded.dictionary.cast(pa.large_string()).to_pylist())
-        self.word_weights = 1 / (np.bincount(self.subword_owners) * 2 * _HALF_PASSAGE)
-
-        n_halves = np.maximum(-(-np.diff(words.bounds) // _HALF_PASSAGE), 2)
-        self.passage_bounds = bounds_of(n_halves - 1)
-        self.passage_texts = text = owners_of(self.passage_bounds)
-        self.starts = words.bounds[text] + (np.arange(len(text)) - self.passage_bounds[text]) * _HALF_PASSAGE
-        self.stops = np.minimum(self.starts + 2 * _HALF_PASSAGE, words.bounds[text + 1])
+        self.word_weights = 1 / np.bincount(self.subword_owners)
+        self.widths = [_Passages(words.bounds, half) for half in _HALF_PASSAGES]
 
     def keep_buckets(self, is_kept: np.ndarray) -> np.ndarray:
         """Leave out the subwords of the other buckets, and number the kept ones from 0. Returns those."""
@@ -62,22 +77,22 @@ class _Bags:
         self.subword_owners, self.buckets = self.subword_owners[kept], (np.cumsum(is_kept) - 1)[self.buckets[kept]]
         return np.flatnonzero(is_kept)
 
-    def worst_passages(self, bucket_values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Average a number per bucket over each passage. Gives each text's greatest mean, and its passage."""
+    def worst_passages(self, bucket_values: np.ndarray) -> tuple[np.ndarray, Sequence[np.ndarray]]:
+        """Average a number per bucket over the passages. Gives each text's sum over its worst ones, and those."""
         word_values = np.bincount(self.subword_owners, bucket_values[self.buckets], self.n_distinct) * self.word_weights
         # Whole numbers add up exactly, so a text's score does not depend on its neighbours in the batch.
-        running = bounds_of(np.rint(word_values * 2**30).astype(np.int64)[self.word_ids])
-        means = (running[self.stops] - running[self.starts]) / 2**30
-        greatest = np.maximum.reduceat(means, self.passage_bounds[:-1])
-        reaching = np.flatnonzero(means == greatest[self.passage_texts])
-        return greatest, reaching[np.searchsorted(reaching, self.passage_bounds[:-1])]
+        running = bounds_of(np.rint(word_values * 2**25).astype(np.int64)[self.word_ids])
+        means, chosen = zip(*(passages.worst(running) for passages in self.widths))
+        return sum(means) / 2**25, chosen
 
-    def spread(self, text_values: np.ndarray, passages: np.ndarray, n_buckets: int) -> np.ndarray:
-        """The transpose of the averaging: hand each text's number down to the buckets of one of its passages."""
-        sizes = self.stops[passages] - self.starts[passages]
-        word_ids = self.word_ids[positions_in(self.starts[passages], sizes)]
-        word_values = np.bincount(word_ids, np.repeat(text_values, sizes), self.n_distinct) * self.word_weights
-        return np.bincount(self.buckets, word_values[self.subword_owners], n_buckets)
+    def spread(self, text_values: np.ndarray, chosen: Sequence[np.ndarray], n_buckets: int) -> np.ndarray:
+        """The transpose of the averaging: hand each text's number down to the buckets of its chosen passages."""
+        word_values = np.zeros(self.n_distinct)
+        for passages, worst in zip(self.widths, chosen):
+            sizes = passages.stops[worst] - passages.starts[worst]
+            word_ids = self.word_ids[positions_in(passages.starts[worst], sizes)]
+            word_values += np.bincount(word_ids, np.repeat(text_values * passages.word_share, sizes), self.n_distinct)
+        return np.bincount(self.buckets, (word_values * self.word_weights)[self.subword_owners], n_buckets)
 
 
 def _subwords(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -132,7 +147,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 4000, max_b
 
 
 def train(texts: pa.Array, is_toxic: np.ndarray) -> ToxicityModel:
-    """Minimise the cross-entropy of each text's worst passage by AdaGrad, over vectors and softmax together."""
+    """Minimise the cross-entropy of each text's worst passages by AdaGrad, over vectors and softmax together."""
     weights = np.random.default_rng(0).normal(size=(_DIMENSIONS, 2))
     if not is_toxic.any():
         return ToxicityModel(np.zeros(0, np.int64), np.zeros((0, _DIMENSIONS)), weights, np.array([10.0, 0.0]))

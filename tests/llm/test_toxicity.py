@@ -42,6 +42,13 @@ def test_one_insult_at_the_end_of_a_long_text_is_found(spark, model):
     assert scores[0] < TOXIC_FROM <= scores[1]
 
 
+def test_hints_add_up_even_if_no_narrow_passage_holds_two(spark, model):
+    hinted, plain = f"{prose(3, 40)} block {prose(4, 40)}", f"{prose(3, 40)} {prose(4, 41)}"
+    texts = [" ".join([hinted] * n + [plain] * (6 - n)) for n in (1, 6)]
+    once, scattered = values_by_id(documents(spark, texts), model.score("text"))
+    assert scattered / (1 - scattered) > 10 * once / (1 - once)
+
+
 def test_odd_texts_are_clean_whatever_their_neighbours(spark, model):
     docs = documents(spark, ODD_TEXTS * 2)
     scores = values_by_id(docs, model.score("text"))
