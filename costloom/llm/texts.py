@@ -23,9 +23,10 @@ def or_empty(text: Column | str) -> Column:
 def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
     """A column of type `returns`. `compute` gets slices of whole texts without nulls, and gives a value for each."""
 
+    # Each slice's values go back at once, so neither Python nor the JVM holds those of a whole batch.
     @F.arrow_udf(returns)
-    def over_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(part) for part in slices(texts)])
+    def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (compute(part) for texts in batches for part in slices(texts))
 
     return over_slices(or_empty(text))
 
