@@ -112,7 +112,8 @@ def format_branches(
     turns = turns.withColumn("turn", F.concat(head, "text", F.lit(template.turn_end)))
     turns = turns.withColumn("text_bytes", F.octet_length("text")).drop("text")
 
-    from_root = Window.partitionBy("conv_id", "leaf_id", "part").orderBy("position")
+    # With `n_parts` among the keys, a later filter on it is applied before anything is formatted.
+    from_root = Window.partitionBy("conv_id", "leaf_id", *parts).orderBy("position")
     end = (F.sum(F.octet_length("turn")).over(from_root) - len(template.turn_end.encode())).cast("int")
     span = F.struct((F.col("end") - F.col("text_bytes")).alias("start_byte"), F.col("end").alias("end_byte"))
     by_branch = turns.withColumn("end", end).groupBy("conv_id", "leaf_id", "branch_rank", "branch_score", *parts)
