@@ -119,7 +119,13 @@ def assign_shards(rows: DataFrame, tree: ShardTree, key: str = "doc_id", ties: S
 
 
 def write_shards(assigned: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
-    """Write rows with a shard and slot to a new folder, as `shard=S/part=P/`, each part one file in slot order."""
-    parts = assigned.withColumn("part", F.floor(F.col("slot") / rows_per_file))
-    in_order = parts.repartition("shard", "part").sortWithinPartitions("shard", "part", "slot")
-    in_order.write.partitionBy("shard", "part").parquet(path)
+    """Write rows with a shard and slot to a new folder, as `shard=S/part=P/`, each part one file in slot order.
+
+    If the rows have a `part` column of their own, it is kept, and the folders' name gets underscores appended.
+    """
+    part, taken = "part", {name.lower() for name in assigned.columns}
+    while part in taken:
+        part += "_"
+    parts = assigned.withColumn(part, F.floor(F.col("slot") / rows_per_file))
+    in_order = parts.repartition("shard", part).sortWithinPartitions("shard", part, "slot")
+    in_order.write.partitionBy("shard", part).parquet(path)

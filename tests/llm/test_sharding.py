@@ -81,6 +81,12 @@ def test_slots_do_not_depend_on_partitioning_and_files_hold_them_in_order(spark,
         assert [slot for part in parts for slot in pq.ParquetFile(part).read()["slot"].to_pylist()] == list(range(size))
 
 
+def test_writing_keeps_a_part_column_of_the_rows(spark, root):
+    rows = spark.range(20).selectExpr("id", "id + 100 AS Part", "'own' AS part_")
+    write_shards(assign_shards(rows, ShardTree.even(2), "id"), root)
+    assert rows_of(spark.read.parquet(root), *rows.columns) == rows_of(rows)
+
+
 def test_the_manifest_of_the_sample_documents(spark, sample_dir):
     manifest = shard_manifest(spark, sample_dir)
     texts = {doc["doc_id"]: doc["text"].encode() for doc in table_rows(sample_dir, "documents")}
