@@ -45,6 +45,10 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """The bounds of runs of these sizes that follow one another."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

@@ -10,19 +10,23 @@ from collections import deque
 from collections.abc import Iterable
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 
-from costloom.llm.texts import map_texts, struct_of, sums_between
+from costloom.llm.texts import bounds_of, code_points, map_texts, runs_of, struct_of, sums_between, utf8_bytes
 from costloom.llm.vocabularies import CONTINUATION
 
 # White space separates words. Each punctuation mark and each ASCII symbol is a word of its own.
-WORD_PATTERN = r"[^\s\p{P}!-/:-@\[-`{-~]+|\S"
+_SPACE, _MARK = r"\s", r"[\p{P}!-/:-@\[-`{-~]"
 
 _FIRST_ROOT, _LATER_ROOT, _NO_LINK = 0, 1, -1
 
+# With fewer unfinished words than this, array operations cost more than they save.
+_LEAST_IN_LOCKSTEP = 256
+
 
 class WordPieceCounter:
     """The automaton of a vocabulary in which the pieces that continue a word start with `##`."""
@@ -42,6 +46,13 @@ class WordPieceCounter:
                     self.failure[node], on_the_way = self._read(self.failure[parent], character)
                     self.popped[node] = self.popped[parent] + on_the_way
                 waiting.append(node)
+        edges = {
+            child: parent << 32 | ord(character)
+            for parent, children in enumerate(self.children)
+            for character, child in children.items()
+        }
+        # A node's place in this index holds the edge that leads to it. None leads to a root.
+        self.edges = pd.Index([edges.get(node, ~node) for node in range(len(self.children))], np.int64)
 
     def _insert(self, piece: str) -> int:
         node = _LATER_ROOT if piece.startswith(CONTINUATION) else _FIRST_ROOT
@@ -72,6 +83,26 @@ class WordPieceCounter:
             node = self.failure[node]
         return None if node == _NO_LINK else popped
 
+    def pieces_between(self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """`pieces_in` for many words, given as ranges of code points, with 0 for None.
+
+        In every step, each unfinished word takes one edge or one failure link.
+        """
+        failure, popped = np.array(self.failure), np.array(self.popped)
+        pieces, words = np.zeros(len(starts), np.int64), np.arange(len(starts))
+        at, stop, node = starts, ends, np.full(len(starts), _FIRST_ROOT)
+        while len(words) >= _LEAST_IN_LOCKSTEP:
+            child = self.edges.get_indexer(node << 32 | symbols.take(at, mode="clip"))
+            fits = (child >= 0) & (at < stop)
+            pieces[words] += np.where(fits, 0, popped[node])
+            at, node = at + fits, np.where(fits, child, failure[node])
+            pieces[words[node == _NO_LINK]] = 0
+            goes_on = np.flatnonzero((node > _LATER_ROOT) | (node == _LATER_ROOT) & (at < stop))
+            words, at, stop, node = words[goes_on], at[goes_on], stop[goes_on], node[goes_on]
+        for word in words:
+            pieces[word] = self.pieces_in(symbols[starts[word] : ends[word]].tobytes().decode("utf-32-le")) or 0
+        return pieces
+
     def count(self, text: Column | str) -> Column:
         """A struct of `n_words`, `n_tokens` and `n_unknown`, all 0 for a null or empty text.
 
@@ -82,11 +113,28 @@ class WordPieceCounter:
     def _count_texts(self, texts: pa.Array) -> pa.StructArray:
         runs = pc.ascii_split_whitespace(texts)
         distinct = runs.flatten().dictionary_encode()
-        find_words = regex.compile(WORD_PATTERN).findall
-        counts = np.zeros((len(distinct.dictionary), 3), np.int64)
-        for row, run in enumerate(distinct.dictionary.to_pylist()):
-            lengths = [self.pieces_in(word) for word in find_words(run)]
-            counts[row] = len(lengths), sum(length or 1 for length in lengths), lengths.count(None)
-        rows, bounds = distinct.indices.to_numpy(), runs.offsets.to_numpy()
-        n_words, n_tokens, n_unknown = (sums_between(column[rows], bounds) for column in counts.T)
+        symbols = code_points(utf8_bytes(distinct.dictionary)[0].tobytes().decode())
+        run_bounds = bounds_of(pc.utf8_length(distinct.dictionary).to_numpy())
+        starts, ends = _find_words(symbols, run_bounds)
+        pieces = self.pieces_between(symbols, starts, ends)
+
+        def per_text(per_word: np.ndarray) -> np.ndarray:
+            per_run = sums_between(per_word, np.searchsorted(starts, run_bounds))
+            return sums_between(per_run[distinct.indices.to_numpy()], runs.offsets.to_numpy())
+
+        n_words, n_tokens, n_unknown = map(per_text, (np.ones_like(pieces), np.maximum(pieces, 1), pieces == 0))
         return struct_of(n_words=n_words, n_tokens=n_tokens, n_unknown=n_unknown)
+
+
+def _find_words(symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the words among some code points. No word crosses one of the bounds."""
+    counts = np.bincount(symbols)
+    alphabet = "".join(map(chr, np.flatnonzero(counts)))
+
+    def is_in(character_class: str) -> np.ndarray:
+        members = np.zeros(len(counts), bool)
+        members[code_points("".join(regex.findall(character_class, alphabet)))] = True
+        return members[symbols]
+
+    marks = np.flatnonzero(is_in(_MARK))
+    return runs_of(~is_in(_SPACE), np.concatenate([bounds, marks, marks + 1]))

@@ -1,8 +1,11 @@
+from itertools import product
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from costloom.llm.queries import PIECE_FILE, word_piece_counts
+from costloom.llm.texts import bounds_of, code_points
 from costloom.llm.vocabularies import in_tokenizer_folder, read_word_pieces
 from costloom.llm.word_pieces import WordPieceCounter
 from tests.llm.support import ODD_TEXTS, documents, table_rows, values_by_id
@@ -33,6 +36,20 @@ def test_the_automaton_counts_like_greedy_longest_match(first, later, word):
     assert WordPieceCounter(pieces).pieces_in(word) == greedy_pieces(word, pieces)
 
 
+@settings(max_examples=100, deadline=None, database=None)
+@given(*[st.sets(st.text("a🙂", min_size=1, max_size=5), max_size=12)] * 2)
+def test_words_in_lockstep_count_like_greedy_longest_match(first, later):
+    pieces = first | {f"##{piece}" for piece in later}
+    words = ["a🙂" * 40, *("".join(word) for length in range(1, 10) for word in product("a🙂", repeat=length))]
+    bounds = bounds_of([len(word) for word in words])
+    counted = WordPieceCounter(pieces).pieces_between(code_points("".join(words)), bounds[:-1], bounds[1:])
+    assert counted.tolist() == [greedy_pieces(word, pieces) or 0 for word in words]
+
+
+def test_a_batch_without_any_word_counts_nothing(spark):
+    assert values_by_id(documents(spark, [None, "", " "]), WordPieceCounter(["a"]).count("text")) == [(0, 0, 0)] * 3
+
+
 def test_failure_links_pop_several_pieces_at_once_and_words_have_no_length_limit():
     counter = WordPieceCounter(["a", "abcdx", "##b", "##c", "##cdy", "##dz"])
     assert [counter.pieces_in(word) for word in ("abcdz", "abcdx", "abcd", "b")] == [4, 1, None, None]
