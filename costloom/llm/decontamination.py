@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costloom.files import materialize
+from costloom.llm.arrays import let
 from costloom.llm.rows import document_key, keyed
 from costloom.llm.texts import bounds_of, map_texts, or_empty, positions_in, runs_of, split_words, struct_of, utf8_bytes
 from costloom.llm.wu_manber import WuManber
@@ -24,12 +25,16 @@ from costloom.operators.lookup import Lookup
 
 WINDOW_WORDS = 10
 
+# The search tables of a portion, which every task holds, take about five times its size.
+PORTION_BYTES = 16 << 20
+
 _SPANS = "array<struct<start_word: long, end_word: long, start_byte: long, end_byte: long>>"
+_UNITS = ("word", "byte")
 _LOTS_PER_PORTION = 16
 
 
 def with_contamination(
-    docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, portion_bytes: int = 4 << 20
+    docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, portion_bytes: int = PORTION_BYTES
 ) -> DataFrame:
     """Add or replace `contamination`, from `docs` (doc_id, text) and `benchmark` (item_id, text). All else is kept.
 
@@ -55,9 +60,12 @@ def with_contamination(
     return both.select("row.*", whole.alias("contamination"))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, portion_bytes: int = PORTION_BYTES
+) -> DataFrame:
     """The rows in which no window occurs, unchanged. Null and empty texts stay."""
-    marked = with_contamination(docs.select("doc_id", "text", F.struct("*").alias("row")), benchmark, window_words)
+    wrapped = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    marked = with_contamination(wrapped, benchmark, window_words, portion_bytes)
     return marked.where(F.size("contamination.spans") == 0).select("row.*")
 
 
@@ -66,19 +74,22 @@ def words_in(spans: Column | str) -> Column:
 
 
 def _joined(spans: Column) -> Column:
-    """Join the spans that overlap or touch."""
-
-    def add(joined: Column, span: Column) -> Column:
-        last = F.try_element_at(joined, F.lit(-1))
-        longer = last.withField("end_word", span["end_word"]).withField("end_byte", span["end_byte"])
-        extended = F.array_append(F.slice(joined, 1, F.size(joined) - 1), longer)
-        return (
-            F.when(span["end_word"] <= last["end_word"], joined)
-            .when(span["start_word"] <= last["end_word"], extended)
-            .otherwise(F.array_append(joined, span))
-        )
+    """Join the spans that overlap or touch.
+
+    With starts and ends sorted apart, a gap lies wherever a start comes after the end that is one place before it.
+    """
 
-    return F.aggregate(F.sort_array(spans), F.array().cast(_SPANS), add)
+    def sorted_edges(side: str) -> Column:
+        edges = F.transform(spans, lambda span: F.struct(*[span[f"{side}_{unit}"].alias(unit) for unit in _UNITS]))
+        return F.sort_array(edges)
+
+    def join(starts: Column, ends: Column) -> Column:
+        opening = F.filter(starts, lambda start, at: ~(start["word"] <= F.get(ends, at - 1)["word"]).eqNullSafe(True))
+        closing = F.filter(ends, lambda end, at: ~(F.get(starts, at + 1)["word"] <= end["word"]).eqNullSafe(True))
+        return F.zip_with(opening, closing, lambda a, b: F.struct(*[edge[unit] for unit in _UNITS for edge in (a, b)]))
+
+    joined = let(sorted_edges("start"), lambda starts: let(sorted_edges("end"), lambda ends: join(starts, ends)))
+    return joined.cast(_SPANS)
 
 
 def _portions(benchmark: DataFrame, portion_bytes: int) -> Iterator[pa.Table]:
@@ -115,14 +126,13 @@ class _Windows:
         n_words = np.diff(words.bounds)
         lengths = np.minimum(n_words, window_words)
         self.searches: list[tuple[WuManber, pa.ListArray]] = []
-        for length in np.unique(lengths[lengths > 0]):
+        for length in np.unique(lengths[lengths > 0]).tolist():
             chosen = np.flatnonzero(lengths == length)
             counts = n_words[chosen] - length + 1
             starts = positions_in(words.bounds[chosen], counts)
-            windows = np.lib.stride_tricks.sliding_window_view(symbols, length)[starts]
-            patterns, rows = np.unique(windows, axis=0, return_inverse=True)
-            sources = _lists(rows.ravel(), np.repeat(item_numbers[chosen], counts), len(patterns))
-            self.searches.append((WuManber(patterns), sources))
+            distinct, rows = np.unique(_first_equal(symbols, starts, length), return_inverse=True)
+            sources = _lists(rows, np.repeat(item_numbers[chosen], counts), len(distinct))
+            self.searches.append((WuManber(symbols, distinct, length), sources))
 
     def search(self, text: str = "text") -> Column:
         return map_texts(text, self._search_texts, f"n_words long, spans {_SPANS}, item_ids array<string>")
@@ -159,7 +169,19 @@ class _Windows:
         )
 
 
+def _first_equal(symbols: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """For the window at each start, the first start of an equal one. Classes are split by one symbol at a time."""
+    firsts, shared, classes = starts.copy(), np.arange(len(starts)), np.zeros(len(starts), np.int64)
+    for offset in range(length):
+        longer = classes << 32 | symbols[starts[shared] + offset]
+        _, classes, sizes = np.unique(longer, return_inverse=True, return_counts=True)
+        shared, classes = shared[sizes[classes] > 1], classes[sizes[classes] > 1]
+    _, leaders, classes = np.unique(classes, return_index=True, return_inverse=True)
+    firsts[shared] = starts[shared[leaders]][classes]
+    return firsts
+
+
 def _lists(owners: np.ndarray, values: np.ndarray, n_owners: int) -> pa.ListArray:
     """For each owner, its distinct values in ascending order. Negative ones are left out."""
     owners, values = np.divmod(np.unique((owners.astype(np.int64) << 32 | values)[values >= 0]), 1 << 32)
-    return pa.ListArray.from_arrays(bounds_of(np.bincount(owners, minlength=n_owners)), values)
+    return pa.ListArray.from_arrays(bounds_of(np.bincount(owners, minlength=n_owners)), values.astype(np.int32))

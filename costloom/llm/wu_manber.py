@@ -11,18 +11,24 @@ from costloom.llm.texts import extend_hash, high_bits
 
 _LONGEST_BLOCK = 3
 
+# In a shift table this sparse, few blocks are held up by another that shares their cell.
+_CELLS_PER_SYMBOL = 6
+
 # One window runs along each stretch of this many positions, and all of them step together.
 _LANE = 256
 
 
 class WuManber:
-    """The tables for `patterns`, a matrix with one distinct pattern per row."""
+    """The tables for distinct patterns, which are the `length` `symbols` from each of the ascending `starts` on.
+
+    Patterns may overlap, so all windows of a text take no more symbols than the text.
+    """
 
-    def __init__(self, patterns: np.ndarray):
-        self.patterns, self.length = patterns, patterns.shape[1]
+    def __init__(self, symbols: np.ndarray, starts: np.ndarray, length: int):
+        self.symbols, self.starts, self.length = symbols, starts.astype(np.int32), length
         self.block = min(_LONGEST_BLOCK, (self.length + 1) // 2)
-        self.table_bits = patterns.size.bit_length() + 1
-        symbols, starts = patterns.ravel(), np.arange(len(patterns)) * self.length
+        n_covered = int(np.minimum(np.diff(starts), length).sum() + length)
+        self.table_bits = (_CELLS_PER_SYMBOL * n_covered).bit_length()
 
         farthest = self.length - self.block + 1
         self.shifts = np.full(1 << self.table_bits, farthest, np.min_scalar_type(farthest))
@@ -30,11 +36,11 @@ class WuManber:
             self.shifts[high_bits(self._hash(symbols, starts + offset), self.table_bits)] = farthest - 1 - offset
 
         keys = self._bucket_keys(symbols, starts)
-        self.by_key = np.argsort(keys)
+        self.by_key = np.argsort(keys).astype(np.int32)
         self.keys = keys[self.by_key]
 
     def find(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The start and the pattern's row of every occurrence, overlapping ones included."""
+        """The start and the pattern's number of every occurrence, overlapping ones included."""
         starts = self._stops(text)
         keys = self._bucket_keys(text, starts)
         entry, end = np.searchsorted(self.keys, keys), np.searchsorted(self.keys, keys, side="right")
@@ -42,7 +48,9 @@ class WuManber:
         untested = np.arange(len(starts))
         while len(untested := untested[entry[untested] < end[untested]]):
             rows = self.by_key[entry[untested]]
-            is_equal = (text[starts[untested, None] + np.arange(self.length)] == self.patterns[rows]).all(axis=1)
+            in_text, in_pattern, is_equal = starts[untested], self.starts[rows], np.ones(len(rows), bool)
+            for offset in range(self.length):
+                is_equal &= text[in_text + offset] == self.symbols[in_pattern + offset]
             matches[untested[is_equal]] = rows[is_equal]
             untested = untested[~is_equal]
             entry[untested] += 1

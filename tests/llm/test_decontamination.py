@@ -1,3 +1,4 @@
+import pickle
 import random
 import re
 from hashlib import sha256
@@ -39,7 +40,15 @@ def test_the_search_finds_every_occurrence_in_a_small_alphabet(length):
     text, patterns = rng.integers(3, size=20_000) % 2, np.unique(rng.integers(2, size=(4 * length, length)), axis=0)
     rows = {tuple(pattern): row for row, pattern in enumerate(patterns)}
     expected = [(at, rows[window]) for at in range(len(text)) if (window := tuple(text[at : at + length])) in rows]
-    assert list(zip(*WuManber(patterns).find(text))) == expected and expected
+    search = WuManber(patterns.ravel(), np.arange(len(patterns)) * length, length)
+    assert list(zip(*search.find(text))) == expected and expected
+
+
+def test_overlapping_patterns_share_their_symbols():
+    symbols = np.random.default_rng(0).permutation(100_000).astype(np.int32)
+    search = WuManber(symbols, np.arange(len(symbols) - 49), 50)
+    assert len(pickle.dumps(search)) < 10 * symbols.nbytes
+    assert list(zip(*search.find(symbols[700:752]))) == [(0, 700), (1, 701), (2, 702)]
 
 
 @pytest.mark.parametrize("portion_bytes", [10**6, 400], ids=["at once", "in portions"])
@@ -64,6 +73,14 @@ def test_hits_match_brute_force(spark, portion_bytes):
             assert words_of(quoted) == words_of(text)[span.start_word : span.end_word]
 
 
+def test_many_spans_from_different_portions_are_joined(spark):
+    items = spark.createDataFrame([(1, "one two"), (2, "two three"), (3, "four"), (4, "two")], ITEMS)
+    docs = documents(spark, ["one two three four gap " * 30_000])
+    [found] = values_by_id(with_contamination(docs, items, portion_bytes=5), "contamination")
+    assert found.spans == [(5 * n, 5 * n + 4, 23 * n, 23 * n + 18) for n in range(30_000)]
+    assert found.item_ids == ["1", "2", "3", "4"]
+
+
 def test_clean_rows_stay_unchanged_without_a_shuffle(spark):
     rows = [(None, "fine", "x", "y"), (None, "fine", "x", "y"), (1, None, None, None), (1, "The answer!", "x", "y")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, contamination string, row string")
