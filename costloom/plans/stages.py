@@ -39,7 +39,9 @@ def overrides_of(inputs: Inputs, store: BillStore) -> DataFrame:
     """The hand-kept overrides, behind those that the store has merged from the fleet's tags."""
     if not store.overrides.exists():
         return inputs.overrides
-    merged = store.overrides.read().select(F.lit(-(2**63)).alias("entry_no"), "resource_id", "project")
+    rescued = store.last_merge.read(store.lost_override_buckets())
+    whole = store.overrides.read().unionByName(rescued, allowMissingColumns=True)
+    merged = whole.select(F.lit(-(2**63)).alias("entry_no"), "resource_id", "project")
     return merged.unionByName(inputs.overrides.select(merged.columns))
 
 

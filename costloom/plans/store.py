@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from costloom import files
 from costloom.layout import BILL_KEY, CALCULATED_CELLS, RAW_CELLS, bill_schema
 from costloom.operators.attribution import COST_CENTRE
 from costloom.sources.csv_files import bill_csv
@@ -25,6 +26,7 @@ _CATALOG_COLUMNS = """
 class BillStore:
     """The stages of the chargeback, in the order in which a run writes them.
 
+    last_merge        the overrides as the latest merge leaves them, written before it changes them
     overrides         the hand-kept overrides merged with the fleet's tags, if that job has run
     deliveries        when the delivery of each raw bill was cut
     raw               each month's typed charges
@@ -46,6 +48,8 @@ class BillStore:
         self.root = storage_root(spark, root)
         overrides = StructType.fromDDL(f"{INPUT_TABLES['resource_overrides']}, bucket int")
         self.overrides = StoredTable(spark, f"{self.root}/overrides", overrides, ["bucket"])
+        merged = StructType([*overrides, *StructType.fromDDL("previous_project string, merge_action string")])
+        self.last_merge = StoredTable(spark, f"{self.root}/overrides_last_merge", merged, ["bucket"])
         self.deliveries = self._table("deliveries", (*BILL_KEY, "created_at"), _BY_MONTH)
         self.raw = self._table("raw", _RAW_COLUMNS, _BY_MONTH)
         self.traced = self._table("traced", (*_RAW_COLUMNS, "fill_source"), _BY_MONTH)
@@ -61,5 +65,11 @@ class BillStore:
         self.month_ends = self._table("month_ends", ("payer_account_id", "bill_stop", *_BY_MONTH), _BY_MONTH)
         self.marker = self._table("marker", ("payer_account_id", "bill_stop"), ())
 
+    def lost_override_buckets(self) -> list[str]:
+        """The buckets that a merge died swapping in. `last_merge` has their rows."""
+        if not files.exists(self.spark, f"{self.last_merge.path}/_SUCCESS"):
+            return []
+        return [bucket for bucket in self.last_merge.partitions() if not self.overrides.has_partition(bucket)]
+
     def _table(self, name: str, columns: Sequence[str], partition_by: Sequence[str]) -> StoredTable:
         return StoredTable(self.spark, f"{self.root}/{name}", bill_schema(columns), partition_by)

@@ -2,11 +2,14 @@
 
 import csv
 import json
+import shutil
 from pathlib import Path
 
 import pytest
 
 from costloom import fleet
+from costloom.plans.stages import overrides_of
+from costloom.plans.store import BillStore
 from costloom.sources.inputs import Inputs
 from costloom.sources.schemas import FLEET_LISTINGS
 from tests.support import data_files, rows_of, write_tables
@@ -133,6 +136,19 @@ def test_the_audit_writes_each_list_per_account_and_replaces_its_tables(spark, a
         assert written.read_text(encoding="utf-8").startswith('"')
 
 
+def test_overrides_survive_a_merge_that_dies_while_swapping_a_bucket(spark, tmp_path, root):
+    volumes = [{"volume_id": f"vol-{n}", "tags": [{"tag_key": "Project", "tag_value": f"p{n}"}]} for n in range(9)]
+    fleet.upsert_overrides_from_inventory(spark, write_tables(tmp_path / "before", volume_listing=volumes), root)
+    store, expected = BillStore(spark, root), [(f"vol-{n}", f"p{n}") for n in range(9)]
+    shutil.rmtree(f"{store.overrides.path}/bucket={store.overrides.partitions()[0]}")
+
+    # The volumes are gone by the next run, so no listing can offer their projects again.
+    without_volumes = write_tables(tmp_path / "after")
+    assert rows_of(overrides_of(Inputs(spark, without_volumes), store), "resource_id", "project") == expected
+    fleet.upsert_overrides_from_inventory(spark, without_volumes, root)
+    assert rows_of(store.overrides.read(), "resource_id", "project") == expected
+
+
 def test_merging_the_same_offers_again_changes_no_project(spark, awkward_dir, root):
     first = rows_of(fleet.upsert_overrides_from_inventory(spark, awkward_dir, root), "resource_id", "project")
     stored = data_files(f"{root}/overrides")
