@@ -2,12 +2,12 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from costloom.functions.cells import count_and_cost, merged_count_and_cost, total
-from costloom.functions.times import hour_number, month_of
+from costloom.functions.times import hour_number
 from costloom.functions.usage import is_box_usage, is_instance_hour, monitored_instance
 from costloom.operators.lookup import Lookup
 from costloom.sources.inputs import Inputs
@@ -72,6 +72,9 @@ class InstanceSessions(StreamJob):
     row per instance and hour, and joined up with the stored sessions that it touches. The resulting
     changes are stored before they are merged, so a repeated batch merges the same changes again and does
     not count its lines twice.
+
+    Sessions are filed under the week in which they end so far. A batch therefore reads no week before its own
+    lines, and extending a session that began long ago rewrites only recent weeks.
     """
 
     # Lines whose starts lie at most this far apart share a session. It must be an hour or more.
@@ -79,15 +82,15 @@ class InstanceSessions(StreamJob):
 
     _COLUMNS = """
         resource_id string, first_start timestamp_ntz, last_start timestamp_ntz, line_count bigint,
-        unblended_cost decimal(30,10), start_month string"""
+        unblended_cost decimal(30,10), end_week bigint"""
 
     @cached_property
     def sessions(self) -> StoredTable:
-        return self._table("instance_sessions", self._COLUMNS, "start_month")
+        return self._table("instance_sessions", self._COLUMNS, "end_week")
 
     @cached_property
     def changes(self) -> StoredTable:
-        columns = f"{self._COLUMNS}, is_absorbed boolean, batch_id bigint"
+        columns = f"{self._COLUMNS}, is_replaced boolean, batch_id bigint"
         return self._table("instance_session_changes", columns, "batch_id")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -99,13 +102,13 @@ class InstanceSessions(StreamJob):
         if not self.changes.has_partition(batch_id):
             self.changes.replace_partitions(self._changes_from(lines).withColumn("batch_id", F.lit(batch_id)))
         changes = self.changes.read([batch_id])
-        self.sessions.merge(changes, ["resource_id", "first_start"], batch_id, is_delete=F.col("is_absorbed"))
+        self.sessions.merge(changes, ["resource_id", "first_start"], batch_id, is_delete=F.col("is_replaced"))
 
     def result(self) -> DataFrame:
-        return self.sessions.read().drop("start_month")
+        return self.sessions.read().drop("end_week")
 
     def _changes_from(self, lines: DataFrame) -> DataFrame:
-        """The sessions that `lines` begin or extend, and the stored ones that those absorb."""
+        """The sessions that `lines` begin or extend, and the stored ones that those replace."""
         first, last = F.col("first_start"), F.col("last_start")
         gap = F.make_dt_interval(mins=F.lit(self.gap_minutes))
         hours = lines.groupBy("resource_id", hour_number(F.col("usage_start")).alias("hour")).agg(
@@ -115,10 +118,9 @@ class InstanceSessions(StreamJob):
             (F.min("usage_start") - gap).alias("earliest"), (F.max("usage_start") + gap).alias("latest")
         )
         in_reach = [F.col("resource_id") == F.col("instance"), last >= F.col("earliest"), first <= F.col("latest")]
-        earliest, latest = reach.agg(F.min("earliest").cast("string"), F.max("latest").cast("string")).first()
-        earliest, latest = (F.lit(time).cast("timestamp_ntz") for time in (earliest, latest))
-        nearby = self.result().where((last >= earliest) & (first <= latest))
-        touched = nearby.join(reach, in_reach, "left_semi").withColumn("stored_start", first)
+        touched = self._stored_near(reach).join(reach, in_reach, "left_semi")
+        touched = touched.withColumn("stored_as", F.struct(first, "end_week"))
+        place = F.struct(F.col("session_start").alias("first_start"), _week_of(last).alias("end_week"))
 
         in_time = Window.partitionBy("resource_id").orderBy(first)
         reached = F.max(last).over(in_time.rowsBetween(Window.unboundedPreceding, -1))
@@ -130,11 +132,25 @@ class InstanceSessions(StreamJob):
             .agg(
                 F.max(last).alias("last_start"),
                 *merged_count_and_cost(),
-                F.array_union(F.array("session_start"), F.collect_list("stored_start")).alias("starts"),
+                F.collect_list("stored_as").alias("replaced"),
+                F.bool_or(F.isnull("stored_as")).alias("has_new_lines"),
             )
-            .withColumn("first_start", F.explode("starts"))
+            .where("has_new_lines")
+            .withColumn("place", F.explode(F.array_union(F.array(place), "replaced")))
         )
-        return sessions.withColumns({"is_absorbed": first != F.col("session_start"), "start_month": month_of(first)})
+        return sessions.select("*", "place.*", (F.col("place") != place).alias("is_replaced"))
+
+    def _stored_near(self, reach: DataFrame) -> DataFrame:
+        """The stored sessions that overlap the time from the least `earliest` to the greatest `latest`."""
+        span = F.min("earliest").cast("string"), F.max("latest").cast("string")
+        *times, first_week = reach.agg(*span, _week_of(F.min("earliest"))).first()
+        earliest, latest = (F.lit(time).cast("timestamp_ntz") for time in times)
+        weeks = [week for week in self.sessions.partitions() if first_week is not None and int(week) >= first_week]
+        return self.sessions.read(weeks).where((F.col("last_start") >= earliest) & (F.col("first_start") <= latest))
+
+
+def _week_of(time: Column) -> Column:
+    return F.floor(hour_number(time) / (7 * 24))
 
 
 class MonitoringMatch(StreamJob):

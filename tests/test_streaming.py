@@ -1,5 +1,9 @@
 """Streams give the same result when their input is shuffled and every batch is applied twice."""
 
+from datetime import datetime, timedelta
+from decimal import Decimal
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -98,6 +102,22 @@ def test_a_late_line_joins_two_sessions_across_a_month_end(spark, tmp_path):
     assert [[line_count for *_, line_count, _ in sessions] for sessions in results] == [[1], [1, 1], [3]]
 
 
+def test_extending_an_old_session_neither_reads_nor_rewrites_the_week_it_began_in(spark, tmp_path, root):
+    def lines(*resource_hours):
+        rows = [(name, datetime(2024, 1, 4) + timedelta(hours=hour), Decimal(1)) for name, hour in resource_hours]
+        return spark.createDataFrame(rows, "resource_id string, usage_start timestamp_ntz, unblended_cost decimal")
+
+    job = InstanceSessions(Inputs(spark, write_tables(tmp_path)), root)
+    job.apply(lines(("brief", 0), *[("lasting", hour) for hour in range(3 * 168)]), 0)
+    # Made-up damage, which would fail any batch that read the first week.
+    first_week = min(job.sessions.partitions())
+    Path(job.sessions.path, f"end_week={first_week}", "part-x.parquet").write_text("unreadable")
+    job.apply(lines(("lasting", 3 * 168)), 1)
+    job.apply(lines(), 2)
+    later = job.sessions.read(set(job.sessions.partitions()) - {first_week}).drop("end_week")
+    assert rows_of(later) == [("lasting", datetime(2024, 1, 4), datetime(2024, 1, 25), 505, 505)]
+
+
 def test_a_late_line_of_the_month_before_withdraws_an_alert(spark, tmp_path):
     export = [line(2, unblended_cost="5"), line(1, unblended_cost="4"), line(1, unblended_cost="1")]
     assert list(map(len, results_per_line(spark, tmp_path, OverspendAlerts, export))) == [0, 1, 0]
