@@ -25,15 +25,22 @@ class Lookup:
 
     `census` says how the rows are spread over the keys: it has the key columns and a `line_count`.
     Give it where such counts exist already; without it a large lookup counts the rows itself. `path` is
-    as for `materialize`.
+    as for `materialize`. A job that holds many lookups gives each a `share` of the broadcast limit.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], census: DataFrame | None = None, path: str | None = None):
+    def __init__(
+        self,
+        table: DataFrame,
+        keys: Sequence[str],
+        census: DataFrame | None = None,
+        path: str | None = None,
+        share: float = 1.0,
+    ):
         self.keys = list(keys)
         self.census = census
         self.table, self.n_rows, size = materialize_measured(table, F.count("*"), F.sum(_row_bytes(table)), path=path)
         self.is_empty = not self.n_rows
-        self.is_small = (size or 0) <= broadcast_limit(table.sparkSession)
+        self.is_small = (size or 0) <= share * broadcast_limit(table.sparkSession)
 
     def attach(self, rows: DataFrame, only: Column | None = None, spread_by: str = "line_id") -> DataFrame:
         """Left-join the table's other columns onto `rows`.
