@@ -5,10 +5,14 @@ from pyspark.sql import functions as F
 
 from costloom.files import materialize, scratch_folder
 from costloom.llm.byte_bpe import ByteBpe
+from costloom.llm.collocations import collocations, strongest
 from costloom.llm.decontamination import with_contamination, words_in
 from costloom.llm.language import LanguageModel, fit_languages
+from costloom.llm.packing import place_pieces
+from costloom.llm.periodic_runs import periodic_runs
 from costloom.llm.sharding import ShardTree, assign_shards
 from costloom.llm.simhash import near_duplicate_groups
+from costloom.llm.token_pieces import token_pieces
 from costloom.llm.toxicity import TOXIC_FROM, ToxicityModel, fit_toxicity
 from costloom.llm.vocabularies import in_tokenizer_folder, read_ranks, read_word_pieces
 from costloom.llm.warc import read_warc, resolve_revisits, write_warc
@@ -16,6 +20,7 @@ from costloom.llm.word_pieces import WordPieceCounter
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 PIECE_FILE = "piece_bpe_32k.model"
+TOKENIZER_FILE = "word_bpe_49k.json"
 
 # What a stored document takes beside its text: its id.
 _ROW_OVERHEAD_BYTES = 8
@@ -130,3 +135,35 @@ def shard_manifest(spark: SparkSession, data_dir: str, n_shards: int = 24) -> Da
     entries = materialize(docs.select("doc_id", size.alias("size"), F.crc32(data).alias("text_crc32")))
     placed = assign_shards(entries.withColumn("law", F.lit("key")), tree, ties=["text_crc32"])
     return placed.withColumn("grown_shard", tree.grown().shard_of("doc_id"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Each row's number of periodic runs, its longest one, and digests of all runs and of the collapsed text.
+
+    Of equally long runs the first counts, then that of the shortest period. Without a run, its four columns are null.
+    """
+    found = docs.select("doc_id", periodic_runs("text").alias("found")).select("doc_id", "found.*")
+    first_longest = F.array_position("runs.length", F.array_max("runs.length")).cast("int")
+    lines = F.transform("runs", lambda run: F.printf(F.lit("%s,%s,%s\n"), run["start"], run["length"], run["period"]))
+    return found.withColumn("longest", F.try_element_at("runs", first_longest)).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length DIV longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def top_collocations(spark: SparkSession, data_dir: str, per_language: int = 2000) -> DataFrame:
+    """Each language's strongest phrases of two or three words, with the counts that their scores come from."""
+    return strongest(collocations(read_table(spark, data_dir, "documents")), per_language)
+
+
+def packing_manifest(
+    spark: SparkSession, data_dir: str, tokenizer_file: str | None = None, end_id: int = 1, capacity: int = 4096
+) -> DataFrame:
+    """The training sequence and offset of each piece of each document, with a checksum of its token ids."""
+    docs = read_table(spark, data_dir, "documents")
+    pieces = token_pieces(docs, tokenizer_file or in_tokenizer_folder(TOKENIZER_FILE), end_id, capacity)
+    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)

@@ -1,6 +1,7 @@
 """Running numpy over columns of text, a slice of bounded size at a time."""
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 # A task's working memory is some tens of times this size, or that of its longest text.
 SLICE_BYTES = 2 * 1024 * 1024
 
+WHITE_SPACE = b" \t\n\x0b\x0c\r"
+
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -20,13 +23,15 @@ def or_empty(text: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
-def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
+def map_texts(
+    text: Column | str, compute: Callable[[pa.Array], pa.Array], returns: str, slice_bytes: int = SLICE_BYTES
+) -> Column:
     """A column of type `returns`. `compute` gets slices of whole texts without nulls, and gives a value for each."""
 
     # Each slice's values go back at once, so neither Python nor the JVM holds those of a whole batch.
     @F.arrow_udf(returns)
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (compute(part) for texts in batches for part in slices(texts))
+        return (compute(part) for texts in batches for part in slices(texts, slice_bytes))
 
     return over_slices(or_empty(text))
 
@@ -34,8 +39,13 @@ def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], retur
 def slices(texts: pa.Array, size: int = SLICE_BYTES, least_per_text: int = 1) -> Iterator[pa.Array]:
     """Runs of whole texts, each of at most `size` bytes plus one text. A text counts as `least_per_text` at least."""
     sizes = np.maximum(np.diff(utf8_bytes(texts)[1]), least_per_text)
-    cuts = np.flatnonzero(np.diff(bounds_of(sizes)[:-1] // size)) + 1
-    return (texts[start:stop] for start, stop in pairwise([0, *cuts, len(texts)]))
+    return (texts[portion] for portion in portions(sizes, size))
+
+
+def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Runs of items whose sizes add up to at most `limit` plus one item."""
+    cuts = np.flatnonzero(np.diff(bounds_of(sizes)[:-1] // limit)) + 1
+    return (slice(start, stop) for start, stop in pairwise([0, *cuts, len(sizes)]))
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -108,8 +118,21 @@ def split_words(texts: pa.Array) -> Words:
     data, bounds = utf8_bytes(texts)
     is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
     in_word = is_letter | (data - np.uint8(ord("0")) < 10) | (data >= 0x80)
+    return _words_of(data | (is_letter.view(np.uint8) << 5), bounds, in_word)
+
+
+def words_between(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
+    """Split at these ASCII characters, and change nothing else."""
+    data, bounds = utf8_bytes(texts)
+    return _words_of(data, bounds, ~is_any_of(data, separators))
+
+
+def is_any_of(data: np.ndarray, characters: bytes) -> np.ndarray:
+    return reduce(np.logical_or, (data == character for character in characters))
+
+
+def _words_of(data: np.ndarray, bounds: np.ndarray, in_word: np.ndarray) -> Words:
     starts, ends = runs_of(in_word, bounds)
-    lowered = (data | (is_letter.view(np.uint8) << 5))[in_word]
-    buffers = [None, pa.py_buffer(bounds_of(ends - starts)), pa.py_buffer(lowered)]
+    buffers = [None, pa.py_buffer(bounds_of(ends - starts)), pa.py_buffer(data[in_word])]
     values = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers)
     return Words(values, np.searchsorted(starts, bounds), starts, ends)
