@@ -5,10 +5,13 @@ up to a limit, that both contain (Ionescu, Popescu and Cahill, "Can characters r
 2014). It is normalised, so that a text has kernel 1 with itself. The Nyström method expresses the regression
 through a few landmark texts (Williams and Seeger, 2001), and one regression per language sets that language
 against the rest.
+
+N-grams are told apart by 57-bit hashes. A text's own are matched against those of the landmarks and counted in
+full, so the kernel means the same for texts of any length and alphabet.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +19,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
 from costloom.llm.sampling import labelled_sample
-from costloom.llm.texts import bounds_of, extend_hash, high_bits, map_texts, owners_of, slices, struct_of
+from costloom.llm.texts import code_points, extend_hash, map_texts, slices, struct_of
 
 UNDETERMINED = "und"
 
 _LONGEST_NGRAM = 4
-_BUCKET_BITS = 15
 _RIDGE = 0.1
 
 # The regressions aim at 0 and 1. A lead of a tenth counts as odds of e to 1.
@@ -30,31 +32,83 @@ _SHARPNESS = 10.0
 # Each training text also lends an excerpt of up to so many characters, so that short texts have landmarks too.
 _EXCERPT_CHARS = 120
 
-# A block of the presence matrix has at most 128 rows.
+# A landmark is an excerpt of at most so many characters, which bounds the size of the model.
+_LANDMARK_CHARS = 2048
+
+# A block of the presence matrix has at most 128 rows, whose numbers fit the low bits of a hash.
 _BLOCK_BYTES, _LEAST_BYTES_PER_ROW = 128 * 1024, 1024
+_ROW = np.uint64(127)
+_CHARS_AT_ONCE, _CELLS_AT_ONCE = 1 << 19, 1 << 16
 
 
-def presence_blocks(texts: pa.Array) -> Iterator[np.ndarray]:
-    """Rows of unit length, one per text, that say which hashed n-grams it contains. Their products are the kernel."""
-    n_buckets = 1 << _BUCKET_BITS
-    for block in slices(texts, _BLOCK_BYTES, _LEAST_BYTES_PER_ROW):
-        padded = [f" {text.lower()} " for text in block.to_pylist()]
-        symbols = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
-        row_starts = owners_of(bounds_of([len(text) for text in padded])) * n_buckets
-        present = np.zeros(len(block) * n_buckets, bool)
-        hashes = np.zeros(len(symbols) + 1, np.uint64)
+class Spectra(NamedTuple):
+    """A matrix of `weights` with a row for each of the ascending hashes `ngrams`."""
+
+    ngrams: np.ndarray
+    weights: np.ndarray
+
+
+def _presence(block: pa.Array) -> np.ndarray:
+    """In ascending order, the hash of each distinct n-gram of each text, with the text's row in its low bits."""
+    padded = [f" {text.lower()} " for text in block.to_pylist()]
+    all_symbols = code_points("".join(padded))
+    all_rows, found = np.repeat(np.arange(len(block), dtype=np.uint8), list(map(len, padded))), []
+    for start in range(0, len(all_symbols) + 1, _CHARS_AT_ONCE):
+        symbols, rows = (whole[start : start + _CHARS_AT_ONCE + _LONGEST_NGRAM] for whole in (all_symbols, all_rows))
+        hashes, cells = np.zeros(len(symbols) + 1, np.uint64), []
         for last in range(_LONGEST_NGRAM):
             hashes = extend_hash(hashes[:-1], symbols[last:])
-            cells = row_starts[last:] + high_bits(hashes, _BUCKET_BITS)
-            present[cells[row_starts[: len(cells)] == row_starts[last:]]] = True
-        rows = present.reshape(len(block), n_buckets).astype(np.float32)
-        rows /= np.sqrt(rows.sum(axis=1, keepdims=True))
-        yield rows
+            cells.append((hashes & ~_ROW | rows[last:])[rows[: len(hashes)] == rows[last:]])
+        found.append(_distinct(cells))
+    return found[0] if len(found) == 1 else _distinct(found)
+
+
+def _distinct(arrays: list[np.ndarray]) -> np.ndarray:
+    values = np.concatenate(arrays)
+    values.sort()
+    return values[_is_first(values)]
 
 
-def kernel_with(texts: pa.Array, landmarks: np.ndarray) -> np.ndarray:
-    """The kernel of each text with each row of `landmarks`, by one matrix product per block of texts."""
-    return np.concatenate([block @ landmarks.T for block in presence_blocks(texts)]).astype(np.float64)
+def _is_first(ascending: np.ndarray) -> np.ndarray:
+    return np.append(True, ascending[1:] != ascending[:-1])[: len(ascending)]
+
+
+def kernel_with(texts: pa.Array, spectra: Spectra) -> np.ndarray:
+    """The texts' presence rows, scaled to unit length, times the matrix of `spectra`."""
+    return _kernels_and_sizes(texts, spectra)[0]
+
+
+def _kernels_and_sizes(texts: pa.Array, spectra: Spectra) -> tuple[np.ndarray, np.ndarray]:
+    """The kernels, and each text's number of distinct n-grams.
+
+    Each product takes a block of texts, and only those rows of the matrix whose n-grams occur in it.
+    """
+    blocks = []
+    for block in slices(texts, _BLOCK_BYTES, _LEAST_BYTES_PER_ROW):
+        presence = _presence(block)
+        products, sizes = np.zeros((len(block), spectra.weights.shape[1])), np.zeros(len(block))
+        for start in range(0, len(presence), _CELLS_AT_ONCE):
+            cells = presence[start : start + _CELLS_AT_ONCE]
+            rows, ngrams = (cells & _ROW).view(np.int64), cells & ~_ROW
+            is_first = _is_first(ngrams)
+            places = np.searchsorted(spectra.ngrams[:-1], ngrams[is_first])
+            is_known = spectra.ngrams[places] == ngrams[is_first]
+            present = np.zeros((len(places), len(block)), np.float32)
+            present[np.cumsum(is_first) - 1, rows] = 1
+            products += present.T @ (spectra.weights[places] * is_known[:, None].astype(np.float32))
+            sizes += np.bincount(rows, minlength=len(block))
+        blocks.append((products / np.sqrt(sizes)[:, None], sizes))
+    return tuple(map(np.concatenate, zip(*blocks)))
+
+
+def _spectra_of(texts: pa.Array) -> Spectra:
+    """A column for each text, which is true for the n-grams that it contains."""
+    own = [_presence(texts[at : at + 1]) for at in range(len(texts))]
+    ngrams = _distinct(own)
+    contains = np.zeros((len(ngrams), len(texts)), bool)
+    for column, hashes in enumerate(own):
+        contains[np.searchsorted(ngrams, hashes), column] = True
+    return Spectra(ngrams, contains)
 
 
 @dataclass(frozen=True)
@@ -65,14 +119,14 @@ class LanguageModel:
     """
 
     languages: tuple[str, ...]
-    weighted_landmarks: np.ndarray
+    weighted_landmarks: Spectra | None
 
     def identify(self, text: Column | str) -> Column:
         """A struct of the likeliest `language` and a `score` from 0 to 1.
 
         The score is a softmax over the regressions, so a text unlike all learned languages gets about 1 over
         their number. Ties go to the language that sorts first. A null text, a text without a letter, and
-        every text under a model that has learned nothing, get `und` and 0.
+        every text under a model that has learned nothing, get `und` and 0. A very long text counts whole.
         """
         return map_texts(text, self.predict, "language string, score double")
 
@@ -80,9 +134,11 @@ class LanguageModel:
         best, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         if self.languages:
             has_letter = _has_letter(texts)
-            outputs = kernel_with(texts, self.weighted_landmarks)[has_letter]
+            outputs, sizes = (column[has_letter] for column in _kernels_and_sizes(texts, self.weighted_landmarks))
             best[has_letter] = outputs.argmax(axis=1)
-            scores[has_letter] = 1 / np.exp(_SHARPNESS * (outputs - outputs.max(axis=1, keepdims=True))).sum(axis=1)
+            # A text with more n-grams than all landmarks together has small kernels for its length alone.
+            sharpness = _SHARPNESS * np.sqrt(np.maximum(sizes / len(self.weighted_landmarks.ngrams), 1))[:, None]
+            scores[has_letter] = 1 / np.exp(sharpness * (outputs - outputs.max(axis=1, keepdims=True))).sum(axis=1)
         return struct_of(language=pa.array([*self.languages, UNDETERMINED]).take(best), score=scores)
 
 
@@ -101,32 +157,35 @@ def fit_languages(
 
 def train(texts: list[str], labels: list[str], n_landmarks: int) -> LanguageModel:
     if not texts:
-        return LanguageModel((), np.zeros((0, 1 << _BUCKET_BITS), np.float32))
+        return LanguageModel((), None)
     random = np.random.default_rng(0)
-    examples = pa.array(texts + [_excerpt(text, random) for text in texts])
-    landmarks = examples.take(random.permutation(len(examples))[:n_landmarks])
-    return regress(examples, labels * 2, landmarks)
+    examples = texts + [_excerpt(text, random.integers(_EXCERPT_CHARS // 8, _EXCERPT_CHARS), random) for text in texts]
+    chosen = random.permutation(len(examples))[:n_landmarks]
+    landmarks = [_excerpt(examples[at], _LANDMARK_CHARS, random) for at in chosen]
+    return regress(pa.array(examples), labels * 2, pa.array(landmarks))
 
 
 def regress(examples: pa.Array, labels: list[str], landmark_texts: pa.Array, ridge: float = _RIDGE) -> LanguageModel:
     """Solve the ridge regressions of all languages at once, in the space that the landmarks span."""
     languages, classes = np.unique(labels, return_inverse=True)
-    landmarks = np.concatenate(list(presence_blocks(landmark_texts)))
-    eigenvalues, eigenvectors = np.linalg.eigh(kernel_with(landmark_texts, landmarks))
+    landmarks = _spectra_of(landmark_texts)
+    norms = np.sqrt(landmarks.weights.sum(axis=0))
+    eigenvalues, eigenvectors = np.linalg.eigh(kernel_with(landmark_texts, landmarks) / norms)
     # Landmarks that are copies of each other add no direction.
     is_direction = eigenvalues > 1e-4
-    whitening = eigenvectors[:, is_direction] / np.sqrt(eigenvalues[is_direction])
+    whitening = eigenvectors[:, is_direction] / np.sqrt(eigenvalues[is_direction]) / norms[:, None]
     features = kernel_with(examples, landmarks) @ whitening
     targets = np.eye(len(languages))[classes]
     solution = np.linalg.solve(features.T @ features + ridge * np.eye(features.shape[1]), features.T @ targets)
-    return LanguageModel(tuple(languages.tolist()), (whitening @ solution).T.astype(np.float32) @ landmarks)
+    duals = (whitening @ solution).astype(np.float32)
+    weights = [rows @ duals for rows in np.array_split(landmarks.weights, len(landmarks.ngrams) // _CELLS_AT_ONCE + 1)]
+    return LanguageModel(tuple(languages.tolist()), Spectra(landmarks.ngrams, np.concatenate(weights)))
 
 
 def _has_letter(texts: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
 
 
-def _excerpt(text: str, random: np.random.Generator) -> str:
-    length = random.integers(_EXCERPT_CHARS // 8, _EXCERPT_CHARS)
+def _excerpt(text: str, length: int, random: np.random.Generator) -> str:
     start = random.integers(max(len(text) - length, 0) + 1)
     return text[start : start + length]

@@ -1,11 +1,12 @@
 import math
+import random
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from costloom.llm.language import fit_languages, kernel_with, regress
+from costloom.llm.language import fit_languages, kernel_with, regress, train
 from costloom.llm.queries import document_languages
 from tests.llm.support import ODD_TEXTS, documents, prose, table_rows, values_by_id
 
@@ -21,18 +22,45 @@ def model(spark):
     return fit_languages(spark.createDataFrame(rows + odd_rows, LABELLED), n_landmarks=40)
 
 
-def test_with_every_text_a_landmark_it_is_exact_kernel_ridge_regression():
-    def kernel(left: str, right: str) -> float:
-        a, b = ({f" {t} "[i : i + n] for n in range(1, 5) for i in range(len(t) + 3 - n)} for t in (left, right))
-        return len(a & b) / math.sqrt(len(a) * len(b))
+def plain_regression(texts: list[str], labels: list[str], unseen: list[str]) -> np.ndarray:
+    """Kernel ridge regression on the sets of n-grams themselves."""
+    padded = {text: f" {text} " for text in texts + unseen}
+    sets = {text: {t[i : i + n] for n in range(1, 5) for i in range(len(t) + 1 - n)} for text, t in padded.items()}
+    gram, cross = (
+        np.array([[len(sets[a] & sets[b]) / math.sqrt(len(sets[a]) * len(sets[b])) for b in texts] for a in rows])
+        for rows in (texts, unseen)
+    )
+    return cross @ np.linalg.solve(gram + 0.1 * np.eye(len(texts)), np.equal.outer(labels, sorted(set(labels))))
+
+
+def in_large_alphabet(lang: str, seed: int, n_chars: int) -> str:
+    """Made-up text in 3000 Han or Hangul characters of uneven frequency."""
+    letters = [chr({"han": 0x4E00, "hangul": 0xAC00}[lang] + n) for n in range(3000)]
+    return "".join(random.Random(seed).choices(letters, [1 / (n + 5) for n in range(3000)], k=n_chars))
 
+
+def test_with_every_text_a_landmark_it_is_exact_kernel_ridge_regression():
     labels = list(SYLLABLES) * 5
     texts, unseen = ([prose(seed + n, 6, SYLLABLES[lang]) for n, lang in enumerate(labels)] for seed in (0, 99))
-    gram, cross = (np.array([[kernel(a, b) for b in texts] for a in rows]) for rows in (texts, unseen))
-    expected = cross @ np.linalg.solve(gram + 0.1 * np.eye(len(texts)), np.tile(np.eye(3), (5, 1)))
+    for lang in ("han", "hangul"):
+        texts, labels = texts + [in_large_alphabet(lang, seed, 500) for seed in range(3)], labels + [lang] * 3
+        unseen.append(in_large_alphabet(lang, 99, 100_000))
+    unseen.append(prose(7, 100_000))
     fitted = regress(pa.array(texts), labels, pa.array(texts + texts[:2]), ridge=0.1)
-    # The few n-grams that share a hash bucket account for the tolerance.
-    assert kernel_with(pa.array(unseen), fitted.weighted_landmarks) == pytest.approx(expected, abs=0.02)
+    expected = plain_regression(texts, labels, unseen)
+    assert kernel_with(pa.array(unseen), fitted.weighted_landmarks) == pytest.approx(expected, abs=1e-5)
+
+
+def test_long_texts_in_large_alphabets_keep_their_language():
+    labels = [*SYLLABLES, "han", "hangul"] * 30
+    texts = [
+        prose(n, 100, SYLLABLES[lang]) if lang in SYLLABLES else in_large_alphabet(lang, n, 600)
+        for n, lang in enumerate(labels)
+    ]
+    cases = [(lang, n_chars) for lang in ("han", "hangul") for n_chars in (100, 100_000, 1_000_000)]
+    found = train(texts, labels, 100).predict(pa.array([in_large_alphabet(lang, 999, size) for lang, size in cases]))
+    assert found.field("language").to_pylist() == [lang for lang, _ in cases]
+    assert min(found.field("score").to_pylist()) > 0.4
 
 
 def test_unseen_texts_of_any_length_get_their_language(spark, model):
