@@ -12,25 +12,89 @@ smallest elements of a slot are those that follow its offset on that circle.
 
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costloom.llm.arrays import count_below, let, search_steps
+from costloom.operators.lookup import Lookup
+from costloom.settings import shuffle_partitions
+
+# A row's arrays take some hundred bytes of heap per k-mer, so longer texts are signed in chunks of this size.
+CHUNK_BYTES = 1 << 19
 
 # An element is one long: a hash in the high bits, and the k-mer's position in the low ones.
-_POSITION = (1 << 31) - 1
+_HASH_BITS, _POSITION_BITS = 33, 31
+_POSITION = (1 << _POSITION_BITS) - 1
 _HASH = ~_POSITION
 
 
 def with_signature(
-    rows: DataFrame, text: Column | str, name: str = "signature", k: int = 10, tuple_size: int = 2, slots: int = 64
+    rows: DataFrame,
+    text: Column | str,
+    name: str = "signature",
+    k: int = 10,
+    tuple_size: int = 2,
+    slots: int = 64,
+    chunk_bytes: int | None = CHUNK_BYTES,
 ) -> DataFrame:
     """Add the column `name`, or replace it: an array of `slots` integers over all k-mers of the text's UTF-8 bytes.
 
     A text of fewer than `k` bytes is its own single k-mer, and null reads as empty. Equal texts get equal
-    signatures. All rows and all other columns are kept, and nothing is shuffled.
+    signatures. All rows and all other columns are kept.
+
+    A first pass over `rows` finds the texts of more than `chunk_bytes`. Their chunks are shared among the tasks, and
+    nothing else is shuffled. Signatures do not depend on that size. Give None to save the pass if no text is long.
     """
     data = F.coalesce(text, F.lit("")).cast("binary")
+    if chunk_bytes is None:
+        return _signed_in_place(rows, data, name, k, tuple_size, slots)
+    key, elements, spread = (f"{part}_{uuid.uuid4().hex}" for part in ("key", "elements", "spread"))
+    is_long = F.length(data) > chunk_bytes
+    chunks = _chunks(rows.where(is_long).select(data.alias("data")), k, chunk_bytes)
+    smallest = Lookup(_smallest_elements(chunks, k, tuple_size, slots).toDF(key, elements), [key])
+    if smallest.is_empty:
+        return _signed_in_place(rows, data, name, k, tuple_size, slots)
+
+    keyed = rows.where(is_long).withColumns({key: F.xxhash64(data), spread: F.hash(F.struct("*").cast("string"))})
+    selected = let(F.col(elements), lambda ranked: _select(ranked, search_steps(ranked), tuple_size, slots))
+    signature = let(data, lambda bound: _hash_tuples(bound, selected, k))
+    long_rows = smallest.attach(keyed, spread_by=spread).withColumn(name, signature).drop(key, elements, spread)
+    return _signed_in_place(rows.where(~is_long), data, name, k, tuple_size, slots).union(long_rows)
+
+
+def _chunks(texts: DataFrame, k: int, size: int) -> DataFrame:
+    """The distinct texts' `data` in pieces that overlap by k - 1 bytes, each with its `text` and the bytes `before`."""
+
+    def cut(data: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.length(data) - k, F.lit(0)), F.lit(size))
+        return F.transform(starts, lambda before: F.struct(before, F.substring(data, before + 1, size + k - 1)))
+
+    keyed = texts.select("data", _compiled(F.xxhash64("data")).alias("text"))
+    chunks = keyed.select("text", F.inline(let(F.col("data"), cut))).toDF("text", "before", "data")
+    return chunks.distinct().repartition(shuffle_partitions(texts.sparkSession), "text", "before")
+
+
+def _smallest_elements(chunks: DataFrame, k: int, tuple_size: int, slots: int) -> DataFrame:
+    """Each `text` with the only elements that can be selected: the first few after each slot's offset, in order."""
+    starts = chunks.withColumn("at", F.explode(F.sequence(F.lit(1), F.greatest(F.length("data") - k + 1, F.lit(1)))))
+    kmer = F.xxhash64(F.substring("data", F.col("at"), k)).bitwiseAND(_HASH).alias("kmer")
+    positions = F.sort_array(F.collect_list(F.col("before") + F.col("at"))).alias("positions")
+    # A k-mer has one row per chunk however often it occurs. The counts of the earlier chunks offset its numbers.
+    in_chunks = starts.groupBy("text", "before", kmer).agg(positions)
+    earlier = F.sum(F.size("positions")).over(Window.partitionBy("text", "kmer").orderBy("before"))
+    offset = in_chunks.withColumn("earlier", (earlier - F.size("positions")).cast("int"))
+    occurrences = offset.select("text", "kmer", "earlier", F.posexplode("positions").alias("nth", "position"))
+
+    repeat = F.col("earlier") + F.col("nth") - 1
+    hashed = F.col("kmer").bitwiseXOR(F.when(repeat >= 0, F.xxhash64(repeat).bitwiseAND(_HASH)).otherwise(0))
+    arc = F.shiftright((F.shiftright(hashed, _POSITION_BITS) + (1 << _HASH_BITS - 1)) * slots, _HASH_BITS)
+    elements = occurrences.select("text", "position", hashed.alias("hash"), arc.alias("arc"))
+    ranked = elements.withColumn("rank", F.dense_rank().over(Window.partitionBy("text", "arc").orderBy("hash")))
+    element = F.col("hash").bitwiseOR(F.col("position"))
+    return ranked.where(F.col("rank") <= tuple_size).groupBy("text").agg(F.sort_array(F.collect_list(element)))
+
+
+def _signed_in_place(rows: DataFrame, data: Column, name: str, k: int, tuple_size: int, slots: int) -> DataFrame:
     elements, rehashed, steps = (f"{part}_{uuid.uuid4().hex}" for part in ("elements", "rehashed", "steps"))
     last_start = F.greatest(F.length(data) - k + 1, F.lit(1))
 
@@ -60,9 +124,9 @@ def as_hex(signature: Column | str) -> Column:
     return F.lower(F.array_join(digits, ""))
 
 
-def _compiled(array: Column) -> Column:
+def _compiled(value: Column) -> Column:
     """As a generator of its own, an expression is compiled, and the optimizer cannot inline it into a lambda."""
-    return F.explode(F.array(array))
+    return F.explode(F.array(value))
 
 
 def _kmers(data: Column, positions: Column, k: int) -> Column:
@@ -111,7 +175,8 @@ def _select(ranked: Column, steps: Column, tuple_size: int, slots: int) -> Colum
             return let(F.transform(picks[-1], following), lambda more: extend(*picks, more))
         return F.transform(picks[0], lambda _, slot: F.array(*[ranked[at[slot]].bitwiseAND(_POSITION) for at in picks]))
 
-    offsets = F.array(*[F.lit((slot << 64) // slots - (1 << 63)).cast("long") for slot in range(slots)])
+    first_hashes = [-(-(slot << _HASH_BITS) // slots) for slot in range(slots)]
+    offsets = F.array(*[F.lit((first << _POSITION_BITS) - (1 << 63)).cast("long") for first in first_hashes])
     smallest = F.transform(offsets, lambda offset: count_below(ranked, offset, steps) % F.size(ranked))
     return let(smallest, lambda first: extend(first))
 

@@ -6,9 +6,10 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from costloom.llm.neighbours import likeness_under_edit
 from costloom.llm.order_minhash import as_hex, likeness, with_signature
 from tests.llm.support import ODD_TEXTS, documents, prose, values_by_id
-from tests.support import plan_of
+from tests.support import plan_of, rows_of
 
 
 def plain_tuples(text: str | None, k: int, tuple_size: int, slots: int) -> list[list[bytes]]:
@@ -43,6 +44,26 @@ def test_signatures_match_a_plain_selection_of_minima(spark, shape):
     assert signatures == values_by_id(expected, F.transform("tuples", lambda kmers: F.hash(kmers)))
 
 
+@pytest.mark.parametrize(("shape", "chunk_bytes"), [((10, 2, 64), 4), ((3, 3, 5), 1000)])
+def test_texts_signed_in_chunks_get_the_same_signatures(spark, shape, chunk_bytes):
+    docs = documents(spark, [*ODD_TEXTS, prose(1, 3000), prose(1, 3000), "0123456789", "0123456789abcd"])
+    chunked, whole = (with_signature(docs, "text", "signature", *shape, size) for size in (chunk_bytes, None))
+    assert "Union" in plan_of(chunked) and rows_of(chunked) == rows_of(whole)
+
+
+def test_each_document_is_compared_with_its_edit_and_with_the_next(spark):
+    def plain_likeness(*texts: str) -> float:
+        return sum(left == right for left, right in zip(*(plain_tuples(text, 10, 2, 64) for text in texts))) / 64
+
+    ids, texts = [9, 4, 4, -1, None], [prose(1, 90), prose(1, 70), prose(1, 50), "", prose(2, 60)]
+    docs = spark.createDataFrame([(n, text or None) for n, text in zip(ids, texts)][::-1], "doc_id long, text string")
+    found = likeness_under_edit(docs, F.concat).select("doc_id", "n_chars", "near_edited", "near_next")
+    assert set(found.collect()) == {
+        (doc_id, len(text), plain_likeness(text, text + following), plain_likeness(text, following))
+        for doc_id, text, following in zip(ids, texts, texts[1:] + texts[:1])
+    }
+
+
 def test_likeness_falls_as_more_is_replaced(spark):
     text, other = prose(1, 1000), prose(2, 1000, "be du fa gi ho")
     texts = [text[: len(text) - cut] + other[:cut] for cut in (0, 300, 2000, len(text))]
