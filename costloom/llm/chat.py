@@ -7,11 +7,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costloom.llm.arrays import let
+from costloom.llm.numbering import ROWS_PER_RUN
 from costloom.llm.reply_trees import MESSAGE_KEY, best_branches, chain_messages, chain_replies
 from costloom.llm.texts import or_empty
 from costloom.operators.lookup import Lookup
 
-TURNS_PER_PART = 4096
+# The other half of the broadcast limit is for finding the branches.
+_BROADCAST_SHARE = 1 / 2
 
 
 @dataclass(frozen=True)
@@ -72,7 +74,7 @@ def format_reply_trees(
 
 
 def format_conversations(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int | None = None
 ) -> DataFrame:
     """Each conversation of `turns` (conv_id, turn, role, text), as `format_branches` describes it.
 
@@ -81,8 +83,9 @@ def format_conversations(
     """
     # Inside a struct, a null id joins like any other value.
     turns = turns.withColumn("conv_id", F.struct(F.col("conv_id").alias("id")))
-    branches = best_branches(chain_replies(turns, turns_per_part))
-    formatted = format_branches(branches, chain_messages(turns, turns_per_part), template, turns_per_part)
+    turns_per_run = turns_per_part or ROWS_PER_RUN
+    branches = best_branches(chain_replies(turns, turns_per_run))
+    formatted = format_branches(branches, chain_messages(turns, turns_per_run), template, turns_per_part)
     return formatted.withColumn("conv_id", F.col("conv_id.id"))
 
 
@@ -90,7 +93,7 @@ def format_branches(
     branches: DataFrame,
     messages: DataFrame,
     template: ChatTemplate = ChatTemplate(),
-    turns_per_part: int = TURNS_PER_PART,
+    turns_per_part: int | None = None,
     loss_role: str = "assistant",
 ) -> DataFrame:
     """One conversation per branch: `conv_id`, `leaf_id`, `branch_rank`, `branch_score`, `formatted`, `loss_spans`.
@@ -98,15 +101,19 @@ def format_branches(
     `messages` has one row per `conv_id` and `message_id`, with a `role` and `text` that read as empty if null.
     The spans are half-open ranges of the row's formatted UTF-8 bytes, one for each text of `loss_role`.
 
-    A conversation is one row, unless it has more than `turns_per_part` turns. It is then the concatenation of
-    `n_parts` rows in the order of `part`, so that no task gathers a group of unbounded size.
+    A conversation is one row, whatever its length. For conversations that may be too long for a row, ask for
+    `turns_per_part`: each then comes as `n_parts` rows, to be joined in the order of `part`, and no task gathers more.
     """
-    places, messages = Lookup(branches, MESSAGE_KEY), messages.select(*MESSAGE_KEY, "role", "text")
+    places = Lookup(branches, MESSAGE_KEY, share=_BROADCAST_SHARE)
+    messages = messages.select(*MESSAGE_KEY, "role", "text")
     if places.is_small:
         turns = messages.join(F.broadcast(places.table), MESSAGE_KEY)
     else:
         turns = Lookup(messages, MESSAGE_KEY).attach(places.table, spread_by="leaf_id")
-    parts = {"part": F.floor(F.col("position") / turns_per_part), "n_parts": F.ceil(F.col("length") / turns_per_part)}
+    parts = {}
+    if turns_per_part:
+        parts["part"] = F.floor(F.col("position") / turns_per_part)
+        parts["n_parts"] = F.ceil(F.col("length") / turns_per_part)
     head = F.concat(F.lit(template.turn_start), template.escape("role"), F.lit(template.role_end))
     turns = turns.withColumns({**parts, "text": template.escape("text")})
     turns = turns.withColumn("turn", F.concat(head, "text", F.lit(template.turn_end)))

@@ -99,6 +99,13 @@ def test_a_long_conversation_comes_in_parts_that_read_back_as_one(spark, without
     assert sum(len(row[3]) for row in parts) == sum(row.formatted_chars for row in digests)
 
 
+def test_unless_parts_are_asked_for_a_long_conversation_is_one_row(spark):
+    table = spark.createDataFrame([(1, n, "assistant", str(n)) for n in range(4100)], TURNS)
+    [row] = format_conversations(table).collect()
+    assert row.__fields__ == ["conv_id", "leaf_id", "branch_rank", "branch_score", "formatted", "loss_spans"]
+    assert [int(row.formatted[start:end]) for start, end in row.loss_spans] == list(range(4100))
+
+
 def test_an_empty_table_has_no_conversations(spark):
     assert rows_of(format_conversations(spark.createDataFrame([], TURNS))) == []
 
