@@ -3,6 +3,8 @@
 Only ids and scores take part in the joins. Texts join in once, when the chosen branches are formatted.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ MESSAGE_KEY = ["conv_id", "message_id"]
 
 _TURN_ORDER = ("turn", "role", "text")
 
+# The scores, the chosen branches, and all tables of ancestors together each get this much of the broadcast limit.
+_BROADCAST_SHARE = 1 / 6
+
 
 def best_branches(replies: DataFrame, per_tree: int | None = 1) -> DataFrame:
     """The messages on the `per_tree` best root-to-leaf paths of each tree, or on all paths if that is None.
@@ -29,14 +34,14 @@ def best_branches(replies: DataFrame, per_tree: int | None = 1) -> DataFrame:
     nodes = replies.dropna(subset=MESSAGE_KEY).groupBy(MESSAGE_KEY)
     nodes = materialize(nodes.agg(F.max("parent_id").alias("parent_id"), F.max("score").alias("score")))
     steps = _leaf_paths(nodes)
-    scores = Lookup(nodes.select(*MESSAGE_KEY, F.struct("score").alias("message")), MESSAGE_KEY)
-    steps = materialize(scores.attach(steps, spread_by="leaf_id").where(F.isnotnull("message")))
+    scores = Lookup(nodes.select(*MESSAGE_KEY, F.struct("score").alias("message")), MESSAGE_KEY, share=_BROADCAST_SHARE)
+    scored = scores.attach(steps, spread_by="leaf_id").where(F.isnotnull("message"))
 
     # Decimals add up exactly, so the order of the rows cannot tip a tie.
     mean = F.avg(F.col("message.score").try_cast("decimal(28,9)")).cast("double")
-    branches = steps.groupBy("conv_id", "leaf_id").agg(mean.alias("branch_score"), F.count("*").alias("length"))
-    chosen = Lookup(_best_ranked(branches, per_tree), ["conv_id", "leaf_id"])
-    on_chosen = chosen.attach(steps, spread_by="height").dropna(subset="branch_rank")
+    branches = scored.groupBy("conv_id", "leaf_id").agg(mean.alias("branch_score"), F.count("*").alias("length"))
+    chosen = Lookup(_best_ranked(branches, per_tree), ["conv_id", "leaf_id"], share=_BROADCAST_SHARE)
+    on_chosen = chosen.attach(steps, spread_by="height").where(F.col("height") < F.col("length"))
     position = (F.col("length") - 1 - F.col("height")).alias("position")
     return on_chosen.select("conv_id", "leaf_id", "branch_rank", "branch_score", "length", "message_id", position)
 
@@ -54,11 +59,11 @@ def _leaf_paths(nodes: DataFrame) -> DataFrame:
     """Each leaf with itself and all its ancestors, by pointer doubling.
 
     Joining the table of ancestors with itself doubles the distance that it spans, so a depth of d takes log d
-    passes, and no pass makes a row that the result does not need. Every pass is a table in the shared folder.
+    passes, and no pass makes a row that the result does not need. Each pass stores only the rows that it adds.
     """
     jumps, n_before = [], None
     ancestors = nodes.select(*MESSAGE_KEY, F.col("parent_id").alias("ancestor_id"))
-    while not (jump := Lookup(ancestors.dropna(), MESSAGE_KEY)).is_empty:
+    while not (jump := Lookup(ancestors.dropna(), MESSAGE_KEY, share=_BROADCAST_SHARE / (2 << len(jumps)))).is_empty:
         # In a forest, fewer messages have an ancestor at twice the distance. If not, only cycles are left.
         if jump.n_rows == n_before:
             break
@@ -70,13 +75,13 @@ def _leaf_paths(nodes: DataFrame) -> DataFrame:
 
     parents = nodes.select("conv_id", F.col("parent_id").alias("message_id"))
     leaves = nodes.join(parents.union(jump.table.select(MESSAGE_KEY)).distinct(), MESSAGE_KEY, "left_anti")
-    steps = materialize(leaves.select(*MESSAGE_KEY, F.col("message_id").alias("leaf_id"), F.lit(0).alias("height")))
+    steps = [materialize(leaves.select(*MESSAGE_KEY, F.col("message_id").alias("leaf_id"), F.lit(0).alias("height")))]
     # Long jumps come first: they find few rows, so the tables stay small until the last passes.
     for level, jump in reversed(list(enumerate(jumps))):
-        reached = jump.attach(steps, spread_by="leaf_id").dropna(subset="ancestor_id")
+        reached = jump.attach(reduce(DataFrame.union, steps), spread_by="leaf_id").dropna(subset="ancestor_id")
         higher = reached.select("conv_id", "ancestor_id", "leaf_id", F.col("height") + 2**level)
-        steps = materialize(steps.union(higher))
-    return steps
+        steps.append(materialize(higher.toDF(*steps[0].columns)))
+    return reduce(DataFrame.union, steps)
 
 
 def chain_replies(turns: DataFrame, turns_per_run: int = ROWS_PER_RUN) -> DataFrame:
