@@ -186,7 +186,9 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     wrong_digest. A segment that is stored twice counts once.
     """
     archives = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
-    records = archives.select("path", "content").mapInArrow(_parse_archives, from_arrow_schema(_RECORD))
+    parsed = archives.select("path", "content").mapInArrow(_parse_archives, from_arrow_schema(_RECORD))
+    # Whole records and segments go separate ways from here, and each archive is to be parsed only once.
+    records = files.materialize(parsed)
     numbers = {name: F.col(name).try_cast("long") for name in ("page_id", "segment_number", "total_length")}
     logical = reassemble(records.withColumns({**numbers, "captured_at": F.col("captured_at").try_cast("timestamp")}))
 
