@@ -27,6 +27,7 @@ TOXIC_FROM = 0.7
 _NGRAM_LENGTHS = range(3, 7)
 _BUCKET_BITS = 20
 _DIMENSIONS = 8
+_BLOCK_CHARS = 1 << 18
 _HALF_PASSAGES = (16, 64, 256)
 
 _STEPS = 100
@@ -67,19 +68,20 @@ class _Bags:
         words = split_words(pc.utf8_lower(texts))
         encoded = words.values.dictionary_encode()
         self.word_ids, self.n_distinct = encoded.indices.to_numpy(), len(encoded.dictionary)
-        self.subword_owners, self.buckets = _subwords(encoded.dictionary.cast(pa.large_string()).to_pylist())
-        self.word_weights = 1 / np.bincount(self.subword_owners)
+        self.subword_owners, self.buckets, counts = _subwords(encoded.dictionary.cast(pa.large_string()).to_pylist())
+        self.shares = counts / np.bincount(self.subword_owners, counts)[self.subword_owners]
         self.widths = [_Passages(words.bounds, half) for half in _HALF_PASSAGES]
 
     def keep_buckets(self, is_kept: np.ndarray) -> np.ndarray:
         """Leave out the subwords of the other buckets, and number the kept ones from 0. Returns those."""
         kept = is_kept[self.buckets]
         self.subword_owners, self.buckets = self.subword_owners[kept], (np.cumsum(is_kept) - 1)[self.buckets[kept]]
+        self.shares = self.shares[kept]
         return np.flatnonzero(is_kept)
 
     def worst_passages(self, bucket_values: np.ndarray) -> tuple[np.ndarray, Sequence[np.ndarray]]:
         """Average a number per bucket over the passages. Gives each text's sum over its worst ones, and those."""
-        word_values = np.bincount(self.subword_owners, bucket_values[self.buckets], self.n_distinct) * self.word_weights
+        word_values = np.bincount(self.subword_owners, bucket_values[self.buckets] * self.shares, self.n_distinct)
         # Whole numbers add up exactly, so a text's score does not depend on its neighbours in the batch.
         running = bounds_of(np.rint(word_values * 2**25).astype(np.int64)[self.word_ids])
         means, chosen = zip(*(passages.worst(running) for passages in self.widths))
@@ -92,13 +94,32 @@ class _Bags:
             sizes = passages.stops[worst] - passages.starts[worst]
             word_ids = self.word_ids[positions_in(passages.starts[worst], sizes)]
             word_values += np.bincount(word_ids, np.repeat(text_values * passages.word_share, sizes), self.n_distinct)
-        return np.bincount(self.buckets, (word_values * self.word_weights)[self.subword_owners], n_buckets)
+        return np.bincount(self.buckets, word_values[self.subword_owners] * self.shares, n_buckets)
 
 
-def _subwords(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """For every character n-gram of the words, which are marked at both ends: its word's number and its bucket."""
-    symbols = np.frombuffer("".join(f"<{word}>" for word in words).encode("utf-32-le"), np.uint32)
-    owners = owners_of(bounds_of(np.fromiter(map(len, words), np.int64, len(words)) + 2))
+def _subwords(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The character n-grams of the words, which are marked at both ends: the word's number, a bucket and a count.
+
+    Those of a very long word are summed block by block, so that it has no more entries than there are buckets.
+    """
+    owners, buckets = _ngrams([f"<{word}>" if len(word) <= _BLOCK_CHARS else "" for word in words])
+    found, overlap = [(owners, buckets, np.ones(len(owners)))], _NGRAM_LENGTHS[-1] - 1
+    for number, marked in ((number, f"<{word}>") for number, word in enumerate(words) if len(word) > _BLOCK_CHARS):
+        counts = np.zeros(1 << _BUCKET_BITS)
+        for start in range(0, len(marked), _BLOCK_CHARS):
+            block = marked[start : start + _BLOCK_CHARS + overlap]
+            # What lies wholly in the overlap is counted with the next block.
+            in_overlap, buckets = _ngrams([block, block[_BLOCK_CHARS:]])
+            counts += np.bincount(buckets, 1 - 2 * in_overlap, len(counts))
+        used = np.flatnonzero(counts)
+        found.append((np.full(len(used), number), used, counts[used]))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _ngrams(strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """For every character n-gram of the strings: its string's number and its bucket."""
+    symbols = np.frombuffer("".join(strings).encode("utf-32-le"), np.uint32)
+    owners = owners_of(bounds_of(np.fromiter(map(len, strings), np.int64, len(strings))))
     hashes, found = extend_hash(np.uint64(0), symbols), []
     for length in range(2, _NGRAM_LENGTHS.stop):
         hashes = extend_hash(hashes[:-1], symbols[length - 1 :])

@@ -1,8 +1,12 @@
 import os
+import tracemalloc
 import zlib
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from costloom.llm import toxicity
 from costloom.llm.queries import toxicity_scores
 from costloom.llm.sampling import labelled_sample
 from costloom.llm.toxicity import TOXIC_FROM, fit_toxicity
@@ -24,6 +28,52 @@ def model(spark):
     return fit_toxicity(documents(spark, [*texts, None]), spark.createDataFrame(labels, LABELS))
 
 
+def plain_score(model: toxicity.ToxicityModel, text: str) -> float:
+    """The forward pass, one n-gram, word and passage at a time."""
+    vectors, zero = dict(zip(model.buckets, model.embeddings)), np.zeros(len(model.weights))
+
+    def ngram_vector(ngram: str) -> np.ndarray:
+        state = 0
+        for character in ngram:
+            state = ((state ^ state >> 32) + ord(character) + 1) * 0x9E3779B97F4A7C15 % 2**64
+        return vectors.get(state >> 44, zero)
+
+    words = [
+        np.mean([ngram_vector(f"<{word}>"[i : i + n]) for n in range(3, 7) for i in range(len(word) + 3 - n)], axis=0)
+        for word in text.lower().split()
+    ]
+    logits = model.bias.copy()
+    for half in (16, 64, 256):
+        starts = range(0, max(len(words) - half, 1), half)
+        passages = [sum(words[start : start + 2 * half], zero) / (2 * half) for start in starts]
+        logits += max((passage @ model.weights for passage in passages), key=np.diff) * (half / 16) ** 0.5
+    return np.exp(logits[1]) / np.exp(logits).sum()
+
+
+@pytest.mark.parametrize("block_chars", [1000, 12])
+def test_scores_equal_a_plain_forward_pass(model, monkeypatch, block_chars):
+    monkeypatch.setattr(toxicity, "_BLOCK_CHARS", block_chars)
+    texts = ["", "Nincompoop", "kalo " + "blockheadé" * 5, prose(1, 700), abusive(2, "dunder"), abusive(3, "poop", 400)]
+    assert model.probabilities(pa.array(texts)) == pytest.approx([plain_score(model, text) for text in texts], rel=1e-5)
+
+
+def test_the_gradient_of_the_pooling_matches_finite_differences():
+    bags, random = toxicity._Bags(pa.array([prose(seed, 200) for seed in range(3)])), np.random.default_rng(0)
+    n_buckets = len(bags.keep_buckets(np.bincount(bags.buckets, minlength=2**20) > 0))
+    (values, direction), errors = random.normal(size=(2, n_buckets)) * [[1000], [0.01]], random.normal(size=3)
+    margins, passages = bags.worst_passages(values)
+    change = (bags.worst_passages(values + direction)[0] - margins) @ errors
+    assert bags.spread(errors, passages, n_buckets) @ direction == pytest.approx(change, rel=1e-3)
+
+
+def test_a_word_of_eight_megabytes_is_scored_in_little_memory(model):
+    tracemalloc.start()
+    (score,) = model.probabilities(pa.array(["nincompoop" * 800_000]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert score == pytest.approx(plain_score(model, "nincompoop" * 2000), rel=0.01) and peak < 150 << 20
+
+
 def test_unseen_texts_are_told_apart(spark, model):
     texts = [abusive(1000 + n, INSULTS[n % 3]) if n % 2 else prose(1000 + n, 80) for n in range(40)]
     scores = values_by_id(documents(spark, texts), model.score("text"))
