@@ -5,6 +5,7 @@ lowest rank is merged, leftmost first, until no pair has a rank. A segment tree
 that pair at its root. A merge changes three leaves, so a piece of n bytes takes O(n log n) steps.
 """
 
+from array import array
 from collections.abc import Mapping
 from itertools import chain
 
@@ -112,12 +113,12 @@ class ByteBpe:
         is_live = parts != _MERGED_AWAY
         return pa.ListArray.from_arrays(bounds_of(is_live)[bounds], parts[is_live].astype(np.int32))
 
-    def _merge(self, piece: bytes, width: int) -> list[int]:
+    def _merge(self, piece: bytes, width: int) -> array:
         """Merge one piece in a tree of `width` leaves. Gives for each byte the id of the part that starts there."""
         end = len(piece)
-        parts = self.byte_ids[np.frombuffer(piece, np.uint8)].tolist()
-        before, after = list(range(-1, end)), list(range(1, end + 1))
-        tree = [_NO_PAIR] * (2 * width)
+        parts = array("i", map(self.byte_ids.tolist().__getitem__, piece))
+        before, after = array("i", range(-1, end)), array("i", range(1, end + 1))
+        tree = array("q", [_NO_PAIR]) * (2 * width)
 
         def update(position: int) -> None:
             has_pair = parts[position] != _MERGED_AWAY and after[position] < end
