@@ -77,16 +77,17 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, r
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """Exactly one row of each group of near duplicates, with all its columns: the one with the smallest id.
 
-    Null ids come last, and equal ids are ordered by a hash of the text. Of repeated rows, one stays.
+    Null ids come last, and equal ids are ordered by a hash of the text, then of the row. Of repeated rows, one stays.
     """
     prints, leaders = _group(docs, shingle_words, radius)
     grouped = leaders.attach(prints, spread_by="key").where(F.isnotnull("leader"))
     copies = grouped.groupBy("key", (F.col("key") == F.col("leader")).alias("leads")).count()
     exceptions = Lookup(copies.where(~F.col("leads") | (F.col("count") > 1)).drop("count"), ["key"])
     judged = exceptions.attach(keyed(docs), spread_by="key")
-    kept = judged.where(F.isnull("leads"))
+    kept = judged.where(F.isnull("leads")).select("row")
     if not exceptions.table.where("leads").isEmpty():
-        kept = kept.union(judged.where("leads").dropDuplicates(["key"]))
+        first = F.min_by("row", F.xxhash64(F.to_json("row")))
+        kept = kept.union(judged.where("leads").groupBy("key").agg(first).drop("key"))
     return kept.select("row.*")
 
 

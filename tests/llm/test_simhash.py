@@ -88,3 +88,9 @@ def test_one_row_of_each_group_stays_despite_null_and_repeated_ids(request, spar
 
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
+
+
+def test_the_choice_among_rows_with_one_id_and_text_does_not_depend_on_their_order(spark):
+    rows, columns = [(1, "same", source) for source in ("a", "b", None, "c")], "doc_id long, text string, by string"
+    kept, other = (rows_of(drop_near_duplicates(spark.createDataFrame(rows[::step], columns))) for step in (1, -1))
+    assert kept == other and len(kept) == 1
