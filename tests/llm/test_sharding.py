@@ -1,10 +1,13 @@
+import math
 import re
+import struct
 import zlib
 from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 
 from costloom.llm.queries import shard_manifest
 from costloom.llm.sharding import ShardTree, assign_shards, write_shards
@@ -12,6 +15,7 @@ from tests.llm.support import table_rows
 from tests.support import plan_of, rows_of, settings
 
 N_KEYS = 40_000
+INT = struct.Struct("<i")
 
 
 def moves(spark, before: ShardTree, after: ShardTree) -> Counter:
@@ -97,3 +101,24 @@ def test_the_manifest_of_the_sample_documents(spark, sample_dir):
     assert {row.grown_shard for row in rows if row.grown_shard != row.shard} == {24}
     assert_gapless(rows)
     assert not re.search("Python|Arrow|SinglePartition", plan_of(manifest))
+
+
+def plain_shard(key: int, weights: list[float]) -> int:
+    """Descend a full tree of 3 racks a region and 4 shards a rack, each time to the child with the least draw."""
+
+    def draw(level: int, node: int, span: int) -> float:
+        state = 42
+        for data in (struct.pack("<Q", xxhash.xxh64_intdigest(b"%d" % key, 42)), *map(INT.pack, (level, node))):
+            state = xxhash.xxh64_intdigest(data, state)
+        return -math.log(((state >> 11) + 1) / 2**53) / sum(weights[node * span : (node + 1) * span])
+
+    node = 0
+    for level, (siblings, span) in enumerate([(len(weights) // 12, 12), (3, 4), (4, 1)]):
+        node = min(range(node * siblings, (node + 1) * siblings), key=lambda child: draw(level, child, span))
+    return node
+
+
+def test_shards_equal_a_plain_descent(spark):
+    weights = [1.0 + shard * shard % 7 for shard in range(36)]
+    found = rows_of(spark.range(2000).select("id", ShardTree(weights).shard_of("id")))
+    assert found == [(key, plain_shard(key, weights)) for key in range(2000)]
