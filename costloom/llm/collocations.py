@@ -13,6 +13,8 @@ UNKNOWN_LANGUAGE = "und"
 # The tables of phrases grow with the corpus, and each is joined twice.
 _BROADCAST_SHARE = 1 / 16
 
+_BANDS_PER_DOUBLING = 16
+
 
 def collocations(
     docs: DataFrame,
@@ -93,8 +95,15 @@ def _scored(phrases: DataFrame) -> DataFrame:
 def strongest(scored: DataFrame, per_language: int) -> DataFrame:
     """Each language's first collocations with their `rank` from 1: by score, then count, then the phrase's bytes.
 
-    A language's phrases are dealt into lots, of which only the leaders meet in one task.
+    A histogram of the scores says which phrases are in the running. In case very many of those tie, they are dealt
+    into lots, of which only the leaders meet in one task.
     """
+    scored, band = materialize(scored), F.floor(_BANDS_PER_DOUBLING * F.log2(F.col("score") + 1))
+    bands = scored.groupBy("lang", band.alias("band")).count()
+    higher = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("band"))) - F.col("count")
+    needed = bands.withColumn("higher", higher).where(F.col("higher") < per_language)
+    lowest = Lookup(needed.groupBy("lang").agg(F.min("band").alias("lowest_band")), ["lang"])
+    running = lowest.attach(scored, spread_by="phrase").where(band >= F.col("lowest_band"))
 
     def leaders(rows: DataFrame, *group: Column | str) -> DataFrame:
         best_first = Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("a"), "phrase")
@@ -102,5 +111,5 @@ def strongest(scored: DataFrame, per_language: int) -> DataFrame:
         return ranked.where(F.col("rank") <= per_language)
 
     lot = F.pmod(F.xxhash64("phrase"), F.lit(shuffle_partitions(scored.sparkSession)))
-    ranked = leaders(leaders(scored, "lang", lot), "lang")
+    ranked = leaders(leaders(running, "lang", lot), "lang")
     return ranked.select("lang", F.col("rank").cast("long"), *scored.drop("lang").columns)

@@ -5,10 +5,11 @@ neighbours are counted in tiles, first within each block and then within bins th
 The frequent pairs are ranked and take the place of the words. Two neighbouring pairs are a phrase of three words,
 so the same step counts those next, and only where both of their halves are frequent.
 
-Nothing is broadcast or collected: a block is told the ids of just the words and pairs that it holds. It sends each
-of them once, so even a pair that makes up most of the corpus adds only one entry per block to its bin.
+No vocabulary is broadcast or collected. A block sends each bin one packed row with its distinct words or pairs, and
+is told their ids in return. So even a pair that makes up most of the corpus adds only one entry per block to its bin.
 """
 
+import zlib
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import pairwise
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from costloom.files import materialize, materialize_measured
 from costloom.llm.numbering import with_row_number
+from costloom.llm.packed import pack, pack_strings, unpack, unpack_strings
 from costloom.llm.texts import (
     SLICE_BYTES,
     bounds_of,
@@ -28,13 +30,12 @@ from costloom.llm.texts import (
     high_bits,
     is_any_of,
     or_empty,
-    owners_of,
     portions,
     struct_of,
     utf8_bytes,
     words_between,
 )
-from costloom.llm.tiles import Tally, count_pairs, pack, unpack
+from costloom.llm.tiles import Tally, count_pairs
 from costloom.settings import shuffle_partitions
 
 BLOCK_BYTES = 8 << 20
@@ -48,29 +49,33 @@ _GAP = 0
 
 _WORDS_PER_BIN = 2 << 20
 
+_BLOCK_COLUMNS = """
+    n_words long, totals array<struct<lang: string, n: long>>, ids binary,
+    hashes binary, entries binary, counts binary"""
+_BIN_COLUMNS = """
+    bin long, frequent array<struct<id: long, prefix: long, suffix: long, count: long>>,
+    answers array<struct<block: long, ids: binary>>"""
+
 
 class PhraseCounts:
     """The words and phrases that occur at least `min_count` times within a language.
 
     Letters A to Z are lower-cased. Words lie between spaces, tabs and breaks, which are line ends and `.,;:!?`.
-    A task holds one block of about `block_bytes` of whole texts, or one bin of about two million pairs at most.
+    A task holds one block of about `block_bytes` of whole texts, or one bin of about two million entries at most.
     """
 
     def __init__(self, docs: DataFrame, lang: Column, text: Column, min_count: int, block_bytes: int = BLOCK_BYTES):
         texts = docs.select(or_empty(lang).alias("lang"), or_empty(text).alias("text"))
-        columns = "n_words long, words array<struct<lang: string, word: string, count: long>>, ids binary"
-        blocks = texts.mapInArrow(partial(_cut_blocks, block_bytes=block_bytes), columns)
+        blocks = texts.mapInArrow(partial(_cut_blocks, block_bytes=block_bytes), _BLOCK_COLUMNS)
         # The stored table pins the numbers of the blocks.
         numbered = blocks.withColumn("block", F.monotonically_increasing_id())
-        blocks, n_words = materialize_measured(numbered, F.sum("n_words"))
-        self.min_count = min_count
+        self._blocks, n_words = materialize_measured(numbered, F.sum("n_words"))
         self._n_bins = max(shuffle_partitions(docs.sparkSession), (n_words or 0) // _WORDS_PER_BIN)
-        self._blocks = blocks.select("block", "ids")
-        self._entries = blocks.select("block", F.posexplode("words")).select("block", "pos", "col.*")
+        self.min_count = min_count
 
     def totals(self) -> DataFrame:
         """Each `lang` with `n`, the number of all its words, rare ones included."""
-        return self._entries.groupBy("lang").agg(F.sum("count").alias("n"))
+        return self._blocks.select(F.inline("totals")).groupBy("lang").agg(F.sum("n").alias("n"))
 
     def levels(self, max_words: int) -> Iterator[DataFrame]:
         """A table for each length up to `max_words`, with a phrase's `id` among those of its length and its `count`.
@@ -78,39 +83,44 @@ class PhraseCounts:
         Single words come with their `lang` and `word`. A longer phrase has the ids of its `prefix` and its
         `suffix` in the table before, which are all of it but the last word and all but the first.
         """
-        sums = self._entries.groupBy("lang", "word").agg(F.sum("count").alias("count"))
-        frequent = materialize(sums.where(F.col("count") >= self.min_count)).withColumn("all", F.lit(0))
-        ranked = with_row_number(frequent, "id", "all", [F.desc("count"), F.asc("lang"), F.asc("word")])
-        yield (vocabulary := materialize(ranked.drop("all")))
-
-        told = self._entries.join(vocabulary.hint("shuffle_hash"), ["lang", "word"]).select("block", "pos", "id")
-        blocks = _relabelled(self._blocks, told, _with_word_ids)
-        deal = partial(_deal_pairs, n_bins=self._n_bins)
+        vocabulary, blocks = self._ranked_words()
+        word, lang = (F.split("entry", " ", 2)[part] for part in (0, 1))
+        yield vocabulary.select("id", "count", lang.alias("lang"), word.alias("word"))
         for n_words in range(2, max_words + 1):
-            goes_on = n_words < max_words
-            blocks = materialize(blocks) if goes_on else blocks
-            bins = self._settled(blocks.mapInArrow(deal, "bin long, block long, pairs binary"), goes_on)
-            yield bins.select(F.inline("frequent"))
-            told = bins.select("bin", F.inline("answers"))
-            blocks = _relabelled(blocks, told, partial(_with_pair_ids, n_bins=self._n_bins))
-
-    def _settled(self, dealt: DataFrame, with_answers: bool) -> DataFrame:
-        settle = partial(_settle_bin, n_bins=self._n_bins, min_count=self.min_count, with_answers=with_answers)
-        columns = (
-            "bin long, frequent array<struct<id: long, prefix: long, suffix: long, count: long>>, "
-            "answers array<struct<block: long, ids: binary>>"
-        )
-        return materialize(dealt.groupBy("bin").applyInArrow(lambda fragments: settle(fragments), columns))
+            frequent, blocks = self._ranked_pairs(blocks, goes_on=n_words < max_words)
+            yield frequent
+
+    def _ranked_words(self) -> tuple[DataFrame, DataFrame]:
+        """The frequent words with their ranks as ids, and the blocks in those ids."""
+        deal, min_count = partial(_deal_words, n_bins=self._n_bins), self.min_count
+        lists = self._blocks.select("block", "hashes", "entries", "counts")
+        dealt = lists.mapInArrow(deal, "bin long, block long, entries binary, counts binary").groupBy("bin")
+        sums = dealt.applyInArrow(lambda sent: _frequent_words(sent, min_count), "bin long, entry string, count long")
+        frequent = materialize(sums.withColumn("corpus", F.lit(0)))
+        vocabulary = materialize(with_row_number(frequent, "id", "corpus", [F.desc("count"), F.asc("entry")]))
+        told = dealt.cogroup(vocabulary.groupBy("bin")).applyInArrow(_word_ids, "bin long, block long, ids binary")
+        return vocabulary, _relabelled(self._blocks, told, lambda places, ids: np.append(_GAP, ids)[places])
+
+    def _ranked_pairs(self, blocks: DataFrame, goes_on: bool) -> tuple[DataFrame, DataFrame]:
+        """The frequent pairs of neighbouring ids and, if the counting `goes_on`, the blocks in the ids of those."""
+        blocks = materialize(blocks) if goes_on else blocks
+        dealt = blocks.mapInArrow(partial(_deal_pairs, n_bins=self._n_bins), "bin long, block long, pairs binary")
+        settle = partial(_settle_pairs, n_bins=self._n_bins, min_count=self.min_count, with_answers=goes_on)
+        bins = materialize(dealt.groupBy("bin").applyInArrow(lambda sent: settle(sent), _BIN_COLUMNS))
+        told, translate = bins.select("bin", F.inline("answers")), partial(_with_pair_ids, n_bins=self._n_bins)
+        return bins.select(F.inline("frequent")), _relabelled(blocks, told, translate)
 
 
 def _relabelled(blocks: DataFrame, told: DataFrame, translate: Callable[..., np.ndarray]) -> DataFrame:
-    """The blocks with the ids that `translate` makes of their old ones and of what each is `told`."""
+    """The blocks with the ids that `translate` makes of their old ones and of all that they are `told`, bin by bin."""
 
     def relabel(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return pa.table({"block": block["block"], "ids": [pack(translate(unpack(block["ids"][0].as_py()), answers))]})
+        replies = [np.zeros(0, np.int64), *map(unpack, answers.sort_by("bin")["ids"].to_pylist())]
+        ids = translate(unpack(block["ids"][0].as_py()), np.concatenate(replies))
+        return pa.table({"block": block["block"], "ids": [pack(ids)]})
 
-    by_block = told.withColumnRenamed("block", "asker").groupBy("asker")
-    return blocks.groupBy("block").cogroup(by_block).applyInArrow(relabel, "block long, ids binary")
+    by_block = blocks.select("block", "ids").groupBy("block")
+    return by_block.cogroup(told.groupBy("block")).applyInArrow(relabel, "block long, ids binary")
 
 
 def _cut_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -128,26 +138,83 @@ def _cut_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator
 
 
 def _block_of(docs: pa.RecordBatch) -> pa.RecordBatch:
-    """One row: the distinct words of each language, and the texts as places in that list, counted from 1."""
-    texts, langs = pc.ascii_lower(docs["text"]), docs["lang"].dictionary_encode()
-    words = words_between(texts, _BREAKS + _SPACES)
-    spellings, text = words.values.dictionary_encode(), owners_of(words.bounds)
-    entries = pa.array(langs.indices.to_numpy().astype(np.int64)[text] << 32 | spellings.indices).dictionary_encode()
-    keys, places = entries.dictionary.to_numpy(), entries.indices.to_numpy()
-    listed = struct_of(
-        lang=langs.dictionary.take(keys >> 32).cast(pa.string()),
-        word=spellings.dictionary.take(keys.astype(np.int32)).cast(pa.string()),
-        count=np.bincount(places),
+    """One row: the distinct `entries` in the order of their hashes, and the texts as places among them from 1.
+
+    An entry is a word, a space and its language.
+    """
+    docs = docs.sort_by("lang")
+    langs = pc.run_end_encode(docs["lang"].cast(pa.string()))
+    languages = [_words_of_language(docs[start:stop]) for start, stop in pairwise([0, *langs.run_ends.to_numpy()])]
+    entries, counts, places = zip(*languages)
+    firsts = bounds_of(list(map(len, entries)))
+    entries, totals = pa.concat_arrays(entries), np.array([own.sum() for own in counts])
+
+    hashes = np.fromiter(map(zlib.crc32, entries.to_numpy(zero_copy_only=False)), np.int64)
+    order = np.argsort(hashes)
+    new_places = np.empty(len(order), np.int32)
+    new_places[order] = np.arange(len(order)) + 1
+    ids = [np.append(_GAP, new_places[start:stop])[own] for own, (start, stop) in zip(places, pairwise(firsts))]
+    return pa.record_batch(
+        {
+            "n_words": [totals.sum()],
+            "totals": _one_list(struct_of(lang=langs.values, n=totals)),
+            "ids": [pack(np.concatenate(ids))],
+            "hashes": [pack(np.diff(hashes[order], prepend=0))],
+            "entries": [pack_strings(entries.take(order))],
+            "counts": [pack(np.concatenate(counts)[order])],
+        }
     )
-    breaks = np.flatnonzero(is_any_of(utf8_bytes(texts)[0], _BREAKS))
-    ids = np.insert(places + 1, np.union1d(np.searchsorted(words.starts, breaks), words.bounds), _GAP)
-    return pa.record_batch({"n_words": [len(places)], "words": _one_list(listed), "ids": [pack(ids)]})
 
 
-def _with_word_ids(places: np.ndarray, answers: pa.Table) -> np.ndarray:
-    ids = np.full(places.max(initial=_GAP) + 1, _GAP)
-    ids[answers["pos"].to_numpy() + 1] = answers["id"].to_numpy()
-    return ids[places]
+def _words_of_language(docs: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Of texts in one language: the distinct entries, their counts, and the texts as places among them from 1."""
+    texts = pc.ascii_lower(docs["text"])
+    words = words_between(texts, _BREAKS + _SPACES)
+    distinct = words.values.dictionary_encode()
+    lang, space = pa.array([docs["lang"][0].as_py(), " "], pa.large_binary())
+    places, breaks = distinct.indices.to_numpy(), np.flatnonzero(is_any_of(utf8_bytes(texts)[0], _BREAKS))
+    gaps = np.flatnonzero(np.bincount(np.append(np.searchsorted(words.starts, breaks), words.bounds)))
+    entries = pc.binary_join_element_wise(distinct.dictionary, lang, space)
+    return entries, np.bincount(places), np.insert(places + 1, gaps, _GAP)
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(batch.num_rows))
+
+
+def _row_per_bin(block: int, bins: np.ndarray, **packers: Callable[[slice], bytes]) -> pa.RecordBatch:
+    """For each run of equal `bins`, a row with what the packers make of that run."""
+    firsts = np.flatnonzero(np.diff(bins, prepend=-1))
+    runs = [slice(start, stop) for start, stop in pairwise([*firsts, len(bins)])]
+    packed = {name: pa.array(list(map(packer, runs)), pa.binary()) for name, packer in packers.items()}
+    return pa.record_batch({"bin": bins[firsts], "block": np.full(len(firsts), block), **packed})
+
+
+def _deal_words(batches: Iterable[pa.RecordBatch], n_bins: int) -> Iterator[pa.RecordBatch]:
+    for row in _rows(batches):
+        entries, counts = unpack_strings(row["entries"]), unpack(row["counts"])
+        packers = {"entries": lambda run: pack_strings(entries[run]), "counts": lambda run: pack(counts[run])}
+        yield _row_per_bin(row["block"], np.cumsum(unpack(row["hashes"])) * n_bins >> 32, **packers)
+
+
+def _frequent_words(sent: pa.Table, min_count: int) -> pa.Table:
+    distinct = pa.concat_arrays(list(map(unpack_strings, sent["entries"].to_pylist()))).dictionary_encode()
+    counts = np.concatenate(list(map(unpack, sent["counts"].to_pylist())))
+    counts = np.bincount(distinct.indices.to_numpy(), counts).astype(np.int64)
+    kept = np.flatnonzero(counts >= min_count)
+    entries = distinct.dictionary.take(kept).cast(pa.string())
+    return pa.table({"bin": pa.repeat(sent["bin"][0], len(kept)), "entry": entries, "count": counts[kept]})
+
+
+def _word_ids(sent: pa.Table, vocabulary: pa.Table) -> pa.Table:
+    asked = list(map(unpack_strings, sent["entries"].to_pylist()))
+    places = pc.index_in(pa.concat_arrays(asked), vocabulary["entry"].cast(pa.large_binary()))
+    ids = vocabulary["id"].take(places).fill_null(_GAP).to_numpy()
+    return pa.table({"bin": sent["bin"], "block": sent["block"], "ids": _replies(ids, list(map(len, asked)))})
+
+
+def _replies(ids: np.ndarray, sizes: list[int]) -> pa.Array:
+    return pa.array([pack(ids[start:stop]) for start, stop in pairwise(bounds_of(sizes))], pa.binary())
 
 
 def _pairs_by_bin(ids: np.ndarray, n_bins: int) -> tuple[np.ndarray, Tally, np.ndarray, np.ndarray]:
@@ -158,46 +225,39 @@ def _pairs_by_bin(ids: np.ndarray, n_bins: int) -> tuple[np.ndarray, Tally, np.n
     at = np.flatnonzero((ids[:-1] != _GAP) & (ids[1:] != _GAP))
     tally = count_pairs(ids[at], ids[at + 1], np.ones(len(at), np.int32))
     bins = high_bits(extend_hash(extend_hash(np.uint64(0), tally.left), tally.right), 32) * n_bins >> 32
-    order = np.argsort(bins << 39 | tally.left, kind="stable")
-    return at, tally, order, bins[order]
+    in_order = np.sort(bins << 32 | np.arange(len(bins)))
+    return at, tally, in_order.astype(np.int32), in_order >> 32
 
 
 def _deal_pairs(batches: Iterable[pa.RecordBatch], n_bins: int) -> Iterator[pa.RecordBatch]:
-    """For each block and bin, one row with the block's distinct pairs of that bin and their counts."""
-    for batch in batches:
-        for block, ids in zip(batch["block"], batch["ids"]):
-            _, tally, order, bins = _pairs_by_bin(unpack(ids.as_py()), n_bins)
-            pairs = np.stack([column[order] for column in tally[:3]])
-            firsts = np.flatnonzero(np.diff(bins, prepend=-1))
-            fragments = [pack(pairs[:, start:stop]) for start, stop in pairwise([*firsts, len(bins)])]
-            columns = bins[firsts], pa.repeat(block, len(firsts)), pa.array(fragments, pa.binary())
-            yield pa.record_batch(list(columns), ["bin", "block", "pairs"])
+    for row in _rows(batches):
+        _, tally, order, bins = _pairs_by_bin(unpack(row["ids"]), n_bins)
+        pairs = np.stack([column[order] for column in tally[:3]])
+        yield _row_per_bin(row["block"], bins, pairs=lambda run: pack(pairs[:, run]))
 
 
-def _settle_bin(fragments: pa.Table, n_bins: int, min_count: int, with_answers: bool) -> pa.Table:
+def _settle_pairs(sent: pa.Table, n_bins: int, min_count: int, with_answers: bool) -> pa.Table:
     """One row: the bin's frequent pairs, and for each block the new ids of the pairs that it sent, in their order.
 
     Bins are like samples of one another, so dealing out ids in turn by the rank within each ranks them all.
     """
-    sent = [unpack(pairs).reshape(3, -1) for pairs in fragments["pairs"].to_pylist()]
-    tally, own_bin = count_pairs(*np.concatenate(sent, axis=1)), fragments["bin"][0].as_py()
+    asked = [unpack(pairs).reshape(3, -1) for pairs in sent["pairs"].to_pylist()]
+    tally, own_bin = count_pairs(*np.concatenate(asked, axis=1)), sent["bin"][0].as_py()
     kept = np.flatnonzero(tally.counts >= min_count)
     kept = kept[np.lexsort((tally.right[kept], tally.left[kept], -tally.counts[kept]))]
     ids = np.full(len(tally.counts), _GAP)
     ids[kept] = np.arange(len(kept)) * n_bins + own_bin + 1
     frequent = struct_of(id=ids[kept], prefix=tally.left[kept], suffix=tally.right[kept], count=tally.counts[kept])
 
-    bounds = bounds_of([pairs.shape[1] for pairs in sent]) if with_answers else []
-    replies = pa.array([pack(ids[tally.slots[start:stop]]) for start, stop in pairwise(bounds)], pa.binary())
-    answers = struct_of(block=fragments["block"].to_numpy()[: len(replies)], ids=replies)
+    replies = _replies(ids[tally.slots], [pairs.shape[1] for pairs in asked] if with_answers else [])
+    answers = struct_of(block=sent["block"].to_numpy()[: len(replies)], ids=replies)
     return pa.table({"bin": [own_bin], "frequent": _one_list(frequent), "answers": _one_list(answers)})
 
 
-def _with_pair_ids(ids: np.ndarray, answers: pa.Table, n_bins: int) -> np.ndarray:
+def _with_pair_ids(ids: np.ndarray, told: np.ndarray, n_bins: int) -> np.ndarray:
     at, tally, order, _ = _pairs_by_bin(ids, n_bins)
     of_slot, pair_ids = np.empty(len(order), np.int64), np.full(len(ids), _GAP)
-    if len(order):
-        of_slot[order] = np.concatenate([unpack(reply) for reply in answers.sort_by("bin")["ids"].to_pylist()])
+    of_slot[order] = told
     pair_ids[at] = of_slot[tally.slots]
     return pair_ids
 

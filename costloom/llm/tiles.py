@@ -1,4 +1,4 @@
-"""Counting pairs of frequency-ranked ids, and packing arrays of ids for a shuffle.
+"""Counting pairs of frequency-ranked ids.
 
 The square of all pairs is cut into tiles of 256 by 256. Since frequent ids are small, most occurrences fall into
 the few tiles near the origin. Those are counted by direct addressing, with no hashing or sorting. The others are
@@ -9,7 +9,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 
 _SIDE_BITS = 8
 _CELL_BITS = 2 * _SIDE_BITS
@@ -53,14 +52,3 @@ def count_pairs(left: np.ndarray, right: np.ndarray, weights: np.ndarray, dense_
     examples = np.empty(len(counts), np.int64)
     examples[slots] = np.arange(len(left))
     return Tally(left[examples], right[examples], counts, slots)
-
-
-def pack(numbers: np.ndarray) -> bytes:
-    """Whole numbers in about as many bits as they carry. Bytes of equal significance lie together, and are squeezed."""
-    planes = np.ascontiguousarray(numbers, "<i8").reshape(-1, 1).view(np.uint8).T
-    return zstandard.compress(planes.tobytes(), 1)
-
-
-def unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    return planes.T.copy().view("<i8").ravel()

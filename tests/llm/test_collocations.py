@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from costloom.llm.collocations import association, collocations, strongest
+from costloom.llm.packed import pack, unpack
 from costloom.llm.queries import top_collocations
-from costloom.llm.tiles import count_pairs, pack, unpack
+from costloom.llm.tiles import count_pairs
 from tests.llm.support import ODD_TEXTS, prose, table_rows
 from tests.support import rows_of
 
