@@ -38,7 +38,7 @@ from costloom.llm.texts import (
 from costloom.llm.tiles import Tally, count_pairs
 from costloom.settings import shuffle_partitions
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 
 # No phrase spans one of these.
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
@@ -47,7 +47,7 @@ _SPACES = b" \t"
 # Ids count from 1. This stands where there is a break, or nothing frequent.
 _GAP = 0
 
-_WORDS_PER_BIN = 2 << 20
+_WORDS_PER_BIN = 3 << 19
 
 _BLOCK_COLUMNS = """
     n_words long, totals array<struct<lang: string, n: long>>, ids binary,
@@ -61,7 +61,7 @@ class PhraseCounts:
     """The words and phrases that occur at least `min_count` times within a language.
 
     Letters A to Z are lower-cased. Words lie between spaces, tabs and breaks, which are line ends and `.,;:!?`.
-    A task holds one block of about `block_bytes` of whole texts, or one bin of about two million entries at most.
+    A task holds one block of about `block_bytes` of whole texts, or one bin of 1.5 million entries at most.
     """
 
     def __init__(self, docs: DataFrame, lang: Column, text: Column, min_count: int, block_bytes: int = BLOCK_BYTES):
@@ -103,7 +103,8 @@ class PhraseCounts:
 
     def _ranked_pairs(self, blocks: DataFrame, goes_on: bool) -> tuple[DataFrame, DataFrame]:
         """The frequent pairs of neighbouring ids and, if the counting `goes_on`, the blocks in the ids of those."""
-        blocks = materialize(blocks) if goes_on else blocks
+        # Even where the blocks are read only once, storing them spares each task a second Python process.
+        blocks = materialize(blocks)
         dealt = blocks.mapInArrow(partial(_deal_pairs, n_bins=self._n_bins), "bin long, block long, pairs binary")
         settle = partial(_settle_pairs, n_bins=self._n_bins, min_count=self.min_count, with_answers=goes_on)
         bins = materialize(dealt.groupBy("bin").applyInArrow(lambda sent: settle(sent), _BIN_COLUMNS))
