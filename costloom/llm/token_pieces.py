@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from costloom.llm.texts import bounds_of, map_texts, owners_of, words_between
+from costloom.llm.texts import WHITE_SPACE, bounds_of, is_any_of, map_texts, owners_of, runs_of, utf8_bytes
 
 ID_BYTES = 4
 
@@ -23,14 +23,28 @@ _REMEMBERED_BYTES = 64 << 20
 _DIVIDER = "\x01"
 _WORDS_PER_CALL = 256
 
-_PROBE = " It's  two\twords,\r\n(é) 42 \x0b\x0c" + _DIVIDER + " end. "
+_PROBE = " It's  two\twords,\r\n(é) 4.2 a.m.,b \x0b\x0c" + _DIVIDER + " end... "
+
+
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """What white space separates, cut again before a stop or comma that follows a to z, and each text's bounds."""
+    data, bounds = utf8_bytes(texts)
+    marks, in_word = np.flatnonzero(is_any_of(data, b".,")), ~is_any_of(data, WHITE_SPACE)
+    starts, ends = runs_of(in_word, np.append(bounds, marks[data[marks - 1] - np.uint8(ord("a")) < 26]))
+    return _byte_strings(data[in_word], bounds_of(ends - starts)), np.searchsorted(starts, bounds)
+
+
+def _byte_strings(values: np.ndarray, bounds: np.ndarray) -> pa.LargeBinaryArray:
+    buffers = [None, pa.py_buffer(bounds * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
 class Encoder:
     """Gives the ids of a tokenizer of the `tokenizers` library, which is described by the JSON text `description`.
 
-    If the tokenizer drops white space, the ids of a text are those of its words in a row. Each distinct word is
-    then encoded once and remembered, up to 64 MB of words, which is several times faster than encoding the texts.
+    If the tokenizer drops white space and parts letters from punctuation, the ids of a text are those of its words
+    in a row. Each distinct word is then encoded once and remembered, up to 64 MB of words, which is several times
+    faster than encoding the texts. Any other tokenizer gets the texts whole.
     """
 
     def __init__(self, description: str):
@@ -47,15 +61,15 @@ class Encoder:
 
     @cached_property
     def goes_by_words(self) -> bool:
-        word_by_word = list(chain.from_iterable(map(self._ids, _PROBE.split())))
-        return word_by_word == self._ids(_PROBE) and len(self._ids(_DIVIDER)) == 1
+        word_by_word, _ = self._one_by_one(_words(pa.array([_PROBE]))[0].cast(pa.string()).to_pylist())
+        return word_by_word.tolist() == self._ids(_PROBE) and len(self._ids(_DIVIDER)) == 1
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds between which those of each text lie."""
         if not self.goes_by_words:
             ids, sizes = self._one_by_one(texts.to_pylist())
             return ids, bounds_of(sizes)
-        words, bounds = words_between(texts)[:2]
+        words, bounds = _words(texts)
         distinct = words.dictionary_encode()
         ids = self._of_words(distinct.dictionary).take(distinct.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[bounds]
@@ -109,9 +123,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str | Path, end_id: int, capac
         piece_bounds = bounds_of(-(-np.diff(bounds) // capacity))
         text = owners_of(piece_bounds)
         starts = bounds[text] + (np.arange(len(text)) - piece_bounds[text]) * capacity
-        buffers = [None, pa.py_buffer(np.append(starts, len(ids)) * ID_BYTES), pa.py_buffer(ids)]
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers)
-        return pa.ListArray.from_arrays(piece_bounds, pieces.cast(pa.binary()))
+        return pa.ListArray.from_arrays(piece_bounds, _byte_strings(ids, np.append(starts, len(ids))).cast(pa.binary()))
 
     pieces = F.posexplode(map_texts("text", cut, "array<binary>", _SLICE_BYTES)).alias("piece", "ids")
     start, length = F.col("piece").cast("long") * capacity, (F.length("ids") / ID_BYTES).cast("long")

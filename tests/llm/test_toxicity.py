@@ -53,7 +53,7 @@ def plain_score(model: toxicity.ToxicityModel, text: str) -> float:
 @pytest.mark.parametrize("block_chars", [1000, 12])
 def test_scores_equal_a_plain_forward_pass(model, monkeypatch, block_chars):
     monkeypatch.setattr(toxicity, "_BLOCK_CHARS", block_chars)
-    texts = ["", "Nincompoop", "kalo " + "blockheadé" * 5, prose(1, 700), abusive(2, "dunder"), abusive(3, "poop", 400)]
+    texts = ["", "Nincompoop", "kalo " + "blockheadé" * 5, prose(1, 700), abusive(2, "dund"), abusive(3, "poop", 400)]
     assert model.probabilities(pa.array(texts)) == pytest.approx([plain_score(model, text) for text in texts], rel=1e-5)
 
 
