@@ -5,18 +5,23 @@ import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
 
+from pyspark.sql import DataFrame
+
 from costloom.jobs import JOBS
-from costloom.plans import history, payers
+from costloom.plans import corrections, exchange, history, payers
 from costloom.plans.store import BillStore
 from costloom.session import build_session
 
-# These work on what lies under a storage root, and return no table.
+# These work on what lies under a storage root.
 STORE_COMMANDS = {
     "refresh": history.refresh,
     "rebuild": history.rebuild,
     "reload_month": history.reload_month,
     "delete_rows": history.delete_rows,
+    "export_final_bills": exchange.export_final_bills,
     "run_open_months": payers.run_open_months,
+    "republish_archives": payers.republish_archives,
+    "apply_corrections": corrections.apply_corrections,
 }
 
 
@@ -51,9 +56,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("costloom").setLevel(logging.INFO)
     spark, options = build_session(), dict(arguments.options)
     if arguments.name in STORE_COMMANDS:
-        STORE_COMMANDS[arguments.name](BillStore(spark, arguments.folder), **options)
+        result = STORE_COMMANDS[arguments.name](BillStore(spark, arguments.folder), **options)
+    else:
+        result = JOBS[arguments.name](spark, arguments.folder, **options)
+    if not isinstance(result, DataFrame):
         return
-    result = JOBS[arguments.name](spark, arguments.folder, **options)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:

@@ -36,12 +36,18 @@ def head(spark: SparkSession, path: str, size: int) -> bytes:
 
 
 def listing(spark: SparkSession, root: str, folder: str) -> DataFrame:
-    """The `object_key`, which starts at `folder`, and the `size_bytes` of its files. None of them is opened."""
-    if not exists(spark, f"{root}/{folder}"):
-        return spark.createDataFrame([], "object_key string, size_bytes bigint")
-    found = spark.read.load(f"{root}/{folder}", format="binaryFile")
-    key = F.concat(F.lit(f"{folder}/"), F.substring_index("path", "/", -1))
-    return found.select(key.alias("object_key"), F.col("length").alias("size_bytes"))
+    """The files at any depth of a folder: `object_key`, which starts at `folder`, `size_bytes`, `uri` and `content`.
+
+    A file is opened only if its content is selected and its key passes the filters on the listing.
+    """
+    file_system, path = _locate(spark, f"{root}/{folder}")
+    if not file_system.exists(path):
+        return spark.createDataFrame([], "object_key string, size_bytes bigint, uri string, content binary").limit(0)
+    found = spark.read.load(f"{root}/{folder}", format="binaryFile", recursiveFileLookup=True)
+    uri, depth = F.col("_metadata.file_path"), file_system.makeQualified(path).depth()
+    below = F.regexp_replace(uri, rf"^[^/]*(//[^/]*)?(/[^/]+){{{depth}}}", "")
+    key = F.concat(F.lit(folder), F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B"))))
+    return found.select(key.alias("object_key"), F.col("length").alias("size_bytes"), uri.alias("uri"), "content")
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -89,15 +89,24 @@ RECORD_TYPES = (*CHARGE_TYPES, ACCOUNT_TOTAL, "InvoiceTotal", "StatementTotal")
 FINAL = "final"
 ESTIMATED = "estimated"
 
+# The feeds that bills come from: zipped exports of single payers, delivered exports, and another tool's files.
+ARCHIVE, EXPORT, OUTSIDE = "archive", "export", "outside"
+
+# Once calculated, bills are filed and published by month and payer. Only the export has deliveries.
+PAYER_MONTH = ("source_month", "payer_account_id")
+VERSION = ("feed", "status", "delivery_id")
+FILED_BILL = (*PAYER_MONTH, *VERSION)
+NO_DELIVERY = 0
+
 _TYPES = {
     **dict.fromkeys(AMOUNT_CELLS, AMOUNT),
     **dict.fromkeys((*TIME_CELLS, "bill_start", "bill_stop", "bill_terminate", "created_at"), T.TimestampNTZType()),
-    **dict.fromkeys(("adjusted_cost", "total_cost", "null_rate"), T.DoubleType()),
-    **dict.fromkeys(("line_id", "delivery_id", "archive_id", "record_no"), T.LongType()),
-    "bill_version": T.LongType(),
-    "batch_id": T.LongType(),
-    "is_rounding": T.BooleanType(),
-    "instance_scale": T.IntegerType(),
+    **dict.fromkeys(("adjusted_cost", "total_cost", "gross_cost", "null_rate"), T.DoubleType()),
+    **dict.fromkeys(("line_id", "delivery_id", "archive_id", "record_no", "entry_no", "batch_id"), T.LongType()),
+    **dict.fromkeys(("bill_version", "filing_no", "line_count"), T.LongType()),
+    **dict.fromkeys(("is_rounding", "is_retired", "is_changed"), T.BooleanType()),
+    **dict.fromkeys(("instance_scale", "bucket"), T.IntegerType()),
+    "billed_cost": TOTAL,
     "instance_usage": UNITS,
 }
 

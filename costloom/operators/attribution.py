@@ -114,8 +114,12 @@ def parent_projects(bill: DataFrame) -> DataFrame:
 
 
 def inherit_projects(bill: DataFrame, parents: Lookup) -> DataFrame:
-    """Overwrite the project of monitoring lines with their instance's, and flag them as `inherited`."""
-    inherited = {"tag_project": F.coalesce("parent_project", "tag_project"), "inherited": F.isnotnull("parent_project")}
+    """Give monitoring lines their instance's project in place of their `traced_project`, and flag them `inherited`."""
+    inherited = {
+        "tag_project": F.coalesce("parent_project", "tag_project"),
+        "traced_project": F.col("tag_project"),
+        "inherited": F.isnotnull("parent_project"),
+    }
     return parents.attach(bill, only=F.isnotnull("parent_id")).withColumns(inherited).drop("parent_project")
 
 

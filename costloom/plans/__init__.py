@@ -1,6 +1,7 @@
 """Jobs that store their work: ingest, the stages of the chargeback, and the published history."""
 
-from costloom.plans.chargeback import chargeback_backfill, chargeback_by_stages, monthly_chargeback_run, restate_history
+from costloom.plans.chargeback import chargeback_backfill, chargeback_by_stages, monthly_chargeback_run
+from costloom.plans.corrections import restate_history
 from costloom.plans.exchange import import_bills, load_bill_csv_files, merge_final_bills
 from costloom.plans.history import freshness_marker, rebuild_history, refresh_latest_history
 from costloom.plans.ingest import ingest_zipped_exports, legacy_uplift_extract, validate_export_lines

@@ -1,120 +1,208 @@
-"""The published history: exactly one version of each month, the invoice once there is one.
+"""The published history: exactly one bill for each month and payer, the invoice once there is one.
 
 Publishing compares what a table holds with what the catalog says it should hold, and replaces the
 months that differ. It keeps no other state, so a run that stopped anywhere is finished by the next.
 """
 
 import logging
-import math
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from costloom.files import materialize
-from costloom.functions.cells import count_and_cost, total, translate
-from costloom.layout import BILL_KEY, ESTIMATED, FINAL
+from costloom.functions.cells import count_and_cost, total
+from costloom.layout import BILL_KEY, ESTIMATED, EXPORT, FILED_BILL, FINAL, OUTSIDE, PAYER_MONTH, VERSION
 from costloom.operators.classify import classified_sums
-from costloom.operators.period import bill_periods, mark_best_versions, period_evidence
-from costloom.plans.stages import bill_summary, store_all_bills
+from costloom.operators.lookup import Lookup
+from costloom.operators.period import bill_periods, period_evidence
+from costloom.plans.catalog import Payers, calculated_together, mark_best
+from costloom.plans.stages import store_all_bills
 from costloom.plans.store import BillStore
 from costloom.session import run_together
 from costloom.sources.inputs import Inputs
-from costloom.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
 
+_TABLES = ("history", "estimate")
+
 
 class CostNotConserved(ValueError):
     """A calculated bill does not add up to what the provider charged."""
 
 
-def best_bills(catalog: DataFrame) -> list[Row]:
-    """The catalog entry of each month's best bill, checked for publishing. There is one per calendar month."""
-    bills = mark_best_versions(catalog.where(~F.col("is_retired"))).where("is_best").collect()
-    for bill in bills:
-        name = f"The bill of {bill.source_month} from delivery {bill.delivery_id}"
-        if bill.bill_cycle != bill.source_month:
-            log.warning("%s has the bill cycle %s", name, bill.bill_cycle)
-        check_conserved(bill, name)
-    return bills
+class Selection:
+    """The best bills among some catalog entries, checked for publishing and compared with what is published.
+
+    `bills` has a row for each entry, and for each other bill that the months `compared` hold. Only the bills of
+    `payers`, if given, are chosen. No more than a row per month reaches the driver.
+    """
+
+    def __init__(
+        self, store: BillStore, entries: DataFrame, compared: Collection[str] = (), payers: Payers | None = None
+    ):
+        self.store = store
+        facts = [*entries.drop(*FILED_BILL, "bill_version").columns, *_TABLES]
+        for table in _TABLES:
+            held = getattr(store, table).read(compared).groupBy(*FILED_BILL, "bill_version")
+            entries = entries.unionByName(held.agg(F.count("*").alias(table)), allowMissingColumns=True)
+        bills = entries.repartition("source_month").groupBy(*FILED_BILL, "bill_version")
+        bills = _with_outcomes(mark_best(bills.agg(*[F.max(fact).alias(fact) for fact in facts])))
+        self.bills = materialize(bills.withColumn("is_chosen", F.lit(True)) if payers is None else payers.mark(bills))
+        best = self.bills.where("is_chosen AND is_best").select(F.struct(*FILED_BILL).alias("bill"), "bill_version")
+        self._versions, months = run_together(store.spark, partial(Lookup, best, ["bill"]), self._summaries().collect)
+        self.months = {month.source_month: month for month in months if month.versions}
+        for month in self.months.values():
+            if month.stray_cycle:
+                log.warning("A bill of %s has the bill cycle %s", month.source_month, month.stray_cycle)
+            if month.loss:
+                raise CostNotConserved(f"A bill of {month.source_month} allocates {month.loss}")
+
+    def _summaries(self) -> DataFrame:
+        is_best, version = F.col("is_best"), F.struct(*VERSION)
+        cycle, is_held_back = F.coalesce("bill_cycle", F.lit("null")), F.col("outcome") == "held_back"
+        return (
+            self.bills.where("is_chosen")
+            .groupBy("source_month")
+            .agg(
+                F.collect_set(F.when(is_best, version)).alias("versions"),
+                F.collect_set(F.when(is_held_back & ~F.col("is_retired"), version)).alias("to_retire"),
+                F.count_if(is_held_back & F.isnull("history") & ~F.col("is_retired").eqNullSafe(True)).alias("refused"),
+                F.max(F.when(is_best & (cycle != F.col("source_month")), cycle)).alias("stray_cycle"),
+                F.max(F.when(is_best, F.col("loss"))).alias("loss"),
+                *[F.bool_or(~F.col(table).eqNullSafe(_lines_wanted(table))).alias(table) for table in _TABLES],
+            )
+        )
+
+    def differing(self, table: str) -> list[str]:
+        """The months in which the history or estimate table does not hold exactly its best bills, whole."""
+        return [name for name, month in self.months.items() if month[table]]
+
+    def lines(self, months: Collection[str] | None = None, status: str | None = None) -> DataFrame:
+        """The filed lines of the best bills, or of those of some months or one status. No other version is read."""
+        chosen = self.months if months is None else months
+        versions = [(month, *version) for month in chosen for version in self.months[month].versions]
+        for version in versions:
+            if not self.store.calculated.has_partition(*version):
+                raise FileNotFoundError(f"The catalog lists a bill of {version}, but its lines are not stored")
+        filed = self.store.calculated.read([version for version in versions if status in (None, version[2])])
+        keyed = filed.withColumn("bill", F.struct(*FILED_BILL))
+        return self._versions.attach(keyed).dropna(subset="bill_version").drop("bill")
+
+
+def _lines_wanted(table: str) -> Column:
+    belongs = F.lit(True) if table == "history" else F.col("status") == ESTIMATED
+    return F.when(F.col("is_best") & belongs, F.col("line_count"))
+
+
+def _with_outcomes(bills: DataFrame) -> DataFrame:
+    """Add each bill's `outcome`, and describe the `loss` of one whose calculation does not conserve cost."""
+    is_best, rivals = F.col("is_best"), Window.partitionBy(*PAYER_MONTH)
+    best_status = F.max(F.when(is_best, F.col("status"))).over(rivals)
+    is_only_published = F.isnull("line_count") & F.coalesce(*_TABLES).isNotNull()
+    outcome = (
+        F.when(is_best & (F.col("history") == F.col("line_count")), "unchanged")
+        .when(is_best & F.max("history").over(rivals).isNull(), "added")
+        .when(is_best, "replaced")
+        .when(is_only_published, F.when(best_status.isNull(), "withdrawn"))
+        .when((F.col("status") == ESTIMATED) & (best_status == FINAL), "held_back")
+        .otherwise("superseded")
+    )
+    calculation = Window.partitionBy(*calculated_together(), "status", "delivery_id")
+    billed, gross, *allocated = (
+        F.sum(cost).over(calculation) for cost in ("billed_cost", "gross_cost", "adjusted_cost", "total_cost")
+    )
+    is_lossy = F.greatest(*[F.abs(cost - billed) for cost in allocated]) > 1e-6 + 1e-7 * F.nanvl(gross, F.lit(0.0))
+    # Another tool's figures are taken as they are.
+    loss = F.when(is_lossy & (F.col("feed") != OUTSIDE), F.printf(F.lit("%s and %s of %s"), *allocated, billed))
+    return bills.withColumns({"outcome": outcome, "loss": loss})
+
 
+def publish(
+    store: BillStore, entries: DataFrame, months: Collection[str], payers: Payers | None = None, anew: bool = False
+) -> None:
+    """Make the tables hold the best of these catalog entries of `months`, for all payers or just for some.
 
-def check_conserved(summary: Row, name: str) -> None:
-    for allocated in (summary.adjusted_cost, summary.total_cost):
-        if not math.isclose(allocated, summary.unblended_cost, abs_tol=1e-6 + 1e-7 * summary.gross_cost):
-            raise CostNotConserved(f"{name} allocates {allocated} of {summary.unblended_cost}")
+    Only the months that differ are rewritten, unless all are to be loaded `anew`. `outcomes` then says of each bill
+    whether it was added, replaced, unchanged, superseded, withdrawn, or held_back because there is a final.
+    """
+    store.history.finish_rewrite(partial(write_marker, store))
+    selection = Selection(store, entries, () if anew else months, payers)
+    others = None if payers is None else payers.without
+
+    def synchronize(name: str, status: str | None) -> None:
+        if changed := list(selection.months) if anew else selection.differing(name):
+            getattr(store, name).replace_partitions(selection.lines(changed, status), changed, others)
+
+    outcomes = selection.bills.where("is_chosen").dropna(subset="outcome")
+    run_together(
+        store.spark,
+        partial(synchronize, "history", None),
+        partial(synchronize, "estimate", ESTIMATED),
+        lambda: store.outcomes.replace_partitions(outcomes.where(F.col("source_month").isin(*selection.months))),
+    )
+    for name, month in sorted(selection.months.items()):
+        if month.refused:
+            log.warning("Held back %d estimates of %s for a final; see %s", month.refused, name, store.outcomes.path)
+    _retire_estimates(store, selection)
+    write_marker(store, selection.months)
+
+
+def _retire_estimates(store: BillStore, selection: Selection) -> None:
+    """Mark the estimates of invoiced bills in the catalog. No job reads them again, so they may be expired."""
+    versions = [(name, *version) for name, month in selection.months.items() for version in month.to_retire]
+    if versions:
+        filed = selection.bills.dropna(subset="line_count").where(store.catalog.is_in(versions))
+        is_retired = F.col("is_retired") | (F.col("is_chosen") & (F.col("outcome") == "held_back"))
+        store.catalog.rewrite(versions, lambda _: filed.withColumn("is_retired", is_retired))
 
 
 def rebuild(store: BillStore) -> None:
-    """Replace all content of the history and estimate tables with the best stored bills.
+    """Replace all content of the history and estimate tables with the best filed bills of all feeds.
 
-    Stored bills whose cycle is not the month they were delivered for are listed in `cycle_mismatches`.
+    Filed bills whose cycle is not the month they were delivered for are listed in `cycle_mismatches`.
     """
     catalog = store.catalog.read()
-    lines = lines_of(store, best_bills(catalog))
+    selection = Selection(store, catalog)
+    lines, estimated_lines = selection.lines(), selection.lines(status=ESTIMATED)
     mismatches = catalog.where(~F.col("bill_cycle").eqNullSafe(F.col("source_month")))
     run_together(
         store.spark,
         lambda: store.history.replace(lines),
-        lambda: store.estimate.replace(lines.where(F.col("status") == ESTIMATED)),
+        lambda: store.estimate.replace(estimated_lines),
         lambda: store.cycle_mismatches.replace(mismatches),
     )
     write_marker(store, store.month_ends.partitions())
 
 
 def refresh(store: BillStore, months: Collection[str] | None = None, deliveries: DataFrame | None = None) -> None:
-    """Bring the tables up to date, rewriting only the months whose best bill they do not hold whole.
+    """Bring the tables up to date, rewriting only the months whose best bills they do not hold whole.
 
-    `months` limits the refresh to those months, and `deliveries` to the bills with those ids. A month
-    without a bill is left as it is, and so is an invoiced month for which there is only an estimate.
+    `months` limits the refresh to those months, and `deliveries` the export's bills to those with these ids and the
+    invoices that are published already. A month without a bill is left as it is.
     """
-    catalog = store.catalog.read(months)
+    months = store.catalog.partitions() if months is None else months
+    entries, is_export = store.catalog.read(months), F.col("feed") == EXPORT
     if deliveries is not None:
-        catalog = catalog.join(deliveries, "delivery_id", "left_semi")
-    bills = best_bills(catalog)
-    _publish(store, bills, partial(lines_of, store))
-    _retire_estimates(store, catalog, [bill.source_month for bill in bills if bill.status == FINAL])
-    write_marker(store, [bill.source_month for bill in bills])
-
-
-def publish_months(store: BillStore, lines: DataFrame, check: bool = True) -> None:
-    """Publish stored calculated lines that have no catalog entry. Each of their months is replaced whole.
-
-    The rules are those of `refresh`. A month may hold the bills of several payers, of either status.
-    """
-    status = F.when(F.bool_or(F.col("status") == FINAL), FINAL).otherwise(ESTIMATED).alias("status")
-    estimated_lines = F.count_if(F.col("status") == ESTIMATED).alias("estimated_lines")
-    months = lines.groupBy("source_month").agg(status, estimated_lines, *bill_summary()).collect()
-    if check:
-        for month in months:
-            check_conserved(month, f"The bill of {month.source_month}")
-
-    def with_versions(chosen: Sequence[Row]) -> DataFrame:
-        versions, month = {each.source_month: each.bill_version for each in chosen}, F.col("source_month")
-        return lines.where(month.isin(list(versions))).withColumn("bill_version", translate(month, versions, "long"))
-
-    _publish(store, months, with_versions)
-    write_marker(store, [month.source_month for month in months])
+        invoices = store.history.read(months).where(is_export & (F.col("status") == FINAL))
+        seen = deliveries.select("delivery_id").union(invoices.select("delivery_id")).distinct()
+        entries = entries.where(~is_export).unionByName(entries.where(is_export).join(seen, "delivery_id"))
+    publish(store, entries, months)
 
 
 def reload_month(store: BillStore, month: str, *more_months: str) -> None:
-    """Load a month anew from its best bill, even if the history seems to hold that bill already."""
-    bills = best_bills(store.catalog.read([month, *more_months]))
-    if bills:
-        lines, billed_months = lines_of(store, bills), [bill.source_month for bill in bills]
-        store.history.replace_partitions(lines)
-        store.estimate.replace_partitions(lines.where(F.col("status") == ESTIMATED), billed_months)
-        write_marker(store, billed_months)
+    """Load a month anew from its best bills, even if the history seems to hold them already."""
+    months = [month, *more_months]
+    publish(store, store.catalog.read(months), months, anew=True)
 
 
 def delete_rows(store: BillStore, condition: Column | str) -> list[str]:
-    """Delete the history rows for which `condition` is true, and return the months that were rewritten."""
-    months = store.history.delete_where(condition)
-    if months:
-        write_marker(store, months)
-    return months
+    """Delete the history rows for which `condition` is true, and return the months that were rewritten.
+
+    A delete that stopped at any point is finished by running it again.
+    """
+    return store.history.delete_where(condition, then=partial(write_marker, store))
 
 
 def freshness(history: DataFrame) -> DataFrame:
@@ -149,54 +237,6 @@ def published_totals(store: BillStore) -> DataFrame:
     )
 
 
-def lines_of(store: BillStore, bills: Sequence[Row]) -> DataFrame:
-    """The stored lines of the bills with these catalog entries. No other partition is read."""
-    for bill in bills:
-        if not store.calculated.has_partition(bill.source_month, bill.status, bill.delivery_id):
-            raise FileNotFoundError(f"The catalog lists delivery {bill.delivery_id}, but its bill is not stored")
-    delivery_id = F.col("delivery_id")
-    status = translate(delivery_id, {bill.delivery_id: bill.status for bill in bills})
-    version = translate(delivery_id, {bill.delivery_id: bill.bill_version for bill in bills}, "long")
-    stored = store.calculated.read([bill.source_month for bill in bills])
-    return stored.where(F.col("status") == status).withColumn("bill_version", version)
-
-
-def _publish(store: BillStore, bills: Sequence[Row], lines: Callable[[Sequence[Row]], DataFrame]) -> None:
-    """Make the tables hold these bills, one per month, except where an estimate would displace an invoice."""
-
-    def contents(table: StoredTable) -> list[Row]:
-        versions = table.read([bill.source_month for bill in bills]).groupBy("source_month", "bill_version")
-        return versions.agg(F.count("*"), F.bool_or(F.col("status") == FINAL).alias("is_final")).collect()
-
-    readers = partial(contents, store.history), partial(contents, store.estimate)
-    in_history, in_estimate = run_together(store.spark, *readers)
-    invoiced = {row.source_month for row in in_history if row.is_final}
-    allowed = {bill.source_month: bill for bill in bills if bill.status == FINAL or bill.source_month not in invoiced}
-
-    def synchronize(table: StoredTable, held: list[Row], size: Callable[[Row], int], belongs: Column) -> None:
-        wanted = {(month, bill.bill_version, size(bill)) for month, bill in allowed.items() if size(bill)}
-        changed = {month for month, _, _ in {row[:3] for row in held} ^ wanted} & set(allowed)
-        if changed:
-            table.replace_partitions(lines([allowed[month] for month in changed]).where(belongs), changed)
-
-    run_together(
-        store.spark,
-        lambda: synchronize(store.history, in_history, lambda bill: bill.line_count, F.lit(True)),
-        lambda: synchronize(store.estimate, in_estimate, _estimated_lines, F.col("status") == ESTIMATED),
-    )
-
-
-def _estimated_lines(bill: Row) -> int:
-    return bill.asDict().get("estimated_lines", bill.line_count if bill.status == ESTIMATED else 0)
-
-
-def _retire_estimates(store: BillStore, catalog: DataFrame, invoiced_months: list[str]) -> None:
-    """Mark the estimates of invoiced months in the catalog. No job reads them again, so they may be expired."""
-    is_superseded = (F.col("status") == ESTIMATED) & F.col("source_month").isin(invoiced_months)
-    superseded = catalog.where(is_superseded & ~F.col("is_retired"))
-    store.catalog.replace_partitions(superseded.withColumn("is_retired", F.lit(True)))
-
-
 def rebuild_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Calculate every delivery's bill, rebuild both tables from them, and return what the tables hold."""
     store = BillStore(spark, root)

@@ -8,23 +8,21 @@ stored traced bill of the month after them, and from nowhere else.
 
 from collections.abc import Callable, Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costloom.functions.cells import allocated_costs, count_and_cost, total
-from costloom.layout import BILL_KEY, CALCULATED_CELLS, DERIVED_HEADERS, ESTIMATED, RAW_CELLS
+from costloom.layout import ARCHIVE, CALCULATED_CELLS, RAW_CELLS
 from costloom.months import add_months
 from costloom.operators import attribution
 from costloom.operators.ledger import Ledger
 from costloom.operators.normalize import bills_of_all
+from costloom.plans.catalog import file_bills
+from costloom.plans.overrides import overrides_of
 from costloom.plans.store import BillStore
 from costloom.session import run_together
 from costloom.sources.inputs import Inputs
 from costloom.sources.stored import StoredTable
 
-# What a calculation decides. A delivery's other cells never change, so its catalog entry need not read them.
-_OUTCOME_CELLS = ("unblended_cost", "tag_project", *DERIVED_HEADERS)
-
 
 def store_raw(inputs: Inputs, store: BillStore, months: Collection[str]) -> None:
     lines, deliveries = inputs.raw_bill(months), inputs.deliveries.where(inputs.is_current())
@@ -35,14 +33,9 @@ def store_raw(inputs: Inputs, store: BillStore, months: Collection[str]) -> None
     )
 
 
-def overrides_of(inputs: Inputs, store: BillStore) -> DataFrame:
-    """The hand-kept overrides, behind those that the store has merged from the fleet's tags."""
-    if not store.overrides.exists():
-        return inputs.overrides
-    rescued = store.last_merge.read(store.lost_override_buckets())
-    whole = store.overrides.read().unionByName(rescued, allowMissingColumns=True)
-    merged = whole.select(F.lit(-(2**63)).alias("entry_no"), "resource_id", "project")
-    return merged.unionByName(inputs.overrides.select(merged.columns))
+def lending_groups(store: BillStore) -> list[str]:
+    """The columns in which bills must agree to lend each other tags. In archives, the delivery stands for the payer."""
+    return ["delivery_id"] if store.feed == ARCHIVE else []
 
 
 def _anchor(store: BillStore, months: Collection[str]) -> DataFrame:
@@ -54,7 +47,8 @@ def store_traced(raw: DataFrame, overrides: DataFrame | None, store: BillStore,
 
     Where the month after one of them is stored already, it lends its tags and stays as it is.
     """
-    store.traced.replace_partitions(Ledger.of(raw).trace(overrides, _anchor(store, months)).lines, months)
+    traced = Ledger.of(raw).trace(overrides, _anchor(store, months), lending_groups(store))
+    store.traced.replace_partitions(traced.lines, months)
 
 
 def store_month_tags(traced: DataFrame, inputs: Inputs, store: BillStore, months: Collection[str]) -> None:
@@ -68,10 +62,8 @@ def calculate_stored(store: BillStore, months: Collection[str]) -> DataFrame:
     return traced.allocate(store.month_tags.read(months), with_periods=True).lines
 
 
-def store_calculated(store: BillStore, months: Collection[str]) -> None:
-    deliveries = store.deliveries.read(months)
-    is_among_them = F.col("delivery_id").isin([row.delivery_id for row in deliveries.collect()])
-    _file_bills(calculate_stored(store, months), months, is_among_them, deliveries, store)
+def store_calculated(store: BillStore, months: Collection[str], is_restated: bool = False) -> None:
+    file_bills(store, calculate_stored(store, months), months, store.deliveries.read(months), is_restated=is_restated)
 
 
 def calculate_current(inputs: Inputs) -> DataFrame:
@@ -103,7 +95,7 @@ def store_current_bills(inputs: Inputs, store: BillStore, months: Collection[str
     has_tags = all(map(store.month_tags.has_partition, months)) and holds_current(store.traced, inputs, months)
     centres = store.month_tags.read(months) if has_tags else attribution.cost_centres(inputs.cost_centre_map)
     lines = _traced(inputs, store, months, Ledger.for_calculation).allocate(centres, with_periods=True).lines
-    return _file_bills(lines, months, inputs.is_current(), inputs.deliveries, store, as_csv)
+    return file_bills(store, lines, months, inputs.deliveries.where(inputs.is_current()), as_csv=as_csv)
 
 
 def store_bills_with_lenders(inputs: Inputs, store: BillStore, months: Collection[str]) -> None:
@@ -113,7 +105,7 @@ def store_bills_with_lenders(inputs: Inputs, store: BillStore, months: Collectio
     fills = attribution.fills_from_later_months(attribution.fills_from_overrides(own_fills, overrides))
     traced = Ledger.for_calculation(inputs.raw_bill(months)).fill(fills)
     lines = traced.allocate(attribution.cost_centres(inputs.cost_centre_map), with_periods=True).lines
-    _file_bills(lines, months, inputs.is_current(), inputs.deliveries, store)
+    file_bills(store, lines, months, inputs.deliveries.where(inputs.is_current()))
 
 
 def store_all_bills(inputs: Inputs, store: BillStore) -> None:
@@ -121,52 +113,7 @@ def store_all_bills(inputs: Inputs, store: BillStore) -> None:
     bills = bills_of_all(inputs.export, inputs.deliveries)
     traced = Ledger.for_calculation(bills).trace_versions(overrides_of(inputs, store), inputs.is_current())
     lines = traced.allocate(attribution.cost_centres(inputs.cost_centre_map), with_periods=True).lines
-    _file_bills(lines, inputs.months(), F.lit(True), inputs.deliveries, store)
-
-
-def bill_summary(cells: Collection[str] = CALCULATED_CELLS) -> list[Column]:
-    """What publishing checks of a group of calculated lines.
-
-    `bill_version` is a fingerprint of their `cells`, which tells the history whether a recalculated bill
-    differs from the one that it holds. It is a sum, in which repeated lines do not cancel.
-    """
-    cells = ("delivery_id", "line_id", "status", *cells)
-    # The hash skips nulls, so it must be told where they are.
-    line_hash = F.expr(f"xxhash64({', '.join(f'isnull({cell}), {cell}' for cell in cells)})")
-    return [
-        *count_and_cost(),
-        *allocated_costs(),
-        total(F.greatest(F.abs("adjusted_cost"), F.abs("total_cost")), "double").alias("gross_cost"),
-        F.xxhash64(F.sum(F.shiftright(line_hash, 8).cast("decimal(18,0)"))).alias("bill_version"),
-    ]
-
-
-def _file_bills(
-    lines: DataFrame,
-    months: Collection[str],
-    is_among_them: Column,
-    deliveries: DataFrame,
-    store: BillStore,
-    as_csv: bool = False,
-) -> DataFrame:
-    """Store calculated bills, then enter them in the catalog. A bill without an entry is never published.
-
-    The entries and the CSV files are made from the stored lines, which are returned. A retired bill stays retired.
-    """
-    store.calculated.replace_partitions(lines)
-    stored = store.calculated.read(months).where(is_among_them)
-    retired = [row[0] for row in store.catalog.read(months).where("is_retired").select("delivery_id").collect()]
-    entries = (
-        stored.groupBy(*BILL_KEY, "status", "bill_cycle")
-        .agg(*bill_summary(_OUTCOME_CELLS))
-        .withColumn("is_retired", (F.col("status") == ESTIMATED) & F.col("delivery_id").isin(retired))
-        .join(deliveries.select("delivery_id", "created_at"), "delivery_id")
-    )
-    writes = [lambda: store.catalog.replace_partitions(entries)]
-    if as_csv:
-        writes.append(lambda: store.calculated_csv.replace_partitions(stored))
-    run_together(store.spark, *writes)
-    return stored
+    file_bills(store, lines, inputs.months(), inputs.deliveries)
 
 
 def normalize_bill(

@@ -3,68 +3,78 @@
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
 
 from costloom import files
-from costloom.layout import BILL_KEY, CALCULATED_CELLS, RAW_CELLS, bill_schema
+from costloom.layout import ARCHIVE, BILL_KEY, CALCULATED_CELLS, EXPORT, FILED_BILL, RAW_CELLS, VERSION, bill_schema
 from costloom.operators.attribution import COST_CENTRE
 from costloom.sources.csv_files import bill_csv
-from costloom.sources.schemas import INPUT_TABLES
 from costloom.sources.stored import StoredTable, storage_root
 
 _BY_MONTH = ("source_month",)
-_BY_BILL = ("source_month", "status", "delivery_id")
+_BY_VERSION = ("source_month", *VERSION)
 _RAW_COLUMNS = ("line_id", *BILL_KEY, "is_rounding", *RAW_CELLS)
-_CALCULATED_COLUMNS = ("line_id", *BILL_KEY, "status", *CALCULATED_CELLS)
-
-_CATALOG_COLUMNS = """
-    delivery_id bigint, source_month string, status string, created_at timestamp_ntz, bill_cycle string,
-    line_count bigint, unblended_cost decimal(30,10), adjusted_cost double, total_cost double,
-    gross_cost double, bill_version bigint, is_retired boolean"""
+_FILED_COLUMNS = ("line_id", *BILL_KEY, "feed", "status", "fill_source", *CALCULATED_CELLS)
+_OVERRIDE_COLUMNS = ("entry_no", "resource_id", "project", "origin", "bucket")
+_USE_COLUMNS = (*FILED_BILL, "resource_id", "override", "tag_project", *COST_CENTRE)
+_CATALOG_COLUMNS = (
+    *(*FILED_BILL, "created_at", "filing_no", "is_retired", "bill_cycle", "bill_version"),
+    *("line_count", "billed_cost", "adjusted_cost", "total_cost", "gross_cost"),
+)
 
 
 class BillStore:
     """The stages of the chargeback, in the order in which a run writes them.
 
     last_merge        the overrides as the latest merge leaves them, written before it changes them
-    overrides         the hand-kept overrides merged with the fleet's tags, if that job has run
+    overrides         each resource's override, with its `origin` in the hand-kept list or the fleet's tags
     deliveries        when the delivery of each raw bill was cut
     raw               each month's typed charges
     traced            the same with missing project tags repaired
     month_tags        each month's projects with their cost centre, as CSV
-    calculated        the calculated bill of every delivery, filed as final or estimated
-    catalog           one row per calculated bill, written once the bill is complete
+    calculated        the filed bills of all feeds, final or estimated
+    catalog           one row per filed bill, that is per month, payer and version, written once the bill is complete
+    lookup_uses       the overrides and cost centres that each filed bill was calculated with
     calculated_csv    the newest final and estimated bill of each month, as CSV
-    payer_bills       the calculated bills of payers who are billed on their own, filed as final or estimated
-    history           the best bill of each month
+    restating         the months that a restatement has begun and not yet published
+    history           the best bill of each month and payer
     estimate          those bills of the history that are still estimates
+    outcomes          what the latest publishing of each month did with each of its bills
     cycle_mismatches  the bills whose last usage lies outside their month, as of the last rebuild
     month_ends        up to which hour each month of the history is billed
     marker            one row that says up to which hour the history is billed
+
+    Each `feed` has raw, traced and tag stages of its own; those of the archives are named with `payer_` in front.
+    All other tables are shared.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None, feed: str = EXPORT):
         self.spark = spark
         self.root = storage_root(spark, root)
-        overrides = StructType.fromDDL(f"{INPUT_TABLES['resource_overrides']}, bucket int")
-        self.overrides = StoredTable(spark, f"{self.root}/overrides", overrides, ["bucket"])
-        merged = StructType([*overrides, *StructType.fromDDL("previous_project string, merge_action string")])
-        self.last_merge = StoredTable(spark, f"{self.root}/overrides_last_merge", merged, ["bucket"])
+        self.feed = feed
+        own = "payer_" if feed == ARCHIVE else ""
+        self.overrides = self._table("overrides", _OVERRIDE_COLUMNS, ["bucket"])
+        merged = (*_OVERRIDE_COLUMNS, "previous_project", "merge_action", "is_changed")
+        self.last_merge = self._table("overrides_last_merge", merged, ["bucket"])
         self.deliveries = self._table("deliveries", (*BILL_KEY, "created_at"), _BY_MONTH)
-        self.raw = self._table("raw", _RAW_COLUMNS, _BY_MONTH)
-        self.traced = self._table("traced", (*_RAW_COLUMNS, "fill_source"), _BY_MONTH)
-        self.month_tags = bill_csv(spark, f"{self.root}/month_tags", ("tag_project", *COST_CENTRE), _BY_MONTH)
-        self.calculated = self._table("calculated", _CALCULATED_COLUMNS, _BY_BILL)
-        entry = StructType.fromDDL(_CATALOG_COLUMNS)
-        self.catalog = StoredTable(spark, f"{self.root}/catalog", entry, _BY_BILL)
+        self.raw = self._table(f"{own}raw", _RAW_COLUMNS, _BY_MONTH)
+        self.traced = self._table(f"{own}traced", (*_RAW_COLUMNS, "fill_source"), _BY_MONTH)
+        self.month_tags = bill_csv(spark, f"{self.root}/{own}month_tags", ("tag_project", *COST_CENTRE), _BY_MONTH)
+        self.calculated = self._table("calculated", (*_FILED_COLUMNS, "traced_project"), _BY_VERSION)
+        self.catalog = self._table("catalog", _CATALOG_COLUMNS, _BY_VERSION)
+        self.lookup_uses = self._table("lookup_uses", _USE_COLUMNS, _BY_VERSION)
         self.calculated_csv = bill_csv(spark, f"{self.root}/calculated_csv", CALCULATED_CELLS, ("status", *_BY_MONTH))
-        self.payer_bills = self._table("payer_bills", _CALCULATED_COLUMNS, (*_BY_MONTH, "status"))
-        self.history = self._table("history", (*_CALCULATED_COLUMNS, "bill_version"), _BY_MONTH)
-        self.estimate = self._table("estimate", (*_CALCULATED_COLUMNS, "bill_version"), _BY_MONTH)
-        self.cycle_mismatches = self._table("cycle_mismatches", (*BILL_KEY, "status", "bill_cycle"), ())
+        self.restating = self._table("restating", ("feed", *_BY_MONTH), ())
+        self.history = self._table("history", (*_FILED_COLUMNS, "bill_version"), _BY_MONTH)
+        self.estimate = self._table("estimate", (*_FILED_COLUMNS, "bill_version"), _BY_MONTH)
+        self.outcomes = self._table("outcomes", (*FILED_BILL, "outcome"), _BY_MONTH)
+        self.cycle_mismatches = self._table("cycle_mismatches", (*FILED_BILL, "bill_cycle"), ())
         self.month_ends = self._table("month_ends", ("payer_account_id", "bill_stop", *_BY_MONTH), _BY_MONTH)
         self.marker = self._table("marker", ("payer_account_id", "bill_stop"), ())
 
+    def of(self, feed: str) -> "BillStore":
+        """The same store as another feed sees it."""
+        return BillStore(self.spark, self.root, feed)
+
     def lost_override_buckets(self) -> list[str]:
         """The buckets that a merge died swapping in. `last_merge` has their rows."""
         if not files.exists(self.spark, f"{self.last_merge.path}/_SUCCESS"):

@@ -1,18 +1,20 @@
 """CSV in the provider's dialect: UTF-8, a header, doubled quotes, and line breaks inside cells."""
 
 import csv
+import io
 import re
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from costloom import files
-from costloom.functions.times import MONTH_FORM
 from costloom.layout import BILL_HEADERS, bill_schema
+from costloom.sources.csv_records import csv_records
 from costloom.sources.stored import StoredTable
 
 _DIALECT = {
@@ -24,6 +26,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_HEADER_BYTES = 1 << 16
+_RECORDS_PER_FILE = 1 << 40
+
 # The headers that the hand-kept lookup files use besides the column names themselves.
 _LOOKUP_COLUMNS = {
     "ResourceId": "resource_id",
@@ -70,40 +75,46 @@ def write_report(rows: DataFrame, path: str, per: Sequence[str] = ()) -> None:
     CsvTable(rows.sparkSession, path, rows.schema, per).replace(rows.hint("rebalance", *per))
 
 
+def read_csv_files(spark: SparkSession, paths: Sequence[str], names: Mapping[str, str], strict: bool) -> DataFrame:
+    """The records of some files as text columns, with the `file_no` and `record_no` that give their order.
+
+    Columns are matched by header, and renamed as in `names`. Empty cells, and those of a column that a file lacks,
+    are null. Blank lines are skipped. With `strict`, a record with the wrong number of cells is an error.
+    """
+    line_ends, alike = {}, defaultdict(list)
+    for number, path in enumerate(paths):
+        start = files.head(spark, path, _HEADER_BYTES).decode("utf-8-sig", "replace")
+        first_break = re.search(r"\r\n|\r|\n", start)
+        line_ends[path] = first_break[0][-1] if first_break else "\n"
+        found = ((at, tuple(cells)) for at, cells in enumerate(csv.reader(io.StringIO(start, newline=""))) if cells)
+        alike[next(found, (0, ("",)))].append(number)
+    records, options = csv_records(spark, line_ends), {**_DIALECT, "mode": "FAILFAST" if strict else "PERMISSIVE"}
+
+    def parsed(header_no: int, header: Sequence[str]) -> DataFrame:
+        own = records.where(F.col("file_no").isin(alike[header_no, header]) & (F.col("record_no") > header_no))
+        cells = F.from_csv("record", ", ".join(f"c{at} string" for at in range(len(header))), options)
+        places = {names.get(name, name): header.index(name) for name in header if name in {*names, *names.values()}}
+        columns = [f"nullif(cells.c{at}, '') AS {name}" for name, at in places.items()]
+        return own.where(F.col("record") != "").withColumn("cells", cells).selectExpr("file_no", "record_no", *columns)
+
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), [parsed(*layout) for layout in alike])
+
+
 def read_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A hand-kept lookup file, all text and untrimmed, with its line order as `entry_no`."""
-    # A multi-line file is read by one task from start to end, so the ids follow its order.
-    rows = spark.read.options(**_DIALECT, multiLine=True).csv(path)
-    return rows.withColumnsRenamed(_LOOKUP_COLUMNS).withColumn("entry_no", F.monotonically_increasing_id() + 1)
+    """A hand-kept lookup file, or a folder of them, all text and untrimmed, with its order as `entry_no`."""
+    rows = read_csv_files(spark, list(files.matching(spark, f"{path}/*.csv")) or [path], _LOOKUP_COLUMNS, strict=False)
+    entry_no = F.col("file_no") * _RECORDS_PER_FILE + F.col("record_no")
+    return rows.withColumn("entry_no", entry_no).drop("file_no", "record_no")
 
 
-def read_bill_file(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """One bill that another tool wrote, typed, with its columns matched by header name.
+def read_bill_files(spark: SparkSession, paths: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """These `columns` of bills that another tool wrote, typed, with the `file_no` and `line_id` of each line.
 
-    Given `columns`, it has just those, and null in the ones that the file lacks. A malformed value is an error.
-    """
-    first_line = files.head(spark, path, 1 << 16).partition(b"\n")[0].decode("utf-8-sig")
-    names = {header: name for name, header in BILL_HEADERS.items()}
-    present = [names.get(header, header) for header in next(csv.reader([first_line]))]
-    line_end = "\r\n" if first_line.endswith("\r") else "\n"
-    reader = spark.read.options(**_DIALECT, multiLine=True, lineSep=line_end, mode="FAILFAST")
-    cells = reader.csv(path, schema=StructType([StructField(name, StringType()) for name in present]))
-    text = {name: f"nullif(`{name}`, '')" for name in present}
-    types = {cell.name: cell.dataType.simpleString() for cell in bill_schema(columns or present)}
-    return cells.selectExpr(*[f"cast({text.get(name, 'null')} AS {types[name]}) AS `{name}`" for name in types])
-
-
-def read_monthly_csv(spark: SparkSession, prefix: str) -> DataFrame:
-    """The bills that another tool keeps as `<prefix>yyyy-MM.csv`, typed, with `source_month` from the name.
-
-    Spark matches the columns of one CSV scan by position, so each month is scanned by itself and the
-    scans are stacked by name. A column that a month lacks is null there.
+    A column that a file lacks is null there. A malformed record or value is an error.
     """
-    months = [
-        read_bill_file(spark, path).withColumn("source_month", F.lit(month[1]))
-        for path in files.matching(spark, f"{prefix}????-??.csv")
-        if (month := re.search(rf"({MONTH_FORM})\.csv\Z", path))
+    cells = read_csv_files(spark, paths, {header: name for name, header in BILL_HEADERS.items()}, strict=True)
+    typed = [
+        f"cast({cell.name if cell.name in cells.columns else 'null'} AS {cell.dataType.simpleString()}) AS {cell.name}"
+        for cell in bill_schema(columns)
     ]
-    if not months:
-        raise FileNotFoundError(f"No file is called {prefix}yyyy-MM.csv")
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), months)
+    return cells.selectExpr("file_no", "record_no AS line_id", *typed)

@@ -74,4 +74,5 @@ class Inputs:
 
     def _lookup(self, name: str) -> DataFrame:
         csv_path = f"{self.data_dir}/{name}.csv"
-        return read_lookup_csv(self.spark, csv_path) if files.exists(self.spark, csv_path) else self.table(name)
+        is_csv = name not in self.given and files.exists(self.spark, csv_path)
+        return read_lookup_csv(self.spark, csv_path) if is_csv else self.table(name)

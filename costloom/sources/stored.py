@@ -1,14 +1,20 @@
 """Parquet tables that the jobs own and update in place."""
 
-from collections.abc import Collection, Sequence
+import dataclasses
+import json
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from costloom import files
 
+Change = Callable[[DataFrame], DataFrame]
+
+_INTENT = StructType([StructField("partitions", StringType()), StructField("state", StringType())])
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -16,7 +22,8 @@ class StoredTable:
 
     Partitions are replaced by Spark's dynamic overwrite, which swaps them in only after all tasks have
     succeeded. A failed job therefore leaves the old rows, and a job may read the partitions that it
-    replaces. A table has one writer at a time.
+    replaces. The swap itself is not atomic, so rows that exist nowhere else are changed by `rewrite`.
+    A table has one writer at a time.
     """
 
     spark: SparkSession
@@ -28,51 +35,82 @@ class StoredTable:
         return files.exists(self.spark, self.path)
 
     def has_partition(self, *values: object) -> bool:
-        return self._first_file(self._folder(*values)) is not None
+        return self._first_file(self._folder(*values)) is not None or values in map(_values, self._pending())
 
     def partitions(self) -> list[str]:
         """The stored values of the first partition column, as text, from the names of the folders."""
-        return [folder.rpartition("=")[2] for folder in files.matching(self.spark, self._folder("*"))]
+        stored = {folder.rpartition("=")[2] for folder in files.matching(self.spark, self._folder("*"))}
+        return sorted(stored.union(str(_values(name)[0]) for name in self._pending()))
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
-        """The rows, or those with these values of the first partition column. What is missing is empty.
+        """The rows, or those of some partitions, named by their first values. What is missing is empty.
 
-        Other partitions are not even listed.
+        Other partitions are not even listed. A rewrite that was interrupted reads as if it had finished.
         """
-        wanted = [self.path] if partitions is None else sorted(set(map(self._folder, partitions)))
+        wanted = [self.path] if partitions is None else sorted({self._folder(*_values(name)) for name in partitions})
         folders = [folder for folder in wanted if files.exists(self.spark, folder)]
         reader = self.spark.read.option("basePath", self.path)
-        return self._scan(reader, folders).select(*self.schema.names) if folders else self.rows_of([])
+        rows = self._scan(reader, folders).select(*self.schema.names) if folders else self.rows_of([])
+        if pending := self._pending():
+            return rows.where(~self.is_in(pending)).union(self._staged.read(partitions))
+        return rows
+
+    def is_in(self, partitions: Collection) -> Column:
+        """Whether a row falls into one of the partitions, each named by all its values."""
+        return F.concat_ws("/", *self.partition_by).isin(["/".join(map(str, _values(name))) for name in partitions])
 
     def replace(self, rows: DataFrame) -> None:
         """Replace all content. `rows` must not read this table."""
+        self.finish_rewrite()
         self._save(rows, "overwrite", partitionOverwriteMode="static")
 
     def append(self, rows: DataFrame) -> None:
+        self.finish_rewrite()
         self._save(rows, "append")
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection = ()) -> None:
+    def replace_partitions(self, rows: DataFrame, partitions: Collection = (), keep: Change | None = None) -> None:
         """Replace the partitions that `rows` fall into, and leave the others alone.
 
         Those named in `partitions` are replaced even if no row falls into them. Where the table has several
-        partition columns, each is named by a tuple of all its values.
+        partition columns, each is named by a tuple of all its values. `keep` selects old rows of the named
+        partitions that stay beside the new ones.
         """
-        folders = [self._folder(*name) if isinstance(name, tuple) else self._folder(name) for name in partitions]
-        before = {folder: self._first_file(folder) for folder in folders}
-        self._save(rows, "overwrite", partitionOverwriteMode="dynamic")
-        for folder, old_file in before.items():
-            # Every write has file names of its own, so a file that is still there was not replaced.
-            if old_file is not None and old_file == self._first_file(folder):
-                self._writer(self.rows_of([]).drop(*self.partition_by)).save(folder, mode="overwrite")
+        if keep is None:
+            self.finish_rewrite()
+            self._swap(rows, partitions)
+        else:
+            self.rewrite(partitions, lambda old: keep(old).unionByName(rows.select(*self.schema.names)))
+
+    def delete_where(self, condition: Column | str, then: Callable[[list], None] | None = None) -> list:
+        """Delete the rows for which `condition` is true, and return the partitions that had any.
 
-    def delete_where(self, condition: Column | str) -> list:
-        """Delete the rows for which `condition` is true, and return the partitions that had any."""
+        A delete that stopped is finished by running it again. `then` is as for `rewrite`.
+        """
         matches = F.expr(condition) if isinstance(condition, str) else condition
+        resumed = self.finish_rewrite(then)
         # Only the plain condition can be pushed into the scan.
-        touched = self.partitions_of(self.read().where(matches))
-        if touched:
-            self.replace_partitions(self.read(touched).where(~matches.eqNullSafe(True)), touched)
-        return touched
+        if touched := self.partitions_of(self.read().where(matches)):
+            self.rewrite(touched, lambda old: old.where(~matches.eqNullSafe(True)), then)
+            return sorted({*resumed, *touched})
+        return resumed
+
+    def rewrite(self, partitions: Collection, change: Change, then: Callable[[list], None] | None = None) -> None:
+        """Replace the named partitions with what `change` makes of their rows, losing none if the run stops.
+
+        The new rows are staged beside the table, and a one-file record of intent commits them. Only then are they
+        swapped in. Whoever writes to the table next finds the record and finishes the swap. `then` is called with
+        the partitions before the record is cleared, so it too is repeated after a stop.
+        """
+        self.finish_rewrite(then)
+        self._staged.replace(change(self.read(partitions)))
+        self._intent.replace(self._intent.rows_of([(json.dumps(list(partitions)), "pending")]))
+        self._apply_staged(list(partitions), then)
+
+    def finish_rewrite(self, then: Callable[[list], None] | None = None) -> list:
+        """Complete a rewrite that stopped after recording its intent, and return its partitions."""
+        if pending := self._pending():
+            self._apply_staged(pending, then)
+        return pending
 
     def merge(
         self, changes: DataFrame, keys: Sequence[str], batch_id: int | None = None, is_delete: Column | None = None
@@ -101,6 +139,34 @@ class StoredTable:
         rows = F.array(*[F.struct(*map(F.lit, row)).cast(self.schema) for row in values]).cast(ArrayType(self.schema))
         return self.spark.range(1, numPartitions=1).select(F.inline(rows)).limit(len(values))
 
+    @property
+    def _staged(self) -> "StoredTable":
+        return dataclasses.replace(self, path=f"{self.path}_rewrite/rows")
+
+    @property
+    def _intent(self) -> "StoredTable":
+        return StoredTable(self.spark, f"{self.path}_rewrite/intent", _INTENT, ["state"])
+
+    def _pending(self) -> list:
+        if not (self._intent.exists() and self._intent.has_partition("pending")):
+            return []
+        return [tuple(name) if isinstance(name, list) else name for name in json.loads(self._intent.read().first()[0])]
+
+    def _apply_staged(self, partitions: list, then: Callable[[list], None] | None) -> None:
+        self._swap(self._staged.read(), partitions)
+        if then:
+            then(partitions)
+        for table in (self._intent, self._staged):
+            table.replace(table.rows_of([]))
+
+    def _swap(self, rows: DataFrame, partitions: Collection) -> None:
+        before = {folder: self._first_file(folder) for folder in (self._folder(*_values(name)) for name in partitions)}
+        self._save(rows, "overwrite", partitionOverwriteMode="dynamic")
+        for folder, old_file in before.items():
+            # Every write has file names of its own, so a file that is still there was not replaced.
+            if old_file is not None and old_file == self._first_file(folder):
+                self._writer(self.rows_of([]).drop(*self.partition_by)).save(folder, mode="overwrite")
+
     def _written_ahead(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """`rows` as the first complete attempt at this batch computed them."""
         schema = StructType([*self.schema, StructField("batch_id", LongType())])
@@ -126,6 +192,10 @@ class StoredTable:
         return rows.write.format("parquet")
 
 
+def _values(partition: object) -> tuple:
+    return partition if isinstance(partition, tuple) else (partition,)
+
+
 def storage_root(spark: SparkSession, root: str | None) -> str:
     """Where a job keeps its output. Without a `root`, the output lasts only as long as the application."""
     return files.scratch_folder(spark) if root is None else str(root)

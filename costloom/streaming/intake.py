@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from costloom.files import materialize_measured
+from costloom.files import materialize, materialize_measured
 from costloom.functions.cells import count_and_cost, has_record_id, is_charge, parse_amount, total
 from costloom.functions.times import epoch_seconds
 from costloom.layout import EXPORT_CELLS, RAW_CELLS, bill_schema
@@ -38,9 +38,10 @@ class ArchiveIngest(StreamJob):
         return self._table("archive_stream_quarantine", bill_schema(columns), "batch_id")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self._each_batch(archives.archive_records(stream), self.apply)
+        return self._checkpointed(stream).foreachBatch(self.apply)
 
-    def apply(self, records: DataFrame, batch_id: int) -> None:
+    def apply(self, zipped: DataFrame, batch_id: int) -> None:
+        records = materialize(archives.archive_records(zipped), f"{self.root}/archive_batch")
         records = records.withColumn("batch_id", F.lit(batch_id))
         self.raw.replace_partitions(normalize(archives.sound_records(records)))
         self.quarantine.replace_partitions(archives.damaged_records(records).withColumn("batch_id", F.lit(batch_id)))

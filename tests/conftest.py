@@ -7,9 +7,10 @@ from costloom.settings import BROADCAST_LIMIT_SETTING
 from tests.awkward_tables import awkward_tables
 from tests.support import settings, write_tables
 
-# On a few rows, generating code takes longer than running it.
+# On a few rows, generating code and clearing large pages of memory take longer than the work itself.
 SMALL_DATA_SETTINGS = {
     "spark.driver.memory": "4g",
+    "spark.buffer.pageSize": "1m",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.shuffle.partitions": "4",
     "spark.default.parallelism": "2",

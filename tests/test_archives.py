@@ -10,6 +10,7 @@ from collections import defaultdict
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from costloom import plans, streaming
 from costloom.layout import AMOUNT_CELLS, EXPORT_HEADERS, RAW_CELLS, TIME_CELLS
 from costloom.plans import payers
 from costloom.plans.store import BillStore
-from costloom.sources import archives
+from costloom.sources import archives, zip_tasks
 from tests.support import assert_same_rows, data_files, rows_of, write_tables
 
 NULL_WORDS = ("", "nan", "NaN", "NA", "N/A", "NULL")
@@ -135,6 +136,28 @@ def test_a_member_is_cut_only_between_records_and_parsed_by_several_tasks(spark)
     assert len({row[3] for row in parsed}) > 1
 
 
+def test_blocks_given_before_a_member_proves_damaged_are_withdrawn(spark):
+    text = HEADER + "LineItem,1,x\n" * 3000
+    members = [(f"{name}-2023-01.csv", f"{text}LineItem,1,{name}\n") for name in ("ok", "bad")]
+    content = zipped(*members).replace(b",bad\n", b",BAD\n")
+    archive = spark.createDataFrame([(1, "", content)], "archive_id long, path string, content binary")
+    counts = archives.archive_records(archive, block_chars=1000).groupBy("member_name", "problem").count()
+    assert rows_of(counts) == [("bad-2023-01.csv", "unreadable_member", 1), ("ok-2023-01.csv", None, 3001)]
+
+
+def test_each_member_is_a_row_of_its_own_and_is_inflated_once(monkeypatch):
+    text, inflated, read = HEADER + "LineItem,1,x\n" * 3000, [], zipfile.ZipExtFile.read
+    monkeypatch.setattr(zipfile.ZipExtFile, "read", lambda *given: inflated.append(read(*given)) or inflated[-1])
+    content = zipped(("a-2023-01.csv", text), ("b-2023-01.csv", text), compression=zipfile.ZIP_DEFLATED)
+    texts = dict.fromkeys(["path", "member_name", "problem", "text"], pa.string())
+    numbers = {"archive_id": pa.int64(), "start": pa.int64(), "facts": pa.list_(pa.int64())}
+    schema = pa.schema({**texts, **numbers, "content": pa.binary()})
+    (members,) = zip_tasks.list_members([pa.RecordBatch.from_pylist([{"content": content}], schema)], schema, "csv")
+    assert len(members) == 2 and not inflated
+    (blocks,) = zip_tasks.cut_members([members[1:]], schema, 1000)
+    assert b"".join(inflated).decode() == text == HEADER + "".join(blocks["text"].to_pylist())
+
+
 def test_legacy_extract(spark, data_dir, root):
     members = defaultdict(list)
     for key, cells in plain_charges(data_dir):
@@ -186,10 +209,10 @@ def payer_export(month, *lines):
 
 def test_a_restated_archive_replaces_its_month_unless_it_reopens_an_invoice(spark, odd_dir, tmp_path, root):
     (tmp_path / "other.zip").write_bytes(payer_export("2023-02", "8,0001,,5,x"))
-    for invoice, payer, published in [("Estimated", "01", "01"), ("7", "02", "02"), ("Estimated", "03", "02")]:
-        (tmp_path / "bill.zip").write_bytes(payer_export("2023-01", f"{invoice},{payer},,3,x"))
+    for invoice, payer, cost in [("Estimated", "01", 3), ("7", "02", 3), ("Estimated", "02", 9)]:
+        (tmp_path / "bill.zip").write_bytes(payer_export("2023-01", f"{invoice},{payer},,{cost},x"))
         charged = plans.chargeback_from_archives(spark, odd_dir, root, str(tmp_path), months=["2023-01"])
-        assert rows_of(charged, "payer_account_id", "total_cost") == [(published, 3.0)]
+        assert rows_of(charged, "payer_account_id", "total_cost") == [(payer, 3.0)]
     assert BillStore(spark, root).estimate.read().isEmpty()
     assert not [path for path in data_files(root) if "2023-02" in str(path)]
 

@@ -175,7 +175,7 @@ def test_the_stage_jobs_hand_over_to_each_other_and_corrections_reach_the_histor
     assert rows_of(store.history.read(), "line_id", "tag_project") == REPAIRED
 
     cost_centres.write_text("user:Project,ProjectGroup,CostDivision\nb,,Ops\n")
-    store.overrides.replace(store.overrides.rows_of([(1, "overridden", "y", 0)]))
+    store.overrides.replace(store.overrides.rows_of([(1, "overridden", "y", "fleet", 0)]))
     journal = plans.restate_history(spark, repair_dir, root).where("old_project IN ('b', 'z')")
     columns = "source_month", "old_project", "new_project", "old_division", "new_division", "line_count"
     assert rows_of(journal, *columns) == [

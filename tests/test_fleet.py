@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from costloom import fleet
-from costloom.plans.stages import overrides_of
+from costloom.plans.overrides import overrides_of
 from costloom.plans.store import BillStore
 from costloom.sources.inputs import Inputs
 from costloom.sources.schemas import FLEET_LISTINGS

@@ -129,7 +129,7 @@ def test_a_rebuild_drops_all_old_content_and_reports_stray_cycles(store):
     store.history.append(store.estimate.read().withColumn("source_month", F.lit("2020-01")))
     history.rebuild(store)
     assert (held(store.history), held(store.estimate)) == ([1, 4, 4, 4, 6], [])
-    assert rows_of(store.cycle_mismatches.read()) == [("2023-10", 7, "estimated", "2023-11")]
+    assert rows_of(store.cycle_mismatches.read()) == [("2023-10", "0001", "export", "estimated", 7, "2023-11")]
 
 
 def test_a_reload_leaves_other_months_alone(store):

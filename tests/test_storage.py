@@ -4,6 +4,7 @@ import csv
 import shutil
 from datetime import datetime
 from decimal import Decimal
+from itertools import count
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from costloom.files import SHARED_FOLDER_SETTING, materialize
-from costloom.sources.csv_files import bill_csv, read_lookup_csv, read_monthly_csv
+from costloom.sources.csv_files import bill_csv, read_bill_files, read_lookup_csv
 from costloom.sources.stored import StoredTable
 from tests.support import data_files, plan_of, rows_of, settings
 
@@ -52,6 +53,37 @@ def test_delete_keeps_rows_whose_condition_is_null(table):
     assert untouched <= data_files(table.path)
 
 
+@pytest.mark.parametrize("fatal_write", range(5))
+def test_a_delete_that_dies_at_any_write_is_finished_by_the_next(table, monkeypatch, fatal_write):
+    save, writes = StoredTable._save, count()
+
+    def save_or_die(target, *arguments, **options):
+        if next(writes) < fatal_write:
+            return save(target, *arguments, **options)
+        if target.path == table.path:
+            # A swap removes the old partition before it moves the new one in.
+            shutil.rmtree(f"{table.path}/month=2024-02")
+        raise InterruptedError
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(StoredTable, "_save", save_or_die)
+        table.delete_where("value > 2")
+    assert rows_of(table.read()) == (ROWS if fatal_write < 2 else ROWS[:2])
+    table.delete_where("value > 2")
+    assert rows_of(table.spark.read.schema(table.schema).parquet(table.path)) == ROWS[:2]
+
+
+def test_an_unfinished_delete_cannot_undo_a_later_write(table):
+    def die(_):
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        table.delete_where("value > 2", then=die)
+    table.replace_partitions(table.rows_of([("e", 0, "2024-02")]))
+    assert table.delete_where("value > 2") == []
+    assert rows_of(table.read()) == [ROWS[0], ("e", 0, "2024-02")]
+
+
 def test_merge_can_be_repeated(table):
     changes = table.rows_of([(None, 7, "2024-02"), ("b", 2, "2024-02"), ("d", 0, "2024-03")])
     for _ in range(2):
@@ -109,10 +141,10 @@ def test_lookup_csv_keeps_white_space_and_order(spark, tmp_path):
 def test_monthly_files_are_matched_by_header_name(spark, tmp_path):
     (tmp_path / "calc-2024-01.csv").write_text("LinkedAccountId,TotalCost\n0012,1.5\n")
     (tmp_path / "calc-2024-02.csv").write_text("TotalCost,user:Project,LinkedAccountId\n2,alpha,0013\n")
-    (tmp_path / "calc-2024-13.csv").write_text("TotalCost\n9\n")
-    assert rows_of(read_monthly_csv(spark, f"{tmp_path}/calc-")) == [
-        ("0012", 1.5, "2024-01", None),
-        ("0013", 2.0, "2024-02", "alpha"),
+    paths = sorted(map(str, tmp_path.iterdir()))
+    assert rows_of(read_bill_files(spark, paths, ["linked_account_id", "total_cost", "tag_project"])) == [
+        (0, 1, "0012", 1.5, None),
+        (1, 1, "0013", 2.0, "alpha"),
     ]
 
 
