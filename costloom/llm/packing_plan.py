@@ -13,8 +13,6 @@ from typing import NamedTuple
 
 import numpy as np
 
-from costloom.llm.texts import bounds_of
-
 _MOST_PIECES = 8
 _PATTERNS_PER_LENGTH = 24
 _FITTING_STEPS = 60
