@@ -36,7 +36,8 @@ class Selection:
     """The best bills among some catalog entries, checked for publishing and compared with what is published.
 
     `bills` has a row for each entry, and for each other bill that the months `compared` hold. Only the bills of
-    `payers`, if given, are chosen. No more than a row per month reaches the driver.
+    `payers`, if given, are chosen. An entry without a line count is an estimate that was refused before it was filed,
+    and is only reported. No more than a row per month reaches the driver.
     """
 
     def __init__(
@@ -49,10 +50,12 @@ class Selection:
             entries = entries.unionByName(held.agg(F.count("*").alias(table)), allowMissingColumns=True)
         bills = entries.repartition("source_month").groupBy(*FILED_BILL, "bill_version")
         bills = _with_outcomes(mark_best(bills.agg(*[F.max(fact).alias(fact) for fact in facts])))
-        self.bills = materialize(bills.withColumn("is_chosen", F.lit(True)) if payers is None else payers.mark(bills))
+        bills = bills.withColumn("is_chosen", F.lit(True)) if payers is None else payers.mark(bills)
+        is_refused = F.coalesce("line_count", *_TABLES).isNull()
+        self.bills = materialize(bills.withColumn("is_chosen", F.col("is_chosen") | is_refused))
         best = self.bills.where("is_chosen AND is_best").select(F.struct(*FILED_BILL).alias("bill"), "bill_version")
         self._versions, months = run_together(store.spark, partial(Lookup, best, ["bill"]), self._summaries().collect)
-        self.months = {month.source_month: month for month in months if month.versions}
+        self.months = {month.source_month: month for month in months if month.versions or month.refused}
         for month in self.months.values():
             if month.stray_cycle:
                 log.warning("A bill of %s has the bill cycle %s", month.source_month, month.stray_cycle)
