@@ -38,7 +38,7 @@ from costloom.llm.texts import (
 from costloom.llm.tiles import Tally, count_pairs
 from costloom.settings import shuffle_partitions
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = SLICE_BYTES
 
 # No phrase spans one of these.
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
@@ -47,7 +47,7 @@ _SPACES = b" \t"
 # Ids count from 1. This stands where there is a break, or nothing frequent.
 _GAP = 0
 
-_WORDS_PER_BIN = 3 << 19
+_WORDS_PER_BIN = 600_000
 
 _BLOCK_COLUMNS = """
     n_words long, totals array<struct<lang: string, n: long>>, ids binary,
@@ -61,7 +61,7 @@ class PhraseCounts:
     """The words and phrases that occur at least `min_count` times within a language.
 
     Letters A to Z are lower-cased. Words lie between spaces, tabs and breaks, which are line ends and `.,;:!?`.
-    A task holds one block of about `block_bytes` of whole texts, or one bin of 1.5 million entries at most.
+    A task holds one block of about `block_bytes` of whole texts, or one bin of at most about 600,000 entries.
     """
 
     def __init__(self, docs: DataFrame, lang: Column, text: Column, min_count: int, block_bytes: int = BLOCK_BYTES):
@@ -128,7 +128,8 @@ def _cut_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator
     parts, held = [], 0
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy() + 1
-        for portion in portions(sizes, min(SLICE_BYTES, block_bytes)):
+        # Small portions keep a block from overshooting its size.
+        for portion in portions(sizes, block_bytes // 16 + 1):
             parts.append(batch[portion])
             held += sizes[portion].sum()
             if held >= block_bytes:
@@ -231,10 +232,11 @@ def _pairs_by_bin(ids: np.ndarray, n_bins: int) -> tuple[np.ndarray, Tally, np.n
 
 
 def _deal_pairs(batches: Iterable[pa.RecordBatch], n_bins: int) -> Iterator[pa.RecordBatch]:
-    for row in _rows(batches):
+    def deal(row: dict) -> pa.RecordBatch:
         _, tally, order, bins = _pairs_by_bin(unpack(row["ids"]), n_bins)
-        pairs = np.stack([column[order] for column in tally[:3]])
-        yield _row_per_bin(row["block"], bins, pairs=lambda run: pack(pairs[:, run]))
+        return _row_per_bin(row["block"], bins, pairs=lambda run: pack([column[order[run]] for column in tally[:3]]))
+
+    return map(deal, _rows(batches))
 
 
 def _settle_pairs(sent: pa.Table, n_bins: int, min_count: int, with_answers: bool) -> pa.Table:
