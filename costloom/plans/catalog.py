@@ -4,14 +4,14 @@ A bill is one feed's lines for a month and payer. Every job that publishes files
 can always be made again from the root alone.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from functools import partial
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from costloom.functions.cells import allocated_costs, total
+from costloom.functions.cells import allocated_costs, total, translate
 from costloom.layout import (
     ARCHIVE,
     CALCULATED_CELLS,
@@ -66,11 +66,12 @@ def file_bills(
     keep: Change | None = None,
     is_restated: bool = False,
     as_csv: bool = False,
+    statuses: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Store the calculated `lines` of the store's feed, then enter them in the catalog. Returns them as stored.
 
     A bill without an entry is never published. Each of the `deliveries` of the export replaces only its own bills,
-    and an outside file those of its month and status. Archive bills replace all the feed's bills of `months`, except
+    and outside files those of their months' `statuses`. Archive bills replace all the feed's bills of `months`, except
     for those that `keep` selects.
 
     Filing makes a bill the latest of its month and payer, unless it `is_restated`.
@@ -80,6 +81,8 @@ def file_bills(
         is_among_them &= F.col("delivery_id").isin([row[0] for row in deliveries.select("delivery_id").collect()])
     else:
         lines = lines.withColumn("delivery_id", F.lit(NO_DELIVERY).cast("long"))
+    if statuses:
+        is_among_them &= F.col("status") == translate(F.col("source_month"), statuses)
     replaced = list(product(months, [ARCHIVE], [FINAL, ESTIMATED], [NO_DELIVERY])) if store.feed == ARCHIVE else []
     store.calculated.replace_partitions(lines, replaced, keep)
 
@@ -149,7 +152,7 @@ def mark_best(entries: DataFrame) -> DataFrame:
     Of one feed's versions of a month, only the best takes part, so a payer that it no longer lists has no bill there.
     """
     is_live, is_final = F.col("is_retired").eqNullSafe(False), F.col("status") == FINAL
-    newest_first = F.desc(is_live), F.desc(is_final), F.desc("created_at"), F.desc("delivery_id")
+    newest_first = F.isnull("is_retired"), F.desc(is_final), F.desc("created_at"), F.desc("delivery_id")
     in_feed = Window.partitionBy(*calculated_together()).orderBy(*newest_first)
     entries = entries.withColumn("takes_part", is_live & (F.rank().over(in_feed) == 1))
     among_feeds = Window.partitionBy(*PAYER_MONTH).orderBy(F.desc("takes_part"), F.desc(is_final), F.desc("filing_no"))

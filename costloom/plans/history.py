@@ -128,7 +128,7 @@ def publish(
     """Make the tables hold the best of these catalog entries of `months`, for all payers or just for some.
 
     Only the months that differ are rewritten, unless all are to be loaded `anew`. `outcomes` then says of each bill
-    whether it was added, replaced, unchanged, superseded, withdrawn, or held_back because there is a final.
+    whether it was added, replaced, reloaded, unchanged, superseded, withdrawn, or held_back because there is a final.
     """
     store.history.finish_rewrite(partial(write_marker, store))
     selection = Selection(store, entries, () if anew else months, payers)
@@ -139,6 +139,7 @@ def publish(
             getattr(store, name).replace_partitions(selection.lines(changed, status), changed, others)
 
     outcomes = selection.bills.where("is_chosen").dropna(subset="outcome")
+    outcomes = outcomes.replace("added", "reloaded", "outcome") if anew else outcomes
     run_together(
         store.spark,
         partial(synchronize, "history", None),
@@ -196,8 +197,8 @@ def refresh(store: BillStore, months: Collection[str] | None = None, deliveries:
 
 def reload_month(store: BillStore, month: str, *more_months: str) -> None:
     """Load a month anew from its best bills, even if the history seems to hold them already."""
-    months = [month, *more_months]
-    publish(store, store.catalog.read(months), months, anew=True)
+    if months := {month, *more_months}.intersection(store.catalog.partitions()):
+        publish(store, store.catalog.read(months), months, anew=True)
 
 
 def delete_rows(store: BillStore, condition: Column | str) -> list[str]:

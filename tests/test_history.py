@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from costloom.__main__ import main
 from costloom.plans import history
+from costloom.plans.catalog import mark_best
 from costloom.plans.exchange import export_final_bills, import_bills
 from costloom.plans.stages import store_all_bills
 from costloom.plans.store import BillStore
 from costloom.sources.inputs import Inputs
+from costloom.sources.stored import StoredTable
 from tests.support import data_files, delivery, line, rows_of, write_tables
 
 # Each delivery's month and the invoice ids of its lines. The last reopens October after its invoice.
@@ -124,6 +126,33 @@ def test_a_refresh_restores_what_is_missing(store):
     assert held(store.history) == [1, 4, 4, 4, 5, 5]
 
 
+def test_a_delete_that_dies_in_the_swap_is_finished_with_its_marker(store, monkeypatch):
+    def die(table, *_):
+        shutil.rmtree(f"{table.path}/source_month=2023-12")
+        raise InterruptedError
+
+    refresh_up_to(store, 5)
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(StoredTable, "_swap", die)
+        history.delete_rows(store, "invoice_id = 'Estimated'")
+    marker = data_files(store.marker.path)
+    assert history.delete_rows(store, "invoice_id = 'Estimated'") == ["2023-12"]
+    assert held(store.history) == [1, 4, 4, 4, 5] and data_files(store.marker.path) != marker
+
+
+def test_the_best_bill_is_final_then_filed_last_and_comes_from_its_feeds_best_version(spark):
+    entries = [
+        ("A", "export", "estimated", 2, 3, True),
+        ("A", "archive", "final", 0, 1, False),
+        ("A", "outside", "final", 0, 2, False),
+        ("dropped from delivery 2", "export", "estimated", 1, 1, False),
+        (None, "archive", "estimated", 0, 1, False),
+    ]
+    columns = ["payer_account_id", "feed", "status", "delivery_id", "filing_no", "is_retired"]
+    catalog = spark.createDataFrame(entries, columns).selectExpr("*", "'2024-01' AS source_month", "1 AS created_at")
+    assert rows_of(mark_best(catalog).where("is_best"), *columns[:2]) == [(None, "archive"), ("A", "outside")]
+
+
 def test_a_rebuild_drops_all_old_content_and_reports_stray_cycles(store):
     refresh_up_to(store, 2)
     store.history.append(store.estimate.read().withColumn("source_month", F.lit("2020-01")))
