@@ -38,7 +38,8 @@ def periodic_runs(text: Column | str, min_words: int = 12) -> Column:
     Words are what ASCII white space separates, and are compared exactly. A run has its `start` as a word number
     from 0, its `length` and its `period`; runs may overlap, and are listed by start and then period. `collapsed`
     joins with single spaces the words that lie in no run after its first period. A null, empty or blank text has
-    no runs and collapses to the empty text. Texts are searched whole, at some 150 bytes of memory a word.
+    no runs and collapses to the empty text. Texts are searched whole, at about 100 bytes of memory a word,
+    or a few times that for one long loop.
     """
     return map_texts(text, partial(_describe, min_words=min_words), _RESULT)
 
