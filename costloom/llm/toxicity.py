@@ -68,20 +68,22 @@ class _Bags:
         words = split_words(pc.utf8_lower(texts))
         encoded = words.values.dictionary_encode()
         self.word_ids, self.n_distinct = encoded.indices.to_numpy(), len(encoded.dictionary)
-        self.subword_owners, self.buckets, counts = _subwords(encoded.dictionary.cast(pa.large_string()).to_pylist())
-        self.shares = counts / np.bincount(self.subword_owners, counts)[self.subword_owners]
+        distinct = encoded.dictionary.cast(pa.large_string()).to_pylist()
+        self.subword_owners, self.buckets, self.counts = _subwords(distinct)
+        self.word_weights = 1 / np.bincount(self.subword_owners, self.counts)
         self.widths = [_Passages(words.bounds, half) for half in _HALF_PASSAGES]
 
     def keep_buckets(self, is_kept: np.ndarray) -> np.ndarray:
         """Leave out the subwords of the other buckets, and number the kept ones from 0. Returns those."""
         kept = is_kept[self.buckets]
         self.subword_owners, self.buckets = self.subword_owners[kept], (np.cumsum(is_kept) - 1)[self.buckets[kept]]
-        self.shares = self.shares[kept]
+        self.counts = None if self.counts is None else self.counts[kept]
         return np.flatnonzero(is_kept)
 
     def worst_passages(self, bucket_values: np.ndarray) -> tuple[np.ndarray, Sequence[np.ndarray]]:
         """Average a number per bucket over the passages. Gives each text's sum over its worst ones, and those."""
-        word_values = np.bincount(self.subword_owners, bucket_values[self.buckets] * self.shares, self.n_distinct)
+        word_sums = np.bincount(self.subword_owners, self._counted(bucket_values[self.buckets]), self.n_distinct)
+        word_values = word_sums * self.word_weights
         # Whole numbers add up exactly, so a text's score does not depend on its neighbours in the batch.
         running = bounds_of(np.rint(word_values * 2**25).astype(np.int64)[self.word_ids])
         means, chosen = zip(*(passages.worst(running) for passages in self.widths))
@@ -94,15 +96,22 @@ class _Bags:
             sizes = passages.stops[worst] - passages.starts[worst]
             word_ids = self.word_ids[positions_in(passages.starts[worst], sizes)]
             word_values += np.bincount(word_ids, np.repeat(text_values * passages.word_share, sizes), self.n_distinct)
-        return np.bincount(self.buckets, word_values[self.subword_owners] * self.shares, n_buckets)
+        subword_values = (word_values * self.word_weights)[self.subword_owners]
+        return np.bincount(self.buckets, self._counted(subword_values), n_buckets)
 
+    def _counted(self, subword_values: np.ndarray) -> np.ndarray:
+        return subword_values if self.counts is None else subword_values * self.counts
 
-def _subwords(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+
+def _subwords(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray | None]:
     """The character n-grams of the words, which are marked at both ends: the word's number, a bucket and a count.
 
     Those of a very long word are summed block by block, so that it has no more entries than there are buckets.
+    Without such a word every count is 1, and None stands for them.
     """
     owners, buckets = _ngrams([f"<{word}>" if len(word) <= _BLOCK_CHARS else "" for word in words])
+    if max(map(len, words), default=0) <= _BLOCK_CHARS:
+        return owners, buckets, None
     found, overlap = [(owners, buckets, np.ones(len(owners)))], _NGRAM_LENGTHS[-1] - 1
     for number, marked in ((number, f"<{word}>") for number, word in enumerate(words) if len(word) > _BLOCK_CHARS):
         counts = np.zeros(1 << _BUCKET_BITS)
