@@ -104,7 +104,7 @@ _TYPES = {
     **dict.fromkeys(("adjusted_cost", "total_cost", "gross_cost", "null_rate"), T.DoubleType()),
     **dict.fromkeys(("line_id", "delivery_id", "archive_id", "record_no", "entry_no", "batch_id"), T.LongType()),
     **dict.fromkeys(("bill_version", "filing_no", "line_count"), T.LongType()),
-    **dict.fromkeys(("is_rounding", "is_retired", "is_changed"), T.BooleanType()),
+    **dict.fromkeys(("is_rounding", "is_retired", "is_changed", "has_gaps"), T.BooleanType()),
     **dict.fromkeys(("instance_scale", "bucket"), T.IntegerType()),
     "billed_cost": TOTAL,
     "instance_usage": UNITS,

@@ -89,6 +89,11 @@ def fills_from_next_month(fills: DataFrame, lenders: DataFrame) -> DataFrame:
     return _fall_back(borrowing, F.col("lent"), "later_month").drop("lent")
 
 
+def fills_of_versions(fills: DataFrame, is_current: Column) -> DataFrame:
+    """Pass fills backwards where months have several versions. Only the current ones lend."""
+    return fills_from_next_month(fills, fills_from_later_months(fills.where(is_current)))
+
+
 def fill_projects(bill: DataFrame, fills: Lookup) -> DataFrame:
     """Fill the null project tags, and say in `fill_source` where each line's project came from."""
     is_tagged = F.isnotnull("tag_project")

@@ -72,6 +72,10 @@ class Ledger:
         """Like `for_allocation`, and keep what the bill periods are worked out from."""
         return cls.for_allocation(bill, measures=period_evidence())
 
+    def union(self, other: Ledger) -> Ledger:
+        """These bills and some others. Both ledgers must be made the same way, and have taken no step yet."""
+        return Ledger(self.bill.unionByName(other.bill), self.digest.unionByName(other.digest), self.changes)
+
     def trace(
         self, overrides: DataFrame | None = None, anchor: DataFrame | None = None, per: Sequence[str] = ()
     ) -> Ledger:
@@ -82,12 +86,6 @@ class Ledger:
         """
         return self.fill(attribution.fills_from_later_months(self._own_fills(overrides), anchor, per))
 
-    def trace_versions(self, overrides: DataFrame, is_current: Column) -> Ledger:
-        """Like `trace`, for several versions of each month. Only current deliveries lend tags."""
-        own = self._own_fills(overrides)
-        lenders = attribution.fills_from_later_months(own.where(is_current))
-        return self.fill(attribution.fills_from_next_month(own, lenders))
-
     def fill(self, fills: DataFrame) -> Ledger:
         """Apply any table of fills that the `attribution.fills_*` functions have built."""
         needed = fills.where(F.col("has_gaps") & F.isnotnull("fill_project")).drop("has_gaps")

@@ -24,7 +24,7 @@ from costloom.layout import (
     OUTSIDE,
     PAYER_MONTH,
 )
-from costloom.operators.attribution import COST_CENTRE
+from costloom.operators.attribution import COST_CENTRE, cost_centres
 from costloom.operators.lookup import Lookup
 from costloom.plans.store import BillStore
 from costloom.session import run_together
@@ -67,12 +67,13 @@ def file_bills(
     is_restated: bool = False,
     as_csv: bool = False,
     statuses: Mapping[str, str] | None = None,
+    replaced: Collection[tuple] = (),
 ) -> DataFrame:
     """Store the calculated `lines` of the store's feed, then enter them in the catalog. Returns them as stored.
 
     A bill without an entry is never published. Each of the `deliveries` of the export replaces only its own bills,
     and outside files those of their months' `statuses`. Archive bills replace all the feed's bills of `months`, except
-    for those that `keep` selects.
+    for those that `keep` selects. Versions of the export named in `replaced` are emptied if no line falls into them.
 
     Filing makes a bill the latest of its month and payer, unless it `is_restated`.
     """
@@ -83,7 +84,8 @@ def file_bills(
         lines = lines.withColumn("delivery_id", F.lit(NO_DELIVERY).cast("long"))
     if statuses:
         is_among_them &= F.col("status") == translate(F.col("source_month"), statuses)
-    replaced = list(product(months, [ARCHIVE], [FINAL, ESTIMATED], [NO_DELIVERY])) if store.feed == ARCHIVE else []
+    if store.feed == ARCHIVE:
+        replaced = list(product(months, [ARCHIVE], [FINAL, ESTIMATED], [NO_DELIVERY]))
     store.calculated.replace_partitions(lines, replaced, keep)
 
     stored = store.calculated.read(months).where(is_among_them)
@@ -141,6 +143,13 @@ def _lookup_uses(lines: DataFrame) -> DataFrame:
     return lines.select(*FILED_BILL, resource, override, "tag_project", *COST_CENTRE).distinct()
 
 
+def recentred_bills(uses: DataFrame, cost_centre_map: DataFrame) -> DataFrame:
+    """The filed bills of these `lookup_uses`, once for each of their projects that has another cost centre now."""
+    projects = uses.select(F.struct(*FILED_BILL).alias("bill"), "tag_project", F.struct(*COST_CENTRE).alias("used"))
+    centres = Lookup(cost_centres(cost_centre_map), ["tag_project"]).attach(projects.distinct(), spread_by="bill")
+    return centres.where(F.col("used") != F.struct(*COST_CENTRE)).select("bill.*")
+
+
 def calculated_together() -> list[Column | str]:
     """Beside the version, what the bills of one calculation share. A delivery or an outside file has all payers."""
     return ["source_month", "feed", F.when(F.col("feed") == ARCHIVE, F.col("payer_account_id"))]

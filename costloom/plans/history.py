@@ -17,8 +17,8 @@ from costloom.layout import BILL_KEY, ESTIMATED, EXPORT, FILED_BILL, FINAL, OUTS
 from costloom.operators.classify import classified_sums
 from costloom.operators.lookup import Lookup
 from costloom.operators.period import bill_periods, period_evidence
+from costloom.plans.arrivals import store_due_bills
 from costloom.plans.catalog import Payers, calculated_together, mark_best
-from costloom.plans.stages import store_all_bills
 from costloom.plans.store import BillStore
 from costloom.session import run_together
 from costloom.sources.inputs import Inputs
@@ -241,18 +241,28 @@ def published_totals(store: BillStore) -> DataFrame:
     )
 
 
-def rebuild_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Calculate every delivery's bill, rebuild both tables from them, and return what the tables hold."""
+def rebuild_history(
+    spark: SparkSession, data_dir: str, root: str | None = None, months: Collection[str] = ()
+) -> DataFrame:
+    """Bring every delivery's bill up to date, rebuild both tables from all bills, and return what the tables hold.
+
+    Bills that would come out as they are filed are not calculated again, except for those of `months`.
+    """
     store = BillStore(spark, root)
-    store_all_bills(Inputs(spark, data_dir), store)
+    store_due_bills(Inputs(spark, data_dir), store, months)
     rebuild(store)
     return published_totals(store)
 
 
-def refresh_latest_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Calculate every delivery's bill, replace the months whose best bill changed, and return what the tables hold."""
+def refresh_latest_history(
+    spark: SparkSession, data_dir: str, root: str | None = None, months: Collection[str] = ()
+) -> DataFrame:
+    """Calculate the bills that are due, replace the months whose best bill changed, and return what the tables hold.
+
+    Due are those of new deliveries, those that get other tags or cost centres now, and all of `months`.
+    """
     store = BillStore(spark, root)
-    store_all_bills(Inputs(spark, data_dir), store)
+    store_due_bills(Inputs(spark, data_dir), store, months)
     refresh(store)
     return published_totals(store)
 

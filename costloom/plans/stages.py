@@ -15,7 +15,6 @@ from costloom.layout import ARCHIVE, CALCULATED_CELLS, RAW_CELLS
 from costloom.months import add_months
 from costloom.operators import attribution
 from costloom.operators.ledger import Ledger
-from costloom.operators.normalize import bills_of_all
 from costloom.plans.catalog import file_bills
 from costloom.plans.overrides import overrides_of
 from costloom.plans.store import BillStore
@@ -108,14 +107,6 @@ def store_bills_with_lenders(inputs: Inputs, store: BillStore, months: Collectio
     file_bills(store, lines, months, inputs.deliveries.where(inputs.is_current()))
 
 
-def store_all_bills(inputs: Inputs, store: BillStore) -> None:
-    """Calculate a bill for every delivery, superseded ones included."""
-    bills = bills_of_all(inputs.export, inputs.deliveries)
-    traced = Ledger.for_calculation(bills).trace_versions(overrides_of(inputs, store), inputs.is_current())
-    lines = traced.allocate(attribution.cost_centres(inputs.cost_centre_map), with_periods=True).lines
-    file_bills(store, lines, inputs.months(), inputs.deliveries)
-
-
 def normalize_bill(
     spark: SparkSession, data_dir: str, root: str | None = None, months: Collection[str] | None = None
 ) -> DataFrame:

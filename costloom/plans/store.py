@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from costloom import files
 from costloom.layout import ARCHIVE, BILL_KEY, CALCULATED_CELLS, EXPORT, FILED_BILL, RAW_CELLS, VERSION, bill_schema
-from costloom.operators.attribution import COST_CENTRE
+from costloom.operators.attribution import COST_CENTRE, RESOURCE_KEY
 from costloom.sources.csv_files import bill_csv
 from costloom.sources.stored import StoredTable, storage_root
 
@@ -16,6 +16,7 @@ _RAW_COLUMNS = ("line_id", *BILL_KEY, "is_rounding", *RAW_CELLS)
 _FILED_COLUMNS = ("line_id", *BILL_KEY, "feed", "status", "fill_source", *CALCULATED_CELLS)
 _OVERRIDE_COLUMNS = ("entry_no", "resource_id", "project", "origin", "bucket")
 _USE_COLUMNS = (*FILED_BILL, "resource_id", "override", "tag_project", *COST_CENTRE)
+_FILL_COLUMNS = (*RESOURCE_KEY, "fill_project", "fill_source", "has_gaps")
 _CATALOG_COLUMNS = (
     *(*FILED_BILL, "created_at", "filing_no", "is_retired", "bill_cycle", "bill_version"),
     *("line_count", "billed_cost", "adjusted_cost", "total_cost", "gross_cost"),
@@ -34,6 +35,8 @@ class BillStore:
     calculated        the filed bills of all feeds, final or estimated
     catalog           one row per filed bill, that is per month, payer and version, written once the bill is complete
     lookup_uses       the overrides and cost centres that each filed bill was calculated with
+    first_tags        each resource's first tag in each delivery, from which fills are worked out without the lines
+    bases             what each delivery's filed bill was made from, so that it is not calculated again
     calculated_csv    the newest final and estimated bill of each month, as CSV
     restating         the months that a restatement has begun and not yet published
     history           the best bill of each month and payer
@@ -62,6 +65,8 @@ class BillStore:
         self.calculated = self._table("calculated", (*_FILED_COLUMNS, "traced_project"), _BY_VERSION)
         self.catalog = self._table("catalog", _CATALOG_COLUMNS, _BY_VERSION)
         self.lookup_uses = self._table("lookup_uses", _USE_COLUMNS, _BY_VERSION)
+        self.first_tags = self._table("first_tags", _FILL_COLUMNS, BILL_KEY)
+        self.bases = self._table("bases", ("delivery_id", "source", "fills", "filing"), ())
         self.calculated_csv = bill_csv(spark, f"{self.root}/calculated_csv", CALCULATED_CELLS, ("status", *_BY_MONTH))
         self.restating = self._table("restating", ("feed", *_BY_MONTH), ())
         self.history = self._table("history", (*_FILED_COLUMNS, "bill_version"), _BY_MONTH)

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from costloom.__main__ import main
 from costloom.plans import history
+from costloom.plans.arrivals import store_due_bills
 from costloom.plans.catalog import mark_best
 from costloom.plans.exchange import export_final_bills, import_bills
-from costloom.plans.stages import store_all_bills
 from costloom.plans.store import BillStore
 from costloom.sources.inputs import Inputs
 from costloom.sources.stored import StoredTable
@@ -39,7 +39,7 @@ def calculated_root(spark, tmp_path_factory):
     ]
     deliveries = [delivery(number, month) for number, (month, _) in BILLS.items()]
     data_dir = write_tables(folder / "data", billing_export=export, export_deliveries=deliveries)
-    store_all_bills(Inputs(spark, data_dir), BillStore(spark, folder / "store"))
+    store_due_bills(Inputs(spark, data_dir), BillStore(spark, folder / "store"))
     return folder / "store"
 
 
@@ -80,7 +80,8 @@ def test_no_later_refresh_lets_an_estimate_displace_an_invoice(store, calculated
     refresh_up_to(store, 3)
     assert (held(store.history), held(store.estimate)) == ([1, 4, 4, 4], [])
     history.refresh(store)
-    store_all_bills(Inputs(store.spark, calculated_root.parent / "data"), store)
+    refiled = store_due_bills(Inputs(store.spark, calculated_root.parent / "data"), store, store.catalog.partitions())
+    assert refiled == list(BILLS)
     assert rows_of(store.catalog.read().where("is_retired"), "delivery_id") == [(2,), (3,), (5,), (7,)]
 
 
