@@ -30,7 +30,8 @@ class BillStore:
     overrides         each resource's override, with its `origin` in the hand-kept list or the fleet's tags
     deliveries        when the delivery of each raw bill was cut
     raw               each month's typed charges
-    traced            the same with missing project tags repaired
+    displaced         the raw bills of filed invoices whose month a later delivery has taken over
+    traced            the raw bills with missing project tags repaired
     month_tags        each month's projects with their cost centre, as CSV
     calculated        the filed bills of all feeds, final or estimated
     catalog           one row per filed bill, that is per month, payer and version, written once the bill is complete
@@ -60,6 +61,7 @@ class BillStore:
         self.last_merge = self._table("overrides_last_merge", merged, ["bucket"])
         self.deliveries = self._table("deliveries", (*BILL_KEY, "created_at"), _BY_MONTH)
         self.raw = self._table(f"{own}raw", _RAW_COLUMNS, _BY_MONTH)
+        self.displaced = self._table("displaced", _RAW_COLUMNS, BILL_KEY)
         self.traced = self._table(f"{own}traced", (*_RAW_COLUMNS, "fill_source"), _BY_MONTH)
         self.month_tags = bill_csv(spark, f"{self.root}/{own}month_tags", ("tag_project", *COST_CENTRE), _BY_MONTH)
         self.calculated = self._table("calculated", (*_FILED_COLUMNS, "traced_project"), _BY_VERSION)
