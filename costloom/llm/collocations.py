@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from costloom.files import materialize
 from costloom.llm.phrase_counts import BLOCK_BYTES, PhraseCounts
+from costloom.llm.relays import FAN_OUT
 from costloom.operators.lookup import Lookup
 from costloom.settings import shuffle_partitions
 
@@ -22,6 +23,7 @@ def collocations(
     min_count: int = 10,
     absorbing_percent: int = 50,
     block_bytes: int = BLOCK_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Every phrase of 2 to `max_words` words that occurs `min_count` times in a language of `docs` (lang, text).
 
@@ -36,7 +38,7 @@ def collocations(
     if max_words < 2:
         raise ValueError("A phrase has at least two words")
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE))
-    counts = PhraseCounts(docs, lang, F.col("text"), min_count, block_bytes)
+    counts = PhraseCounts(docs, lang, F.col("text"), min_count, block_bytes, fan_out)
     words, *levels = counts.levels(max_words)
     no_counts = F.array().cast("array<long>")
     phrases = words.withColumns({"phrase": F.col("word"), "lefts": no_counts, "rights": no_counts})

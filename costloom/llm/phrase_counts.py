@@ -7,6 +7,7 @@ so the same step counts those next, and only where both of their halves are freq
 
 No vocabulary is broadcast or collected. A block sends each bin one packed row with its distinct words or pairs, and
 is told their ids in return. So even a pair that makes up most of the corpus adds only one entry per block to its bin.
+Where the bins are too many for that, the rows go through `relays`, which add up equal entries on the way.
 """
 
 import zlib
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from costloom.files import materialize, materialize_measured
 from costloom.llm.numbering import with_row_number
 from costloom.llm.packed import pack, pack_strings, unpack, unpack_strings
+from costloom.llm.relays import ANSWER_COLUMNS, FAN_OUT, Merged, Route, ids_told, replies, row_per_bin
 from costloom.llm.texts import (
     SLICE_BYTES,
     bounds_of,
@@ -62,15 +64,24 @@ class PhraseCounts:
 
     Letters A to Z are lower-cased. Words lie between spaces, tabs and breaks, which are line ends and `.,;:!?`.
     A task holds one block of about `block_bytes` of whole texts, or one bin of at most about 600,000 entries.
+    A block is sent as at most `fan_out` rows. Neither setting changes a count.
     """
 
-    def __init__(self, docs: DataFrame, lang: Column, text: Column, min_count: int, block_bytes: int = BLOCK_BYTES):
+    def __init__(
+        self,
+        docs: DataFrame,
+        lang: Column,
+        text: Column,
+        min_count: int,
+        block_bytes: int = BLOCK_BYTES,
+        fan_out: int = FAN_OUT,
+    ):
         texts = docs.select(or_empty(lang).alias("lang"), or_empty(text).alias("text"))
         blocks = texts.mapInArrow(partial(_cut_blocks, block_bytes=block_bytes), _BLOCK_COLUMNS)
         # The stored table pins the numbers of the blocks.
         numbered = blocks.withColumn("block", F.monotonically_increasing_id())
         self._blocks, n_words = materialize_measured(numbered, F.sum("n_words"))
-        self._n_bins = max(shuffle_partitions(docs.sparkSession), (n_words or 0) // _WORDS_PER_BIN)
+        self._route = Route(max(shuffle_partitions(docs.sparkSession), (n_words or 0) // _WORDS_PER_BIN), fan_out)
         self.min_count = min_count
 
     def totals(self) -> DataFrame:
@@ -92,23 +103,25 @@ class PhraseCounts:
 
     def _ranked_words(self) -> tuple[DataFrame, DataFrame]:
         """The frequent words with their ranks as ids, and the blocks in those ids."""
-        deal, min_count = partial(_deal_words, n_bins=self._n_bins), self.min_count
+        deal, min_count = partial(_deal_words, n_bins=self._route.branches), self.min_count
         lists = self._blocks.select("block", "hashes", "entries", "counts")
-        dealt = lists.mapInArrow(deal, "bin long, block long, entries binary, counts binary").groupBy("bin")
-        sums = dealt.applyInArrow(lambda sent: _frequent_words(sent, min_count), "bin long, entry string, count long")
+        dealt = lists.mapInArrow(deal, "bin long, block long, entries binary, counts binary")
+        bins, back = self._route.carry(dealt, _merged_words)
+        sums = bins.applyInArrow(lambda sent: _frequent_words(sent, min_count), "bin long, entry string, count long")
         frequent = materialize(sums.withColumn("corpus", F.lit(0)))
         vocabulary = materialize(with_row_number(frequent, "id", "corpus", [F.desc("count"), F.asc("entry")]))
-        told = dealt.cogroup(vocabulary.groupBy("bin")).applyInArrow(_word_ids, "bin long, block long, ids binary")
+        told = back(bins.cogroup(vocabulary.groupBy("bin")).applyInArrow(_word_ids, ANSWER_COLUMNS))
         return vocabulary, _relabelled(self._blocks, told, lambda places, ids: np.append(_GAP, ids)[places])
 
     def _ranked_pairs(self, blocks: DataFrame, goes_on: bool) -> tuple[DataFrame, DataFrame]:
         """The frequent pairs of neighbouring ids and, if the counting `goes_on`, the blocks in the ids of those."""
         # Even where the blocks are read only once, storing them spares each task a second Python process.
-        blocks = materialize(blocks)
-        dealt = blocks.mapInArrow(partial(_deal_pairs, n_bins=self._n_bins), "bin long, block long, pairs binary")
-        settle = partial(_settle_pairs, n_bins=self._n_bins, min_count=self.min_count, with_answers=goes_on)
-        bins = materialize(dealt.groupBy("bin").applyInArrow(lambda sent: settle(sent), _BIN_COLUMNS))
-        told, translate = bins.select("bin", F.inline("answers")), partial(_with_pair_ids, n_bins=self._n_bins)
+        blocks, route = materialize(blocks), self._route
+        dealt = blocks.mapInArrow(partial(_deal_pairs, n_bins=route.branches), "bin long, block long, pairs binary")
+        arrived, back = route.carry(dealt, _merged_pairs)
+        settle = partial(_settle_pairs, n_bins=route.n_bins, min_count=self.min_count, with_answers=goes_on)
+        bins = materialize(arrived.applyInArrow(lambda sent: settle(sent), _BIN_COLUMNS))
+        told, translate = back(bins.select("bin", F.inline("answers"))), partial(_with_pair_ids, n_bins=route.branches)
         return bins.select(F.inline("frequent")), _relabelled(blocks, told, translate)
 
 
@@ -116,8 +129,7 @@ def _relabelled(blocks: DataFrame, told: DataFrame, translate: Callable[..., np.
     """The blocks with the ids that `translate` makes of their old ones and of all that they are `told`, bin by bin."""
 
     def relabel(block: pa.Table, answers: pa.Table) -> pa.Table:
-        replies = [np.zeros(0, np.int64), *map(unpack, answers.sort_by("bin")["ids"].to_pylist())]
-        ids = translate(unpack(block["ids"][0].as_py()), np.concatenate(replies))
+        ids = translate(unpack(block["ids"][0].as_py()), ids_told(answers))
         return pa.table({"block": block["block"], "ids": [pack(ids)]})
 
     by_block = blocks.select("block", "ids").groupBy("block")
@@ -151,7 +163,7 @@ def _block_of(docs: pa.RecordBatch) -> pa.RecordBatch:
     firsts = bounds_of(list(map(len, entries)))
     entries, totals = pa.concat_arrays(entries), np.array([own.sum() for own in counts])
 
-    hashes = np.fromiter(map(zlib.crc32, entries.to_numpy(zero_copy_only=False)), np.int64)
+    hashes = _word_hashes(entries)
     order = np.argsort(hashes)
     new_places = np.empty(len(order), np.int32)
     new_places[order] = np.arange(len(order)) + 1
@@ -180,29 +192,38 @@ def _words_of_language(docs: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.n
     return entries, np.bincount(places), np.insert(places + 1, gaps, _GAP)
 
 
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    return (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(batch.num_rows))
+def _word_hashes(entries: pa.Array) -> np.ndarray:
+    return np.fromiter(map(zlib.crc32, entries.to_numpy(zero_copy_only=False)), np.int64)
 
 
-def _row_per_bin(block: int, bins: np.ndarray, **packers: Callable[[slice], bytes]) -> pa.RecordBatch:
-    """For each run of equal `bins`, a row with what the packers make of that run."""
-    firsts = np.flatnonzero(np.diff(bins, prepend=-1))
-    runs = [slice(start, stop) for start, stop in pairwise([*firsts, len(bins)])]
-    packed = {name: pa.array(list(map(packer, runs)), pa.binary()) for name, packer in packers.items()}
-    return pa.record_batch({"bin": bins[firsts], "block": np.full(len(firsts), block), **packed})
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(batch.num_rows))
 
 
 def _deal_words(batches: Iterable[pa.RecordBatch], n_bins: int) -> Iterator[pa.RecordBatch]:
     for row in _rows(batches):
         entries, counts = unpack_strings(row["entries"]), unpack(row["counts"])
         packers = {"entries": lambda run: pack_strings(entries[run]), "counts": lambda run: pack(counts[run])}
-        yield _row_per_bin(row["block"], np.cumsum(unpack(row["hashes"])) * n_bins >> 32, **packers)
+        yield row_per_bin(row["block"], np.cumsum(unpack(row["hashes"])) * n_bins >> 32, **packers)
 
 
-def _frequent_words(sent: pa.Table, min_count: int) -> pa.Table:
-    distinct = pa.concat_arrays(list(map(unpack_strings, sent["entries"].to_pylist()))).dictionary_encode()
+def _summed_words(sent: pa.Table) -> tuple[pa.DictionaryArray, np.ndarray, list[int]]:
+    """The entries of all rows in a row, the count of each distinct one, and how many each row has."""
+    asked = list(map(unpack_strings, sent["entries"].to_pylist()))
+    distinct = pa.concat_arrays(asked).dictionary_encode()
     counts = np.concatenate(list(map(unpack, sent["counts"].to_pylist())))
-    counts = np.bincount(distinct.indices.to_numpy(), counts).astype(np.int64)
+    return distinct, np.bincount(distinct.indices.to_numpy(), counts).astype(np.int64), list(map(len, asked))
+
+
+def _merged_words(sent: pa.Table) -> Merged:
+    distinct, counts, sizes = _summed_words(sent)
+    entries = distinct.dictionary
+    packers = {"entries": lambda at: pack_strings(entries.take(at)), "counts": lambda at: pack(counts[at])}
+    return Merged(_word_hashes(entries), packers, distinct.indices.to_numpy(), sizes)
+
+
+def _frequent_words(sent: pa.Table, min_count: int) -> pa.Table:
+    distinct, counts, _ = _summed_words(sent)
     kept = np.flatnonzero(counts >= min_count)
     entries = distinct.dictionary.take(kept).cast(pa.string())
     return pa.table({"bin": pa.repeat(sent["bin"][0], len(kept)), "entry": entries, "count": counts[kept]})
@@ -212,11 +233,15 @@ def _word_ids(sent: pa.Table, vocabulary: pa.Table) -> pa.Table:
     asked = list(map(unpack_strings, sent["entries"].to_pylist()))
     places = pc.index_in(pa.concat_arrays(asked), vocabulary["entry"].cast(pa.large_binary()))
     ids = vocabulary["id"].take(places).fill_null(_GAP).to_numpy()
-    return pa.table({"bin": sent["bin"], "block": sent["block"], "ids": _replies(ids, list(map(len, asked)))})
+    return pa.table({"bin": sent["bin"], "block": sent["block"], "ids": replies(ids, list(map(len, asked)))})
+
+
+def _pair_hashes(tally: Tally) -> np.ndarray:
+    return high_bits(extend_hash(extend_hash(np.uint64(0), tally.left), tally.right), 32)
 
 
-def _replies(ids: np.ndarray, sizes: list[int]) -> pa.Array:
-    return pa.array([pack(ids[start:stop]) for start, stop in pairwise(bounds_of(sizes))], pa.binary())
+def _pack_pairs(tally: Tally, chosen: np.ndarray) -> bytes:
+    return pack([column[chosen] for column in tally[:3]])
 
 
 def _pairs_by_bin(ids: np.ndarray, n_bins: int) -> tuple[np.ndarray, Tally, np.ndarray, np.ndarray]:
@@ -226,7 +251,7 @@ def _pairs_by_bin(ids: np.ndarray, n_bins: int) -> tuple[np.ndarray, Tally, np.n
     """
     at = np.flatnonzero((ids[:-1] != _GAP) & (ids[1:] != _GAP))
     tally = count_pairs(ids[at], ids[at + 1], np.ones(len(at), np.int32))
-    bins = high_bits(extend_hash(extend_hash(np.uint64(0), tally.left), tally.right), 32) * n_bins >> 32
+    bins = _pair_hashes(tally) * n_bins >> 32
     in_order = np.sort(bins << 32 | np.arange(len(bins)))
     return at, tally, in_order.astype(np.int32), in_order >> 32
 
@@ -234,26 +259,36 @@ def _pairs_by_bin(ids: np.ndarray, n_bins: int) -> tuple[np.ndarray, Tally, np.n
 def _deal_pairs(batches: Iterable[pa.RecordBatch], n_bins: int) -> Iterator[pa.RecordBatch]:
     def deal(row: dict) -> pa.RecordBatch:
         _, tally, order, bins = _pairs_by_bin(unpack(row["ids"]), n_bins)
-        return _row_per_bin(row["block"], bins, pairs=lambda run: pack([column[order[run]] for column in tally[:3]]))
+        return row_per_bin(row["block"], bins, pairs=lambda run: _pack_pairs(tally, order[run]))
 
     return map(deal, _rows(batches))
 
 
+def _summed_pairs(sent: pa.Table) -> tuple[Tally, list[int]]:
+    """The tally of the pairs of all rows, and how many each row has."""
+    asked = [unpack(pairs).reshape(3, -1) for pairs in sent["pairs"].to_pylist()]
+    return count_pairs(*np.concatenate(asked, axis=1)), [pairs.shape[1] for pairs in asked]
+
+
+def _merged_pairs(sent: pa.Table) -> Merged:
+    tally, sizes = _summed_pairs(sent)
+    return Merged(_pair_hashes(tally), {"pairs": partial(_pack_pairs, tally)}, tally.slots, sizes)
+
+
 def _settle_pairs(sent: pa.Table, n_bins: int, min_count: int, with_answers: bool) -> pa.Table:
     """One row: the bin's frequent pairs, and for each block the new ids of the pairs that it sent, in their order.
 
     Bins are like samples of one another, so dealing out ids in turn by the rank within each ranks them all.
     """
-    asked = [unpack(pairs).reshape(3, -1) for pairs in sent["pairs"].to_pylist()]
-    tally, own_bin = count_pairs(*np.concatenate(asked, axis=1)), sent["bin"][0].as_py()
+    (tally, sizes), own_bin = _summed_pairs(sent), sent["bin"][0].as_py()
     kept = np.flatnonzero(tally.counts >= min_count)
     kept = kept[np.lexsort((tally.right[kept], tally.left[kept], -tally.counts[kept]))]
     ids = np.full(len(tally.counts), _GAP)
     ids[kept] = np.arange(len(kept)) * n_bins + own_bin + 1
     frequent = struct_of(id=ids[kept], prefix=tally.left[kept], suffix=tally.right[kept], count=tally.counts[kept])
 
-    replies = _replies(ids[tally.slots], [pairs.shape[1] for pairs in asked] if with_answers else [])
-    answers = struct_of(block=sent["block"].to_numpy()[: len(replies)], ids=replies)
+    packed = replies(ids[tally.slots], sizes if with_answers else [])
+    answers = struct_of(block=sent["block"].to_numpy()[: len(packed)], ids=packed)
     return pa.table({"bin": [own_bin], "frequent": _one_list(frequent), "answers": _one_list(answers)})
 
 

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from costloom.llm.collocations import association, collocations, strongest
 from costloom.llm.packed import pack, unpack
 from costloom.llm.queries import top_collocations
+from costloom.llm.relays import Route
 from costloom.llm.tiles import count_pairs
 from tests.llm.support import ODD_TEXTS, prose, table_rows
-from tests.support import rows_of
+from tests.support import rows_of, settings
 
 
 def plain_collocations(docs: list[tuple], max_words: int, min_count: int, per_language: int) -> list[tuple]:
@@ -62,6 +63,30 @@ def test_odd_rows_in_many_blocks_match_a_count_of_everything(spark, without_broa
     assert rows_of(found) == plain_collocations(docs, 4, 3, 40)
 
 
+@pytest.mark.parametrize(("least_bins", "n_hops"), [(1, 1), (1024, 1), (1025, 2), (1024**2, 2), (45_000_000, 3)])
+def test_a_route_has_the_fewest_hops_and_few_spare_bins(least_bins, n_hops):
+    route = Route(least_bins)
+    assert route.n_hops == n_hops and route.branches <= 1024
+    assert least_bins <= route.n_bins <= 1.1 * least_bins
+
+
+def test_relays_bound_the_rows_of_every_sender_and_change_no_count(spark, monkeypatch):
+    def recorded(route, dealt, merge):
+        arrived, back = carry(route, dealt, merge)
+        sent.extend([dealt.select("block"), arrived.agg(F.explode(F.collect_list("block")).alias("block"))])
+        return arrived, back
+
+    carry, sent = Route.carry, []
+    monkeypatch.setattr(Route, "carry", recorded)
+    texts = [None, "", "a " * 900, *(prose(seed, 200, "ka lo mi .") for seed in range(30)), "." * 3000, "z"]
+    docs = [(lang, text) for lang in ("en", None) for text in texts]
+    table = spark.createDataFrame(docs, "lang string, text string")
+    with settings(spark, {"spark.sql.shuffle.partitions": "8"}):
+        found = strongest(collocations(table, min_count=3, block_bytes=2000, fan_out=2), 10**6)
+    assert rows_of(found) == plain_collocations(docs, 3, 3, 10**6)
+    assert [rows.groupBy("block").count().agg(F.max("count")).first()[0] for rows in sent[-2:]] == [2, 2]
+
+
 def test_a_phrase_is_absorbed_from_exactly_half_on(spark):
     text = "a b c. a b. " * 10 + "d e f. d e. " * 10 + "d e"
     docs = spark.createDataFrame([("en", text)], "lang string, text string")
