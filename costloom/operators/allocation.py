@@ -50,6 +50,11 @@ def amortize(bill: DataFrame, rates: Lookup) -> DataFrame:
     return rates.attach(bill).withColumn("adjusted_cost", adjusted)
 
 
+def adjusted_total() -> Column:
+    """A group's `adjusted_cost`, which does not depend on the order of its lines."""
+    return F.sum(F.col("adjusted_cost").cast(_EXACT)).alias("adjusted_cost")
+
+
 def uplift_factors(bill: DataFrame, cost: str = "adjusted_cost", per: Sequence[str] = BILL_KEY) -> DataFrame:
     """Per bill, the `uplift` by which tagged cost must grow to cover the untagged cost.
 

@@ -89,9 +89,9 @@ def fills_from_next_month(fills: DataFrame, lenders: DataFrame) -> DataFrame:
     return _fall_back(borrowing, F.col("lent"), "later_month").drop("lent")
 
 
-def fills_of_versions(fills: DataFrame, is_current: Column) -> DataFrame:
-    """Pass fills backwards where months have several versions. Only the current ones lend."""
-    return fills_from_next_month(fills, fills_from_later_months(fills.where(is_current)))
+def fills_of_versions(fills: DataFrame, is_current: Column, anchor: DataFrame | None = None) -> DataFrame:
+    """Pass fills backwards where months have several versions. Only the current ones and the `anchor` lend."""
+    return fills_from_next_month(fills, fills_from_later_months(fills.where(is_current), anchor))
 
 
 def fill_projects(bill: DataFrame, fills: Lookup) -> DataFrame:

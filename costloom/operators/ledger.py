@@ -72,6 +72,11 @@ class Ledger:
         """Like `for_allocation`, and keep what the bill periods are worked out from."""
         return cls.for_allocation(bill, measures=period_evidence())
 
+    @classmethod
+    def for_reallocation(cls, bill: DataFrame) -> Ledger:
+        """Digest lines that have their `parent_id` and `adjusted_cost` already, for tag repair and `reallocate`."""
+        return cls.of(bill, ["parent_id"], [allocation.adjusted_total()])
+
     def union(self, other: Ledger) -> Ledger:
         """These bills and some others. Both ledgers must be made the same way, and have taken no step yet."""
         return Ledger(self.bill.unionByName(other.bill), self.digest.unionByName(other.digest), self.changes)
@@ -115,11 +120,15 @@ class Ledger:
         """
         steps = [self._inheritance(), self._amortization()]
         if centres is not None:
-            steps.append(_Step(centres, centres.drop(*attribution.COST_CENTRE).columns))
+            steps.append(_centring(centres))
         if with_periods:
             steps.append(_Step(bill_periods(self.digest), BILL_KEY))
         return self._apply(*steps).spread_untagged()
 
+    def reallocate(self, centres: DataFrame) -> Ledger:
+        """Like `allocate`, but leave each line's amortised cost as it is, since no project changes that."""
+        return self._apply(self._inheritance(), _centring(centres)).spread_untagged()
+
     def _own_fills(self, overrides: DataFrame | None) -> DataFrame:
         fills = attribution.fills_within_month(self.digest)
         return fills if overrides is None else attribution.fills_from_overrides(fills, overrides)
@@ -139,6 +148,10 @@ class Ledger:
         return Ledger(self.bill, reduce(DataFrame.transform, changes, self.digest), (*self.changes, *changes))
 
 
+def _centring(centres: DataFrame) -> _Step:
+    return _Step(centres, centres.drop(*attribution.COST_CENTRE).columns)
+
+
 def _with_parents(bill: DataFrame) -> DataFrame:
     return bill.withColumn("parent_id", monitored_instance())
 

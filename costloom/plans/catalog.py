@@ -89,7 +89,7 @@ def file_bills(
     store.calculated.replace_partitions(lines, replaced, keep)
 
     stored = store.calculated.read(months).where(is_among_them)
-    filed = lines if keep else stored
+    filed = lines if keep and store.feed == ARCHIVE else stored
     store.catalog.finish_rewrite()
     entries = _ranked(store, _entries(filed, store.feed, deliveries), months, is_restated)
     writes = [partial(store.catalog.replace_partitions, entries, replaced, keep)]

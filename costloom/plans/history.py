@@ -86,10 +86,7 @@ class Selection:
         """The filed lines of the best bills, or of those of some months or one status. No other version is read."""
         chosen = self.months if months is None else months
         versions = [(month, *version) for month in chosen for version in self.months[month].versions]
-        for version in versions:
-            if not self.store.calculated.has_partition(*version):
-                raise FileNotFoundError(f"The catalog lists a bill of {version}, but its lines are not stored")
-        filed = self.store.calculated.read([version for version in versions if status in (None, version[2])])
+        filed = self.store.filed_lines([version for version in versions if status in (None, version[2])])
         keyed = filed.withColumn("bill", F.struct(*FILED_BILL))
         return self._versions.attach(keyed).dropna(subset="bill_version").drop("bill")
 
@@ -154,7 +151,7 @@ def publish(
 
 
 def _retire_estimates(store: BillStore, selection: Selection) -> None:
-    """Mark the estimates of invoiced bills in the catalog. No job reads them again, so they may be expired."""
+    """Mark the estimates of invoiced bills in the catalog. No job needs them again, so they may be expired."""
     versions = [(name, *version) for name, month in selection.months.items() for version in month.to_retire]
     if versions:
         filed = selection.bills.dropna(subset="line_count").where(store.catalog.is_in(versions))

@@ -11,11 +11,10 @@ from collections.abc import Callable, Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costloom.layout import ARCHIVE, BILL_KEY, CALCULATED_CELLS, EXPORT, FINAL, RAW_CELLS
+from costloom.layout import ARCHIVE, CALCULATED_CELLS, RAW_CELLS
 from costloom.months import add_months
 from costloom.operators import attribution
 from costloom.operators.ledger import Ledger
-from costloom.operators.normalize import Delivery
 from costloom.plans.catalog import file_bills
 from costloom.plans.overrides import overrides_of
 from costloom.plans.store import BillStore
@@ -26,7 +25,6 @@ from costloom.sources.stored import StoredTable
 
 def store_raw(inputs: Inputs, store: BillStore, months: Collection[str]) -> None:
     lines, deliveries = inputs.raw_bill(months), inputs.deliveries.where(inputs.is_current())
-    keep_displaced_invoices(store, [delivery for delivery in inputs.current if delivery.source_month in months])
     run_together(
         store.spark,
         lambda: store.raw.replace_partitions(lines, months),
@@ -34,33 +32,34 @@ def store_raw(inputs: Inputs, store: BillStore, months: Collection[str]) -> None
     )
 
 
-def keep_displaced_invoices(store: BillStore, incoming: Collection[Delivery]) -> None:
-    """Copy the raw bills of the filed invoices that these deliveries are about to replace.
-
-    An invoice stays in the history when an estimate reopens its month, so corrections still need its raw bill.
-    """
-    arriving = {month: key for key, month, _ in incoming if store.deliveries.has_partition(month)}
-    staged = store.deliveries.read(arriving).select(*BILL_KEY).collect() if arriving else []
-    for month, key in staged:
-        if key != arriving[month] and store.catalog.has_partition(month, EXPORT, FINAL, key):
-            store.displaced.replace_partitions(store.raw.read([month]).where(F.col("delivery_id") == key))
-
-
 def lending_groups(store: BillStore) -> list[str]:
     """The columns in which bills must agree to lend each other tags. In archives, the delivery stands for the payer."""
     return ["delivery_id"] if store.feed == ARCHIVE else []
 
 
+def lending_months(months: Collection[str]) -> set[str]:
+    """The other months whose tags reach `months` directly."""
+    return {add_months(month, 1) for month in months} - set(months)
+
+
 def _anchor(store: BillStore, months: Collection[str]) -> DataFrame:
-    return store.traced.read({add_months(month, 1) for month in months} - set(months))
+    return store.traced.read(lending_months(months))
 
 
-def store_traced(raw: DataFrame, overrides: DataFrame | None, store: BillStore, months: Collection[str]) -> None:
+def store_traced(
+    raw: DataFrame,
+    overrides: DataFrame | None,
+    store: BillStore,
+    months: Collection[str],
+    anchor: DataFrame | None = None,
+) -> None:
     """Repair the tags of `raw`, which holds `months`.
 
-    Where the month after one of them is stored already, it lends its tags and stays as it is.
+    Where the month after one of them is stored already, it lends its tags and stays as it is. An `anchor` lends
+    in its place.
     """
-    traced = Ledger.of(raw).trace(overrides, _anchor(store, months), lending_groups(store))
+    anchor = _anchor(store, months) if anchor is None else anchor
+    traced = Ledger.of(raw).trace(overrides, anchor, lending_groups(store))
     store.traced.replace_partitions(traced.lines, months)
 
 
@@ -79,15 +78,6 @@ def store_calculated(store: BillStore, months: Collection[str], is_restated: boo
     file_bills(store, calculate_stored(store, months), months, store.deliveries.read(months), is_restated=is_restated)
 
 
-def calculate_displaced(inputs: Inputs, store: BillStore, bills: Collection[tuple[str, int]]) -> DataFrame:
-    """The calculated bills of these displaced invoices. The stored next month lends them tags, and they lend none."""
-    ledger = Ledger.for_calculation(store.displaced.read(bills))
-    own = attribution.fills_from_overrides(attribution.fills_within_month(ledger.digest), overrides_of(inputs, store))
-    lenders = attribution.fills_within_month(store.traced.read({add_months(month, 1) for month, _ in bills}))
-    traced = ledger.fill(attribution.fills_from_next_month(own, lenders))
-    return traced.allocate(attribution.cost_centres(inputs.cost_centre_map), with_periods=True).lines
-
-
 def calculate_current(inputs: Inputs) -> DataFrame:
     """The calculated bill of each month's current delivery, straight from the export with no stage in between."""
     traced = Ledger.for_calculation(inputs.raw_bill()).trace(inputs.overrides)

@@ -1,8 +1,8 @@
 """The tables that the chargeback jobs keep under one storage root."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from costloom import files
 from costloom.layout import ARCHIVE, BILL_KEY, CALCULATED_CELLS, EXPORT, FILED_BILL, RAW_CELLS, VERSION, bill_schema
@@ -10,6 +10,9 @@ from costloom.operators.attribution import COST_CENTRE, RESOURCE_KEY
 from costloom.sources.csv_files import bill_csv
 from costloom.sources.stored import StoredTable, storage_root
 
+# What a filed line keeps beside its `fill_source`, so that its project can be worked out again.
+ATTRIBUTION_TRAIL = ("traced_project", "parent_id", "is_rounding")
+
 _BY_MONTH = ("source_month",)
 _BY_VERSION = ("source_month", *VERSION)
 _RAW_COLUMNS = ("line_id", *BILL_KEY, "is_rounding", *RAW_CELLS)
@@ -30,7 +33,6 @@ class BillStore:
     overrides         each resource's override, with its `origin` in the hand-kept list or the fleet's tags
     deliveries        when the delivery of each raw bill was cut
     raw               each month's typed charges
-    displaced         the raw bills of filed invoices whose month a later delivery has taken over
     traced            the raw bills with missing project tags repaired
     month_tags        each month's projects with their cost centre, as CSV
     calculated        the filed bills of all feeds, final or estimated
@@ -61,10 +63,9 @@ class BillStore:
         self.last_merge = self._table("overrides_last_merge", merged, ["bucket"])
         self.deliveries = self._table("deliveries", (*BILL_KEY, "created_at"), _BY_MONTH)
         self.raw = self._table(f"{own}raw", _RAW_COLUMNS, _BY_MONTH)
-        self.displaced = self._table("displaced", _RAW_COLUMNS, BILL_KEY)
         self.traced = self._table(f"{own}traced", (*_RAW_COLUMNS, "fill_source"), _BY_MONTH)
         self.month_tags = bill_csv(spark, f"{self.root}/{own}month_tags", ("tag_project", *COST_CENTRE), _BY_MONTH)
-        self.calculated = self._table("calculated", (*_FILED_COLUMNS, "traced_project"), _BY_VERSION)
+        self.calculated = self._table("calculated", (*_FILED_COLUMNS, *ATTRIBUTION_TRAIL), _BY_VERSION)
         self.catalog = self._table("catalog", _CATALOG_COLUMNS, _BY_VERSION)
         self.lookup_uses = self._table("lookup_uses", _USE_COLUMNS, _BY_VERSION)
         self.first_tags = self._table("first_tags", _FILL_COLUMNS, BILL_KEY)
@@ -82,6 +83,13 @@ class BillStore:
         """The same store as another feed sees it."""
         return BillStore(self.spark, self.root, feed)
 
+    def filed_lines(self, versions: Collection[tuple]) -> DataFrame:
+        """The lines of these months and versions from the catalog. If any is not stored, that is an error."""
+        for version in versions:
+            if not self.calculated.has_partition(*version):
+                raise FileNotFoundError(f"The catalog lists a bill of {version}, but its lines are not stored")
+        return self.calculated.read(versions)
+
     def lost_override_buckets(self) -> list[str]:
         """The buckets that a merge died swapping in. `last_merge` has their rows."""
         if not files.exists(self.spark, f"{self.last_merge.path}/_SUCCESS"):

@@ -45,7 +45,8 @@ class StoredTable:
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The rows, or those of some partitions, named by their first values. What is missing is empty.
 
-        Other partitions are not even listed. A rewrite that was interrupted reads as if it had finished.
+        Other partitions are not even listed. A rewrite that was interrupted reads as if it had finished, but only
+        until the next write. Whoever writes back what they read calls `finish_rewrite` first.
         """
         wanted = [self.path] if partitions is None else sorted({self._folder(*_values(name)) for name in partitions})
         folders = [folder for folder in wanted if files.exists(self.spark, folder)]
@@ -120,6 +121,7 @@ class StoredTable:
         Applying the same changes twice does no harm, and with the `batch_id` of a stream it also restores a
         partition that was lost because the first attempt died while swapping it.
         """
+        self.finish_rewrite()
         changed = changes.select(*keys).alias("changed")
         same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"changed.{key}")) for key in keys]
         touched = self.partitions_of(changes)

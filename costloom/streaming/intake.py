@@ -12,7 +12,6 @@ from costloom.functions.times import epoch_seconds
 from costloom.layout import EXPORT_CELLS, RAW_CELLS, bill_schema
 from costloom.operators.lookup import Lookup
 from costloom.operators.normalize import bill_of, current_deliveries, describe_deliveries, normalize
-from costloom.plans.stages import keep_displaced_invoices
 from costloom.plans.store import BillStore
 from costloom.sources import archives
 from costloom.sources.inputs import Inputs
@@ -83,7 +82,6 @@ class DeliveryUpsert(StreamJob):
         if newer:
             lines = bill_of(self.inputs.table("billing_export"), newer)
             store = BillStore(self.inputs.spark, self.root)
-            keep_displaced_invoices(store, newer)
             self.raw.replace_partitions(lines, [delivery.source_month for delivery in newer])
             taken = notices.where(F.col("delivery_id").isin([delivery.delivery_id for delivery in newer]))
             store.deliveries.replace_partitions(taken)

@@ -84,6 +84,16 @@ def test_an_unfinished_delete_cannot_undo_a_later_write(table):
     assert rows_of(table.read()) == [ROWS[0], ("e", 0, "2024-02")]
 
 
+def test_a_merge_finishes_an_unfinished_delete_before_it_reads(table):
+    def die(_):
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        table.delete_where("value > 2", then=die)
+    table.merge(table.rows_of([("e", 0, "2024-02")]), ["key"])
+    assert rows_of(table.read()) == [*ROWS[:2], ("e", 0, "2024-02")]
+
+
 def test_merge_can_be_repeated(table):
     changes = table.rows_of([(None, 7, "2024-02"), ("b", 2, "2024-02"), ("d", 0, "2024-03")])
     for _ in range(2):
