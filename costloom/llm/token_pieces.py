@@ -1,8 +1,8 @@
 """Documents as pieces of token ids that each fit a training sequence."""
 
-from collections.abc import Sequence
+import unicodedata
+from collections.abc import Iterator, Sequence
 from functools import cached_property
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -10,7 +10,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
+from tokenizers.models import BPE
 
 from costloom.llm.texts import WHITE_SPACE, bounds_of, is_any_of, map_texts, owners_of, runs_of, utf8_bytes
 
@@ -23,6 +24,10 @@ _REMEMBERED_BYTES = 64 << 20
 _DIVIDER = "\x01"
 _WORDS_PER_CALL = 256
 
+# The tokenizer takes over 100 bytes of memory for each character that it is given at once.
+_WINDOW_CHARS = 1 << 16
+_SHARED_TOKENS = 16
+
 _PROBE = " It's  two\twords,\r\n(é) 4.2 a.m.,b \x0b\x0c" + _DIVIDER + " end... "
 
 
@@ -39,16 +44,43 @@ def _byte_strings(values: np.ndarray, bounds: np.ndarray) -> pa.LargeBinaryArray
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
+def _ids_by_window(tokenizer: Tokenizer, text: str, window: int) -> Iterator[list[int]]:
+    """The ids that a byte-pair encoding gives a long text, a stretch at a time.
+
+    Tokens are the encoding of their text exactly if every two neighbours are that of theirs. So each window starts at
+    a token near the end of the one before, and must begin with the same tokens. If not, the one before is widened.
+    """
+
+    def encoded(start: int, width: int) -> Encoding:
+        return tokenizer.encode(text[start : start + width], add_special_tokens=False)
+
+    start, width, current = 0, window, encoded(0, window)
+    while start + width < len(text):
+        ids, span = current.ids, current.token_to_chars
+        # A window can start neither within a character nor among marks that normalising may reorder.
+        whole = (at for at in range(len(ids) - 2 * _SHARED_TOKENS, 0, -1) if 0 < span(at - 1)[1] <= span(at)[0])
+        at = next((at for at in whole if not unicodedata.combining(text[start + span(at)[0]])), 0)
+        following = encoded(start + span(at)[0], window) if at else None
+        if following and following.ids[:_SHARED_TOKENS] == ids[at : at + _SHARED_TOKENS]:
+            yield ids[:at]
+            start, width, current = start + span(at)[0], window, following
+        else:
+            width, current = 2 * width, encoded(start, 2 * width)
+    yield current.ids
+
+
 class Encoder:
     """Gives the ids of a tokenizer of the `tokenizers` library, which is described by the JSON text `description`.
 
     If the tokenizer drops white space and parts letters from punctuation, the ids of a text are those of its words
     in a row. Each distinct word is then encoded once and remembered, up to 64 MB of words, which is several times
-    faster than encoding the texts. Any other tokenizer gets the texts whole.
+    faster than encoding the texts. Any other tokenizer gets the texts whole. A byte-pair encoding is given a long
+    word or text in overlapping windows of `window` characters, which changes no id.
     """
 
-    def __init__(self, description: str):
+    def __init__(self, description: str, window: int = _WINDOW_CHARS):
         self.description = description
+        self.window = window
         self.words = pa.array([], pa.large_binary())
         self.word_ids = pa.array([], pa.large_list(pa.uint32()))
 
@@ -62,7 +94,7 @@ class Encoder:
     @cached_property
     def goes_by_words(self) -> bool:
         word_by_word, _ = self._one_by_one(_words(pa.array([_PROBE]))[0].cast(pa.string()).to_pylist())
-        return word_by_word.tolist() == self._ids(_PROBE) and len(self._ids(_DIVIDER)) == 1
+        return np.array_equal(word_by_word, self._ids(_PROBE)) and len(self._ids(_DIVIDER)) == 1
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds between which those of each text lie."""
@@ -90,7 +122,7 @@ class Encoder:
         return word_ids.take(places[:-1])
 
     def _together(self, words: Sequence[str]) -> pa.LargeListArray:
-        ids = np.array(self._ids(f" {_DIVIDER} ".join(words) + f" {_DIVIDER}"), np.uint32)
+        ids = self._ids(f" {_DIVIDER} ".join(words) + f" {_DIVIDER}")
         ends = np.flatnonzero(ids == ids[-1])
         if len(ends) == len(words):
             ids, sizes = ids[ids != ids[-1]], np.diff(ends, prepend=-1) - 1
@@ -100,10 +132,13 @@ class Encoder:
 
     def _one_by_one(self, texts: Sequence[str]) -> tuple[np.ndarray, list[int]]:
         id_lists = list(map(self._ids, texts))
-        return np.fromiter(chain.from_iterable(id_lists), np.uint32), list(map(len, id_lists))
+        return np.concatenate([np.zeros(0, np.uint32), *id_lists]), list(map(len, id_lists))
 
-    def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+    def _ids(self, text: str) -> np.ndarray:
+        if len(text) > self.window and isinstance(self.tokenizer.model, BPE):
+            stretches = _ids_by_window(self.tokenizer, text, self.window)
+            return np.concatenate([np.array(ids, np.uint32) for ids in stretches])
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str | Path, end_id: int, capacity: int = 4096) -> DataFrame:
