@@ -3,8 +3,13 @@
 import pyarrow.parquet as pq
 import pytest
 
+from costloom.plans import exchange
+from costloom.plans.arrivals import store_due_bills
+from costloom.plans.store import BillStore
+from costloom.settings import PLAIN_CSV_SETTING
+from costloom.sources.inputs import Inputs
 from costloom.sources.stored import StoredTable
-from tests.support import data_files, rows_of
+from tests.support import data_files, delivery, line, rows_of, settings, write_tables
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
@@ -40,3 +45,25 @@ def test_a_sessions_own_number_of_open_files_is_kept(plain_session, root):
     plain_session.conf.set(OPEN_FILES, "0")
     assert mixed_months(plain_session, root).read().count() == 200
     assert plain_session.conf.get(OPEN_FILES) == "0"
+
+
+@pytest.fixture(scope="module")
+def data_dir(tmp_path_factory):
+    export = [line(1), line(1, tag_project=None), line(2, invoice_id="Estimated")]
+    deliveries = [delivery(1, "2024-01"), delivery(2, "2024-02")]
+    return write_tables(tmp_path_factory.mktemp("data"), billing_export=export, export_deliveries=deliveries)
+
+
+@pytest.fixture(scope="module")
+def filed(spark, data_dir, tmp_path_factory):
+    store = BillStore(spark, tmp_path_factory.mktemp("filed"))
+    store_due_bills(Inputs(spark, data_dir), store)
+    return store
+
+
+def test_a_large_merged_export_is_gzipped_and_has_the_same_rows(spark, filed):
+    plain = rows_of(exchange.export_final_bills(filed).read())
+    with settings(spark, {PLAIN_CSV_SETTING: "1"}):
+        export = exchange.export_final_bills(filed)
+    assert {path.suffix for path in data_files(export.path)} == {".gz"}
+    assert rows_of(export.read()) == plain and len(plain) == 2
