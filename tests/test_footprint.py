@@ -3,7 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
-from costloom.plans import exchange
+from costloom.plans import corrections, exchange
 from costloom.plans.arrivals import store_due_bills
 from costloom.plans.store import BillStore
 from costloom.settings import PLAIN_CSV_SETTING
@@ -67,3 +67,30 @@ def test_a_large_merged_export_is_gzipped_and_has_the_same_rows(spark, filed):
         export = exchange.export_final_bills(filed)
     assert {path.suffix for path in data_files(export.path)} == {".gz"}
     assert rows_of(export.read()) == plain and len(plain) == 2
+
+
+def attributions(spark, age: str, lines: list[tuple]):
+    return spark.createDataFrame(lines, "line_id long, bundle long, project string").selectExpr(
+        "struct(line_id, '2024-01' AS source_month) AS line",
+        "bundle",
+        *[f"project AS {age}_{name}" for name in ("project", "group", "division")],
+        f"double(line_id) AS {age}_cost",
+        *(["cast(line_id AS decimal(20,10)) AS unblended_cost"] if age == "new" else []),
+    )
+
+
+def test_lines_that_move_together_are_paired_as_one_row_and_all_others_singly(spark):
+    together = range(100, 200)
+    # Bundle 2 parts, 3 swaps two lines between its projects, and 4 loses a line and gains another.
+    old = [(1, 2, "a"), (2, 2, "a"), (3, 3, "c"), (4, 3, "d"), (5, 4, "e"), *[(n, 1, None) for n in together]]
+    new = [(1, 2, "a"), (2, 2, "b"), (3, 3, "d"), (4, 3, "c"), (6, 4, "e"), *[(n, 1, "z") for n in together]]
+    moves = corrections._moves(attributions(spark, "old", old), attributions(spark, "new", new))
+    assert rows_of(moves, "old_project", "new_project", "line_count", "unblended_cost", "old_cost", "new_cost") == [
+        (None, "e", 1, 6, None, 6),
+        (None, "z", 100, *[sum(together)] * 3),
+        ("a", "a", 1, 1, 1, 1),
+        ("a", "b", 1, 2, 2, 2),
+        ("c", "d", 1, 3, 3, 3),
+        ("d", "c", 1, 4, 4, 4),
+        ("e", None, 1, None, 5, None),
+    ]
