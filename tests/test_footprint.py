@@ -3,13 +3,14 @@
 import pyarrow.parquet as pq
 import pytest
 
+from costloom.operators.ledger import Ledger
 from costloom.plans import corrections, exchange
 from costloom.plans.arrivals import store_due_bills
 from costloom.plans.store import BillStore
-from costloom.settings import PLAIN_CSV_SETTING
+from costloom.settings import BROADCAST_LIMIT_SETTING, PLAIN_CSV_SETTING
 from costloom.sources.inputs import Inputs
 from costloom.sources.stored import StoredTable
-from tests.support import data_files, delivery, line, rows_of, settings, write_tables
+from tests.support import data_files, delivery, line, plan_of, rows_of, settings, write_tables
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
@@ -94,3 +95,20 @@ def test_lines_that_move_together_are_paired_as_one_row_and_all_others_singly(sp
         ("d", "c", 1, 4, 4, 4),
         ("e", None, 1, None, 5, None),
     ]
+
+
+def test_lines_are_not_sorted_for_fills_that_are_too_large_to_broadcast(spark, data_dir):
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "50", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        lines = Ledger.of(Inputs(spark, data_dir).raw_bill()).trace().lines
+        assert "ShuffledHashJoin" in plan_of(lines) and "SortMergeJoin" not in plan_of(lines)
+        assert rows_of(lines, "tag_project", "fill_source") == [("alpha", "month"), ("alpha", "own"), ("alpha", "own")]
+
+
+def test_unmapped_projects_do_not_make_the_lines_shuffle(spark, data_dir):
+    tags = [("2024-01", "alpha", None, "Research"), *[("2024-01", f"p{n}", None, None) for n in range(100)]]
+    columns = "source_month string, tag_project string, project_group string, cost_division string"
+    centres = spark.createDataFrame(tags, columns)
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        lines = Ledger.for_allocation(Inputs(spark, data_dir).raw_bill()).allocate(centres).lines
+        assert "hashpartitioning" not in plan_of(lines)
+        assert rows_of(lines, "line_id", "cost_division") == [(1, "Research"), (2, None), (3, None)]
