@@ -112,3 +112,9 @@ def test_unmapped_projects_do_not_make_the_lines_shuffle(spark, data_dir):
         lines = Ledger.for_allocation(Inputs(spark, data_dir).raw_bill()).allocate(centres).lines
         assert "hashpartitioning" not in plan_of(lines)
         assert rows_of(lines, "line_id", "cost_division") == [(1, "Research"), (2, None), (3, None)]
+
+
+def test_the_staged_copy_of_a_rewrite_is_compact(plain_session, root):
+    table = mixed_months(plain_session, root)
+    table.rewrite([1, 2], lambda old: old, then=lambda _: assert_streamed_and_compact(table._staged))
+    assert table.read().count() == 200
