@@ -6,6 +6,7 @@ import pytest
 from costloom.operators.ledger import Ledger
 from costloom.plans import corrections, exchange
 from costloom.plans.arrivals import store_due_bills
+from costloom.plans.chargeback import Backfill
 from costloom.plans.store import BillStore
 from costloom.settings import BROADCAST_LIMIT_SETTING, PLAIN_CSV_SETTING
 from costloom.sources.inputs import Inputs
@@ -118,3 +119,9 @@ def test_the_staged_copy_of_a_rewrite_is_compact(plain_session, root):
     table = mixed_months(plain_session, root)
     table.rewrite([1, 2], lambda old: old, then=lambda _: assert_streamed_and_compact(table._staged))
     assert table.read().count() == 200
+
+
+def test_a_backfill_stores_its_stages_compactly(plain_session, data_dir, root):
+    store = BillStore(plain_session, root)
+    assert next(Backfill(Inputs(plain_session, data_dir), store).steps(["2024-01"])) == ("raw", ["2024-01"])
+    assert_streamed_and_compact(store.raw)
