@@ -3,6 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
+from costloom import plans
 from costloom.operators.ledger import Ledger
 from costloom.plans import corrections, exchange
 from costloom.plans.arrivals import store_due_bills
@@ -125,3 +126,8 @@ def test_a_backfill_stores_its_stages_compactly(plain_session, data_dir, root):
     store = BillStore(plain_session, root)
     assert next(Backfill(Inputs(plain_session, data_dir), store).steps(["2024-01"])) == ("raw", ["2024-01"])
     assert_streamed_and_compact(store.raw)
+
+
+def test_a_stage_that_is_run_on_its_own_is_stored_compactly(plain_session, data_dir, root):
+    plans.chargeback_by_stages(plain_session, data_dir, root, stage="raw")
+    assert_streamed_and_compact(BillStore(plain_session, root).raw)
