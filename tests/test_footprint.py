@@ -5,7 +5,7 @@ import pytest
 
 from costloom import plans
 from costloom.operators.ledger import Ledger
-from costloom.plans import corrections, exchange
+from costloom.plans import corrections, exchange, history
 from costloom.plans.arrivals import store_due_bills
 from costloom.plans.chargeback import Backfill
 from costloom.plans.store import BillStore
@@ -131,3 +131,9 @@ def test_a_backfill_stores_its_stages_compactly(plain_session, data_dir, root):
 def test_a_stage_that_is_run_on_its_own_is_stored_compactly(plain_session, data_dir, root):
     plans.chargeback_by_stages(plain_session, data_dir, root, stage="raw")
     assert_streamed_and_compact(BillStore(plain_session, root).raw)
+
+
+def test_a_refresh_stores_both_tables_compactly(filed):
+    history.refresh(filed)
+    assert_streamed_and_compact(filed.history)
+    assert_streamed_and_compact(filed.estimate)
