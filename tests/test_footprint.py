@@ -137,3 +137,10 @@ def test_a_refresh_stores_both_tables_compactly(filed):
     history.refresh(filed)
     assert_streamed_and_compact(filed.history)
     assert_streamed_and_compact(filed.estimate)
+
+
+def test_a_rebuild_stores_the_bills_and_the_history_compactly(plain_session, filed):
+    store = BillStore(plain_session, filed.root)
+    history.rebuild(store)
+    assert_streamed_and_compact(store.calculated)
+    assert_streamed_and_compact(store.history)
