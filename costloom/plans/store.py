@@ -70,7 +70,9 @@ class BillStore:
         self.lookup_uses = self._table("lookup_uses", _USE_COLUMNS, _BY_VERSION)
         self.first_tags = self._table("first_tags", _FILL_COLUMNS, BILL_KEY)
         self.bases = self._table("bases", ("delivery_id", "source", "fills", "filing"), ())
-        self.calculated_csv = bill_csv(spark, f"{self.root}/calculated_csv", CALCULATED_CELLS, ("status", *_BY_MONTH))
+        self.calculated_csv = bill_csv(
+            spark, f"{self.root}/calculated_csv", CALCULATED_CELLS, ("status", *_BY_MONTH), is_bulky=True
+        )
         self.restating = self._table("restating", ("feed", *_BY_MONTH), ())
         self.history = self._table("history", (*_FILED_COLUMNS, "bill_version"), _BY_MONTH)
         self.estimate = self._table("estimate", (*_FILED_COLUMNS, "bill_version"), _BY_MONTH)

@@ -1,5 +1,7 @@
 """What the jobs sort, shuffle and store stays in proportion to the bill. All rows are made up for these tests."""
 
+import gzip
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -144,3 +146,12 @@ def test_a_rebuild_stores_the_bills_and_the_history_compactly(plain_session, fil
     history.rebuild(store)
     assert_streamed_and_compact(store.calculated)
     assert_streamed_and_compact(store.history)
+
+
+def test_the_csv_copy_of_a_large_bill_is_gzipped_and_fully_quoted(spark, filed):
+    with settings(spark, {PLAIN_CSV_SETTING: "1"}):
+        filed.calculated_csv.replace_partitions(filed.calculated.read())
+    (part,) = data_files(f"{filed.calculated_csv.path}/status=estimated")
+    header, record = gzip.decompress(part.read_bytes()).decode().splitlines()
+    assert header.startswith('"InvoiceID","PayerAccountId"') and record.startswith('"Estimated","0001"')
+    assert len(header.split('","')) == len(record.split('","')) == 37
