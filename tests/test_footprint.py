@@ -155,3 +155,10 @@ def test_the_csv_copy_of_a_large_bill_is_gzipped_and_fully_quoted(spark, filed):
     header, record = gzip.decompress(part.read_bytes()).decode().splitlines()
     assert header.startswith('"InvoiceID","PayerAccountId"') and record.startswith('"Estimated","0001"')
     assert len(header.split('","')) == len(record.split('","')) == 37
+
+
+def test_a_reloaded_month_is_stored_compactly(plain_session, filed):
+    store = BillStore(plain_session, filed.root)
+    history.reload_month(store, "2024-01")
+    assert_streamed_and_compact(store.history)
+    assert store.history.read(["2024-01"]).count() == 2
