@@ -28,6 +28,9 @@ _DIALECT = {
 
 _GZIP = {"compression": "gzip", "zlib.compress.level": "THREE"}
 
+# Cells may hold line breaks, so each part of a table is read by one task.
+_LINES_PER_PART = 200_000
+
 _HEADER_BYTES = 1 << 16
 _RECORDS_PER_FILE = 1 << 40
 
@@ -69,6 +72,7 @@ class CsvTable(StoredTable):
         writer = rows.selectExpr(*cells).write.format("csv").options(**_DIALECT, lineSep="\n", quoteAll=self.quote_all)
         if not self.is_bulky:
             return writer
+        writer = writer.option("maxRecordsPerFile", _LINES_PER_PART)
         return writer.options(**_GZIP) if rows.count() > settings.plain_csv_lines(self.spark) else writer
 
 

@@ -4,6 +4,7 @@ import gzip
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from costloom import plans
 from costloom.operators.ledger import Ledger
@@ -12,6 +13,7 @@ from costloom.plans.arrivals import store_due_bills
 from costloom.plans.chargeback import Backfill
 from costloom.plans.store import BillStore
 from costloom.settings import BROADCAST_LIMIT_SETTING, PLAIN_CSV_SETTING
+from costloom.sources.csv_files import bill_csv
 from costloom.sources.inputs import Inputs
 from costloom.sources.stored import StoredTable
 from tests.support import data_files, delivery, line, plan_of, rows_of, settings, write_tables
@@ -162,3 +164,9 @@ def test_a_reloaded_month_is_stored_compactly(plain_session, filed):
     history.reload_month(store, "2024-01")
     assert_streamed_and_compact(store.history)
     assert store.history.read(["2024-01"]).count() == 2
+
+
+def test_one_tasks_csv_lines_are_cut_into_parts_that_many_tasks_can_read(spark, root):
+    table = bill_csv(spark, root, ["line_id"], is_bulky=True)
+    table.replace(spark.range(400_001, numPartitions=1).toDF("line_id"))
+    assert rows_of(table.read().groupBy(F.input_file_name()).count(), "count") == [(1,), (200_000,), (200_000,)]
