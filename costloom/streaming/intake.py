@@ -13,12 +13,16 @@ from costloom.layout import EXPORT_CELLS, RAW_CELLS, bill_schema
 from costloom.operators.lookup import Lookup
 from costloom.operators.normalize import bill_of, current_deliveries, describe_deliveries, normalize
 from costloom.plans.store import BillStore
+from costloom.settings import broadcast_limit
 from costloom.sources import archives
 from costloom.sources.inputs import Inputs
 from costloom.sources.schemas import INPUT_TABLES
 from costloom.sources.stored import StoredTable
 from costloom.streaming.feed import StreamJob, replay
 
+# Roughly the memory that a short hash takes in a broadcast table.
+_HASH_BYTES = 64
+
 
 class ArchiveIngest(StreamJob):
     """Appends the charges of zipped exports to a raw table, and what cannot be read to a quarantine.
@@ -96,8 +100,9 @@ class ChargeDeduplication(StreamJob):
     """Sorts a stream of export lines into kept charges and repeats, however far apart the copies come.
 
     Repeats never expire, so streaming state would grow by every line ever seen. The kept table serves as
-    the memory instead: a batch reads the fingerprints of its own deliveries from it, and keeps those that it
-    has too. Only these are shuffled, and they are counted before that, so any number of copies is harmless.
+    the memory instead: a batch reads the fingerprints of its own deliveries from it. Fingerprints do not compress,
+    so short hashes of them are counted first, and only those whose hash recurs are compared in full. Both are
+    counted before they are shuffled, so any number of copies is harmless.
     """
 
     @cached_property
@@ -116,18 +121,16 @@ class ChargeDeduplication(StreamJob):
         lines = lines.withColumns(
             {"fingerprint": F.when(has_record_id(), F.unhex(F.sha2(cells, 256))), "batch_id": F.lit(batch_id)}
         )
-        marks, deliveries = materialize_measured(
+        marks, deliveries, n_marks = materialize_measured(
             lines.select("fingerprint", "line_id", "delivery_id", "batch_id"),
             F.array(F.min("delivery_id"), F.max("delivery_id")),
+            F.count("fingerprint"),
             path=f"{self.root}/last_batch/fingerprints",
         )
         is_earlier = F.col("batch_id") < batch_id
         earlier = self.kept().where(is_earlier & F.col("delivery_id").between(*deliveries))
-        in_batch = marks.select("fingerprint", F.lit(True).alias("in_batch")).dropna().distinct()
-        in_batch = Lookup(in_batch, ["fingerprint"], path=f"{self.root}/last_batch/distinct")
-        earlier = in_batch.attach(earlier.select(marks.columns)).where("in_batch")
         copies = (
-            marks.unionByName(earlier.select(marks.columns))
+            self._suspects(marks, n_marks, earlier.select(marks.columns), batch_id)
             .groupBy("fingerprint")
             .agg(
                 F.count("fingerprint").alias("line_count"),
@@ -135,10 +138,22 @@ class ChargeDeduplication(StreamJob):
             )
             .where(F.col("line_count") > 1)
         )
-        repeats = Lookup(copies, ["fingerprint"], path=f"{self.root}/last_batch/repeats")
+        repeats = Lookup(copies, ["fingerprint"], path=f"{self.root}/last_batch/repeats", wide_rows=True)
         verdict = F.when(F.col("kept_line_id") != F.col("line_id"), "dropped").otherwise("kept")
         self.charges.replace_partitions(repeats.attach(lines).withColumn("verdict", verdict))
 
+    def _suspects(self, marks: DataFrame, n_marks: int, earlier: DataFrame, batch_id: int) -> DataFrame:
+        """The new and earlier marks whose fingerprint has a short hash that recurs, at least once in this batch."""
+        marks, earlier = (
+            rows.dropna(subset="fingerprint").withColumn("hash", F.xxhash64("fingerprint")) for rows in (marks, earlier)
+        )
+        if n_marks * _HASH_BYTES <= broadcast_limit(self.inputs.spark):
+            earlier = earlier.join(F.broadcast(marks.select("hash")), "hash", "left_semi")
+        seen = marks.unionByName(earlier)
+        recurs = (F.count("*") > 1) & F.bool_or(F.col("batch_id") == batch_id)
+        hashes = seen.groupBy("hash").agg(recurs.alias("recurs")).where("recurs")
+        return Lookup(hashes, ["hash"], path=f"{self.root}/last_batch/suspects").attach(seen).where("recurs")
+
     def result(self) -> DataFrame:
         verdicts = {verdict: F.col("verdict") == verdict for verdict in ("kept", "dropped")}
         charges = self.charges.read().withColumn("cost", parse_amount(F.col("unblended_cost")))

@@ -16,6 +16,7 @@ from costloom.settings import BROADCAST_LIMIT_SETTING, PLAIN_CSV_SETTING
 from costloom.sources.csv_files import bill_csv
 from costloom.sources.inputs import Inputs
 from costloom.sources.stored import StoredTable
+from costloom.streaming.intake import ChargeDeduplication
 from tests.support import data_files, delivery, line, plan_of, rows_of, settings, write_tables
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
@@ -170,3 +171,15 @@ def test_one_tasks_csv_lines_are_cut_into_parts_that_many_tasks_can_read(spark,
     table = bill_csv(spark, root, ["line_id"], is_bulky=True)
     table.replace(spark.range(400_001, numPartitions=1).toDF("line_id"))
     assert rows_of(table.read().groupBy(F.input_file_name()).count(), "count") == [(1,), (200_000,), (200_000,)]
+
+
+@pytest.mark.parametrize("limit", ["-1", "1000000"])
+def test_short_hashes_only_choose_which_charges_are_compared_in_full(spark, tmp_path, root, monkeypatch, limit):
+    inputs = Inputs(spark, write_tables(tmp_path, billing_export=[line(record_id=name) for name in "aabcbd"]))
+    job, whole_hash = ChargeDeduplication(inputs, root), F.xxhash64
+    with settings(spark, {BROADCAST_LIMIT_SETTING: limit}):
+        job.apply(inputs.export.where("line_id <= 4"), 0)
+        assert spark.read.parquet(f"{root}/last_batch/suspects").count() == 1
+        monkeypatch.setattr(F, "xxhash64", lambda *columns: whole_hash(*columns) * 0)
+        job.apply(inputs.export.where("line_id > 4"), 1)
+    assert rows_of(job.kept(), "line_id") == [(1,), (3,), (4,), (6,)]
