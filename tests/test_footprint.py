@@ -16,7 +16,7 @@ from costloom.settings import BROADCAST_LIMIT_SETTING, PLAIN_CSV_SETTING
 from costloom.sources.csv_files import bill_csv
 from costloom.sources.inputs import Inputs
 from costloom.sources.stored import StoredTable
-from costloom.streaming.intake import ChargeDeduplication
+from costloom.streaming.intake import ChargeDeduplication, DeliveryUpsert
 from tests.support import data_files, delivery, line, plan_of, rows_of, settings, write_tables
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
@@ -183,3 +183,10 @@ def test_short_hashes_only_choose_which_charges_are_compared_in_full(spark, tmp_
         monkeypatch.setattr(F, "xxhash64", lambda *columns: whole_hash(*columns) * 0)
         job.apply(inputs.export.where("line_id > 4"), 1)
     assert rows_of(job.kept(), "line_id") == [(1,), (3,), (4,), (6,)]
+
+
+def test_a_batch_of_deliveries_is_stored_without_a_sort(plain_session, data_dir, root):
+    job = DeliveryUpsert(Inputs(plain_session, data_dir), root)
+    job.apply(job.inputs.deliveries.select(*job.applied.schema.names), 0)
+    assert_streamed_and_compact(job.raw)
+    assert job.raw.read().count() == 3
