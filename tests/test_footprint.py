@@ -190,3 +190,10 @@ def test_a_batch_of_deliveries_is_stored_without_a_sort(plain_session, data_dir,
     job.apply(job.inputs.deliveries.select(*job.applied.schema.names), 0)
     assert_streamed_and_compact(job.raw)
     assert job.raw.read().count() == 3
+
+
+def test_large_monthly_files_are_gzipped_and_load_unchanged(spark, data_dir, root):
+    with settings(spark, {PLAIN_CSV_SETTING: "1"}):
+        loaded = plans.load_bill_csv_files(spark, data_dir, root)
+    assert {path.suffix for path in data_files(f"{root}/raw_csv")} == {".gz"}
+    assert rows_of(loaded) == rows_of(Inputs(spark, data_dir).raw_bill(), *loaded.columns)
