@@ -197,3 +197,8 @@ def test_large_monthly_files_are_gzipped_and_load_unchanged(spark, data_dir, roo
         loaded = plans.load_bill_csv_files(spark, data_dir, root)
     assert {path.suffix for path in data_files(f"{root}/raw_csv")} == {".gz"}
     assert rows_of(loaded) == rows_of(Inputs(spark, data_dir).raw_bill(), *loaded.columns)
+
+
+def test_traced_bills_are_stored_without_a_sort(plain_session, data_dir, root):
+    assert rows_of(plans.trace_projects(plain_session, data_dir, root), "project") == [("alpha",)] * 3
+    assert_streamed_and_compact(BillStore(plain_session, root).traced)
