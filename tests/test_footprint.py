@@ -202,3 +202,10 @@ def test_large_monthly_files_are_gzipped_and_load_unchanged(spark, data_dir, roo
 def test_traced_bills_are_stored_without_a_sort(plain_session, data_dir, root):
     assert rows_of(plans.trace_projects(plain_session, data_dir, root), "project") == [("alpha",)] * 3
     assert_streamed_and_compact(BillStore(plain_session, root).traced)
+
+
+def test_the_rows_that_a_delete_keeps_are_stored_compactly(plain_session, root):
+    table = mixed_months(plain_session, root)
+    assert table.delete_where("id < 2") == [0, 1]
+    assert_streamed_and_compact(table)
+    assert table.read().count() == 198
