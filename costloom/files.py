@@ -9,6 +9,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from costloom.settings import shuffle_partitions
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # For tables with a row per bill line. Small row groups bound what each open file buffers, and let tasks share a file.
@@ -50,7 +52,9 @@ def listing(spark: SparkSession, root: str, folder: str) -> DataFrame:
     uri, depth = F.col("_metadata.file_path"), file_system.makeQualified(path).depth()
     below = F.regexp_replace(uri, rf"^[^/]*(//[^/]*)?(/[^/]+){{{depth}}}", "")
     key = F.concat(F.lit(folder), F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B"))))
-    return found.select(key.alias("object_key"), F.col("length").alias("size_bytes"), uri.alias("uri"), "content")
+    listed = found.select(key.alias("object_key"), F.col("length").alias("size_bytes"), uri.alias("uri"), "content")
+    # However small the files, Spark starts a task for every few dozen of them.
+    return listed.coalesce(max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

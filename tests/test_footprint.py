@@ -1,6 +1,7 @@
 """What the jobs sort, shuffle and store stays in proportion to the bill. All rows are made up for these tests."""
 
 import gzip
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,6 +14,7 @@ from costloom.plans.arrivals import store_due_bills
 from costloom.plans.chargeback import Backfill
 from costloom.plans.store import BillStore
 from costloom.settings import BROADCAST_LIMIT_SETTING, PLAIN_CSV_SETTING
+from costloom.sources import archives
 from costloom.sources.csv_files import bill_csv
 from costloom.sources.inputs import Inputs
 from costloom.sources.stored import StoredTable
@@ -209,3 +211,16 @@ def test_the_rows_that_a_delete_keeps_are_stored_compactly(plain_session, root):
     assert table.delete_where("id < 2") == [0, 1]
     assert_streamed_and_compact(table)
     assert table.read().count() == 198
+
+
+def small_exports(folder: Path) -> str:
+    (folder / "exports").mkdir()
+    for payer in range(400):
+        (folder / f"exports/{payer}-2024-01.csv.zip").write_bytes(b"made up")
+    return str(folder)
+
+
+def test_many_small_archives_are_read_by_few_tasks(spark, tmp_path):
+    zipped = archives.read_listed(archives.stored_exports(spark, small_exports(tmp_path)))
+    assert zipped.select(F.spark_partition_id()).distinct().count() <= 4
+    assert rows_of(zipped, "archive_id", "content") == [(payer, b"made up") for payer in range(400)]
