@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from costloom import plans
+from costloom import files, plans
 from costloom.operators.ledger import Ledger
 from costloom.plans import corrections, exchange, history
 from costloom.plans.arrivals import store_due_bills
@@ -224,3 +224,9 @@ def test_many_small_archives_are_read_by_few_tasks(spark, tmp_path):
     zipped = archives.read_listed(archives.stored_exports(spark, small_exports(tmp_path)))
     assert zipped.select(F.spark_partition_id()).distinct().count() <= 4
     assert rows_of(zipped, "archive_id", "content") == [(payer, b"made up") for payer in range(400)]
+
+
+def test_a_store_of_many_files_is_listed_by_few_tasks(spark, tmp_path):
+    listed = files.listing(spark, small_exports(tmp_path), "exports")
+    sizes = [row["count"] for row in listed.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) <= 4 and sum(sizes) == 400
