@@ -230,3 +230,8 @@ def test_a_store_of_many_files_is_listed_by_few_tasks(spark, tmp_path):
     listed = files.listing(spark, small_exports(tmp_path), "exports")
     sizes = [row["count"] for row in listed.groupBy(F.spark_partition_id()).count().collect()]
     assert len(sizes) <= 4 and sum(sizes) == 400
+
+
+def test_the_months_of_a_scope_are_stored_without_a_sort(plain_session, data_dir, root):
+    assert rows_of(plans.select_month_scope(plain_session, data_dir, root)) == [("latest", "2024-02", 1, 1)]
+    assert_streamed_and_compact(BillStore(plain_session, root).raw)
