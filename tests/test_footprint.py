@@ -235,3 +235,8 @@ def test_a_store_of_many_files_is_listed_by_few_tasks(spark, tmp_path):
 def test_the_months_of_a_scope_are_stored_without_a_sort(plain_session, data_dir, root):
     assert rows_of(plans.select_month_scope(plain_session, data_dir, root)) == [("latest", "2024-02", 1, 1)]
     assert_streamed_and_compact(BillStore(plain_session, root).raw)
+
+
+def test_raw_bills_are_stored_without_a_sort(plain_session, data_dir, root):
+    assert rows_of(plans.normalize_bill(plain_session, data_dir, root), "line_id") == [(1,), (2,), (3,)]
+    assert_streamed_and_compact(BillStore(plain_session, root).raw)
