@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from decimal import Decimal
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from costloom.files import materialize
@@ -13,8 +13,11 @@ from costloom.functions.times import shift_month
 from costloom.layout import ACCOUNT_TOTAL, CHARGE_TYPES, TOTAL
 from costloom.operators.ledger import Ledger
 from costloom.operators.lookup import Lookup
+from costloom.settings import shuffle_partitions
 from costloom.sources.inputs import Inputs
 
+_RECORDS_PER_TASK = 500_000
+
 # The columns by which a cost change is sliced, and the letter that names each in a slicing.
 SLICING_LETTERS = {"linked_account_id": "a", "product_name": "p", "project": "j"}
 
@@ -138,6 +141,16 @@ def account_total_reconciliation(spark: SparkSession, data_dir: str, tolerance:
     return sums.withColumns({"cost_gap": gap, "verdict": verdict})
 
 
+def _by_record(sides: DataFrame, most_rows: int) -> GroupedData:
+    """Group by delivery and record, in tasks of bounded size.
+
+    A record has only a line or two, so summing ahead of the shuffle would hold a whole split in memory for little gain.
+    """
+    key, tasks = ("delivery_id", "record_id"), most_rows // _RECORDS_PER_TASK
+    is_large = tasks > shuffle_partitions(sides.sparkSession)
+    return (sides.repartition(tasks, *key) if is_large else sides.repartition(*key)).groupBy(*key)
+
+
 def restatement_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The charges that were added, removed or changed each time a month was delivered again.
 
@@ -161,7 +174,7 @@ def restatement_diff(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.isnotnull("delivery_id"))
     )
     is_new, cost = F.col("side") == 1, F.coalesce("cost", F.lit(0))
-    records = sides.groupBy("delivery_id", "record_id").agg(
+    records = _by_record(sides, 2 * inputs.export.count()).agg(
         F.sum(F.when(~is_new, cost)).alias("old_cost"),
         F.sum(F.when(is_new, cost)).alias("new_cost"),
         F.sum(F.when(is_new, 1).otherwise(-1)).alias("added_lines"),

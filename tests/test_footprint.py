@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from costloom import files, plans
+from costloom import files, plans, reports
 from costloom.operators.ledger import Ledger
 from costloom.plans import corrections, exchange, history
 from costloom.plans.arrivals import store_due_bills
@@ -240,3 +240,13 @@ def test_the_months_of_a_scope_are_stored_without_a_sort(plain_session, data_dir
 def test_raw_bills_are_stored_without_a_sort(plain_session, data_dir, root):
     assert rows_of(plans.normalize_bill(plain_session, data_dir, root), "line_id") == [(1,), (2,), (3,)]
     assert_streamed_and_compact(BillStore(plain_session, root).raw)
+
+
+def test_restated_records_are_summed_only_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    export = [line(number, record_id=f"r{n}", unblended_cost=str(number)) for number in (1, 2) for n in range(10)]
+    deliveries = [delivery(1, "2024-01"), delivery(2, "2024-01")]
+    monkeypatch.setattr(reports.changes, "_RECORDS_PER_TASK", 5)
+    diff = reports.restatement_diff(spark, write_tables(tmp_path, billing_export=export, export_deliveries=deliveries))
+    _, shuffle, ahead = plan_of(diff).partition(", 8), REPARTITION_BY_NUM")
+    assert shuffle and "Aggregate" not in ahead
+    assert rows_of(diff, "change_kind", "old_cost", "new_cost") == [("changed", 1, 2)] * 10
