@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from costloom import files
+from costloom.session import write_unsorted
 from costloom.sources.inputs import Inputs
 from costloom.sources.stored import StoredTable, storage_root
 
@@ -71,6 +72,7 @@ def replay(job: StreamJob, rows: DataFrame, order: Column, batches: int = 3) ->
     batch_no = sum([(order > cut).cast("int") for cut in (cuts or [])[:-1]], F.lit(0))
     # A batch needs a file per core to be read by all of them.
     rows_per_file = max(size // (batches * spark.sparkContext.defaultParallelism), _FEWEST_ROWS_PER_FILE)
+    write_unsorted(spark)
     writer = rows.withColumn("batch", batch_no).write.partitionBy("batch")
     writer.option("maxRecordsPerFile", rows_per_file).parquet(waiting)
 

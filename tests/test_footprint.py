@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from costloom import files, plans, reports
+from costloom import files, plans, reports, streaming
 from costloom.operators.ledger import Ledger
 from costloom.plans import corrections, exchange, history
 from costloom.plans.arrivals import store_due_bills
@@ -19,6 +19,7 @@ from costloom.sources.csv_files import bill_csv
 from costloom.sources.inputs import Inputs
 from costloom.sources.stored import StoredTable
 from costloom.streaming.intake import ChargeDeduplication, DeliveryUpsert
+from costloom.streaming.resources import ResourceRegister
 from tests.support import data_files, delivery, line, plan_of, rows_of, settings, write_tables
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
@@ -250,3 +251,16 @@ def test_restated_records_are_summed_only_in_tasks_of_bounded_size(spark, tmp_pa
     _, shuffle, ahead = plan_of(diff).partition(", 8), REPARTITION_BY_NUM")
     assert shuffle and "Aggregate" not in ahead
     assert rows_of(diff, "change_kind", "old_cost", "new_cost") == [("changed", 1, 2)] * 10
+
+
+def test_a_replay_deals_out_its_batches_without_a_sort(plain_session, data_dir, monkeypatch):
+    writer, open_files = ResourceRegister.writer, []
+
+    def recording(job, stream):
+        open_files.append(int(plain_session.conf.get(OPEN_FILES)))
+        return writer(job, stream)
+
+    monkeypatch.setattr(ResourceRegister, "writer", recording)
+    register = streaming.stream_resource_tag_state(plain_session, data_dir)
+    assert rows_of(register, "resource_id", "line_count") == [("i-a", 3)]
+    assert open_files[0] > 1
