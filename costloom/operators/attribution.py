@@ -94,14 +94,31 @@ def fills_of_versions(fills: DataFrame, is_current: Column, anchor: DataFrame |
     return fills_from_next_month(fills, fills_from_later_months(fills.where(is_current), anchor))
 
 
+def _bill_name(keys: Sequence[str]) -> Column:
+    """Text that tells apart the bills that agree in `keys`."""
+    return F.concat_ws("/", *[column for column in BILL_KEY if column not in keys])
+
+
+def distinct_fills(fills: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The fills that some line needs, each once per value of `keys`, with the list of `fill_bills` that it holds for.
+
+    A resource mostly gets the same project month after month, so this table is several times smaller.
+    """
+    needed = fills.where("has_gaps").dropna(subset=["fill_project", *BILL_KEY])
+    bills = F.array_join(F.sort_array(F.collect_list(_bill_name(keys))), ",")
+    return needed.groupBy(*keys, "fill_project", "fill_source").agg(bills.alias("fill_bills"))
+
+
 def fill_projects(bill: DataFrame, fills: Lookup) -> DataFrame:
-    """Fill the null project tags, and say in `fill_source` where each line's project came from."""
+    """Fill the null project tags from `distinct_fills`, and say in `fill_source` where each project came from."""
     is_tagged = F.isnotnull("tag_project")
     filled = {
         "tag_project": F.coalesce("tag_project", "fill_project"),
         "fill_source": F.coalesce(F.when(is_tagged, "own"), "fill_source", F.lit("none")),
     }
-    return fills.attach(bill, only=~is_tagged & F.isnotnull("resource_id")).withColumns(filled).drop("fill_project")
+    holds = F.find_in_set(_bill_name(fills.keys), "fill_bills") > 0
+    offered = fills.attach(bill, only=~is_tagged & F.isnotnull("resource_id"), where=[holds])
+    return offered.withColumns(filled).drop("fill_project", "fill_bills")
 
 
 def parent_projects(bill: DataFrame) -> DataFrame:

@@ -96,13 +96,12 @@ class Ledger:
         `anchor` is already traced lines of the months that follow those of this ledger. Bills that differ in
         the `per` columns lend each other nothing.
         """
-        return self.fill(attribution.fills_from_later_months(self._own_fills(overrides), anchor, per))
+        return self.fill(attribution.fills_from_later_months(self._own_fills(overrides), anchor, per), per)
 
-    def fill(self, fills: DataFrame) -> Ledger:
-        """Apply any table of fills that the `attribution.fills_*` functions have built."""
-        needed = fills.where(F.col("has_gaps") & F.isnotnull("fill_project")).drop("has_gaps")
-        untagged = self.digest.where(F.isnull("tag_project"))
-        return self._apply(_Step(needed, attribution.RESOURCE_KEY, attribution.fill_projects, untagged))
+    def fill(self, fills: DataFrame, per: Sequence[str] = ()) -> Ledger:
+        """Apply any table of fills that the `attribution.fills_*` functions have built. `per` is as for `trace`."""
+        keys, untagged = ["resource_id", *per], self.digest.where(F.isnull("tag_project"))
+        return self._apply(_Step(attribution.distinct_fills(fills, keys), keys, attribution.fill_projects, untagged))
 
     def unclassified(self) -> Ledger:
         """The same ledger, whose lines keep the wording that classifying would relabel."""

@@ -65,28 +65,31 @@ class Lookup:
         self._is_divided = wide_rows and census is not None and limit * _FILTER_SHARE >= _WORD_BYTES
         self._limit = limit
 
-    def attach(self, rows: DataFrame, only: Column | None = None, spread_by: str = "line_id") -> DataFrame:
+    def attach(
+        self, rows: DataFrame, only: Column | None = None, spread_by: str = "line_id", where: Sequence[Column] = ()
+    ) -> DataFrame:
         """Left-join the table's other columns onto `rows`.
 
         Rows for which `only` is not true get nulls. They are never shuffled; with a large lookup that costs
         a second scan. `spread_by` names a column that varies among the rows of one key. The salt derives
-        from it and not from chance, so a retried task sends every row where it went before.
+        from it and not from chance, so a retried task sends every row where it went before. Of a key's
+        entries, a row gets those that meet the conditions `where`, which may read both sides.
         """
         if self.is_small:
-            return _left_join(rows, F.broadcast(self.table), self.keys, [] if only is None else [only])
+            return _left_join(rows, F.broadcast(self.table), self.keys, where if only is None else [only, *where])
         if only is None:
-            return self._salted_join(rows, spread_by)
+            return self._salted_join(rows, spread_by, where)
         if self._is_divided:
-            return self._divided_join(rows, only, spread_by)
+            return self._divided_join(rows, only, spread_by, where)
         passing = rows.where(~only.eqNullSafe(True))
-        return self._salted_join(rows.where(only), spread_by).unionByName(passing, allowMissingColumns=True)
+        return self._salted_join(rows.where(only), spread_by, where).unionByName(passing, allowMissingColumns=True)
 
-    def _divided_join(self, rows: DataFrame, only: Column, spread_by: str) -> DataFrame:
+    def _divided_join(self, rows: DataFrame, only: Column, spread_by: str, where: Sequence[Column]) -> DataFrame:
         """Shuffled rows meet the whole table, so it does no harm that the filter lets a few too many through."""
         busiest, others, hot_keys = self._division
         marked, must_move = mark_candidates(rows, others, "_moves"), (only & F.col("_moves")).eqNullSafe(True)
-        staying = _left_join(marked.where(~must_move), F.broadcast(busiest), self.keys, [only])
-        moved = self._salted_join(marked.where(only).where("_moves"), spread_by, hot_keys)
+        staying = _left_join(marked.where(~must_move), F.broadcast(busiest), self.keys, [only, *where])
+        moved = self._salted_join(marked.where(only).where("_moves"), spread_by, where, hot_keys)
         return moved.unionByName(staying).drop("_moves")
 
     @cached_property
@@ -104,14 +107,16 @@ class Lookup:
         moving = mark_candidates(counts, others, "_moves").where("_moves")
         return _Division(banded.where(fits).drop("_band"), others, _hot_keys(moving, self.keys))
 
-    def _salted_join(self, rows: DataFrame, spread_by: str, hot_keys: DataFrame | None = None) -> DataFrame:
+    def _salted_join(
+        self, rows: DataFrame, spread_by: str, where: Sequence[Column], hot_keys: DataFrame | None = None
+    ) -> DataFrame:
         with_pieces, pieces, scatter = self._plan_pieces(rows, hot_keys), F.col("_pieces"), F.xxhash64(spread_by)
         # A row with a null key matches nothing, so it may go anywhere.
         has_key = reduce(operator.and_, map(F.isnotnull, self.keys))
         salted = with_pieces(rows).withColumn("_salt", F.when(has_key, F.pmod(scatter, pieces)).otherwise(scatter))
         copied = with_pieces(self.table).withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
         copied = copied.hint("shuffle_hash") if self.is_hashed else copied
-        return _left_join(salted.drop("_pieces"), copied.drop("_pieces"), [*self.keys, "_salt"]).drop("_salt")
+        return _left_join(salted.drop("_pieces"), copied.drop("_pieces"), [*self.keys, "_salt"], where).drop("_salt")
 
     def _plan_pieces(self, rows: DataFrame, hot_keys: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
         """A function that adds to either side of the join the number of `_pieces` that its key is cut into."""
