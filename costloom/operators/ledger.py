@@ -10,7 +10,7 @@ need only sums read the digest and never touch the lines again.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial, reduce
 from typing import NamedTuple
 
@@ -55,6 +55,12 @@ class Ledger:
     bill: DataFrame
     digest: DataFrame
     changes: tuple[Change, ...] = ()
+    first_digest: DataFrame | None = None
+
+    @property
+    def _groups(self) -> DataFrame:
+        """The digest before any step. What no project can change is read from it, without repeating their joins."""
+        return self.digest if self.first_digest is None else self.first_digest
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -105,7 +111,7 @@ class Ledger:
 
     def unclassified(self) -> Ledger:
         """The same ledger, whose lines keep the wording that classifying would relabel."""
-        return Ledger(self.bill, self.digest, tuple(change for change in self.changes if change is not classify))
+        return replace(self, changes=tuple(change for change in self.changes if change is not classify))
 
     def inherit_monitoring(self) -> Ledger:
         """Give monitoring charges the project of the instance they watch."""
@@ -117,7 +123,8 @@ class Ledger:
 
     def spread_untagged(self) -> Ledger:
         """Spread each bill's untagged cost over its tagged lines, as `total_cost`."""
-        return self._apply(_Step(allocation.uplift_factors(self.digest), BILL_KEY, allocation.spread_untagged))
+        uplifts = allocation.uplift_factors(self.digest)
+        return self._apply(_Step(uplifts, BILL_KEY, allocation.spread_untagged, self._groups))
 
     def allocate(self, centres: DataFrame | None = None, with_periods: bool = False) -> Ledger:
         """Take traced bills through the three steps above, to their fully allocated cost.
@@ -129,7 +136,7 @@ class Ledger:
         if centres is not None:
             steps.append(_centring(centres))
         if with_periods:
-            steps.append(_Step(bill_periods(self.digest), BILL_KEY))
+            steps.append(_Step(bill_periods(self._groups), BILL_KEY, census=self._groups))
         return self._apply(*steps).spread_untagged()
 
     def reallocate(self, centres: DataFrame) -> Ledger:
@@ -141,17 +148,19 @@ class Ledger:
         return fills if overrides is None else attribution.fills_from_overrides(fills, overrides)
 
     def _inheritance(self) -> _Step:
-        return _Step(attribution.parent_projects(self.digest), attribution.PARENT_KEY, attribution.inherit_projects)
+        parents = attribution.parent_projects(self.digest)
+        return _Step(parents, attribution.PARENT_KEY, attribution.inherit_projects, self._groups)
 
     def _amortization(self) -> _Step:
-        rates = allocation.pool_rates(self.digest).select(*allocation.POOL_KEY, "pool_rate")
-        return _Step(rates, allocation.POOL_KEY, allocation.amortize)
+        rates = allocation.pool_rates(self._groups).select(*allocation.POOL_KEY, "pool_rate")
+        return _Step(rates, allocation.POOL_KEY, allocation.amortize, self._groups)
 
     def _apply(self, *steps: _Step) -> Ledger:
         """Compute the tables of these steps side by side, then apply them in order."""
         lookups = run_together(self.digest.sparkSession, *[partial(step.lookup, self.digest) for step in steps])
         changes = [step.using(lookup) for step, lookup in zip(steps, lookups)]
-        return Ledger(self.bill, reduce(DataFrame.transform, changes, self.digest), (*self.changes, *changes))
+        digest = reduce(DataFrame.transform, changes, self.digest)
+        return Ledger(self.bill, digest, (*self.changes, *changes), self._groups)
 
 
 def _centring(centres: DataFrame) -> _Step:
