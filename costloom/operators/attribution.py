@@ -19,6 +19,9 @@ RESOURCE_KEY = ("resource_id", *BILL_KEY)
 PARENT_KEY = ("parent_id", *BILL_KEY)
 COST_CENTRE = ("project_group", "cost_division")
 
+# The resource and project of a row that sums the lines of several. No line has it, since its empty cells are null.
+SEVERAL = ""
+
 
 def _first_project() -> Column:
     """A group's first non-null project in file order."""
@@ -44,7 +47,7 @@ def _fall_back(fills: DataFrame, project: Column, source: str) -> DataFrame:
 def fills_within_month(bill: DataFrame) -> DataFrame:
     """One row per resource and bill, whose `fill_project` is the resource's first tag in that bill."""
     resources = (
-        bill.where(F.isnotnull("resource_id"))
+        bill.where(F.col("resource_id") != SEVERAL)
         .groupBy(*RESOURCE_KEY)
         .agg(_first_project().alias("fill_project"), F.bool_or(F.isnull("tag_project")).alias("has_gaps"))
     )
@@ -123,7 +126,7 @@ def fill_projects(bill: DataFrame, fills: Lookup) -> DataFrame:
 
 def parent_projects(bill: DataFrame) -> DataFrame:
     """The first project, per bill, of each instance that some monitoring line watches."""
-    owners = bill.dropna(subset=["resource_id", "tag_project"]).select(
+    owners = bill.where((F.col("resource_id") != SEVERAL) & F.isnotnull("tag_project")).select(
         F.col("resource_id").alias("parent_id"), *BILL_KEY, *FILE_ORDER, "tag_project"
     )
     watchers = bill.where(F.isnotnull("parent_id")).select(*PARENT_KEY, F.lit(True).alias("is_watched"))

@@ -75,15 +75,27 @@ class Ledger:
     @classmethod
     def for_allocation(cls, bill: DataFrame, by: Sequence[str] = (), measures: Sequence[Column] = ()) -> Ledger:
         """Digest and classify a raw or traced bill, for tag repair and `allocate`."""
-        groups = _merge_lines(bill, [*WORDING, *by], [F.sum("usage_quantity").alias("usage_quantity"), *measures])
-        per_line_only = ("usage_type", "item_description", "usage_quantity", "instance_type", "instance_size")
-        digest = materialize(classify(_with_parents(groups)).drop(*per_line_only))
-        return cls(bill, digest, (_with_parents, classify))
+        return cls._classified(bill, _merge_worded(bill, by, measures))
 
     @classmethod
     def for_calculation(cls, bill: DataFrame) -> Ledger:
-        """Like `for_allocation`, and keep what the bill periods are worked out from."""
-        return cls.for_allocation(bill, measures=period_evidence())
+        """Like `for_allocation`, for jobs that want the `lines`. It keeps what the bill periods are worked out from.
+
+        No step changes the project of a tagged line that monitors nothing. So the amounts of such lines are summed
+        across resources and projects, and each resource keeps only its tags, in rows without wording or amounts.
+        """
+        is_settled = F.isnotnull("resource_id") & F.isnotnull("tag_project") & monitored_instance().isNull()
+        owner = ("resource_id", "tag_project")
+        pooled = {name: F.when(is_settled, attribution.SEVERAL).otherwise(F.col(name)) for name in owner}
+        amounts = _merge_worded(bill.withColumns(pooled), (), period_evidence())
+        tags = _merge_lines(bill.where(is_settled), (), ()).drop("unblended_cost")
+        return cls._classified(bill, amounts.unionByName(tags, allowMissingColumns=True))
+
+    @classmethod
+    def _classified(cls, bill: DataFrame, groups: DataFrame) -> Ledger:
+        per_line_only = ("usage_type", "item_description", "usage_quantity", "instance_type", "instance_size")
+        digest = materialize(classify(_with_parents(groups)).drop(*per_line_only))
+        return cls(bill, digest, (_with_parents, classify))
 
     @classmethod
     def for_reallocation(cls, bill: DataFrame) -> Ledger:
@@ -173,6 +185,10 @@ def _with_parents(bill: DataFrame) -> DataFrame:
     return bill.withColumn("parent_id", monitored_instance())
 
 
+def _merge_worded(bill: DataFrame, by: Sequence[str], measures: Sequence[Column]) -> DataFrame:
+    return _merge_lines(bill, [*WORDING, *by], [F.sum("usage_quantity").alias("usage_quantity"), *measures])
+
+
 def _merge_lines(bill: DataFrame, by: Sequence[str], measures: Sequence[Column]) -> DataFrame:
     """A merged row has the least `line_id` of the lines it stands for, so file order still holds."""
     groups = bill.groupBy(*attribution.RESOURCE_KEY, "tag_project", "is_rounding", *by)

@@ -75,7 +75,8 @@ def month_end_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each project's cost at the end of every month that is still an estimate, if spending goes on as so far."""
     inputs = Inputs(spark, data_dir)
     open_months = inputs.raw_bill(export=inputs.export.where(is_estimated())).select("source_month").distinct()
-    ledger = Ledger.for_calculation(inputs.raw_bill(inputs.months_from([row[0] for row in open_months.collect()])))
+    bill = inputs.raw_bill(inputs.months_from([row[0] for row in open_months.collect()]))
+    ledger = Ledger.for_allocation(bill, measures=period_evidence())
     estimates = bill_periods(ledger.digest).where(F.col("status") == ESTIMATED)
     costs = (
         ledger.trace(inputs.overrides)
