@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from costloom.functions.cells import blank_to_null
 from costloom.functions.times import month_number, shift_month
 from costloom.layout import BILL_KEY, FILE_ORDER
-from costloom.operators.lookup import Lookup
+from costloom.operators.lookup import Lookup, mark_candidates
 
 RESOURCE_KEY = ("resource_id", *BILL_KEY)
 PARENT_KEY = ("parent_id", *BILL_KEY)
@@ -130,8 +130,9 @@ def parent_projects(bill: DataFrame) -> DataFrame:
         F.col("resource_id").alias("parent_id"), *BILL_KEY, *FILE_ORDER, "tag_project"
     )
     watchers = bill.where(F.isnotnull("parent_id")).select(*PARENT_KEY, F.lit(True).alias("is_watched"))
+    candidates = mark_candidates(owners, watchers.select("parent_id"), "may_be_watched").where("may_be_watched")
     return (
-        owners.unionByName(watchers, allowMissingColumns=True)
+        candidates.unionByName(watchers, allowMissingColumns=True)
         .groupBy(*PARENT_KEY)
         .agg(F.when(F.bool_or("is_watched"), _first_project()).alias("parent_project"))
         .where(F.isnotnull("parent_project"))
