@@ -70,7 +70,7 @@ class Ledger:
     @classmethod
     def of(cls, bill: DataFrame, by: Sequence[str] = (), measures: Sequence[Column] = ()) -> Ledger:
         """Digest a raw bill for tag repair. The digest also keeps the columns `by` and the `measures`."""
-        return cls(bill, materialize(_merge_lines(bill, by, measures)))
+        return cls(bill, materialize(_merge_lines(bill, by, measures), compact=True))
 
     @classmethod
     def for_allocation(cls, bill: DataFrame, by: Sequence[str] = (), measures: Sequence[Column] = ()) -> Ledger:
@@ -94,7 +94,7 @@ class Ledger:
     @classmethod
     def _classified(cls, bill: DataFrame, groups: DataFrame) -> Ledger:
         per_line_only = ("usage_type", "item_description", "usage_quantity", "instance_type", "instance_size")
-        digest = materialize(classify(_with_parents(groups)).drop(*per_line_only))
+        digest = materialize(classify(_with_parents(groups)).drop(*per_line_only), compact=True)
         return cls(bill, digest, (_with_parents, classify))
 
     @classmethod
